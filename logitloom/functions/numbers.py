@@ -26,11 +26,11 @@ def nan_to_null(value: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """The finite double that the whole text spells, else null.
+    """The double that the whole text spells, else null. One that is too large, like ``1e999``, is infinite.
 
     Stricter than a cast, which would also accept ``' 1'``, ``'1d'`` and ``'NaN'``.
     """
-    return F.when(text.rlike(rf"\A{NUMBER_PATTERN}\z"), finite_or_null(text.try_cast("double")))
+    return F.when(text.rlike(rf"\A{NUMBER_PATTERN}\z"), text.try_cast("double"))
 
 
 def bucket_of(value: Column, edges: Sequence[float]) -> Column:

@@ -14,7 +14,7 @@ from logitloom.operators.scoring import per_example, score
 from logitloom.operators.warehouse import CLICK_FIELDS
 from logitloom.optimizers import OPTIMIZERS
 from logitloom.plans.sizing import materialize, report_table
-from logitloom.sources.model_text import parse_state
+from logitloom.sources.model_text import parse_state, readable
 from logitloom.sources.tables import read_table
 
 
@@ -80,7 +80,7 @@ def export_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all archived models by their loss on held-out rows. Of equally good ones the newer wins."""
     exports = read_table(spark, data_dir, "model_exports")
     archived = archive.list_models(exports)
-    models = [archive.readable(parse_state(archive.rows_of(exports, entry.model_id))) for entry in archived]
+    models = [readable(parse_state(archive.rows_of(exports, entry.model_id))) for entry in archived]
     results = evaluation.compare_models(read_table(spark, data_dir, "holdout_examples"), models)
     ranked = sorted(zip(archived, results, strict=True), key=lambda pair: (pair[1].mean_loss or 0.0, -pair[0].model_id))
     return report_table(

@@ -10,7 +10,7 @@ from logitloom.jobs.common import SPARSE_ADADELTA, output_folder
 from logitloom.operators import archive, models
 from logitloom.optimizers import OPTIMIZERS, Ftrl
 from logitloom.plans.sizing import report_table
-from logitloom.sources.model_text import STATE_VALUES, parse_state, read_model_text, write_model_text
+from logitloom.sources.model_text import STATE_VALUES, parse_state, read_model_text, readable, write_model_text
 from logitloom.sources.tables import read_table, write_table
 from logitloom.sources.versions import VersionedTable
 
@@ -36,7 +36,7 @@ def model_import(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     folder = output_folder(spark, output_dir)
     parsed = archive.parse_exports(read_table(spark, data_dir, "model_exports"))
-    typed = write_table(archive.readable(parsed), f"{folder}/state", ["model_id"])
+    typed = write_table(readable(parsed), f"{folder}/state", ["model_id"])
     damaged = write_table(parsed.where(F.col("problem").isNotNull()).drop(*STATE_VALUES), f"{folder}/quarantine")
     both = typed.unionByName(damaged, allowMissingColumns=True)
     return both.select("model_id", "feature", "optimizer", *STATE_VALUES, "problem")
@@ -68,7 +68,7 @@ def approx_truncate_to_budget(
 
 def state_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine each optimizer's archived models into one, by averaging over the models that have a feature."""
-    states = archive.readable(archive.parse_exports(read_table(spark, data_dir, "model_exports")))
+    states = readable(archive.parse_exports(read_table(spark, data_dir, "model_exports")))
     return models.average_states(states, ["optimizer", "feature"], STATE_VALUES)
 
 
@@ -92,7 +92,7 @@ def model_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two newest FTRL exports, to see which features retraining added, dropped or reversed."""
     exports = read_table(spark, data_dir, "model_exports").where(F.col("optimizer") == Ftrl.name)
     *_, old_id, new_id = None, None, *(entry.model_id for entry in archive.list_models(exports))
-    old, new = (archive.readable(parse_state(archive.rows_of(exports, model_id))) for model_id in (old_id, new_id))
+    old, new = (readable(parse_state(archive.rows_of(exports, model_id))) for model_id in (old_id, new_id))
     return models.compare_versions(old, new)
 
 

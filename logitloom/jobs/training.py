@@ -20,7 +20,7 @@ from logitloom.plans.checkpoints import new_folder
 from logitloom.plans.sizing import report_table
 from logitloom.sources.example_text import load_text_examples, write_lines
 from logitloom.sources.model_groups import write_group_models
-from logitloom.sources.model_text import read_model_text, write_model_text
+from logitloom.sources.model_text import read_model_text, readable, write_model_text
 from logitloom.sources.tables import read_table, write_table
 from logitloom.sources.versions import VersionedTable
 
@@ -171,7 +171,7 @@ def ftrl_fit_text_files(
     files, folder = new_folder(spark, "lines"), output_folder(spark, output_dir)
     write_lines(read_table(spark, data_dir, "example_lines"), files)
     _export(fit(load_text_examples(spark, files, f"{folder}/quarantine"), optimizer), folder)
-    return archive.readable(read_model_text(spark, f"{folder}/model", optimizer.state_columns))
+    return readable(read_model_text(spark, f"{folder}/model", optimizer.state_columns))
 
 
 def adadelta_resume_from_export(

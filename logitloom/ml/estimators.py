@@ -84,13 +84,13 @@ class _Classifier(Estimator, ColumnParams, HasLabelCol, HasSeed, DefaultParamsRe
         rates = self.getOrDefault(self.admissionRates)
         admission = Admission(rates, self.getSeed()) if rates else None
         partitions = self.getOrDefault(self.numPartitions) if self.isSet(self.numPartitions) else None
-        with CachedExamples(examples, partitions=partitions, merge_copies=admission is None) as cached:
+        with CachedExamples(examples, admission=admission, partitions=partitions) as cached:
             if cached.census.skipped and self.getHandleInvalid() == "error":
                 raise ValueError(
                     f"{cached.census.skipped} rows have null features or a label that is not finite; "
                     "set handleInvalid to 'skip' to train without them"
                 )
-            trained = train(cached, self.getOptimizer(), admission=admission, track_loss=self.getOrDefault(self.trackLoss))
+            trained = train(cached, self.getOptimizer(), track_loss=self.getOrDefault(self.trackLoss))
         return self._copyValues(SparseLogisticModel(trained.model, trained.history))
 
 

@@ -5,9 +5,9 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logitloom.functions.logistic import probability
 from logitloom.ml.params import ColumnParams
-from logitloom.operators.examples import scorable
-from logitloom.operators.scoring import score
+from logitloom.operators.scoring import score_wide_rows
 from logitloom.sources.model_text import export_state
 
 
@@ -39,12 +39,12 @@ class SparseLogisticModel(Model, ColumnParams, MLReadable, MLWritable):
         fields = self._fields()
         if self.getHandleInvalid() == "error":
             fields = F.coalesce(fields, F.raise_error("a row has null features; set handleInvalid to 'skip' to drop it"))
-        scored = score(scorable(dataset.select(F.struct("*").alias("row"), fields.alias("features"))), self.state)
-        return scored.select(
+        margin = F.col("margin")
+        return score_wide_rows(dataset, fields, self.state).select(
             "row.*",
-            F.col("margin").alias(self.getRawPredictionCol()),
-            F.col("probability").alias(self.getProbabilityCol()),
-            (F.col("margin") > 0).cast("double").alias(self.getPredictionCol()),
+            margin.alias(self.getRawPredictionCol()),
+            probability(margin).alias(self.getProbabilityCol()),
+            (margin > 0).cast("double").alias(self.getPredictionCol()),
         )
 
 

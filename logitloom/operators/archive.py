@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from logitloom.plans.sizing import Sized, list_rows, materialize, report_table
-from logitloom.sources.model_text import STATE_VALUES, parse_state
+from logitloom.sources.model_text import STATE_VALUES, parse_state, readable
 from logitloom.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -38,11 +38,6 @@ def parse_exports(exports: DataFrame, names: Sequence[str] = STATE_VALUES) -> Da
     return parse_state(exports.distinct(), names)
 
 
-def readable(parsed: DataFrame) -> DataFrame:
-    """The parsed rows that have no problem, without their text."""
-    return parsed.where(F.col("problem").isNull()).drop("state", "problem")
-
-
 def load_model(exports: DataFrame, model_id: int | None, names: Sequence[str] = STATE_VALUES) -> tuple[Sized, int]:
     """One archived model as typed state, and the number of its rows that are unreadable and left out."""
     damage = Observation()

@@ -7,6 +7,7 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logitloom.operators.admission import Admission
 from logitloom.operators.examples import occurrences, take_census, usable
 from logitloom.operators.scoring import join_model
 from logitloom.plans.blocks import ROW_KEY, blocks_for, deal, numbered
@@ -15,10 +16,15 @@ from logitloom.plans.sizing import Sized
 
 
 class ExampleSet(Protocol):
-    """The usable rows of a table of examples."""
+    """The usable rows of a table of examples.
+
+    Attributes:
+        keys: the columns that identify a row of the model: any grouping columns, then ``feature``.
+        admission: if given, lets occurrences of unknown features count in training only by chance.
+    """
 
     keys: Sequence[str]
-    """The columns that identify a row of the model: any grouping columns, then ``feature``."""
+    admission: Admission | None
 
     def join(self, model: Sized | None) -> DataFrame:
         """All feature occurrences with the model's columns, and the number of ``copies`` each stands for.
@@ -30,15 +36,15 @@ class ExampleSet(Protocol):
 class LazyExamples:
     """An :class:`ExampleSet` for a single pass. Nothing is computed ahead or kept."""
 
-    keys = ("feature",)
-
-    def __init__(self, examples: DataFrame, named: bool = False):
-        self._rows = usable(examples).select("label", "features")
+    def __init__(self, examples: DataFrame, *, named: bool = False, admission: Admission | None = None):
+        self.keys = ("feature",)
+        self.admission = admission
+        self._rows = usable(examples).select("features", "label")
         self._named = named
 
     def join(self, model: Sized | None) -> DataFrame:
         if model is None:
-            joined = occurrences(numbered(self._rows), self._named)
+            joined = occurrences(self._rows if self.admission is None else numbered(self._rows), self._named)
         else:
             joined = join_model(self._rows, model, self._named)
         return joined.withColumn("copies", F.lit(1))
@@ -47,17 +53,17 @@ class LazyExamples:
 class CachedExamples:
     """An :class:`ExampleSet` for many passes. Use it in a ``with`` block, which releases the cache.
 
-    Equal rows are counted and kept once, the rest are dealt into blocks, and their occurrences are cached
-    in example order. After that no pass shuffles or sorts an example again: only the model moves. A lost
-    block is rebuilt from the source.
+    Equal rows are counted and kept once, unless each needs admission draws of its own. They are dealt into
+    blocks, and their occurrences are cached in example order. After that no pass shuffles or sorts an example
+    again: only the model moves. A lost block is rebuilt from the source.
 
     Args:
         examples: rows with ``label`` and ``features``. Unusable ones are skipped and counted in ``census``.
         named: the values of ``features`` are complete feature names.
+        admission: lets unknown features in only by chance.
         group_by: columns whose every non-null value gets a model of its own.
         carry: further columns to keep on the occurrences.
         partitions: the number of blocks. By default it follows the size of the examples.
-        merge_copies: turn this off if equal rows must not be treated alike, as under random admission.
     """
 
     def __init__(
@@ -65,23 +71,25 @@ class CachedExamples:
         examples: DataFrame,
         *,
         named: bool = False,
+        admission: Admission | None = None,
         group_by: Sequence[str] = (),
         carry: Sequence[str] = (),
         partitions: int | None = None,
-        merge_copies: bool = True,
     ):
-        rows = examples.select(*group_by, *carry, "label", "features")
+        rows = examples.select(*group_by, "features", "label", *carry)
         for column in group_by:
             rows = rows.where(F.col(column).isNotNull())
         self.keys = (*group_by, "feature")
+        self.admission = admission
         self.census = take_census(rows)
 
-        if merge_copies:
+        if admission is None:
             counted = usable(rows).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
         else:
             counted = usable(rows).withColumn("copies", F.lit(1))
-        blocks = deal(counted, partitions or blocks_for(rows.sparkSession, self.census.size_bytes))
-        exploded = blocks.transform(partial(occurrences, named=named))
+        if partitions is None:
+            partitions = blocks_for(rows.sparkSession, self.census.size_bytes)
+        exploded = deal(counted, partitions).transform(partial(occurrences, named=named))
         self._blocks = exploded.transform(lambda frame: _cached(frame.sortWithinPartitions(*ROW_KEY)))
         self._requests: DataFrame | None = None
 
@@ -110,7 +118,7 @@ def _cached(frame: DataFrame) -> DataFrame:
     """Fill the cache at once: Spark plans with a cache's partitioning and order only when it is filled."""
     frame.persist()
     try:
-        frame.write.format("noop").mode("append").save()
+        frame.count()
     except BaseException:
         frame.unpersist()
         raise

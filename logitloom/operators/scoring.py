@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from logitloom.functions import encoding, logistic
-from logitloom.operators.examples import occurrences
+from logitloom.operators.examples import occurrences, scorable
 from logitloom.plans.blocks import ROW_KEY
 from logitloom.plans.lookup import deal_and_lookup, lookup
 from logitloom.plans.ranking import top_per_group
@@ -30,7 +30,8 @@ def weights_of(model: DataFrame | Sized) -> Sized:
 def attach_state(examples: DataFrame, model: DataFrame, named: bool = False) -> DataFrame:
     """One row per feature occurrence, with whether the feature is ``known`` and its state, zeros if not."""
     values = [name for name in model.columns if name != "feature"]
-    joined = lookup(examples, model.withColumn("known", F.lit(True)), ["feature"], partial(occurrences, named=named))
+    marked = model.withColumn("known", F.lit(True))
+    joined = lookup(_features_first(examples), marked, ["feature"], partial(occurrences, named=named))
     return joined.where(F.col("feature").isNotNull()).withColumns(
         {"known": F.col("known").isNotNull(), **{name: logistic.zero_if_unknown(F.col(name)) for name in values}}
     )
@@ -38,7 +39,7 @@ def attach_state(examples: DataFrame, model: DataFrame, named: bool = False) ->
 
 def join_model(examples: DataFrame, model: DataFrame | Sized, named: bool = False) -> DataFrame:
     """Occurrences with the model's columns, null where unknown, ready to be grouped by ``ROW_KEY``."""
-    return deal_and_lookup(examples, model, ["feature"], partial(occurrences, named=named))
+    return deal_and_lookup(_features_first(examples), model, ["feature"], partial(occurrences, named=named))
 
 
 def over_example(aggregate: Column) -> Column:
@@ -65,6 +66,17 @@ def score(examples: DataFrame, model: DataFrame | Sized, named: bool = False) ->
     return margins.withColumn("probability", logistic.probability(F.col("margin")))
 
 
+def score_wide_rows(rows: DataFrame, features: Column, model: DataFrame | Sized) -> DataFrame:
+    """Score rows of any width and column types: each is returned as the struct ``row``, with its ``margin``.
+
+    Only one of an example's occurrences keeps the row, so a wide row is not handled once per feature.
+    """
+    examples = scorable(rows.select(features.alias("features"), F.struct("*").alias("row")))
+    first = F.col("slot") == 0
+    joined = join_model(examples, weights_of(model)).withColumn("row", F.when(first, F.col("row")))
+    return joined.withColumn("margin", over_example(logistic.margin_of(F.col("w")))).where(first).select("row", "margin")
+
+
 def penalized_losses(
     examples: DataFrame, model: DataFrame, l1: float, l2: float, positive_weight: float = 1.0
 ) -> DataFrame:
@@ -110,3 +122,7 @@ def best_items(scored: DataFrame, owner: str, item: str, count: int) -> DataFram
     best = scored.groupBy(owner, item).agg(F.max("margin").alias("margin"))
     top = top_per_group(best, [owner], [F.round("margin", SCORE_DECIMALS).desc(), F.col(item)], count)
     return top.select(owner, "place", item, logistic.probability(F.col("margin")).alias("probability"))
+
+
+def _features_first(examples: DataFrame) -> DataFrame:
+    return examples.select("features", *(name for name in examples.columns if name != "features"))

@@ -111,7 +111,7 @@ def backtest(examples: DataFrame, optimizer: Optimizer, day: Column) -> dict[dat
     Rows without a day are skipped. The rest are staged by day once, so that a pass reads only its own day.
     """
     dated = usable(examples).select("label", "features", day.alias("day")).where(F.col("day").isNotNull())
-    staged = write_table(dated.hint("rebalance", "day"), new_folder(examples.sparkSession, "days"), ["day"])
+    staged = write_table(dated, new_folder(examples.sparkSession, "days"), ["day"])
     days = sorted(row.day for row in list_rows(staged.select("day").distinct(), "days"))
     lane, state, results = Lane(optimizer), None, {}
     for iteration, today in enumerate(days, start=1):

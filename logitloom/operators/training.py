@@ -52,17 +52,12 @@ class Fit:
 
 
 def iterate(
-    examples: ExampleSet,
-    lanes: Sequence[Lane],
-    state: Sized | None = None,
-    *,
-    admission: Admission | None = None,
-    track_loss: bool = False,
+    examples: ExampleSet, lanes: Sequence[Lane], state: Sized | None = None, *, track_loss: bool = False
 ) -> Iterator[Step]:
     """Train the lanes side by side, one pass per step asked for. A lane leaves when its rounds are done."""
     for iteration in range(1, max(lane.optimizer.rounds for lane in lanes) + 1):
         running = [lane for lane in lanes if lane.optimizer.rounds >= iteration]
-        step = advance(examples, state, running, iteration, admission=admission, track_loss=track_loss)
+        step = advance(examples, state, running, iteration, track_loss=track_loss)
         yield step
         state = step.state
 
@@ -72,7 +67,6 @@ def train(
     optimizer: Optimizer,
     *,
     initial: DataFrame | Sized | None = None,
-    admission: Admission | None = None,
     track_loss: bool = False,
 ) -> Fit:
     """Like :func:`fit`, on examples that are already laid out."""
@@ -80,7 +74,7 @@ def train(
     lane = Lane(optimizer)
     state = None if initial is None else measure(initial.select(*examples.keys, *optimizer.state_columns))
     progress = []
-    for step in iterate(examples, [lane], state, admission=admission, track_loss=track_loss):
+    for step in iterate(examples, [lane], state, track_loss=track_loss):
         state, entry = step.state, step.progress[lane]
         progress.append(entry)
         if track_loss:
@@ -112,10 +106,8 @@ def fit(
         partitions: how many blocks the examples are spread over. By default it follows their size.
         track_loss: compute and log the mean loss of every pass. It takes no extra pass.
     """
-    with CachedExamples(
-        examples, named=named, group_by=group_by, partitions=partitions, merge_copies=admission is None
-    ) as cached:
-        return train(cached, optimizer, initial=initial, admission=admission, track_loss=track_loss)
+    with CachedExamples(examples, named=named, admission=admission, group_by=group_by, partitions=partitions) as cached:
+        return train(cached, optimizer, initial=initial, track_loss=track_loss)
 
 
 def refit_changes(examples: DataFrame, model: DataFrame, optimizer: Optimizer) -> DataFrame:

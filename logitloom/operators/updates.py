@@ -61,6 +61,11 @@ class Lane:
         own = state.where(F.col(self.weight_column).isNotNull()).select(*keys, *self.state_columns)
         return own.toDF(*keys, *self.optimizer.state_columns)
 
+    @cached_property
+    def margin(self) -> Column:
+        """The margin of an occurrence's example."""
+        return over_example(logistic.margin_of(F.col(self.weight_column)))
+
     @cached_property
     def gradient(self) -> Column:
         """An occurrence's gradient, from the lane's margin. Null where the lane does not learn."""
@@ -121,13 +126,7 @@ class Step:
     progress: dict[Lane, Progress]
 
 
-def average_proposals(
-    examples: ExampleSet,
-    state: Sized | None,
-    lanes: Sequence[Lane],
-    admission: Admission | None = None,
-    iteration: int = 1,
-) -> DataFrame:
+def average_proposals(examples: ExampleSet, state: Sized | None, lanes: Sequence[Lane], iteration: int) -> DataFrame:
     """Per feature that occurs: its ``occurrences`` and the :attr:`Lane.aggregates` of every lane."""
     joined = examples.join(state)
     if state is None:
@@ -135,9 +134,9 @@ def average_proposals(
         joined = joined.withColumns({name: F.lit(None).cast("double") for lane in lanes for name in lane.state_columns})
         margins = {lane.column("margin"): F.lit(0.0) for lane in lanes}
     else:
-        margins = {lane.column("margin"): over_example(logistic.margin_of(F.col(lane.weight_column))) for lane in lanes}
+        margins = {lane.column("margin"): lane.margin for lane in lanes}
 
-    gradients = {lane.column("gradient"): _admitted_gradient(lane, admission, iteration) for lane in lanes}
+    gradients = {lane.column("gradient"): _admitted_gradient(lane, examples.admission, iteration) for lane in lanes}
     grouped = joined.withColumns(margins).withColumns(gradients).groupBy(*examples.keys)
     return grouped.agg(F.sum("copies").alias("occurrences"), *(value for lane in lanes for value in lane.aggregates))
 
@@ -156,7 +155,7 @@ def training_round(
     ``admitted``, and the means of their proposals, null if none was.
     """
     state = measure(model.select("feature", *optimizer.state_columns))
-    means = average_proposals(LazyExamples(examples, named), state, [Lane(optimizer)], admission)
+    means = average_proposals(LazyExamples(examples, named=named, admission=admission), state, [Lane(optimizer)], 1)
     return means.where(F.col("feature").isNotNull()).select(
         "feature", "occurrences", "admitted", *optimizer.state_columns
     )
@@ -168,7 +167,6 @@ def advance(
     lanes: Sequence[Lane],
     iteration: int = 1,
     *,
-    admission: Admission | None = None,
     track_loss: bool = False,
     keep_unseen: bool = False,
     save: Save = checkpoint,
@@ -178,7 +176,7 @@ def advance(
     An erased feature loses its accumulators too, and starts from zero if it comes back. Features of
     ``state`` that no example has are dropped, unless ``keep_unseen`` is set.
     """
-    means = average_proposals(examples, state, lanes, admission, iteration)
+    means = average_proposals(examples, state, lanes, iteration)
     losses, sizes = Observation(), Observation()
     if track_loss:
         names = [lane.column(total) for lane in lanes for total in ("loss", "examples")]

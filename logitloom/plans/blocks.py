@@ -12,17 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BLOCK = "_block"
 SERIAL = "_serial"
+BLOCK = "_block"
 
 # Identifies one dealt row, and everything exploded from it.
-ROW_KEY = (BLOCK, SERIAL)
+ROW_KEY = (SERIAL, BLOCK)
 
-TARGET_BLOCK_BYTES = 128 * 2**20
+MIN_BLOCK_BYTES = 128 * 2**10
+MAX_BLOCK_BYTES = 128 * 2**20
 
 # Rows travel in runs, so that a task sends few large shuffle pieces and not one tiny piece per block.
 _RUN_LENGTH = 256
 
+# A serial number is its partition's number followed by this many bits for the row's position.
+_POSITION_BITS = 33
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -37,35 +41,44 @@ class Blocks:
 
 
 def blocks_for(spark: SparkSession, size_bytes: int) -> int:
-    """Enough blocks to use every core and to keep each block near the target size."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(size_bytes / TARGET_BLOCK_BYTES))
+    """One block per core; more if they would outgrow a task's memory, fewer if they would not be worth a task."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(size_bytes / MIN_BLOCK_BYTES))
+    return max(1, worthwhile, math.ceil(size_bytes / MAX_BLOCK_BYTES))
 
 
 def numbered(frame: DataFrame) -> DataFrame:
     """Give every row, copies included, a serial number of its own.
 
-    Each partition is sorted first. A task that is run again after losing its executor therefore hands
-    out the same numbers, in whatever order its input arrives.
+    Each partition is first sorted by all its columns. A task that is run again after losing its executor
+    therefore hands out the same numbers, in whatever order its input arrives.
     """
-    content = [_sortable(column) for column in frame.schema]
-    ordered = frame.sortWithinPartitions(F.xxhash64(*content), *content)
-    return ordered.withColumn(SERIAL, F.monotonically_increasing_id())
+    content = [F.col(c.name) if _is_sortable(c.dataType) else F.col(c.name).cast("string") for c in frame.schema]
+    return frame.sortWithinPartitions(*content).withColumn(SERIAL, F.monotonically_increasing_id())
 
 
 def round_robin(count: int, run_length: int = 1) -> Column:
     """Send :func:`numbered` rows to ``count`` places in turn, each partition starting somewhere else."""
-    partition = F.shiftright(SERIAL, 33)
-    turn = F.expr(f"{SERIAL} div {run_length}") + F.hash(partition)
-    return F.coalesce(F.pmod(turn, F.lit(count)).cast("int"), F.lit(0))
+    start = F.hash(F.shiftright(SERIAL, _POSITION_BITS))
+    place = F.pmod(start + F.expr(f"{SERIAL} div {run_length}"), F.lit(count)).cast("int")
+    # The place is never null. Saying so keeps joins from adding a null check to just one reader of a shuffle.
+    return F.coalesce(place, F.lit(0))
 
 
 def deal(frame: DataFrame, count: int) -> Blocks:
-    """Spread the rows over ``count`` blocks with one shuffle."""
+    """Spread the rows over ``count`` blocks with one shuffle.
+
+    Put the column that decides later join keys first. Rows that are alike in it then share runs, which
+    about halves the compressed shuffle and leaves each block with fewer distinct keys.
+    """
     placed = numbered(frame).withColumn(BLOCK, round_robin(count, _RUN_LENGTH))
     return Blocks(placed.repartitionById(count, BLOCK), count)
 
 
-def _sortable(column: T.StructField) -> Column:
-    """The column itself, or its text if it is nested: Spark can neither hash nor sort a map."""
-    nested = not isinstance(column.dataType, T.AtomicType)
-    return F.col(column.name).cast("string") if nested else F.col(column.name)
+def _is_sortable(kind: T.DataType) -> bool:
+    match kind:
+        case T.ArrayType():
+            return _is_sortable(kind.elementType)
+        case T.StructType():
+            return all(_is_sortable(field.dataType) for field in kind)
+        case _:
+            return not isinstance(kind, T.MapType | T.VariantType | T.CalendarIntervalType)

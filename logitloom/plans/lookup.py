@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logitloom.plans.barrier import with_pinned_columns
 from logitloom.plans.blocks import BLOCK, ROW_KEY, Blocks, blocks_for, deal
 from logitloom.plans.sizing import Sized, measure
 
@@ -73,8 +74,6 @@ def _broadcast_join(rows: DataFrame, table: Sized, keys: Sequence[str]) -> DataF
 def _share_shuffle(rows: DataFrame) -> DataFrame:
     """Make the requests and the final join read one and the same shuffle of the dealt rows.
 
-    Spark reuses a shuffle only if both readers want the same columns and rows of it. Neither pruning nor
-    filters pass through a generator, so this one-row generator keeps the two alike.
+    Spark reuses a shuffle only if both readers want the same columns and rows of it.
     """
-    others = [name for name in rows.columns if name != BLOCK]
-    return rows.select(BLOCK, F.inline(F.array(F.struct(*others))))
+    return with_pinned_columns(rows, {name: F.col(name) for name in rows.columns if name != BLOCK})

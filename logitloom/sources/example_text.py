@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logitloom.functions.numbers import parse_number
+from logitloom.functions.numbers import is_finite, parse_number
+from logitloom.plans.barrier import with_pinned_columns
 from logitloom.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -19,9 +20,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The problem is ``no_tab`` or ``bad_label``, and then the other two are null. Nothing is trimmed, and
     tabs after the first belong to the field string.
     """
-    parts = F.split("line", "\t", 2)
-    split = lines.withColumns({"label": parse_number(parts[0]), "features": F.get(parts, 1)})
-    problem = F.when(F.col("features").isNull(), "no_tab").when(F.col("label").isNull(), "bad_label")
+    head = F.substring_index("line", "\t", 1)
+    split = with_pinned_columns(lines, {"label": parse_number(head), "features": F.get(F.split("line", "\t", 2), 1)})
+    problem = F.when(F.col("features").isNull(), "no_tab").when(~is_finite(F.col("label")), "bad_label")
     judged = split.withColumn("problem", problem)
     return judged.withColumns({name: F.when(F.col("problem").isNull(), F.col(name)) for name in ("label", "features")})
 

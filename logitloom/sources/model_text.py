@@ -10,7 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logitloom.functions.numbers import parse_number
+from logitloom.functions.numbers import is_finite, parse_number
+from logitloom.plans.barrier import with_pinned_columns
 from logitloom.sources.versions import VersionedTable
 
 # The three state values, where the optimizer is not known.
@@ -32,18 +33,23 @@ def parse_state(exported: DataFrame, names: Sequence[str] = STATE_VALUES) -> Dat
     The problem is ``missing``, ``wrong_count`` or ``bad_number``, and then all three numbers are null.
     """
     state = F.col("state")
-    values = F.split(state, ",")
-    parsed = exported.withColumns({name: parse_number(F.get(values, index)) for index, name in enumerate(names)})
-    first, second, third = (F.col(name).isNull() for name in names)
+    numbers = {name: parse_number(F.get("values", index)) for index, name in enumerate(names)}
+    parsed = with_pinned_columns(exported.withColumn("values", F.split(state, ",")), numbers)
+    first, second, third = (is_finite(F.col(name)) for name in names)
     problem = (
         F.when(state.isNull() | (state == ""), "missing")
-        .when(F.size(values) != len(names), "wrong_count")
-        .when(first | second | third, "bad_number")
+        .when(F.size("values") != len(names), "wrong_count")
+        .when(~(first & second & third), "bad_number")
     )
-    judged = parsed.withColumn("problem", problem)
+    judged = parsed.withColumn("problem", problem).drop("values")
     return judged.withColumns({name: F.when(F.col("problem").isNull(), F.col(name)) for name in names})
 
 
+def readable(parsed: DataFrame) -> DataFrame:
+    """The parsed rows that have no problem, without their text."""
+    return parsed.where(F.col("problem").isNull()).drop("state", "problem")
+
+
 def write_model_text(model: DataFrame, folder: str, notes: dict[str, Any] | None = None) -> None:
     """Write a model as text. It replaces, all at once, any model that the folder held."""
     line = F.concat_ws("\t", _escape(F.col("feature")), "state").alias("value")
