@@ -97,8 +97,9 @@ class CachedExamples:
         if model is None:
             return self._blocks.rows
         if self._requests is None and not model.fits_broadcast:
-            requests = key_requests(self._blocks, self.keys)
-            self._requests = _cached(requests.repartition(*self.keys).sortWithinPartitions(*self.keys))
+            # Laid out for a merge join, so that each pass shuffles and sorts only the model's side of it.
+            requests = key_requests(self._blocks, self.keys).repartition(self._blocks.count, *self.keys)
+            self._requests = _cached(requests.sortWithinPartitions(*self.keys))
         return lookup_in_blocks(self._blocks, model, self.keys, self._requests)
 
     def vocabulary(self) -> DataFrame:
