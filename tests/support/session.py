@@ -1,6 +1,5 @@
 """Changing session settings for a moment, and looking at executed plans."""
 
-import re
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,19 +24,23 @@ def settings(spark: SparkSession, values: dict[str, str]):
 
 
 def plan_lines(frame: DataFrame) -> list[str]:
-    """The operators of a frame's plan, as finally run if it has been, without the plans behind its caches."""
-    lines, hidden_below = [], None
-    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
-        indent, operator = re.match(r"([ :+|-]*)(?:\*\(\d+\) )?(.*)", line).groups()
-        if hidden_below is not None and len(indent) > hidden_below:
-            continue
-        if operator == "== Initial Plan ==":
-            break
-        hidden_below = len(indent) if operator.startswith("InMemoryRelation") else None
-        lines.append(operator)
-    return lines
+    """The operators of a frame's plan from the top down, as finally run if it has been."""
+    return [node.simpleString(100) for node in _walk(frame._jdf.queryExecution().executedPlan())]
 
 
 def count_operators(frame: DataFrame, name: str) -> int:
     """How often an operator stands in :func:`plan_lines`."""
     return sum(line.split(" ")[0] == name for line in plan_lines(frame))
+
+
+def _walk(node):
+    """A physical plan's nodes, looking into adaptive stages but not behind caches or reused shuffles."""
+    yield node
+    if node.nodeName() == "AdaptiveSparkPlan":
+        children = [node.executedPlan()]
+    elif node.nodeName().endswith("QueryStage"):
+        children = [node.plan()]
+    else:
+        children = [node.children().apply(index) for index in range(node.children().size())]
+    for child in children:
+        yield from _walk(child)
