@@ -91,7 +91,8 @@ def proposals(joined: str) -> str:
     margin = "sum(w) OVER (PARTITION BY run, example)"
     return f"""
         SELECT *,
-            if(optimizer = 'ftrl', -sign(z) * greatest(abs(z) - l1, 0) / (l2 + (beta + sqrt(n)) / alpha), w + d) AS next_w,
+            if(optimizer = 'ftrl', -sign(z) * greatest(abs(z) - l1, 0) / (l2 + (beta + sqrt(n)) / alpha), w + d)
+                AS next_w,
             if(optimizer = 'ftrl', n, eg2) AS next1,
             if(optimizer = 'ftrl', z, rho * acc2 + (1 - rho) * d * d) AS next2
         FROM (
@@ -158,7 +159,8 @@ def step_losses(rows: str, judged_on: str = "true", penalty: str = "0") -> str:
         FROM steps LEFT JOIN (
             SELECT run, iteration, count(*) AS row_count, avg({log_loss()} + penalty) AS mean_loss
             FROM (
-                SELECT run, iteration, example, label, coalesce(sum(w), 0) AS margin, coalesce(sum({penalty}), 0) AS penalty
+                SELECT run, iteration, example, label,
+                    coalesce(sum(w), 0) AS margin, coalesce(sum({penalty}), 0) AS penalty
                 FROM ({occurrences(rows)}) JOIN steps ON {judged_on} LEFT JOIN models USING (run, iteration, feature)
                 GROUP BY ALL
             )
@@ -202,14 +204,16 @@ PARSED_EXPORTS = f"""
 
 READABLE_EXPORTS = f"SELECT * EXCLUDE (problem) FROM ({PARSED_EXPORTS}) WHERE problem IS NULL"
 
-CLICK_EXAMPLES = """
+PRICE_BAND = "if(NOT isnan(price), len([edge FOR edge IN [5, 10, 20, 50, 100, 200, 500] IF edge <= price]), NULL)"
+
+CLICK_EXAMPLES = f"""
     SELECT impression_id AS row_id, CAST(clicked AS DOUBLE) AS label,
         [
             sku, product_group, brand,
             CAST(CAST(on_sale AS INTEGER) AS VARCHAR),
             CAST(CAST(free_shipping AS INTEGER) AS VARCHAR),
             CAST(CAST(is_member AS INTEGER) AS VARCHAR),
-            if(NOT isnan(price), CAST(len([e FOR e IN [5, 10, 20, 50, 100, 200, 500] IF e <= price]) AS VARCHAR), NULL),
+            CAST({PRICE_BAND} AS VARCHAR),
             search_term
         ] AS fields
     FROM impressions LEFT JOIN products USING (product_id)

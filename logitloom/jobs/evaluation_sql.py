@@ -69,7 +69,9 @@ FIELD_ABLATION = f"""
         mean_loss - avg({sql.log_loss()}) AS loss_increase
     FROM (SELECT CAST(unnest(range(1, 9)) AS INTEGER) AS field_no)
     LEFT JOIN (
-        SELECT field, example, label, sum(w ORDER BY slot) AS margin, sum(if(slot = field, 0, w) ORDER BY slot) AS ablated,
+        SELECT field, example, label,
+            sum(w ORDER BY slot) AS margin,
+            sum(if(slot = field, 0, w) ORDER BY slot) AS ablated,
             bool_or(known AND slot = field) AS affected
         FROM (SELECT *, unnest(range(1, 9)) AS field FROM ({sql.weighted(sql.EXAMPLES, "ftrl_state")}))
         GROUP BY ALL

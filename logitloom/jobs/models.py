@@ -35,9 +35,9 @@ def model_import(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Writes the readable rows to ``state``, partitioned by model, and the others to ``quarantine``.
     """
     folder = output_folder(spark, output_dir)
-    parsed = archive.parse_exports(read_table(spark, data_dir, "model_exports"))
-    typed = write_table(readable(parsed), f"{folder}/state", ["model_id"])
-    damaged = write_table(parsed.where(F.col("problem").isNotNull()).drop(*STATE_VALUES), f"{folder}/quarantine")
+    exports = read_table(spark, data_dir, "model_exports")
+    typed = write_table(archive.typed_states(exports), f"{folder}/state", ["model_id"])
+    damaged = write_table(archive.damaged_rows(exports), f"{folder}/quarantine")
     both = typed.unionByName(damaged, allowMissingColumns=True)
     return both.select("model_id", "feature", "optimizer", *STATE_VALUES, "problem")
 
@@ -68,7 +68,7 @@ def approx_truncate_to_budget(
 
 def state_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine each optimizer's archived models into one, by averaging over the models that have a feature."""
-    states = readable(archive.parse_exports(read_table(spark, data_dir, "model_exports")))
+    states = archive.typed_states(read_table(spark, data_dir, "model_exports"))
     return models.average_states(states, ["optimizer", "feature"], STATE_VALUES)
 
 
@@ -83,7 +83,8 @@ def model_store_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     entries = report_table(spark, [], f"optimizer string, {archive.STORE_SCHEMA}")
     for name in sorted({entry.optimizer for entry in archived}):
         store = VersionedTable(spark, f"{folder}/store-{quote(name, safe='')}")
-        served = archive.publish_exports(exports, [entry.model_id for entry in archived if entry.optimizer == name], store)
+        model_ids = [entry.model_id for entry in archived if entry.optimizer == name]
+        served = archive.publish_exports(exports, model_ids, store)
         entries = entries.unionByName(served.withColumn("optimizer", F.lit(name)))
     return entries
 

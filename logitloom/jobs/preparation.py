@@ -11,7 +11,7 @@ from logitloom.operators.admission import admit_features
 from logitloom.operators.examples import FATAL_VERDICTS, assign_shards, scorable, usable, verdict
 from logitloom.operators.profiling import quantile_edges
 from logitloom.operators.warehouse import CLICK_FIELDS, click_examples
-from logitloom.plans.sizing import report_table
+from logitloom.sources.bucket_edges import write_edges
 from logitloom.sources.example_text import parse_lines
 from logitloom.sources.tables import append_new, read_table, write_table
 
@@ -102,11 +102,10 @@ def price_quantile_buckets(
 ) -> DataFrame:
     """Cut prices into equally filled buckets, since the trainers take categorical fields only.
 
-    Writes the lowest price of each bucket but the first to ``edges``, so that scoring can cut alike.
+    Writes the bucket edges to ``edges``, where scoring gets them with ``read_edges`` to cut alike.
     """
     price = F.col("price")
     priced = read_table(spark, data_dir, "impressions").select("impression_id", finite_or_null(price).alias("price"))
     edges = quantile_edges(priced, price, buckets)
-    edge_table = report_table(spark, list(enumerate(edges, start=1)), "bucket int, lowest_price double")
-    write_table(edge_table.coalesce(1), f"{output_folder(spark, output_dir)}/edges")
+    write_edges(spark, edges, f"{output_folder(spark, output_dir)}/edges")
     return priced.withColumn("bucket", bucket_of(price, edges))

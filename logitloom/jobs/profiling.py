@@ -21,7 +21,8 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each arrival day's distinct features, and how large an untruncated model has grown by then."""
-    growth = profiling.vocabulary_growth(scorable(read_table(spark, data_dir, "examples")), utc_day(F.col("arrived_at")))
+    examples = scorable(read_table(spark, data_dir, "examples"))
+    growth = profiling.vocabulary_growth(examples, utc_day(F.col("arrived_at")))
     return growth.withColumnsRenamed({"period": "arrival_day", "period_features": "day_features"})
 
 

@@ -24,7 +24,8 @@ APPROX_FREQUENT_FEATURES = f"""
     HAVING count(*) * 1000 >= (SELECT count(features) FROM examples)"""
 
 MODEL_COVERAGE = f"""
-    SELECT CAST(slot AS INTEGER) AS field_no, count(*) AS occurrences, count(*) FILTER (NOT known) AS unknown_occurrences,
+    SELECT CAST(slot AS INTEGER) AS field_no,
+        count(*) AS occurrences, count(*) FILTER (NOT known) AS unknown_occurrences,
         count(DISTINCT feature) AS feature_count, count(DISTINCT feature) FILTER (NOT known) AS unknown_features
     FROM ({sql.weighted(sql.with_fields("holdout_examples", sql.SCORABLE), "adadelta_state")})
     WHERE slot > 0

@@ -26,7 +26,8 @@ WEIGHTED_GRADIENT = f"""
     FROM ({_FTRL_SCORES})"""
 
 ELASTIC_NET_LOSS = f"""
-    SELECT row_id, {sql.log_loss()} + 0e0 AS log_loss, l1_penalty, l2_penalty, log_loss + l1_penalty + l2_penalty AS loss
+    SELECT row_id, {sql.log_loss()} + 0e0 AS log_loss, l1_penalty, l2_penalty,
+        log_loss + l1_penalty + l2_penalty AS loss
     FROM (
         SELECT row_id, label, sum(w ORDER BY slot) AS margin,
             0.01e0 * sum(abs(w)) AS l1_penalty, 0.01e0 * sum(w * w) / 2 AS l2_penalty
@@ -45,7 +46,9 @@ SCORE_FROM_EXPORT = f"""
     FROM ({sql.scored(sql.NEW_ROWS, "newest", "row_id")})"""
 
 TOP_PRODUCTS_PER_VISITOR = f"""
-    WITH views AS (SELECT *, fields[1] AS sku FROM ({sql.SCORABLE_EXAMPLES}) WHERE visitor_id IS NOT NULL AND sku <> ''),
+    WITH views AS (
+        SELECT *, fields[1] AS sku FROM ({sql.SCORABLE_EXAMPLES}) WHERE visitor_id IS NOT NULL AND sku <> ''
+    ),
     best AS (
         SELECT visitor_id, sku, max(margin) AS margin
         FROM ({sql.scored("FROM views", "ftrl_state", "visitor_id, sku")})

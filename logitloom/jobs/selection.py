@@ -58,7 +58,8 @@ def ftrl_cross_validation(
 
 def optimizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both optimizers on the same rows, and compare their size and held-out loss after every pass."""
-    trials = selection.sweep(*_train_and_holdout(spark, data_dir), [DEFAULT_FTRL, SPARSE_ADADELTA], every_iteration=True)
+    examples, holdout = _train_and_holdout(spark, data_dir)
+    trials = selection.sweep(examples, holdout, [DEFAULT_FTRL, SPARSE_ADADELTA], every_iteration=True)
     rows = [(trial.optimizer.name, trial.iteration, trial.features_kept, trial.holdout_loss) for trial in trials]
     return report_table(spark, rows, "optimizer string, iteration int, features_kept bigint, holdout_loss double")
 
@@ -93,17 +94,20 @@ def model_promotion(
 ) -> DataFrame:
     """Retrain a challenger, and let it replace the model in use only if it does better on held-out rows.
 
-    The versioned table ``serving`` gets the champion first, so that ``restore`` can always roll back to it.
+    Saves the champion to the versioned table ``rollback``, then publishes the winner's full state to ``serving``.
     """
     examples, holdout = _train_and_holdout(spark, data_dir)
     in_use, retrained = read_table(spark, data_dir, "ftrl_state"), fit(examples, optimizer)
     champion, challenger = compare_models(holdout, [in_use, retrained.model])
     promoted = challenger.mean_loss is not None and challenger.mean_loss < champion.mean_loss
 
-    serving = VersionedTable(spark, f"{output_folder(spark, output_dir)}/serving")
-    serving.publish(in_use, {"model": "champion", "holdout_loss": champion.mean_loss})
+    folder = output_folder(spark, output_dir)
+    VersionedTable(spark, f"{folder}/rollback").publish(in_use, {"model": "champion"})
+    serving = VersionedTable(spark, f"{folder}/serving")
     if promoted:
-        serving.publish(retrained.model, {"model": "challenger", "holdout_loss": challenger.mean_loss, **retrained.describe()})
+        serving.publish(retrained.model, {"model": "challenger", **retrained.describe()})
+    else:
+        serving.publish(in_use, {"model": "champion"})
     rows = [("champion", *champion, not promoted), ("challenger", *challenger, promoted)]
     return report_table(spark, rows, "model string, feature_count bigint, holdout_loss double, published boolean")
 
@@ -121,10 +125,7 @@ def tuned_model_predictions(
     winner is trained again on all rows and published with its settings to the versioned table ``model``.
     """
     examples, new_rows = _train_and_holdout(spark, data_dir)
-    validates = F.pmod(F.xxhash64("row_id"), F.lit(5)) == 0
-    trials = selection.sweep(examples.where(~validates), examples.where(validates), candidates, every_iteration=True)
-    best = selection.best_trial(trials)
-    trained = fit(examples, candidates[0] if best is None else best.settings)
+    trained = selection.tune(examples, candidates, validates=F.pmod(F.xxhash64("row_id"), F.lit(5)) == 0)
     log.info("chose %s", trained.optimizer)
     VersionedTable(spark, f"{output_folder(spark, output_dir)}/model").publish(trained.model, trained.describe())
     scored = score(scorable(new_rows).select("row_id", "features"), trained.state)
@@ -150,7 +151,8 @@ def _settings_sweep(spark: SparkSession, data_dir: str, output_dir: str | None,
     rows += [(setting_ids[trial.candidate], True, trial.features_kept, trial.holdout_loss) for trial in trials]
     if best := selection.best_trial(trials):
         _publish_trial(best, output_folder(spark, output_dir))
-    return report_table(spark, sorted(rows), "setting_id bigint, valid boolean, features_kept bigint, holdout_loss double")
+    schema = "setting_id bigint, valid boolean, features_kept bigint, holdout_loss double"
+    return report_table(spark, sorted(rows), schema)
 
 
 def _publish_trial(trial: selection.Trial, folder: str) -> None:

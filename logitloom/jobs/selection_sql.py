@@ -62,7 +62,8 @@ _DATED_EXAMPLES = f"""
 FTRL_DAILY_BACKTEST = f"""{sql.training_in_turns(sql.run("ftrl", alpha=0.5), _DATED_EXAMPLES, "day_number")}
     SELECT event_day, before.row_count, before.mean_loss, steps.features_kept
     FROM (SELECT DISTINCT event_day, day_number FROM ({_DATED_EXAMPLES}))
-    JOIN ({sql.step_losses(_DATED_EXAMPLES, "day_number = iteration + 1")}) AS before ON before.iteration = day_number - 1
+    JOIN ({sql.step_losses(_DATED_EXAMPLES, "day_number = iteration + 1")}) AS before
+        ON before.iteration = day_number - 1
     JOIN steps ON steps.iteration = day_number"""
 
 MODEL_PROMOTION = f"""{sql.training(sql.run("ftrl", alpha=1, rounds=10), sql.EXAMPLES)},
@@ -72,7 +73,8 @@ MODEL_PROMOTION = f"""{sql.training(sql.run("ftrl", alpha=1, rounds=10), sql.EXA
         FROM ({sql.scored(sql.HOLDOUT, "ftrl_state", "label")})
     ),
     challenger AS (
-        SELECT 'challenger' AS model, (SELECT count(*) FROM final) AS feature_count, avg({sql.log_loss()}) AS holdout_loss,
+        SELECT 'challenger' AS model, (SELECT count(*) FROM final) AS feature_count,
+            avg({sql.log_loss()}) AS holdout_loss,
             coalesce(holdout_loss < (SELECT champion.holdout_loss FROM champion), false) AS published
         FROM ({sql.scored(sql.HOLDOUT, "final", "label")})
     )

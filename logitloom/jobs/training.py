@@ -1,12 +1,17 @@
 """Jobs that train a model."""
 
+import math
 from dataclasses import replace
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logitloom.functions import logistic
+from logitloom.functions.numbers import nan_to_null
 from logitloom.jobs.common import CLICK_WEIGHT, DEFAULT_FTRL, RARE_FEATURE_ADMISSION, SPARSE_ADADELTA, output_folder
+from logitloom.ml import FtrlClassifier
 from logitloom.operators import archive
 from logitloom.operators.example_set import CachedExamples
 from logitloom.operators.examples import scorable
@@ -14,7 +19,7 @@ from logitloom.operators.models import apply_changes
 from logitloom.operators.scoring import per_example, weights_of
 from logitloom.operators.training import HISTORY_SCHEMA, Fit, fit, fit_resumable, iterate, refit_changes, train
 from logitloom.operators.updates import Lane, training_round
-from logitloom.operators.warehouse import click_examples, return_examples
+from logitloom.operators.warehouse import PRICE_BAND_EDGES, click_examples, return_examples
 from logitloom.optimizers import Adadelta, Ftrl, Optimizer
 from logitloom.plans.checkpoints import new_folder
 from logitloom.plans.sizing import report_table
@@ -214,6 +219,21 @@ def adadelta_fit_impressions(
     return write_table(fit(examples, optimizer).model, f"{output_folder(spark, output_dir)}/model")
 
 
+def estimator_fit_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Estimate the views whose outcome was lost, with a ``pyspark.ml`` model trained on the other views.
+
+    Saves the fitted stages, price bands and classifier together, to ``model`` and predicts with the loaded copy.
+    """
+    views = read_table(spark, data_dir, "impressions").withColumn("price", nan_to_null(F.col("price")))
+    bands = Bucketizer(splits=[-math.inf, *PRICE_BAND_EDGES, math.inf], inputCol="price", outputCol="price_band")
+    fields = ["product_id", "on_sale", "free_shipping", "is_member", "price_band", "search_term"]
+    stages = Pipeline(stages=[bands, FtrlClassifier(inputCols=fields, labelCol="clicked", alpha=1.0)])
+
+    path, outcome_known = f"{output_folder(spark, output_dir)}/model", F.col("clicked").isNotNull()
+    stages.fit(views.where(outcome_known)).save(path)
+    return PipelineModel.load(path).transform(views.where(~outcome_known)).select("impression_id", "probability")
+
+
 def returned_items_fit(spark: SparkSession, data_dir: str, *, optimizer: Optimizer = DEFAULT_FTRL) -> DataFrame:
     """Learn which product and order-line attributes go with returned items."""
     return fit(_returned_items(spark, data_dir), optimizer).model

@@ -27,7 +27,8 @@ def _history(runs: str, rows: str, columns: str = "") -> str:
     """Per iteration, the training loss under the model before it and the size of the model after it."""
     penalty = "if(optimizer = 'adadelta', l1 * abs(w) + l2 * w * w / 2, 0)"
     return f"""{sql.training(runs, rows)}
-        SELECT {columns} iteration, lag(mean_loss) OVER (PARTITION BY run ORDER BY iteration) AS mean_loss, features_kept
+        SELECT {columns} iteration,
+            lag(mean_loss) OVER (PARTITION BY run ORDER BY iteration) AS mean_loss, features_kept
         FROM ({sql.step_losses(rows, penalty=penalty)})
         QUALIFY iteration > 0"""
 
@@ -55,7 +56,9 @@ LOSS_HISTORY = _history(f"{_FTRL} UNION ALL {_ADADELTA}", _RETURN_EXAMPLES, "opt
 
 FTRL_ROUND = _single_pass(sql.run("ftrl", l1=0.2, positive_weight=3), sql.FTRL_STATE, "n", "z")
 
-ADADELTA_ROUND = _single_pass(sql.run("adadelta", l1=0.01, l2=0.01, positive_weight=3), sql.ADADELTA_STATE, "eg2", "edx2")
+ADADELTA_ROUND = _single_pass(
+    sql.run("adadelta", l1=0.01, l2=0.01, positive_weight=3), sql.ADADELTA_STATE, "eg2", "edx2"
+)
 
 _BALANCED_RUN = f"""
     SELECT * REPLACE ((
@@ -86,10 +89,21 @@ ADADELTA_RESUME_FROM_EXPORT = f"""
     {_ADADELTA_MODEL}"""
 
 ADADELTA_FIT_PREDICT = f"""{sql.training(_ADADELTA, sql.EXAMPLES)}
-    SELECT row_id, {sql.probability("sum(w)")} AS probability, CAST(count(*) FILTER (known) AS INTEGER) AS known_features
+    SELECT row_id, {sql.probability("sum(w)")} AS probability,
+        CAST(count(*) FILTER (known) AS INTEGER) AS known_features
     FROM ({sql.weighted(sql.NEW_ROWS, "final")})
     GROUP BY row_id"""
 
 ADADELTA_FIT_IMPRESSIONS = f"{sql.training(_ADADELTA, sql.CLICK_EXAMPLES)} {_ADADELTA_MODEL}"
 
+_VIEW_FIELDS = ("product_id", "on_sale", "free_shipping", "is_member", sql.PRICE_BAND, "search_term")
+_VIEWS = f"""
+    SELECT impression_id, CAST(clicked AS DOUBLE) AS label,
+        [{", ".join(f"CAST({field} AS VARCHAR)" for field in _VIEW_FIELDS)}] AS fields
+    FROM impressions"""
+
+ESTIMATOR_FIT_PREDICT = f"""{sql.training(sql.run("ftrl", alpha=1), f"{_VIEWS} WHERE clicked IS NOT NULL")}
+    SELECT impression_id, {sql.probability()} AS probability
+    FROM ({sql.scored(f"{_VIEWS} WHERE clicked IS NULL", "final", "impression_id")})"""
+
 RETURNED_ITEMS_FIT = f"{sql.training(_FTRL, _RETURN_EXAMPLES)} {_FTRL_MODEL}"

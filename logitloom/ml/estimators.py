@@ -80,7 +80,8 @@ class _Classifier(Estimator, ColumnParams, HasLabelCol, HasSeed, DefaultParamsRe
         return self._kind(**{field.name: self.getOrDefault(_param_name(field.name)) for field in fields(self._kind)})
 
     def _fit(self, dataset: DataFrame) -> SparseLogisticModel:
-        examples = dataset.select(F.col(self.getLabelCol()).cast("double").alias("label"), self._fields().alias("features"))
+        label = F.col(self.getLabelCol()).cast("double")
+        examples = dataset.select(label.alias("label"), self._fields().alias("features"))
         rates = self.getOrDefault(self.admissionRates)
         admission = Admission(rates, self.getSeed()) if rates else None
         partitions = self.getOrDefault(self.numPartitions) if self.isSet(self.numPartitions) else None

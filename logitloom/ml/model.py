@@ -38,7 +38,7 @@ class SparseLogisticModel(Model, ColumnParams, MLReadable, MLWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         fields = self._fields()
         if self.getHandleInvalid() == "error":
-            fields = F.coalesce(fields, F.raise_error("a row has null features; set handleInvalid to 'skip' to drop it"))
+            fields = F.coalesce(fields, F.raise_error("a row has null features; handleInvalid='skip' would drop it"))
         margin = F.col("margin")
         return score_wide_rows(dataset, fields, self.state).select(
             "row.*",

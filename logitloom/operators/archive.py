@@ -33,15 +33,20 @@ def rows_of(exports: DataFrame, model_id: int | None) -> DataFrame:
     return exports.where(F.col("model_id") == F.lit(model_id))
 
 
-def parse_exports(exports: DataFrame, names: Sequence[str] = STATE_VALUES) -> DataFrame:
-    """Each row once, with its three numbers or its ``problem``."""
-    return parse_state(exports.distinct(), names)
+def typed_states(exports: DataFrame) -> DataFrame:
+    """Each readable row once, with its three numbers in place of its text."""
+    return readable(parse_state(exports)).dropDuplicates(["model_id", "optimizer", "feature"])
+
+
+def damaged_rows(exports: DataFrame) -> DataFrame:
+    """Each unreadable row once, with its text and its ``problem``."""
+    return parse_state(exports).where(F.col("problem").isNotNull()).drop(*STATE_VALUES).distinct()
 
 
 def load_model(exports: DataFrame, model_id: int | None, names: Sequence[str] = STATE_VALUES) -> tuple[Sized, int]:
     """One archived model as typed state, and the number of its rows that are unreadable and left out."""
     damage = Observation()
-    parsed = parse_exports(rows_of(exports, model_id).select("feature", "state"), names)
+    parsed = parse_state(rows_of(exports, model_id).select("feature", "state").distinct(), names)
     model = materialize(readable(parsed.observe(damage, F.count("problem").alias("rows"))))
     unreadable = damage.get["rows"]
     log.info("model %s: %d features loaded, %d rows unreadable", model_id, model.rows, unreadable)
@@ -73,6 +78,6 @@ def publish_exports(exports: DataFrame, model_ids: Sequence[int], store: Version
     entries = report_table(store.spark, [], STORE_SCHEMA) if latest is None else latest.read()
     for model_id in sorted(model_ids):
         if latest is None or model_id > latest.notes["model_id"]:
-            updated = apply_export(entries, parse_exports(rows_of(exports, model_id)))
+            updated = apply_export(entries, parse_state(rows_of(exports, model_id).distinct()))
             entries = store.publish(updated, {"model_id": model_id}).read()
     return entries

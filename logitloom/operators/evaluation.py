@@ -1,7 +1,9 @@
 """The mean log loss of several models, or several variants of one, in a single pass over the examples."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import batched
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,29 +28,31 @@ class ModelResult(NamedTuple):
     mean_loss: float | None
 
 
-def mean_losses(
-    examples: ExampleSet, state: Sized, weights: Sequence[str], only: Mapping[str, Column] | None = None
-) -> dict[str, float | None]:
-    """The unweighted, unpenalized mean loss under each of the state's weight columns; None without rows.
+class Loss(NamedTuple):
+    """The number of examples that a model was tried on, and its mean loss or None if there were none."""
 
-    ``only`` restricts a weight column to the examples that meet a condition on their carried columns.
+    examples: int
+    mean: float | None
+
+
+def mean_losses(examples: ExampleSet, state: Sized, tried_on: Mapping[str, Column]) -> dict[str, Loss]:
+    """The unweighted, unpenalized loss under several of the state's weight columns.
+
+    ``tried_on`` names the weight columns, each with a condition on the examples' carried columns.
     """
-    only = only or {}
-    margins = [F.when(F.first(only[name]), _margin(name)) if name in only else _margin(name) for name in weights]
-    scored = (
-        examples.join(state.select(*examples.keys, *weights))
-        .groupBy(*ROW_KEY)
-        .agg(
-            F.first("label").alias("label"),
-            F.first("copies").alias("copies"),
-            *(margin.alias(name) for margin, name in zip(margins, weights, strict=True)),
-        )
-    )
-    means = []
-    for name in weights:
+    joined = examples.join(state.select(*examples.keys, *tried_on)).where(reduce(or_, tried_on.values()))
+    margins = [
+        F.sum(F.when(condition, logistic.zero_if_unknown(F.col(name)))).alias(name)
+        for name, condition in tried_on.items()
+    ]
+    scored = joined.groupBy(*ROW_KEY).agg(F.first("label").alias("label"), F.first("copies").alias("copies"), *margins)
+
+    def loss(name: str) -> Column:
         copies = F.when(F.col(name).isNotNull(), F.col("copies"))
-        means.append((F.sum(copies * _loss_at(name)) / F.sum(copies)).alias(name))
-    return scored.agg(*means).first().asDict()
+        return F.struct(F.coalesce(F.sum(copies), F.lit(0)), F.sum(copies * _loss_at(name)) / F.sum(copies))
+
+    totals = scored.agg(*(loss(name).alias(name) for name in tried_on)).first()
+    return {name: Loss(*totals[name]) for name in tried_on}
 
 
 def compare_models(examples: DataFrame, models: Sequence[DataFrame]) -> list[ModelResult]:
@@ -58,8 +62,8 @@ def compare_models(examples: DataFrame, models: Sequence[DataFrame]) -> list[Mod
         named = {f"w{index}": model for index, model in enumerate(batch)}
         weights = materialize(side_by_side(named))
         sizes = weights.frame.agg(*(F.count(name) for name in named)).first()
-        losses = mean_losses(LazyExamples(examples), weights, list(named))
-        results += [ModelResult(size, losses[name]) for name, size in zip(named, sizes, strict=True)]
+        losses = mean_losses(LazyExamples(examples), weights, dict.fromkeys(named, F.lit(True)))
+        results += [ModelResult(size, losses[name].mean) for name, size in zip(named, sizes, strict=True)]
     return results
 
 
@@ -102,10 +106,6 @@ def sweep_truncation(examples: DataFrame, model: DataFrame, thresholds: Sequence
     return _aggregate_to_rows(model, sizes).join(_aggregate_to_rows(scored, losses), "threshold")
 
 
-def _margin(weight: str) -> Column:
-    return logistic.margin_of(F.col(weight))
-
-
 def _loss_at(margin: str) -> Column:
     return logistic.log_loss(F.col("label"), logistic.probability(F.col(margin)))
 

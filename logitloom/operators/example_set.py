@@ -12,7 +12,7 @@ from logitloom.operators.examples import occurrences, take_census, usable
 from logitloom.operators.scoring import join_model
 from logitloom.plans.blocks import ROW_KEY, blocks_for, deal, numbered
 from logitloom.plans.lookup import key_requests, lookup_in_blocks
-from logitloom.plans.sizing import Sized
+from logitloom.plans.sizing import Sized, measure
 
 
 class ExampleSet(Protocol):
@@ -91,7 +91,7 @@ class CachedExamples:
             partitions = blocks_for(rows.sparkSession, self.census.size_bytes)
         exploded = deal(counted, partitions).transform(partial(occurrences, named=named))
         self._blocks = exploded.transform(lambda frame: _cached(frame.sortWithinPartitions(*ROW_KEY)))
-        self._requests: DataFrame | None = None
+        self._requests: Sized | None = None
 
     def join(self, model: Sized | None) -> DataFrame:
         if model is None:
@@ -99,7 +99,7 @@ class CachedExamples:
         if self._requests is None and not model.fits_broadcast:
             # Laid out for a merge join, so that each pass shuffles and sorts only the model's side of it.
             requests = key_requests(self._blocks, self.keys).repartition(self._blocks.count, *self.keys)
-            self._requests = _cached(requests.sortWithinPartitions(*self.keys))
+            self._requests = measure(_cached(requests.sortWithinPartitions(*self.keys)))
         return lookup_in_blocks(self._blocks, model, self.keys, self._requests)
 
     def vocabulary(self) -> DataFrame:
@@ -111,7 +111,7 @@ class CachedExamples:
 
     def __exit__(self, *error: object) -> None:
         if self._requests is not None:
-            self._requests.unpersist()
+            self._requests.frame.unpersist()
         self._blocks.rows.unpersist()
 
 

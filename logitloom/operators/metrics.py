@@ -26,7 +26,8 @@ def outcome_totals(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 def outcome_means(totals: DataFrame) -> DataFrame:
     """Add ``mean_probability`` and ``mean_loss`` to :func:`outcome_totals`."""
     rows = F.col("row_count")
-    return totals.withColumns({"mean_probability": F.col("probability_sum") / rows, "mean_loss": F.col("loss_sum") / rows})
+    means = {"mean_probability": F.col("probability_sum") / rows, "mean_loss": F.col("loss_sum") / rows}
+    return totals.withColumns(means)
 
 
 def calibration(scored: DataFrame, bins: int) -> DataFrame:
@@ -78,7 +79,7 @@ def confusion_by_cutoff(scored: DataFrame) -> DataFrame:
 
 
 def probability_cutoffs(scored: DataFrame, keys: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
-    """Per group and ``percentile``: its ``row_count`` and a ``cutoff`` off by at most a ten-thousandth of it in rank."""
+    """Per group and ``percentile``: its ``row_count``, and a ``cutoff`` whose rank is right to a ten-thousandth."""
     summaries = scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.percentile_approx("probability", [value / 100 for value in percentiles], accuracy=10_000).alias("cutoffs"),
@@ -137,7 +138,9 @@ def _positive() -> Column:
 
 
 def _class_counts(scored: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    return scored.groupBy(*keys).agg(F.count_if(_positive()).alias("positives"), F.count_if(~_positive()).alias("negatives"))
+    return scored.groupBy(*keys).agg(
+        F.count_if(_positive()).alias("positives"), F.count_if(~_positive()).alias("negatives")
+    )
 
 
 def _class_sums(counts: DataFrame, keys: Sequence[str], *others: str) -> DataFrame:

@@ -43,7 +43,9 @@ def profile_fields(examples: DataFrame) -> DataFrame:
     )
     # Every row reaches field 1. The window spans one row per field, not the examples.
     missing = F.max("reached").over(Window.partitionBy()) - F.col("filled")
-    return profile.select("field_no", "filled", missing.alias("missing"), "distinct_values", "single_values", "top_count")
+    return profile.select(
+        "field_no", "filled", missing.alias("missing"), "distinct_values", "single_values", "top_count"
+    )
 
 
 def frequent_features(examples: DataFrame, one_in: int) -> DataFrame:

@@ -74,13 +74,14 @@ def score_wide_rows(rows: DataFrame, features: Column, model: DataFrame | Sized)
     examples = scorable(rows.select(features.alias("features"), F.struct("*").alias("row")))
     first = F.col("slot") == 0
     joined = join_model(examples, weights_of(model)).withColumn("row", F.when(first, F.col("row")))
-    return joined.withColumn("margin", over_example(logistic.margin_of(F.col("w")))).where(first).select("row", "margin")
+    scored = joined.withColumn("margin", over_example(logistic.margin_of(F.col("w"))))
+    return scored.where(first).select("row", "margin")
 
 
 def penalized_losses(
     examples: DataFrame, model: DataFrame, l1: float, l2: float, positive_weight: float = 1.0
 ) -> DataFrame:
-    """Each example's ``log_loss``, the ``l1_penalty`` and ``l2_penalty`` of its own features, and their sum ``loss``."""
+    """Each example's ``log_loss``, the ``l1_penalty`` and ``l2_penalty`` of its features, and their sum ``loss``."""
     w = F.col("w")
     sums = {
         "margin": logistic.margin_of(w),

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from logitloom.operators.evaluation import mean_losses
 from logitloom.operators.example_set import CachedExamples, ExampleSet, LazyExamples
 from logitloom.operators.examples import usable
-from logitloom.operators.training import iterate
+from logitloom.operators.training import Fit, iterate, train
 from logitloom.operators.updates import MAX_LANES, Lane, Progress, advance
 from logitloom.optimizers import Optimizer
 from logitloom.plans.checkpoints import new_folder
-from logitloom.plans.sizing import list_rows
+from logitloom.plans.sizing import list_values
 from logitloom.sources.tables import write_table
 
 # The loss of the empty model, which gives every example a probability of one half.
@@ -83,6 +83,17 @@ def train_until_flat(examples: DataFrame, holdout: DataFrame, optimizer: Optimiz
     return trials
 
 
+def tune(examples: DataFrame, candidates: Sequence[Optimizer], validates: Column) -> Fit:
+    """Pick the best candidate and number of passes on a validation split, then train that on all rows.
+
+    ``validates`` marks the rows that the candidates are judged on and do not learn from. The search and the
+    final run share one layout of the examples. Without validation rows the first candidate is taken.
+    """
+    with CachedExamples(examples.withColumn("validates", validates), carry=["validates"]) as cached:
+        best = best_trial(_trials(cached, cached, candidates, every_iteration=True, set_aside=F.col("validates")))
+        return train(cached, candidates[0] if best is None else best.settings)
+
+
 def cross_validate(examples: DataFrame, optimizer: Optimizer, key: Column, folds: int) -> list[FoldResult]:
     """Hold out each fold in turn. A row's fold is its key modulo ``folds``, so its copies share that fold.
 
@@ -90,18 +101,17 @@ def cross_validate(examples: DataFrame, optimizer: Optimizer, key: Column, folds
     copied nor read once per fold.
     """
     fold = F.col("fold")
-    folded = usable(examples).withColumn("fold", F.pmod(key, F.lit(folds)).cast("int"))
-    test_rows = dict(list_rows(folded.groupBy("fold").count(), "folds"))
+    folded = examples.withColumn("fold", F.pmod(key, F.lit(folds)).cast("int"))
     results = []
     with CachedExamples(folded, carry=["fold"]) as cached:
         for numbers in batched(range(folds), MAX_LANES):
             lanes = {Lane(optimizer, f"fold{number}", learns_from=fold != number): number for number in numbers}
             *_, last = iterate(cached, list(lanes))
             tested_on = {lane.weight_column: fold == number for lane, number in lanes.items()}
-            losses = mean_losses(cached, last.state, list(tested_on), only=tested_on)
+            losses = mean_losses(cached, last.state, tested_on)
             for lane, number in lanes.items():
-                kept = last.progress[lane].features_kept
-                results.append(FoldResult(number, test_rows.get(number, 0), kept, losses[lane.weight_column]))
+                loss = losses[lane.weight_column]
+                results.append(FoldResult(number, loss.examples, last.progress[lane].features_kept, loss.mean))
     return results
 
 
@@ -112,9 +122,8 @@ def backtest(examples: DataFrame, optimizer: Optimizer, day: Column) -> dict[dat
     """
     dated = usable(examples).select("label", "features", day.alias("day")).where(F.col("day").isNotNull())
     staged = write_table(dated, new_folder(examples.sparkSession, "days"), ["day"])
-    days = sorted(row.day for row in list_rows(staged.select("day").distinct(), "days"))
     lane, state, results = Lane(optimizer), None, {}
-    for iteration, today in enumerate(days, start=1):
+    for iteration, today in enumerate(list_values(staged, "day"), start=1):
         todays = LazyExamples(staged.where(F.col("day") == today))
         step = advance(todays, state, [lane], iteration, track_loss=True, keep_unseen=True)
         state, results[today] = step.state, step.progress[lane]
@@ -122,13 +131,19 @@ def backtest(examples: DataFrame, optimizer: Optimizer, day: Column) -> dict[dat
 
 
 def _trials(
-    training: ExampleSet, held_out: ExampleSet, candidates: Sequence[Optimizer], every_iteration: bool
+    training: ExampleSet,
+    held_out: ExampleSet,
+    candidates: Sequence[Optimizer],
+    every_iteration: bool,
+    set_aside: Column | None = None,
 ) -> Iterator[Trial]:
+    """Where both sets are the same, ``set_aside`` tells the held-out rows from the training rows."""
+    learns_from, judged_on = (None, F.lit(True)) if set_aside is None else (~set_aside, set_aside)
     for batch in batched(enumerate(candidates), MAX_LANES):
-        lanes = {Lane(optimizer, f"candidate{index}"): index for index, optimizer in batch}
+        lanes = {Lane(optimizer, f"candidate{index}", learns_from): index for index, optimizer in batch}
         for step in iterate(training, list(lanes)):
             due = [lane for lane in step.progress if every_iteration or lane.optimizer.rounds == step.iteration]
-            losses = mean_losses(held_out, step.state, [lane.weight_column for lane in due]) if due else {}
+            losses = mean_losses(held_out, step.state, {lane.weight_column: judged_on for lane in due}) if due else {}
             for lane in due:
                 kept, model = step.progress[lane].features_kept, lane.model_in(step.state.frame)
-                yield Trial(lanes[lane], lane.optimizer, step.iteration, kept, losses[lane.weight_column], model)
+                yield Trial(lanes[lane], lane.optimizer, step.iteration, kept, losses[lane.weight_column].mean, model)

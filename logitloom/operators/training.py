@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from logitloom.operators.admission import Admission
 from logitloom.operators.example_set import CachedExamples, ExampleSet, LazyExamples
@@ -78,7 +77,7 @@ def train(
         state, entry = step.state, step.progress[lane]
         progress.append(entry)
         if track_loss:
-            log.info("iteration %d: mean loss %s, %d features kept", entry.iteration, entry.mean_loss, entry.features_kept)
+            log.info("iteration %d: mean loss %s, %d features kept", step.iteration, entry.mean_loss, state.rows)
     return Fit(optimizer, state, progress, examples.census)
 
 

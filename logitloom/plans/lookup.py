@@ -18,6 +18,8 @@ from logitloom.plans.barrier import with_pinned_columns
 from logitloom.plans.blocks import BLOCK, ROW_KEY, Blocks, blocks_for, deal
 from logitloom.plans.sizing import Sized, measure
 
+MAX_HASH_TABLE_BYTES = 512 * 2**20
+
 # Turns each row into the rows that carry the join keys, without moving it.
 Expand = Callable[[DataFrame], DataFrame]
 
@@ -54,17 +56,23 @@ def key_requests(blocks: Blocks, keys: Sequence[str]) -> DataFrame:
     return blocks.rows.select(BLOCK, *keys).distinct()
 
 
-def lookup_in_blocks(blocks: Blocks, table: Sized, keys: Sequence[str], requests: DataFrame | None = None) -> DataFrame:
-    """Left join dealt rows with the table, keeping their partitions and their order.
+def lookup_in_blocks(blocks: Blocks, table: Sized, keys: Sequence[str], requests: Sized | None = None) -> DataFrame:
+    """Left join dealt rows with the table, leaving them in their partitions.
 
-    A caller that joins the same blocks again and again can pass cached :func:`key_requests`.
+    Blocks that were not sized by ``blocks_for`` need their measured :func:`key_requests`. If a block's answers
+    would then be too many for a hash table, they are merged in by a sort, which can spill.
     """
     if table.fits_broadcast:
         return _broadcast_join(blocks.rows, table, keys)
-    if requests is None:
-        requests = key_requests(blocks, keys)
-    answers = requests.join(table.frame.hint("merge"), list(keys)).repartitionById(blocks.count, BLOCK)
-    return blocks.rows.join(answers.hint("shuffle_hash"), [BLOCK, *keys], "left")
+    wanted = key_requests(blocks, keys) if requests is None else requests.frame
+    answers = wanted.join(table.frame.hint("merge"), list(keys)).repartitionById(blocks.count, BLOCK)
+    hashable = requests is None or _answer_bytes(requests, table) / blocks.count <= MAX_HASH_TABLE_BYTES
+    return blocks.rows.join(answers.hint("shuffle_hash" if hashable else "merge"), [BLOCK, *keys], "left")
+
+
+def _answer_bytes(requests: Sized, table: Sized) -> float:
+    """A generous size for all answers: every request, and an average row of the table beside it."""
+    return requests.size_bytes + requests.rows * table.size_bytes / max(table.rows, 1)
 
 
 def _broadcast_join(rows: DataFrame, table: Sized, keys: Sequence[str]) -> DataFrame:

@@ -50,7 +50,7 @@ def row_bytes(frame: DataFrame) -> Column:
     size = F.lit(_ROW_OVERHEAD_BYTES + _COLUMN_BYTES * len(frame.columns)).cast("long")
     for column in frame.schema:
         if not isinstance(column.dataType, _FIXED_WIDTH_TYPES):
-            size += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
+            size += F.coalesce(F.octet_length(_as_text(column)), F.lit(0))
     return size
 
 
@@ -76,6 +76,11 @@ def list_rows(frame: DataFrame, what: str) -> list[Row]:
     return rows
 
 
+def list_values(frame: DataFrame, column: str) -> list:
+    """The distinct values of a column that has few, such as a day, in ascending order."""
+    return sorted(row[0] for row in list_rows(frame.select(column).distinct(), f"values of {column}"))
+
+
 def report_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few computed figures as a frame. Passing them as Arrow starts no Python workers."""
     struct = T.StructType.fromDDL(schema)
@@ -83,5 +88,11 @@ def report_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     return spark.createDataFrame(pa.table(columns), struct)
 
 
+def _as_text(column: T.StructField) -> Column:
+    if isinstance(column.dataType, T.ArrayType) and column.dataType.elementType == T.StringType():
+        return F.concat_ws("", column.name)
+    return F.col(column.name).cast("string")
+
+
 def _size_metrics(frame: DataFrame) -> list[Column]:
     return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes(frame)), F.lit(0)).alias("size_bytes")]

@@ -37,7 +37,8 @@ def load_text_examples(spark: SparkSession, folder: str, quarantine: str) -> Dat
     """The examples in a folder of text files. Malformed lines go to a versioned table, with text and reason."""
     lines = parse_lines(read_lines(spark, folder))
     malformed = F.col("problem").isNotNull()
-    set_aside = VersionedTable(spark, quarantine).publish(lines.where(malformed).select("source_file", "line", "problem"))
+    rejected = lines.where(malformed).select("source_file", "line", "problem")
+    set_aside = VersionedTable(spark, quarantine).publish(rejected)
     log.info("%d malformed lines set aside in %s", set_aside.read().count(), quarantine)
     return lines.where(~malformed).select("label", "features")
 

@@ -16,7 +16,8 @@ from logitloom.streaming.arrivals import Consumer
 class HourlyLoss(Consumer):
     """Keeps a model's loss and predicted against real clicks per event hour. Rows count however late they are.
 
-    The table holds sums, to which each batch is added. A version records its batch, so none is added twice.
+    Beside the means, the table holds the sums to which each batch is added. A version records its batch, so
+    none is added twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: DataFrame | Sized):
@@ -35,12 +36,11 @@ class HourlyLoss(Consumer):
         totals = outcome_totals(score(batch, self._weights), ["hour_start"])
         if latest is not None:
             sums = [F.sum(name).alias(name) for name in totals.columns if name != "hour_start"]
-            totals = totals.unionByName(latest.read()).groupBy("hour_start").agg(*sums)
-        self._hours.publish(totals, {"batch_id": batch_id})
+            totals = totals.union(latest.read().select(*totals.columns)).groupBy("hour_start").agg(*sums)
+        self._hours.publish(outcome_means(totals), {"batch_id": batch_id})
 
     def result(self) -> DataFrame:
-        hours = outcome_means(self._hours.read())
-        return hours.select("hour_start", "row_count", "positives", "mean_probability", "mean_loss")
+        return self._hours.read().select("hour_start", "row_count", "positives", "mean_probability", "mean_loss")
 
 
 class UnknownFeatures(Consumer):

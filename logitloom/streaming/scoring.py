@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from logitloom.functions.times import utc_day
 from logitloom.operators.examples import scorable
 from logitloom.operators.scoring import score, weights_of
-from logitloom.plans.sizing import Sized
+from logitloom.plans.sizing import Sized, list_values
 from logitloom.sources.files import Folder
 from logitloom.streaming.arrivals import Consumer
 
-_SCORE_SCHEMA = "row_id bigint, arrived_at timestamp, probability double, arrival_day date"
+_SCORE_SCHEMA = "row_id bigint, arrived_at timestamp, probability double"
 
 
 class ScoreLog(Consumer):
@@ -25,21 +25,22 @@ class ScoreLog(Consumer):
         super().__init__(spark, folder)
         self._weights = weights_of(model)
         self._path = f"{folder}/scores"
-        Folder(spark, self._path).create()
+        self._table = Folder(spark, self._path)
+        self._table.create()
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return scorable(arrivals).select("row_id", "arrived_at", "features")
+        day = utc_day(F.col("arrived_at")).alias("arrival_day")
+        return scorable(arrivals).select("row_id", "arrived_at", day, "features")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        day = utc_day(F.col("arrived_at"))
-        first_day, last_day = batch.agg(F.min(day), F.max(day)).first()
-        written = self._stored().where(F.col("arrival_day").between(F.lit(first_day), F.lit(last_day)))
-        new = score(batch, self._weights).dropDuplicates(["row_id"]).join(written, "row_id", "left_anti")
-        rows = new.select("row_id", "arrived_at", "probability", day.alias("arrival_day"))
-        rows.write.partitionBy("arrival_day").mode("append").parquet(self._path)
+        new = score(batch, self._weights).drop("margin").dropDuplicates(["row_id"])
+        partitions = (f"arrival_day={day}" for day in list_values(batch, "arrival_day"))
+        if written := [f"{self._path}/{name}" for name in partitions if self._table.has(name)]:
+            new = new.join(self._read(*written), "row_id", "left_anti")
+        new.write.partitionBy("arrival_day").mode("append").parquet(self._path)
 
     def result(self) -> DataFrame:
-        return self._stored().select("row_id", "arrived_at", "probability")
+        return self._read(self._path)
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(_SCORE_SCHEMA).parquet(self._path)
+    def _read(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(_SCORE_SCHEMA).parquet(*paths).drop("arrival_day")

@@ -39,12 +39,16 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Sorted by the exact columns first, so that rounding in the doubles cannot mismatch rows."""
 
     def order(row: tuple) -> tuple:
-        exact = [value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, float)]
+        exact = [_comparable(value) for value in row if not isinstance(value, float)]
         return repr(exact), [value for value in row if isinstance(value, float)]
 
     return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=order)
 
 
+def _comparable(value: object) -> object:
+    return value.timestamp() if isinstance(value, datetime) else value
+
+
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)

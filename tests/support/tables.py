@@ -49,7 +49,19 @@ ODD_VALUES = [
 ]
 LINE_BREAKING_VALUES = ["two\nlines", "carriage\rreturn"]
 
-DAMAGED_STATES = [None, "", "1,2", "1,2,3,4", "1, 2,3", "[1,2,3", "NaN,1,1", "1,Infinity,1", "1e999,1,1", "1,2,3\n", "1,,3"]
+DAMAGED_STATES = [
+    None,
+    "",
+    "1,2",
+    "1,2,3,4",
+    "1, 2,3",
+    "[1,2,3",
+    "NaN,1,1",
+    "1,Infinity,1",
+    "1e999,1,1",
+    "1,2,3\n",
+    "1,,3",
+]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -81,7 +93,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "named_examples": _named_examples(chance),
         "example_lines": _lines(chance),
         "impressions": _impressions(chance),
-        "products": [(key, f"sku{key}", chance.choice(["g", "", None]), chance.choice(["b", "b,c", None])) for key in range(4)],
+        "products": _products(chance),
         "ftrl_state": _state(chance, lowest_accumulator=-3),
         "adadelta_state": _state(chance, lowest_accumulator=0),
         "model_exports": _exports(chance),
@@ -100,7 +112,8 @@ def _label(chance: random.Random) -> float | None:
 
 
 def _field_string(chance: random.Random, terms: list[str]) -> str:
-    usual = [chance.choice(["", *ODD_VALUES[:8]]), *(chance.choice(["0", "1", ""]) for _ in range(6)), chance.choice(terms)]
+    sku = chance.choice(["", *ODD_VALUES[:8]])
+    usual = [sku, *(chance.choice(["0", "1", ""]) for _ in range(6)), chance.choice(terms)]
     return ",".join(chance.choice([usual] * 12 + [[""], [""] * 8, usual[:6], usual * 4]))
 
 
@@ -109,16 +122,19 @@ def _examples(chance: random.Random, ids: range) -> list[tuple]:
     for row_id in ids:
         shown = START + timedelta(minutes=chance.randrange(0, 30 * 60, 15))
         features = None if chance.random() < 0.05 else _field_string(chance, ODD_VALUES + LINE_BREAKING_VALUES)
-        visitor, placement = chance.choice([1, 1, 1, 2, 3, -4, None]), chance.choice(["home", "Home", "", "a/b=c", "y" * 300, None])
+        visitor = chance.choice([1, 1, 1, 2, 3, -4, None])
+        placement = chance.choice(["home", "Home", "", "a/b=c", "y" * 300, None])
         arrived = shown + timedelta(hours=chance.choice([0, 0, 0, -1, 12]))
-        rows.append((row_id, _label(chance), features, visitor, placement, chance.choice([shown] * 9 + [None]), arrived))
+        label, event_time = _label(chance), chance.choice([shown] * 9 + [None])
+        rows.append((row_id, label, features, visitor, placement, event_time, arrived))
     return _with_hot_copies(rows, (ids.stop, 0.0, "a,1,0,1,0,1,0,hot", 1, "home", START, START))
 
 
 def _named_examples(chance: random.Random) -> list[tuple]:
     rows = [(-1, 1.0, None), (-2, 1.0, ""), (-3, 0.0, ",,")]
     for row_id in range(400):
-        names = [f"first#v{row_id}", f"two#c{row_id % 50}", "1#a", chance.choice(["1#a", "First#v1", " two#c1", "", "bias"])]
+        extra = chance.choice(["1#a", "First#v1", " two#c1", "", "bias"])
+        names = [f"first#v{row_id}", f"two#c{row_id % 50}", "1#a", extra]
         rows.append((row_id, _label(chance), ",".join(names)))
     return _with_hot_copies(rows, (400, 0.0, "first#hot,two#c1,bias"))
 
@@ -134,12 +150,17 @@ def _impressions(chance: random.Random) -> list[tuple]:
     rows = []
     for key in range(200):
         flags = [chance.choice([True, False, None]) for _ in range(4)]
-        price = chance.choice([None, nan, inf, -inf, 0.0, -3.0, 5.0, 500.0, 1e300, *(chance.uniform(1, 600) for _ in range(9))])
+        ordinary = [chance.uniform(1, 600) for _ in range(9)]
+        price = chance.choice([None, nan, inf, -inf, 0.0, -3.0, 5.0, 500.0, 1e300, *ordinary])
         term = chance.choice([None, "", ",", "red, large", *ODD_VALUES])
         rows.append((key, START, 1, chance.choice([1, 1, 1, 0, 2, 3, 99, None]), *flags[:3], price, term, flags[3]))
     return _with_hot_copies(rows, (200, None, None, 1, True, False, None, 20.0, None, False))
 
 
+def _products(chance: random.Random) -> list[tuple]:
+    return [(key, f"sku{key}", chance.choice(["g", "", None]), chance.choice(["b", "b,c", None])) for key in range(4)]
+
+
 def _features(chance: random.Random) -> list[str]:
     texts = [f"{position}#{value}" for position in (1, 8) for value in ODD_VALUES + LINE_BREAKING_VALUES]
     flags = [f"{position}#{value}" for position in range(2, 8) for value in (0, 1)]

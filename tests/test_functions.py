@@ -15,6 +15,8 @@ from tests.support import plain
 from tests.support.frames import frame, rows_of
 from tests.support.session import settings
 
+FIELD_STRINGS = st.text(st.sampled_from(",,, #\t") | st.characters(codec="utf-8"), max_size=12)
+
 
 def evaluate(spark, expression, values, kind):
     rows = frame(spark, [(value,) for value in values], f"x {kind}")
@@ -41,7 +43,7 @@ def test_fields_keep_their_positions_and_their_text(spark):
 
 
 @hypothesis_settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from(",,, #\t") | st.characters(codec="utf-8"), max_size=12), min_size=1, max_size=40))
+@given(st.lists(FIELD_STRINGS, min_size=1, max_size=40))
 def test_arrays_and_occurrences_encode_any_text_alike(spark, strings):
     expected = [plain.features_of(text) for text in strings]
     assert evaluate(spark, encode, strings, "string") == expected
@@ -98,4 +100,4 @@ def test_loss_stays_finite_when_the_margin_runs_away(spark):
 def test_truncation_is_strict_and_drops_nan(spark):
     values = [0.2, -0.2, 0.2 + 1e-13, 0.21, -0.21, math.nan]
     assert evaluate(spark, lambda w: logistic.survives(w, 0.2), values, "double") == [False] * 3 + [True, True, False]
-    assert evaluate(spark, lambda w: logistic.survives(w, 0.2, tolerance=0), values[:3], "double") == [False, False, True]
+    assert evaluate(spark, lambda w: logistic.survives(w, 0.2, 0), values[:3], "double") == [False, False, True]

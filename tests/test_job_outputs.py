@@ -40,9 +40,11 @@ def damaged_rows(data_dir, model_id):
 
 def test_loading_a_file_again_adds_no_rows(spark, tmp_path, out):
     # The malformed lines are made up for the test.
-    monday, tuesday = [(1, "mon.txt", "1\ta"), (2, "mon.txt", "cut off")], [(3, "tue.txt", "1\ta"), (4, "tue.txt", "yes\tb")]
+    monday = [(1, "mon.txt", "1\ta"), (2, "mon.txt", "cut off")]
+    tuesday = [(3, "tue.txt", "1\ta"), (4, "tue.txt", "yes\tb")]
     preparation.example_lines_ingest(spark, write_tables(tmp_path / "first", {"example_lines": monday}), out)
-    both = preparation.example_lines_ingest(spark, write_tables(tmp_path / "both", {"example_lines": monday + tuesday}), out)
+    both_dir = write_tables(tmp_path / "both", {"example_lines": monday + tuesday})
+    both = preparation.example_lines_ingest(spark, both_dir, out)
     assert sorted(row.line_id for row in both.collect()) == [1, 2, 3, 4]
     quarantined = rows_of(spark.read.parquet(f"{out}/quarantine"))
     assert quarantined == [("mon.txt", 2, "cut off", "no_tab"), ("tue.txt", 4, "yes\tb", "bad_label")]
@@ -64,7 +66,9 @@ def test_import_partitions_by_model_and_keeps_damaged_text(spark, awkward_dir, t
     assert all(row.state in DAMAGED_STATES and row.problem for row in quarantined)
 
 
-@pytest.mark.parametrize(("job", "optimizer"), [(training.ftrl_fit, Ftrl(rounds=2)), (training.adadelta_fit, Adadelta(rounds=2))])
+@pytest.mark.parametrize(
+    ("job", "optimizer"), [(training.ftrl_fit, Ftrl(rounds=2)), (training.adadelta_fit, Adadelta(rounds=2))]
+)
 def test_a_fit_writes_its_model_and_reports_its_progress(spark, awkward_dir, out, reports, job, optimizer):
     model = job(spark, awkward_dir, out, optimizer=optimizer, report_loss=True)
     assert rows_of(readable(read_model_text(spark, f"{out}/model"))) == rows_of(model)
@@ -75,7 +79,8 @@ def test_a_fit_writes_its_model_and_reports_its_progress(spark, awkward_dir, out
 
 def test_a_rerun_from_text_replaces_the_model_and_the_quarantine(spark, tmp_path, out):
     for name, lines in (("first", ["1\told", "broken"]), ("second", ["1\tnew", "cut"])):
-        data_dir = write_tables(tmp_path / name, {"example_lines": [(i, "a.txt", line) for i, line in enumerate(lines)]})
+        rows = [(number, "a.txt", line) for number, line in enumerate(lines)]
+        data_dir = write_tables(tmp_path / name, {"example_lines": rows})
         training.ftrl_fit_text_files(spark, data_dir, out, optimizer=ONE_PASS)
     assert rows_of(read_model_text(spark, f"{out}/model").select("feature")) == [("1#new",), ("bias",)]
     assert rows_of(VersionedTable(spark, f"{out}/quarantine").read().select("line", "problem")) == [("cut", "no_tab")]
@@ -88,7 +93,8 @@ def test_a_placements_model_loads_alone(spark, awkward_dir, out):
 
 
 def test_repeating_a_warm_start_changes_nothing(spark, awkward_dir, out):
-    first, second = (sorted(training.ftrl_warm_start(spark, awkward_dir, out, optimizer=ONE_PASS).collect()) for _ in range(2))
+    first = sorted(training.ftrl_warm_start(spark, awkward_dir, out, optimizer=ONE_PASS).collect())
+    second = sorted(training.ftrl_warm_start(spark, awkward_dir, out, optimizer=ONE_PASS).collect())
     assert [tuple(row) for row in second] == [pytest.approx(tuple(row), abs=1e-12) for row in first]
     *_, original = VersionedTable(spark, f"{out}/model").history()
     assert rows_of(original.read().drop("origin")) == rows_of(read_table(spark, awkward_dir, "ftrl_state"))
@@ -121,7 +127,8 @@ def test_a_sweep_names_invalid_values_and_publishes_the_best_model(spark, awkwar
 
 
 def test_early_stopping_publishes_the_best_pass_and_not_the_last(spark, awkward_dir, out):
-    curve = selection.ftrl_fit_early_stop(spark, awkward_dir, out, optimizer=Ftrl(alpha=3.0, rounds=30), min_gain=0.0).collect()
+    overfitting = Ftrl(alpha=3.0, rounds=30)
+    curve = selection.ftrl_fit_early_stop(spark, awkward_dir, out, optimizer=overfitting, min_gain=0.0).collect()
     best, published = min(curve, key=lambda row: row.holdout_loss), VersionedTable(spark, f"{out}/model").latest()
     assert published.notes["rounds"] == best.iteration == len(curve) - 1
     assert holdout_loss(awkward_dir, published.read()) == pytest.approx(best.holdout_loss)
@@ -136,4 +143,4 @@ def test_promotion_serves_the_winner_and_can_roll_back(spark, tmp_path, out, bia
     assert outcome.model == serving.latest().notes["model"] == winner
     assert serving.read().columns == ["feature", "w", "n", "z"]
     assert holdout_loss(data_dir, serving.read()) == pytest.approx(outcome.holdout_loss)
-    assert rows_of(serving.restore(1).read()) == in_use
+    assert rows_of(VersionedTable(spark, f"{out}/rollback").read()) == in_use

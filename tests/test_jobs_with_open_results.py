@@ -4,6 +4,7 @@ import math
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import fmean
 
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from logitloom.functions.numbers import NUMBER_PATTERN
 from logitloom.jobs import evaluation, models, preparation, profiling, selection
 from logitloom.optimizers import OPTIMIZERS
+from logitloom.sources.bucket_edges import read_edges
 from logitloom.sources.tables import read_table
 from logitloom.sources.versions import VersionedTable
 from tests.support import plain
@@ -24,7 +26,8 @@ def scorable_rows(data_dir, table="examples"):
 def test_shards_hold_every_row_and_are_evenly_filled(spark, any_dir, tmp_path):
     sharded = preparation.example_rebalance(spark, any_dir, str(tmp_path)).collect()
     usable = filter(plain.is_usable, read_rows(any_dir, "examples"))
-    assert Counter(row[:3] for row in sharded) == Counter((row["row_id"], row["label"], row["features"]) for row in usable)
+    expected = Counter((row["row_id"], row["label"], row["features"]) for row in usable)
+    assert Counter(row[:3] for row in sharded) == expected
     sizes = Counter(row.shard for row in sharded)
     assert all(abs(sizes[shard] - len(sharded) / 200) <= 1 for shard in range(200))
     assert {folder.name for folder in tmp_path.glob("shards/shard=*")} == {f"shard={shard}" for shard in sizes}
@@ -37,7 +40,7 @@ def test_price_buckets_are_equally_filled_and_follow_the_saved_edges(spark, any_
     assert Counter(row[:2] for row in bucketed) == Counter(finite)
 
     prices = sorted(price for _, price in finite if price is not None)
-    edges = sorted(row.lowest_price for row in spark.read.parquet(f"{tmp_path}/edges").collect())
+    edges = read_edges(spark, f"{tmp_path}/edges")
     for _, price, bucket in bucketed:
         if price is None:
             assert bucket is None
@@ -65,7 +68,7 @@ def test_score_cutoffs_have_about_the_right_rank(spark, any_dir):
         if row["placement"] is not None:
             scores[row["placement"]].append(plain.predict(model, plain.features_of(row["features"])))
     cutoffs = evaluation.approx_score_quantiles(spark, any_dir).collect()
-    assert sorted(row[:2] for row in cutoffs) == [(name, p) for name in sorted(scores) for p in (1, 10, 25, 50, 75, 90, 99)]
+    assert sorted(row[:2] for row in cutoffs) == list(product(sorted(scores), (1, 10, 25, 50, 75, 90, 99)))
     for placement, percentile, count, cutoff in cutoffs:
         ranks = [rank for rank, score in enumerate(sorted(scores[placement]), 1) if math.isclose(score, cutoff)]
         assert count == len(scores[placement])
@@ -95,15 +98,17 @@ def test_tuning_beats_the_base_rate_on_new_rows(spark, small_dir, tmp_path):
     new_rows = {row["row_id"]: row for row in scorable_rows(small_dir, "holdout_examples")}
     assert sorted(row.row_id for row in predictions) == sorted(new_rows)
 
-    judged = [(new_rows[key]["label"], probability) for key, probability in predictions if plain.is_usable(new_rows[key])]
+    judged = [(new_rows[key]["label"], predicted) for key, predicted in predictions if plain.is_usable(new_rows[key])]
     base_rate = fmean(row["label"] > 0 for row in read_rows(small_dir, "examples") if plain.is_usable(row))
     assert plain.auc(*zip(*judged, strict=True)) >= 0.67
-    assert fmean(plain.log_loss(*pair) for pair in judged) <= 0.97 * fmean(plain.log_loss(y, base_rate) for y, _ in judged)
+    base_loss = fmean(plain.log_loss(label, base_rate) for label, _ in judged)
+    assert fmean(plain.log_loss(*pair) for pair in judged) <= 0.97 * base_loss
 
     published = VersionedTable(spark, f"{tmp_path}/model").latest()
     chosen = OPTIMIZERS[published.notes["optimizer"]].from_settings(published.notes)
     usable = filter(plain.is_usable, read_rows(small_dir, "examples"))
-    plain.assert_model(published.read(), plain.train([(row["label"], plain.features_of(row["features"])) for row in usable], chosen))
+    encoded = [(row["label"], plain.features_of(row["features"])) for row in usable]
+    plain.assert_model(published.read(), plain.train(encoded, chosen))
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])

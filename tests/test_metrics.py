@@ -14,7 +14,8 @@ from tests.support.frames import frame
 def test_ranking_measures_equal_those_over_all_pairs(spark):
     chance = random.Random(5)
     margins = [0.0, -0.0, 1.0, 1.0 + 1e-9, 1e-6, -1e-6, 1e300, -1e300, *(chance.gauss(0, 0.2) for _ in range(150))]
-    rows = [(chance.choice("aab"), chance.choice([1.0, 0.5, 0.0, 0.0, -1.0]), chance.choice(margins)) for _ in range(900)]
+    labels = [1.0, 0.5, 0.0, 0.0, -1.0]
+    rows = [(chance.choice("aab"), chance.choice(labels), chance.choice(margins)) for _ in range(900)]
     rows += [("no clicks", 0.0, 1.0), ("only clicks", 1.0, 1.0)]
     scored = frame(spark, rows, "owner string, label double, margin double")
     light = {row.owner: row.auc for row in metrics.auc_by_group(scored, ["owner"]).collect()}

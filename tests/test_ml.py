@@ -102,5 +102,6 @@ def test_tuning_prefers_the_model_that_learns(views):
     labeled = views.select(F.col("clicked").cast("double").alias("label"), (F.col("price") < 50).alias("cheap"))
     classifier = FtrlClassifier(inputCols=["cheap"], maxIter=1)
     grid = ParamGridBuilder().addGrid(classifier.l1, [5.0, 0.0]).build()
-    tuner = TrainValidationSplit(estimator=classifier, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(), seed=1)
+    evaluator = BinaryClassificationEvaluator()
+    tuner = TrainValidationSplit(estimator=classifier, estimatorParamMaps=grid, evaluator=evaluator, seed=1)
     assert tuner.fit(labeled).validationMetrics == [0.5, 1.0]

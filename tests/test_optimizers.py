@@ -8,7 +8,14 @@ import pytest
 from logitloom import Adadelta, Ftrl, InvalidSettings
 
 SHARED_DEFAULTS = {"l1": 0, "l2": 1, "positive_weight": 1, "truncation": 0, "tolerance": 1e-12, "rounds": 5}
-SHARED_MISTAKES = [("l1", -0.1), ("l2", -1), ("positive_weight", 0), ("truncation", -1e-9), ("rounds", 0), ("rounds", 2.5)]
+SHARED_MISTAKES = [
+    ("l1", -0.1),
+    ("l2", -1),
+    ("positive_weight", 0),
+    ("truncation", -1e-9),
+    ("rounds", 0),
+    ("rounds", 2.5),
+]
 
 
 def test_defaults():
@@ -26,7 +33,8 @@ def test_defaults():
         (Adadelta, "rho", 1.01),
         (Adadelta, "epsilon", 0),
         *((kind, name, value) for kind in (Ftrl, Adadelta) for name, value in SHARED_MISTAKES),
-        *((kind, field.name, value) for kind in (Ftrl, Adadelta) for field in fields(kind) for value in (math.nan, math.inf)),
+        *((kind, field.name, math.nan) for kind in (Ftrl, Adadelta) for field in fields(kind)),
+        *((kind, field.name, math.inf) for kind in (Ftrl, Adadelta) for field in fields(kind)),
     ],
 )
 def test_out_of_range_settings_are_refused(kind, name, value):

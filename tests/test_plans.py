@@ -23,7 +23,8 @@ def skewed(spark):
     """60,000 examples, a third of them copies of one row."""
     hot = F.col("id") % 3 == 0
     features = F.when(hot, "hot,1").otherwise(F.concat_ws(",", F.col("id") % 5000, F.col("id") % 7))
-    return spark.range(0, 60_000, 1, 4).select(features.alias("features"), (F.col("id") % 6 == 1).cast("double").alias("label"))
+    label = (F.col("id") % 6 == 1).cast("double")
+    return spark.range(0, 60_000, 1, 4).select(features.alias("features"), label.alias("label"))
 
 
 def executed_passes(examples, count):
@@ -93,6 +94,15 @@ def test_a_pass_with_a_large_model_moves_the_model_and_not_the_examples(spark, s
     assert names.count("Exchange") == 3 and "BroadcastExchange" not in names
 
 
+def test_blocks_with_too_many_keys_for_a_hash_table_are_joined_by_sorting(spark, skewed, monkeypatch):
+    _, expected = executed_passes(skewed, 2)
+    monkeypatch.setattr("logitloom.plans.lookup.MAX_HASH_TABLE_BYTES", 1000)
+    with settings(spark, NO_BROADCAST):
+        _, second = executed_passes(skewed, 2)
+    assert [count_operators(second, name) for name in ("Exchange", "ShuffledHashJoin", "SortMergeJoin")] == [3, 0, 2]
+    plain.assert_model(second, plain.as_model(expected))
+
+
 def test_scoring_shuffles_the_examples_once(spark, skewed, either_join):
     scored = score(skewed, weights(spark, {"bias": 1.0, "1#hot": 1.0})).where("label = 0")
     assert sum(row.margin == 2.0 for row in scored.collect()) == 20_000
@@ -124,7 +134,8 @@ def test_training_leaves_nothing_cached(spark, skewed, either_join):
 
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        scan = next(line for line in plan_lines(scoring.weighted_log_loss(spark, tiny_dir)) if "examples.parquet" in line)
+        lines = plan_lines(scoring.weighted_log_loss(spark, tiny_dir))
+    scan = next(line for line in lines if "examples.parquet" in line)
     assert "ReadSchema: struct<row_id:bigint,label:double,features:string>" in scan
     assert "IsNotNull(features)" in scan and "LessThan(label,Infinity)" in scan
 

@@ -34,7 +34,7 @@ def test_a_new_version_replaces_the_rows_but_not_for_an_earlier_reader(spark, tm
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.publish(spark.range(1))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).withColumn("id", F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")))
     with pytest.raises(Exception, match="lost"):
         table.publish(failing)
     assert table.latest().number == 1 and rows_of(table.read()) == [(0,)]
@@ -86,7 +86,7 @@ def test_damaged_states_get_the_first_problem_that_applies(spark):
     problems = {None: "missing", "": "missing", "x,y": "wrong_count", "1,2,3,": "wrong_count"}
     problems |= dict.fromkeys([",,", "1, 2,3", "1,2,3\n", "NaN,2,3", "1,1e999,3"], "bad_number")
     parsed = parse_state(frame(spark, [(text,) for text in problems], "state string"))
-    assert {row[0]: row[1:] for row in parsed.collect()} == {text: (None, None, None, why) for text, why in problems.items()}
+    assert set(map(tuple, parsed.collect())) == {(text, None, None, None, why) for text, why in problems.items()}
 
 
 def test_lines_read_back_unchanged_wherever_a_file_begins(spark, tmp_path):
@@ -97,7 +97,8 @@ def test_lines_read_back_unchanged_wherever_a_file_begins(spark, tmp_path):
 
 def test_each_group_is_loaded_alone_whatever_its_name(spark, tmp_path):
     names = ["home", "Home", "", "a/b=c", "007", "y" * 300]
-    models = frame(spark, [(name, "bias", float(i)) for i, name in enumerate(names)], "site string, feature string, w double")
+    rows = [(name, "bias", float(index)) for index, name in enumerate(names)]
+    models = frame(spark, rows, "site string, feature string, w double")
     assert rows_of(write_group_models(models, "site", f"{tmp_path}/models")) == rows_of(models)
     assert len(list(tmp_path.glob("models/*=*"))) == len(names)
     for index, name in enumerate(names):

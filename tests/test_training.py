@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from logitloom import Adadelta, Ftrl, fit, training_round
 from logitloom.operators.training import SettingsChanged, fit_resumable, refit_changes
+from logitloom.operators.warehouse import return_examples
+from logitloom.sources.tables import read_table
 from logitloom.sources.versions import VersionedTable
 from tests.support import plain
 from tests.support.frames import examples, frame, rows_of, state
@@ -154,6 +156,23 @@ def test_a_planted_signal_is_found(spark):
     assert losses == sorted(losses, reverse=True)
 
 
+@pytest.mark.parametrize(
+    ("optimizer", "size", "bias", "losses"),
+    [
+        (Ftrl(), 2038, -0.0365418397, [0.693147, 0.681353, 0.672749, 0.666286, 0.661210]),
+        (Adadelta(l1=0.01, l2=0.01, truncation=0.2), 699, 0, [0.693147, 0.673447, 0.663026, 0.657098, 0.653658]),
+        (Adadelta(), 2038, -0.4344049574, [0.693147, 0.748595, 0.842317, 1.090391, 1.261008]),
+    ],
+    ids=["ftrl", "sparse adadelta", "adadelta overshoots"],
+)
+def test_known_figures_for_returned_items(spark, small_dir, optimizer, size, bias, losses):
+    rows = return_examples(read_table(spark, small_dir, "lineitem"), read_table(spark, small_dir, "part"))
+    trained = fit(rows, optimizer, track_loss=True)
+    model = plain.as_model(trained.model)
+    assert (len(model), model.get("bias", plain.ZEROS)[0]) == (size, pytest.approx(bias, abs=1e-9))
+    assert [entry.mean_loss for entry in trained.progress] == pytest.approx(losses, abs=1e-6)
+
+
 def test_grouped_models_share_nothing(spark, either_join):
     rows = [("shop", *row) for row in SHOP] + [("other", 1.0, "gds2"), (None, 1.0, "gds1")]
     grouped = frame(spark, rows, "site string, label double, features string")
