@@ -1,5 +1,6 @@
 """Labeled examples, laid out for passes that read a model: training rounds and evaluations."""
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 from typing import Protocol, Self
@@ -116,11 +117,15 @@ class CachedExamples:
 
 
 def _cached(frame: DataFrame) -> DataFrame:
-    """Fill the cache at once: Spark plans with a cache's partitioning and order only when it is filled."""
-    frame.persist()
+    """A private cache of the frame, filled at once: only then does Spark plan with its partitioning and order.
+
+    Equal plans share one cache, which the first of two concurrent runs to finish would release for both. A
+    filter that is unique but always true tells the plans apart and costs nothing.
+    """
+    private = frame.where(F.lit(uuid.uuid4().hex).isNotNull()).persist()
     try:
-        frame.count()
+        private.count()
     except BaseException:
-        frame.unpersist()
+        private.unpersist()
         raise
-    return frame
+    return private

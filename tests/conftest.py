@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support.session import NO_BROADCAST, settings
+from tests.support.session import FOLDER_SETTINGS, NO_BROADCAST, settings
 from tests.support.tables import awkward_tables, write_tables
 
 
@@ -55,9 +55,8 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["tiny", "awkward", "empty"])
+@pytest.fixture(params=FOLDER_SETTINGS)
 def any_dir(request, spark):
-    """Each kind of data folder. The awkward one is also read without broadcasts and far from UTC."""
-    hostile = {**NO_BROADCAST, "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    with settings(spark, hostile if request.param == "awkward" else {}):
+    """Run a test on each kind of data folder."""
+    with settings(spark, FOLDER_SETTINGS[request.param]):
         yield request.getfixturevalue(f"{request.param}_dir")

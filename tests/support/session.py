@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# The kinds of data folder and their session settings. The awkward one is read without broadcasts, far from UTC.
+FOLDER_SETTINGS = {
+    "tiny": {},
+    "awkward": {**NO_BROADCAST, "spark.sql.session.timeZone": "Asia/Kathmandu"},
+    "empty": {},
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):

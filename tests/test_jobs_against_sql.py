@@ -1,11 +1,13 @@
 """Every job whose result SQL can state returns exactly that, on usual, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from logitloom.jobs.catalog import JOBS
 from tests.support.compare import assert_same_table, run_sql
+from tests.support.session import FOLDER_SETTINGS, settings
 
 STATEMENTS = {
     name: statement
@@ -14,6 +16,22 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=FOLDER_SETTINGS)
+def outcomes(request, spark):
+    """Each selected job's result and that of its SQL on one data folder.
+
+    The jobs run several at a time, which saves minutes and shows that they can share a session.
+    """
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def run(name):
+        return JOBS[name](spark, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir)
+
+    with settings(spark, FOLDER_SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in STATEMENTS if name in selected}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, any_dir, name):
-    assert_same_table(JOBS[name](spark, any_dir).toArrow(), run_sql(STATEMENTS[name], any_dir))
+def test_job_matches_its_sql(outcomes, name):
+    assert_same_table(*outcomes[name].result())

@@ -132,6 +132,12 @@ def test_training_leaves_nothing_cached(spark, skewed, either_join):
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
+def test_two_runs_on_the_same_examples_do_not_release_each_others_cache(skewed):
+    with CachedExamples(skewed) as longer:
+        fit(skewed, Ftrl(rounds=1))
+        assert count_operators(longer.vocabulary(), "InMemoryTableScan") == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         lines = plan_lines(scoring.weighted_log_loss(spark, tiny_dir))
