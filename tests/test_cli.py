@@ -1,10 +1,12 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from logitloom import Adadelta, Ftrl
 from logitloom.cli import main
-from logitloom.jobs.catalog import JOBS
+from logitloom.jobs.catalog import JOBS, summary
 from logitloom.sources.model_text import read_model_text, readable
 from logitloom.sources.versions import VersionedTable
 from tests.support import plain
@@ -55,3 +57,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(JOBS) and all(purpose.endswith(".") for purpose in listed.values())
+
+
+def test_the_job_list_in_the_docs_is_current():
+    documented = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text().replace("`", "")
+    assert [name for name in JOBS if f"| {name} | {summary(name).replace('`', '')} |" not in documented] == []
