@@ -9,7 +9,7 @@ from logitloom.functions import logistic
 from logitloom.functions.times import utc_day
 from logitloom.operators import archive, evaluation, metrics
 from logitloom.operators.examples import scorable, usable
-from logitloom.operators.models import side_by_side
+from logitloom.operators.models import side_by_side, stack_weights
 from logitloom.operators.scoring import per_example, score
 from logitloom.operators.warehouse import CLICK_FIELDS
 from logitloom.optimizers import OPTIMIZERS
@@ -28,7 +28,8 @@ def daily_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each stored model ranks clicks above other views: exact ROC area and average precision."""
     names = list(OPTIMIZERS)
-    weights = materialize(side_by_side({name: read_table(spark, data_dir, f"{name}_state") for name in names}))
+    stacked = stack_weights({name: read_table(spark, data_dir, f"{name}_state") for name in names})
+    weights = materialize(side_by_side(stacked, {name: name for name in names}))
     examples = usable(read_table(spark, data_dir, "examples")).select("label", "features")
     margins = per_example(examples, weights, {name: logistic.margin_of(F.col(name)) for name in names})
     quality = metrics.ranking_quality(margins.unpivot("label", names, "model", "margin"), ["model"])
@@ -80,8 +81,8 @@ def export_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all archived models by their loss on held-out rows. Of equally good ones the newer wins."""
     exports = read_table(spark, data_dir, "model_exports")
     archived = archive.list_models(exports)
-    models = [readable(parse_state(archive.rows_of(exports, entry.model_id))) for entry in archived]
-    results = evaluation.compare_models(read_table(spark, data_dir, "holdout_examples"), models)
+    holdout, model_ids = read_table(spark, data_dir, "holdout_examples"), [entry.model_id for entry in archived]
+    results = evaluation.compare_models(holdout, readable(parse_state(exports)), model_ids)
     ranked = sorted(zip(archived, results, strict=True), key=lambda pair: (pair[1].mean_loss or 0.0, -pair[0].model_id))
     return report_table(
         spark,

@@ -92,9 +92,9 @@ def model_store_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 def model_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two newest FTRL exports, to see which features retraining added, dropped or reversed."""
     exports = read_table(spark, data_dir, "model_exports").where(F.col("optimizer") == Ftrl.name)
-    *_, old_id, new_id = None, None, *(entry.model_id for entry in archive.list_models(exports))
-    old, new = (readable(parse_state(archive.rows_of(exports, model_id))) for model_id in (old_id, new_id))
-    return models.compare_versions(old, new)
+    newest_first = (entry.model_id for entry in reversed(archive.list_models(exports)))
+    new_id, old_id = next(newest_first, None), next(newest_first, None)
+    return models.compare_versions(readable(parse_state(exports)), old_id, new_id)
 
 
 def top_weights_per_field(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:

@@ -11,6 +11,7 @@ from logitloom.jobs.common import DEFAULT_FTRL, SPARSE_ADADELTA, output_folder
 from logitloom.operators import selection
 from logitloom.operators.evaluation import compare_models
 from logitloom.operators.examples import scorable
+from logitloom.operators.models import stack_weights
 from logitloom.operators.scoring import score
 from logitloom.operators.training import fit
 from logitloom.optimizers import Adadelta, Ftrl, InvalidSettings, Optimizer
@@ -98,7 +99,8 @@ def model_promotion(
     """
     examples, holdout = _train_and_holdout(spark, data_dir)
     in_use, retrained = read_table(spark, data_dir, "ftrl_state"), fit(examples, optimizer)
-    champion, challenger = compare_models(holdout, [in_use, retrained.model])
+    rivals = {"champion": in_use, "challenger": retrained.model}
+    champion, challenger = compare_models(holdout, stack_weights(rivals), list(rivals))
     promoted = challenger.mean_loss is not None and challenger.mean_loss < champion.mean_loss
 
     folder = output_folder(spark, output_dir)

@@ -1,6 +1,6 @@
 """The mean log loss of several models, or several variants of one, in a single pass over the examples."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from functools import reduce
 from itertools import batched
 from operator import or_
@@ -55,15 +55,15 @@ def mean_losses(examples: ExampleSet, state: Sized, tried_on: Mapping[str, Colum
     return {name: Loss(*totals[name]) for name in tried_on}
 
 
-def compare_models(examples: DataFrame, models: Sequence[DataFrame]) -> list[ModelResult]:
-    """Each model's number of features and its mean loss on the usable examples."""
+def compare_models(examples: DataFrame, stacked: DataFrame, model_ids: Sequence[Hashable]) -> list[ModelResult]:
+    """The size of each chosen model in a table of ``model_id, feature, w``, and its loss on the usable examples."""
     results = []
-    for batch in batched(models, _MODELS_PER_PASS):
-        named = {f"w{index}": model for index, model in enumerate(batch)}
-        weights = materialize(side_by_side(named))
-        sizes = weights.frame.agg(*(F.count(name) for name in named)).first()
-        losses = mean_losses(LazyExamples(examples), weights, dict.fromkeys(named, F.lit(True)))
-        results += [ModelResult(size, losses[name].mean) for name, size in zip(named, sizes, strict=True)]
+    for batch in batched(model_ids, _MODELS_PER_PASS):
+        columns = {f"w{index}": model_id for index, model_id in enumerate(batch)}
+        weights = materialize(side_by_side(stacked, columns))
+        sizes = weights.frame.agg(*(F.count(name).alias(name) for name in columns)).first()
+        losses = mean_losses(LazyExamples(examples), weights, dict.fromkeys(columns, F.lit(True)))
+        results += [ModelResult(sizes[name], losses[name].mean) for name in columns]
     return results
 
 

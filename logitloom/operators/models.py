@@ -1,6 +1,6 @@
 """Operations on models: tables with one row per ``feature``, its weight ``w`` and two accumulators."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -41,15 +41,24 @@ def apply_changes(model: DataFrame, changes: DataFrame, keys: Sequence[str] = ("
     return merged.select(*keys, "current.*").dropna(how="all", subset=values)
 
 
-def side_by_side(models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per feature of any model, with each model's weight under its name, null where it has none."""
-    tagged = (model.select("feature", F.col("w").alias(name)) for name, model in models.items())
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    return stacked.groupBy("feature").agg(*(F.max(name).alias(name) for name in models))
+def stack_weights(models: Mapping[str, DataFrame]) -> DataFrame:
+    """Several models as one table of ``model_id, feature, w``, with their names as ids."""
+    tagged = (model.select(F.lit(name).alias("model_id"), "feature", "w") for name, model in models.items())
+    return reduce(DataFrame.union, tagged)
 
 
-def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per feature of either model: ``old_w``, ``new_w`` and the ``change``: added, dropped, flipped or kept."""
+def side_by_side(stacked: DataFrame, columns: Mapping[str, Hashable]) -> DataFrame:
+    """One row per feature, with a weight column for each chosen model, null where that model lacks it.
+
+    ``stacked`` has ``model_id, feature, w``, copies allowed, and ``columns`` maps column names to model ids.
+    """
+    model_id = F.col("model_id")
+    weights = (F.max(F.when(model_id == chosen, F.col("w"))).alias(name) for name, chosen in columns.items())
+    return stacked.where(model_id.isin(*columns.values())).groupBy("feature").agg(*weights)
+
+
+def compare_versions(stacked: DataFrame, old_id: Hashable, new_id: Hashable) -> DataFrame:
+    """Per feature of two stacked models: ``old_w``, ``new_w`` and the ``change``: added, dropped, flipped or kept."""
     old_w, new_w = F.col("old_w"), F.col("new_w")
     change = (
         F.when(old_w.isNull(), "added")
@@ -57,7 +66,7 @@ def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.signum(old_w) * F.signum(new_w) < 0, "flipped")
         .otherwise("kept")
     )
-    return side_by_side({"old_w": old, "new_w": new}).withColumn("change", change)
+    return side_by_side(stacked, {"old_w": old_id, "new_w": new_id}).withColumn("change", change)
 
 
 def top_weights(model: DataFrame, count: int) -> DataFrame:

@@ -21,8 +21,7 @@ from logitloom.operators.training import Fit, iterate, train
 from logitloom.operators.updates import MAX_LANES, Lane, Progress, advance
 from logitloom.optimizers import Optimizer
 from logitloom.plans.checkpoints import new_folder
-from logitloom.plans.sizing import list_values
-from logitloom.sources.tables import write_table
+from logitloom.sources.tables import stage_by_day
 
 # The loss of the empty model, which gives every example a probability of one half.
 EMPTY_MODEL_LOSS = math.log(2)
@@ -121,11 +120,10 @@ def backtest(examples: DataFrame, optimizer: Optimizer, day: Column) -> dict[dat
     Rows without a day are skipped. The rest are staged by day once, so that a pass reads only its own day.
     """
     dated = usable(examples).select("label", "features", day.alias("day")).where(F.col("day").isNotNull())
-    staged = write_table(dated, new_folder(examples.sparkSession, "days"), ["day"])
+    days = stage_by_day(dated, new_folder(examples.sparkSession, "days"))
     lane, state, results = Lane(optimizer), None, {}
-    for iteration, today in enumerate(list_values(staged, "day"), start=1):
-        todays = LazyExamples(staged.where(F.col("day") == today))
-        step = advance(todays, state, [lane], iteration, track_loss=True, keep_unseen=True)
+    for iteration, (today, rows) in enumerate(days.items(), start=1):
+        step = advance(LazyExamples(rows), state, [lane], iteration, track_loss=True, keep_unseen=True)
         state, results[today] = step.state, step.progress[lane]
     return results
 

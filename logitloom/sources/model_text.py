@@ -53,7 +53,7 @@ def readable(parsed: DataFrame) -> DataFrame:
 def write_model_text(model: DataFrame, folder: str, notes: dict[str, Any] | None = None) -> None:
     """Write a model as text. It replaces, all at once, any model that the folder held."""
     line = F.concat_ws("\t", _escape(F.col("feature")), "state").alias("value")
-    VersionedTable(model.sparkSession, folder).publish(export_state(model).select(line), notes, "text")
+    VersionedTable(model.sparkSession, folder).publish(export_state(model).select(line), notes, file_format="text")
 
 
 def read_model_text(spark: SparkSession, folder: str, names: Sequence[str] = STATE_VALUES) -> DataFrame:

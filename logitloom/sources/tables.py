@@ -1,8 +1,10 @@
 """The Parquet tables that the jobs read and write."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logitloom.sources.files import Folder
@@ -54,6 +56,14 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return read_folder(frame.sparkSession, path, frame.schema)
 
 
+def stage_by_day(frame: DataFrame, path: str) -> dict[date, DataFrame]:
+    """Write a frame partitioned by its non-null ``day``, and return each day's rows, earliest day first."""
+    staged = write_table(frame, path, ["day"])
+    folders = (name for name in Folder(frame.sparkSession, path).names() if name.startswith("day="))
+    days = (date.fromisoformat(name.removeprefix("day=")) for name in folders)
+    return {day: staged.where(F.col("day") == day.isoformat()) for day in days}
+
+
 def append_new(frame: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose key the table lacks, and return the whole table.
 
