@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from logitloom import Ftrl, fit, score
+from logitloom import Admission, Ftrl, fit, score
 from logitloom.jobs import models, scoring
 from logitloom.operators.example_set import CachedExamples
 from logitloom.operators.examples import occurrences
@@ -117,14 +117,19 @@ def test_results_do_not_depend_on_adaptive_execution_or_shuffle_reuse(spark, ske
         assert score(skewed, weights(spark, {"1#hot": 1.0})).agg(F.sum("margin")).first()[0] == 20_000
 
 
-def test_losing_the_cache_between_passes_changes_nothing(spark, skewed, either_join):
-    lanes = [Lane(Ftrl())]
-    with CachedExamples(skewed, partitions=6) as cached:
+@pytest.mark.parametrize("admission", [None, Admission({"1#": 0.1})])
+def test_losing_blocks_and_shuffle_files_between_passes_changes_nothing(spark, skewed, either_join, admission):
+    # Each time these rows are computed, they come in another order.
+    unsteady = skewed.sortWithinPartitions(F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")))
+    lanes, runtime = [Lane(Ftrl())], spark._jvm.org.apache.spark.SparkEnv.get()
+    with CachedExamples(unsteady, admission=admission, partitions=6) as cached:
+        (cached_blocks,) = spark.sparkContext._jsc.getPersistentRDDs().values()
         first = advance(cached, None, lanes).state
-        undisturbed = advance(cached, first, lanes).state
-        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
-            rdd.unpersist(True)
-        plain.assert_model(advance(cached, first, lanes).state.frame, plain.as_model(undisturbed.frame))
+        undisturbed = plain.as_model(advance(cached, first, lanes, 2).state.frame)
+
+        runtime.blockManager().master().removeRdd(cached_blocks.id(), True)
+        runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+        plain.assert_model(advance(cached, first, lanes, 2).state.frame, undisturbed)
 
 
 def test_training_leaves_nothing_cached(spark, skewed, either_join):
