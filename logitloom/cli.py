@@ -31,8 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _train(arguments: argparse.Namespace) -> None:
     optimizer = arguments.kind.from_settings(vars(arguments))
-    if arguments.partitions is not None and not COUNT.admits(arguments.partitions):
-        raise InvalidSettings(COUNT.complaint("partitions", arguments.partitions))
+    if arguments.partitions is not None:
+        COUNT.check("partitions", arguments.partitions)
     spark = _session()
     if arguments.text:
         examples = load_text_examples(spark, arguments.input, f"{arguments.output}/quarantine")

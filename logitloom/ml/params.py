@@ -23,8 +23,7 @@ def ranged_param(name: str, meaning: str, allowed: Range, kind: type) -> Param:
     """A numeric param that refuses an out-of-range value as soon as it is set."""
 
     def convert(value: Any) -> Any:
-        if not allowed.admits(value):
-            raise InvalidSettings(allowed.complaint(name, value))
+        allowed.check(name, value)
         return kind(value)
 
     return Param(Params._dummy(), name, f"{meaning}; {allowed.wording}", convert)

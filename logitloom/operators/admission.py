@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logitloom.operators.scoring import attach_state
-from logitloom.optimizers import FRACTION, InvalidSettings
+from logitloom.optimizers import FRACTION
 from logitloom.plans.blocks import SERIAL, numbered
 
 _DRAW_BITS = 53
@@ -26,8 +26,7 @@ class Admission:
 
     def __post_init__(self) -> None:
         for prefix, rate in self.rates.items():
-            if not FRACTION.admits(rate):
-                raise InvalidSettings(FRACTION.complaint(f"the admission rate of {prefix!r}", rate))
+            FRACTION.check(f"the admission rate of {prefix!r}", rate)
 
     def is_candidate(self, known: Column) -> Column:
         """Whether an occurrence has to win a draw."""

@@ -17,7 +17,7 @@ from logitloom.operators.scoring import per_example
 from logitloom.plans.blocks import ROW_KEY
 from logitloom.plans.sizing import Sized, materialize
 
-# More weight columns than this in one query outgrow Spark's whole-stage code generation.
+# Keeps a query's rows narrow enough for Spark's whole-stage code generation.
 _MODELS_PER_PASS = 16
 
 

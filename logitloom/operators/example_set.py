@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logitloom.operators.admission import Admission
 from logitloom.operators.examples import occurrences, take_census, usable
 from logitloom.operators.scoring import join_model
+from logitloom.optimizers import COUNT
 from logitloom.plans.blocks import ROW_KEY, blocks_for, deal, numbered
 from logitloom.plans.lookup import key_requests, lookup_in_blocks
 from logitloom.plans.sizing import Sized, measure
@@ -56,7 +57,7 @@ class CachedExamples:
 
     Equal rows are counted and kept once, unless each needs admission draws of its own. They are dealt into
     blocks, and their occurrences are cached in example order. After that no pass shuffles or sorts an example
-    again: only the model moves. A lost block is rebuilt from the source.
+    again: only the model moves. A lost block is rebuilt from the source, which must not change meanwhile.
 
     Args:
         examples: rows with ``label`` and ``features``. Unusable ones are skipped and counted in ``census``.
@@ -77,6 +78,8 @@ class CachedExamples:
         carry: Sequence[str] = (),
         partitions: int | None = None,
     ):
+        if partitions is not None:
+            COUNT.check("partitions", partitions)
         rows = examples.select(*group_by, "features", "label", *carry)
         for column in group_by:
             rows = rows.where(F.col(column).isNotNull())

@@ -86,7 +86,7 @@ def occurrences(examples: DataFrame, named: bool = False) -> DataFrame:
     """
     others = [name for name in examples.columns if name != "features"]
     if isinstance(examples.schema["features"].dataType, ArrayType):
-        slots = F.concat(F.array(F.lit("")), "features")
+        slots = F.concat(F.array(F.lit("")), F.col("features").cast("array<string>"))
     else:
         slots = encoding.split_fields(F.concat(F.lit(encoding.FIELD_SEPARATOR), "features"))
     slot, value = F.col("slot"), F.col("feature")

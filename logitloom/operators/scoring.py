@@ -1,7 +1,8 @@
 """Applying a model, a table with one row per ``feature`` and its weight ``w``, to examples.
 
 Every input row is scored on its own, so copies stay and no row key is needed. Rows with null features
-give no result. All columns besides ``features`` are passed through: select the needed ones first.
+give no result. All columns besides ``features`` are passed through, so select the needed ones first, and call
+none of them ``slot``, ``feature`` or ``w``. :func:`score_wide_rows` takes any columns.
 """
 
 from collections.abc import Mapping

@@ -144,11 +144,26 @@ def fit_resumable(
     return saved.read()
 
 
-def update_served_model(served: VersionedTable, examples: DataFrame, optimizer: Optimizer, notes: dict) -> None:
-    """Learn from new examples in one pass and publish the result. Features that they lack keep their state."""
-    state = measure(served.read())
-    advance(LazyExamples(examples), state, [Lane(optimizer)], keep_unseen=True, save=_publisher(served, notes))
+class ServedModel:
+    """A model in a versioned table that keeps learning. The initial model counts only if the table is new.
+
+    Attributes:
+        notes: what the current version says about the examples that it last learned from.
+    """
+
+    def __init__(self, table: VersionedTable, initial: DataFrame, optimizer: Optimizer):
+        current = table.latest() or table.publish(initial.select("feature", *optimizer.state_columns))
+        self.table = table
+        self.notes = current.notes
+        self._state: DataFrame | Sized = current.read()
+        self._lanes = [Lane(optimizer)]
+
+    def learn(self, examples: DataFrame, notes: dict[str, Any]) -> None:
+        """Make one pass over new examples and publish the result. Features that they lack keep their state."""
+        save = _publisher(self.table, notes)
+        step = advance(LazyExamples(examples), measure(self._state), self._lanes, keep_unseen=True, save=save)
+        self._state, self.notes = step.state, notes
 
 
-def _publisher(table: VersionedTable, notes: dict) -> Save:
+def _publisher(table: VersionedTable, notes: dict[str, Any]) -> Save:
     return lambda frame: table.publish(frame, notes).read()

@@ -26,7 +26,7 @@ from logitloom.plans.blocks import SERIAL
 from logitloom.plans.checkpoints import checkpoint
 from logitloom.plans.sizing import Save, Sized, materialize, measure
 
-# More lanes than this in one query outgrow Spark's whole-stage code generation.
+# Keeps the code that Spark generates for one pass well below the size that the JVM still compiles.
 MAX_LANES = 6
 
 
@@ -56,10 +56,10 @@ class Lane:
     def weight_column(self) -> str:
         return self.column("w")
 
-    def model_in(self, state: DataFrame, keys: Sequence[str] = ("feature",)) -> DataFrame:
+    def model_in(self, state: DataFrame) -> DataFrame:
         """The lane's model, taken out of a shared state table."""
-        own = state.where(F.col(self.weight_column).isNotNull()).select(*keys, *self.state_columns)
-        return own.toDF(*keys, *self.optimizer.state_columns)
+        own = state.where(F.col(self.weight_column).isNotNull()).select("feature", *self.state_columns)
+        return own.toDF("feature", *self.optimizer.state_columns)
 
     @cached_property
     def margin(self) -> Column:
@@ -73,18 +73,24 @@ class Lane:
         return self._where_learning(gradient)
 
     @cached_property
-    def aggregates(self) -> list[Column]:
-        """Per feature: the number of proposals, their means, and the feature's part of the total loss."""
+    def mean_proposals(self) -> list[Column]:
+        """Aggregates per feature: how many occurrences were ``admitted``, and the means of their proposals."""
         copies, gradient = F.col("copies"), F.col(self.column("gradient"))
         state = tuple(logistic.zero_if_unknown(F.col(name)) for name in self.state_columns)
         proposals = F.sum(F.when(gradient.isNotNull(), copies))
         means = [F.sum(value * copies) / proposals for value in self.optimizer.propose(gradient, state)]
-
-        log_loss = logistic.log_loss(F.col("label"), self._probability, self.optimizer.positive_weight)
-        loss = _once_per_example(log_loss) + self.optimizer.penalty(state[0])
         return [
             F.coalesce(proposals, F.lit(0)).alias(self.column("admitted")),
             *(mean.alias(name) for mean, name in zip(means, self.state_columns, strict=True)),
+        ]
+
+    @cached_property
+    def loss_shares(self) -> list[Column]:
+        """Aggregates per feature that add up, over all features, to the total ``loss`` and number of ``examples``."""
+        copies, weight = F.col("copies"), logistic.zero_if_unknown(F.col(self.weight_column))
+        log_loss = logistic.log_loss(F.col("label"), self._probability, self.optimizer.positive_weight)
+        loss = _once_per_example(log_loss) + self.optimizer.penalty(weight)
+        return [
             F.sum(self._where_learning(loss * copies)).alias(self.column("loss")),
             F.sum(self._where_learning(_once_per_example(copies))).alias(self.column("examples")),
         ]
@@ -126,8 +132,10 @@ class Step:
     progress: dict[Lane, Progress]
 
 
-def average_proposals(examples: ExampleSet, state: Sized | None, lanes: Sequence[Lane], iteration: int) -> DataFrame:
-    """Per feature that occurs: its ``occurrences`` and the :attr:`Lane.aggregates` of every lane."""
+def average_proposals(
+    examples: ExampleSet, state: Sized | None, lanes: Sequence[Lane], iteration: int = 1, track_loss: bool = False
+) -> DataFrame:
+    """Per feature that occurs: its ``occurrences``, and every lane's mean proposals and, if asked, loss shares."""
     joined = examples.join(state)
     if state is None:
         # Under an empty model every margin is 0, so the first pass needs neither a join nor a window.
@@ -138,7 +146,9 @@ def average_proposals(examples: ExampleSet, state: Sized | None, lanes: Sequence
 
     gradients = {lane.column("gradient"): _admitted_gradient(lane, examples.admission, iteration) for lane in lanes}
     grouped = joined.withColumns(margins).withColumns(gradients).groupBy(*examples.keys)
-    return grouped.agg(F.sum("copies").alias("occurrences"), *(value for lane in lanes for value in lane.aggregates))
+    means = [value for lane in lanes for value in lane.mean_proposals]
+    losses = [value for lane in lanes for value in lane.loss_shares] if track_loss else []
+    return grouped.agg(F.sum("copies").alias("occurrences"), *means, *losses)
 
 
 def training_round(
@@ -155,7 +165,7 @@ def training_round(
     ``admitted``, and the means of their proposals, null if none was.
     """
     state = measure(model.select("feature", *optimizer.state_columns))
-    means = average_proposals(LazyExamples(examples, named=named, admission=admission), state, [Lane(optimizer)], 1)
+    means = average_proposals(LazyExamples(examples, named=named, admission=admission), state, [Lane(optimizer)])
     return means.where(F.col("feature").isNotNull()).select(
         "feature", "occurrences", "admitted", *optimizer.state_columns
     )
@@ -176,7 +186,7 @@ def advance(
     An erased feature loses its accumulators too, and starts from zero if it comes back. Features of
     ``state`` that no example has are dropped, unless ``keep_unseen`` is set.
     """
-    means = average_proposals(examples, state, lanes, iteration)
+    means = average_proposals(examples, state, lanes, iteration, track_loss)
     losses, sizes = Observation(), Observation()
     if track_loss:
         names = [lane.column(total) for lane in lanes for total in ("loss", "examples")]

@@ -36,6 +36,10 @@ class Range(NamedTuple):
     def complaint(self, name: str, value: Any) -> str:
         return f"{name} must be {self.wording}, not {value!r}"
 
+    def check(self, name: str, value: Any) -> None:
+        if not self.admits(value):
+            raise InvalidSettings(self.complaint(name, value))
+
 
 POSITIVE = Range("a finite number above 0", lambda value: value > 0)
 NOT_NEGATIVE = Range("a finite number of at least 0", lambda value: value >= 0)

@@ -68,9 +68,10 @@ class UnknownFeatures(Consumer):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        recurring = batch.where(F.col("row_count") >= self._min_rows).join(self._known, "feature", "left_anti")
-        latest = self._features.latest()
-        self._features.publish(recurring if latest is None else apply_changes(latest.read(), recurring))
+        recurring = batch.where(F.col("row_count") >= self._min_rows)
+        if latest := self._features.latest():
+            recurring = apply_changes(latest.read(), recurring)
+        self._features.publish(recurring.join(self._known, "feature", "left_anti"))
 
     def result(self) -> DataFrame:
         return self._features.read()

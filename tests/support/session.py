@@ -1,5 +1,6 @@
 """Changing session settings for a moment, and looking at executed plans."""
 
+import re
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,12 @@ def count_operators(frame: DataFrame, name: str) -> int:
     return sum(line.split(" ")[0] == name for line in plan_lines(frame))
 
 
+def assert_native_and_no_pairs(frame: DataFrame) -> None:
+    """The plan calls no Python and joins only on keys."""
+    names = {line.split(" ")[0] for line in plan_lines(frame)}
+    assert not [name for name in names if re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", name)]
+
+
 def _walk(node):
     """A physical plan's nodes, looking into adaptive stages but not behind caches or reused shuffles."""
     yield node

@@ -7,7 +7,7 @@ import pytest
 
 from logitloom.jobs.catalog import JOBS
 from tests.support.compare import assert_same_table, run_sql
-from tests.support.session import FOLDER_SETTINGS, settings
+from tests.support.session import FOLDER_SETTINGS, assert_native_and_no_pairs, settings
 
 STATEMENTS = {
     name: statement
@@ -23,10 +23,12 @@ def outcomes(request, spark):
     The jobs run several at a time, which saves minutes and shows that they can share a session.
     """
     data_dir = request.getfixturevalue(f"{request.param}_dir")
-    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    selected = {item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames}
 
     def run(name):
-        return JOBS[name](spark, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir)
+        result = JOBS[name](spark, data_dir)
+        assert_native_and_no_pairs(result)
+        return result.toArrow(), run_sql(STATEMENTS[name], data_dir)
 
     with settings(spark, FOLDER_SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(run, name) for name in STATEMENTS if name in selected}
@@ -35,3 +37,18 @@ def outcomes(request, spark):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_sql(outcomes, name):
     assert_same_table(*outcomes[name].result())
+
+
+def test_only_jobs_with_random_estimated_or_free_results_have_no_sql():
+    assert set(JOBS) - set(STATEMENTS) == {
+        "adadelta_round_admission",
+        "approx_score_quantiles",
+        "approx_truncate_to_budget",
+        "approx_vocabulary_growth",
+        "example_rebalance",
+        "feature_admission",
+        "ftrl_fit_admission",
+        "model_export",
+        "price_quantile_buckets",
+        "tuned_model_predictions",
+    }

@@ -15,7 +15,7 @@ from logitloom.plans.checkpoints import checkpoint, shared_folder
 from logitloom.plans.lookup import key_requests, lookup
 from tests.support import plain
 from tests.support.frames import frame, rows_of, weights
-from tests.support.session import NO_BROADCAST, count_operators, plan_lines, settings
+from tests.support.session import NO_BROADCAST, assert_native_and_no_pairs, count_operators, plan_lines, settings
 
 
 @pytest.fixture
@@ -80,6 +80,7 @@ def test_a_table_is_broadcast_by_its_bytes_not_its_rows(spark):
 def test_a_pass_with_a_small_model_is_one_shuffle_and_no_sort(skewed):
     _, second, third = executed_passes(skewed, 3)
     assert [count_operators(second, name) for name in ("Exchange", "BroadcastHashJoin", "Sort")] == [1, 1, 0]
+    assert_native_and_no_pairs(second)
     assert len(plan_lines(third)) == len(plan_lines(second))
 
 
