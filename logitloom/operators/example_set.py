@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Sequence
-from functools import partial
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from logitloom.operators.admission import Admission
 from logitloom.operators.examples import occurrences, take_census, usable
 from logitloom.operators.scoring import join_model
 from logitloom.optimizers import COUNT
-from logitloom.plans.blocks import ROW_KEY, blocks_for, deal, numbered
+from logitloom.plans.blocks import ROW_KEY, Blocks, blocks_for, deal, numbered
 from logitloom.plans.lookup import key_requests, lookup_in_blocks
 from logitloom.plans.sizing import Sized, measure
 
@@ -85,18 +84,18 @@ class CachedExamples:
             rows = rows.where(F.col(column).isNotNull())
         self.keys = (*group_by, "feature")
         self.admission = admission
-        self.census = take_census(rows)
-
-        if admission is None:
-            counted = usable(rows).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
-        else:
-            counted = usable(rows).withColumn("copies", F.lit(1))
-        if partitions is None:
-            partitions = blocks_for(rows.sparkSession, self.census.size_bytes)
-        exploded = deal(counted, partitions).transform(partial(occurrences, named=named))
-        self._blocks = exploded.transform(lambda frame: _cached(frame.sortWithinPartitions(*ROW_KEY)))
         self._requests: Sized | None = None
 
+        # Cached only until the blocks are, so that a source with costly joins is computed once.
+        counted = _cached(_count_copies(rows) if admission is None else rows.withColumn("copies", F.lit(1)))
+        try:
+            self.census = take_census(counted)
+            dealt = deal(usable(counted), partitions or blocks_for(rows.sparkSession, self.census.size_bytes))
+            exploded = occurrences(dealt.rows, named).sortWithinPartitions(*ROW_KEY)
+            self._blocks = Blocks(_cached(exploded), dealt.count)
+        finally:
+            counted.unpersist()
+
     def join(self, model: Sized | None) -> DataFrame:
         if model is None:
             return self._blocks.rows
@@ -119,6 +118,10 @@ class CachedExamples:
         self._blocks.rows.unpersist()
 
 
+def _count_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def _cached(frame: DataFrame) -> DataFrame:
     """A private cache of the frame, filled at once: only then does Spark plan with its partitioning and order.
 

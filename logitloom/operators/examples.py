@@ -50,7 +50,7 @@ def verdict(width: int) -> Column:
 
 @dataclass(frozen=True)
 class Census:
-    """What one scan tells about a table of examples. Positives and bytes are those of usable rows."""
+    """The counts of a table of examples. Positives and bytes are those of its usable rows."""
 
     usable: int
     skipped: int
@@ -64,13 +64,18 @@ class Census:
         return negatives / self.positives if negatives and self.positives else 1.0
 
 
-def take_census(examples: DataFrame) -> Census:
-    """Count and weigh the examples."""
-    counts = examples.agg(
-        F.count_if(is_usable()).alias("usable"),
-        F.count_if(~is_usable()).alias("skipped"),
-        F.count_if(is_usable() & is_positive(F.col("label"))).alias("positives"),
-        F.coalesce(F.sum(F.when(is_usable(), row_bytes(examples))), F.lit(0)).alias("size_bytes"),
+def take_census(counted: DataFrame) -> Census:
+    """Count and weigh rows that each stand for a number of ``copies``."""
+
+    def total(value: Column, condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+
+    copies = F.col("copies")
+    counts = counted.agg(
+        total(copies, is_usable()).alias("usable"),
+        total(copies, ~is_usable()).alias("skipped"),
+        total(copies, is_usable() & is_positive(F.col("label"))).alias("positives"),
+        total(row_bytes(counted), is_usable()).alias("size_bytes"),
     )
     return Census(**counts.first().asDict())
 

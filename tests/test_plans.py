@@ -133,6 +133,18 @@ def test_losing_blocks_and_shuffle_files_between_passes_changes_nothing(spark, s
         plain.assert_model(advance(cached, first, lanes, 2).state.frame, undisturbed)
 
 
+def test_training_computes_its_input_once(spark, either_join):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def costly(number):
+        calls.add(1)
+        return str(number % 3)
+
+    fit(spark.range(50).select(F.lit(1.0).alias("label"), costly("id").alias("features")), Ftrl(rounds=2))
+    assert calls.value == 50
+
+
 def test_training_leaves_nothing_cached(spark, skewed, either_join):
     fit(skewed, Ftrl(rounds=2))
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()

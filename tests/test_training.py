@@ -110,6 +110,13 @@ def test_loss_is_weighted_but_divided_by_rows_and_unusable_rows_are_counted(spar
     assert (trained.census.usable, trained.census.skipped, trained.census.positives) == (2, 4, 1)
 
 
+@pytest.mark.parametrize("odd_label", [math.nan, math.inf, -math.inf, None])
+def test_an_unusable_label_hides_none_of_the_rows_beside_it(spark, odd_label):
+    rows = [(odd_label, "0"), (1.0, "a"), (-1.0, "b"), (odd_label, "z")]
+    trained = fit(examples(spark, rows).coalesce(1), Ftrl(rounds=1))
+    plain.assert_model(trained.model, plain.train(encoded(rows[1:3]), Ftrl(rounds=1)))
+
+
 def test_a_named_row_without_features_still_counts_in_the_loss(spark):
     trained = fit(examples(spark, [(1.0, "x,x"), (0.0, "")]), Ftrl(rounds=2), named=True, track_loss=True)
     expected = (plain.log_loss(1, 1 / (1 + math.exp(-2 * 0.03125))) + math.log(2)) / 2
