@@ -1,4 +1,4 @@
-"""Measured sizes. Nothing is broadcast or collected on the strength of an estimate."""
+"""Measured sizes, so that the library never asks for a broadcast or a list without knowing that it is small."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace

@@ -24,6 +24,8 @@ _ESCAPES = (("%", "%25"), ("\t", "%09"), ("\n", "%0A"), ("\r", "%0D"), ("\N{BYTE
 def export_state(model: DataFrame) -> DataFrame:
     """Turn a model, ``feature`` and three state columns, into ``feature, state`` text pairs."""
     values = [F.col(name).cast("string") for name in model.columns if name != "feature"]
+    if len(values) != len(STATE_VALUES):
+        raise ValueError(f"a model has a feature and three state columns, not {model.columns}")
     return model.select("feature", F.concat_ws(",", *values).alias("state"))
 
 

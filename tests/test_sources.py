@@ -72,6 +72,11 @@ def test_the_exchange_format_is_three_numbers_weight_first(spark):
     assert rows_of(export_state(state(spark, {"bias": (-0.25, 3.1e-4, 2.0)}))) == [("bias", "-0.25,3.1E-4,2.0")]
 
 
+def test_a_table_with_other_columns_is_not_exported_as_a_model(spark):
+    with pytest.raises(ValueError, match="three state columns"):
+        export_state(state(spark, {}).withColumn("placement", F.lit("home")))
+
+
 def test_any_feature_and_any_double_survive_model_text(spark, tmp_path):
     chance = random.Random(3)
     doubles = [value for (value,) in struct.iter_unpack("d", chance.randbytes(8 * 3000)) if isfinite(value)]
