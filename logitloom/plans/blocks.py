@@ -18,8 +18,9 @@ BLOCK = "_block"
 # Identifies one dealt row, and everything exploded from it.
 ROW_KEY = (SERIAL, BLOCK)
 
-MIN_BLOCK_BYTES = 128 * 2**10
-MAX_BLOCK_BYTES = 128 * 2**20
+BLOCK_LIMIT_SETTING = "spark.logitloom.blockBytes"
+DEFAULT_BLOCK_LIMIT = 128 * 2**20
+_SMALLEST_WORTHWHILE_BYTES = 128 * 2**10
 
 # Rows travel in runs, so that a task sends few large shuffle pieces and not one tiny piece per block.
 _RUN_LENGTH = 256
@@ -40,10 +41,15 @@ class Blocks:
         return Blocks(step(self.rows), self.count)
 
 
+def block_limit(spark: SparkSession) -> int:
+    """How many bytes of rows a block should hold at most."""
+    return int(spark.conf.get(BLOCK_LIMIT_SETTING, str(DEFAULT_BLOCK_LIMIT)))
+
+
 def blocks_for(spark: SparkSession, size_bytes: int) -> int:
     """One block per core; more if they would outgrow a task's memory, fewer if they would not be worth a task."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(size_bytes / MIN_BLOCK_BYTES))
-    return max(1, worthwhile, math.ceil(size_bytes / MAX_BLOCK_BYTES))
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(size_bytes / _SMALLEST_WORTHWHILE_BYTES))
+    return max(1, worthwhile, math.ceil(size_bytes / block_limit(spark)))
 
 
 def numbered(frame: DataFrame) -> DataFrame:

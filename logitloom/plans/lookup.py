@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logitloom.plans.barrier import with_pinned_columns
-from logitloom.plans.blocks import BLOCK, ROW_KEY, Blocks, blocks_for, deal
+from logitloom.plans.blocks import BLOCK, ROW_KEY, Blocks, block_limit, blocks_for, deal
 from logitloom.plans.sizing import Sized, measure
 
-MAX_HASH_TABLE_BYTES = 512 * 2**20
+# How many times the block limit a block's hash table may take.
+_HASH_TABLE_ALLOWANCE = 4
 
 # Turns each row into the rows that carry the join keys, without moving it.
 Expand = Callable[[DataFrame], DataFrame]
@@ -66,13 +67,14 @@ def lookup_in_blocks(blocks: Blocks, table: Sized, keys: Sequence[str], requests
         return _broadcast_join(blocks.rows, table, keys)
     wanted = key_requests(blocks, keys) if requests is None else requests.frame
     answers = wanted.join(table.frame.hint("merge"), list(keys)).repartitionById(blocks.count, BLOCK)
-    hashable = requests is None or _answer_bytes(requests, table) / blocks.count <= MAX_HASH_TABLE_BYTES
+    hashable = requests is None or _answers_fit(blocks, requests, table)
     return blocks.rows.join(answers.hint("shuffle_hash" if hashable else "merge"), [BLOCK, *keys], "left")
 
 
-def _answer_bytes(requests: Sized, table: Sized) -> float:
-    """A generous size for all answers: every request, and an average row of the table beside it."""
-    return requests.size_bytes + requests.rows * table.size_bytes / max(table.rows, 1)
+def _answers_fit(blocks: Blocks, requests: Sized, table: Sized) -> bool:
+    """Whether a block's answers fit a hash table, allowing each request an average row of the table."""
+    answer_bytes = requests.size_bytes + requests.rows * table.size_bytes / max(table.rows, 1)
+    return answer_bytes / blocks.count <= _HASH_TABLE_ALLOWANCE * block_limit(blocks.rows.sparkSession)
 
 
 def _broadcast_join(rows: DataFrame, table: Sized, keys: Sequence[str]) -> DataFrame:

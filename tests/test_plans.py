@@ -63,8 +63,8 @@ def test_rows_get_the_same_numbers_in_whatever_order_they_arrive(spark):
 def test_the_number_of_blocks_grows_with_the_data(spark):
     cores = spark.sparkContext.defaultParallelism
     assert blocks.blocks_for(spark, 0) == 1
-    assert blocks.blocks_for(spark, blocks.MAX_BLOCK_BYTES) == cores
-    assert blocks.blocks_for(spark, 100_000 * blocks.MAX_BLOCK_BYTES) == 100_000
+    assert blocks.blocks_for(spark, blocks.DEFAULT_BLOCK_LIMIT) == cores
+    assert blocks.blocks_for(spark, 100_000 * blocks.DEFAULT_BLOCK_LIMIT) == 100_000
 
 
 def test_a_table_is_broadcast_by_its_bytes_not_its_rows(spark):
@@ -95,10 +95,9 @@ def test_a_pass_with_a_large_model_moves_the_model_and_not_the_examples(spark, s
     assert names.count("Exchange") == 3 and "BroadcastExchange" not in names
 
 
-def test_blocks_with_too_many_keys_for_a_hash_table_are_joined_by_sorting(spark, skewed, monkeypatch):
+def test_blocks_with_too_many_keys_for_a_hash_table_are_joined_by_sorting(spark, skewed):
     _, expected = executed_passes(skewed, 2)
-    monkeypatch.setattr("logitloom.plans.lookup.MAX_HASH_TABLE_BYTES", 1000)
-    with settings(spark, NO_BROADCAST):
+    with settings(spark, {**NO_BROADCAST, blocks.BLOCK_LIMIT_SETTING: "250"}):
         _, second = executed_passes(skewed, 2)
     assert [count_operators(second, name) for name in ("Exchange", "ShuffledHashJoin", "SortMergeJoin")] == [3, 0, 2]
     plain.assert_model(second, plain.as_model(expected))
