@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
 
 from logitloom import Adadelta, Ftrl
@@ -105,3 +105,5 @@ def test_tuning_prefers_the_model_that_learns(views):
     evaluator = BinaryClassificationEvaluator()
     tuner = TrainValidationSplit(estimator=classifier, estimatorParamMaps=grid, evaluator=evaluator, seed=1)
     assert tuner.fit(labeled).validationMetrics == [0.5, 1.0]
+    folds = CrossValidator(estimator=classifier, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2, seed=1)
+    assert folds.setParallelism(2).fit(labeled).avgMetrics == [0.5, 1.0]
