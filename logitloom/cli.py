@@ -1,9 +1,11 @@
 """The command line: ``train``, ``score``, ``run`` and ``jobs``."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -49,8 +51,8 @@ def _score(arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    outputs = {"output_dir": arguments.output} if catalog.writes_output(arguments.job) else {}
-    result = catalog.JOBS[arguments.job](_session(), arguments.data, **outputs)
+    job = catalog.configured(arguments.job, arguments.output, dict(arguments.set))
+    result = job(_session(), arguments.data)
     if arguments.result is None:
         result.show(truncate=60)
     else:
@@ -63,6 +65,14 @@ def _list_jobs(arguments: argparse.Namespace) -> None:
         print(f"{name:{width}}  {catalog.summary(name)}")
 
 
+def _setting(text: str) -> tuple[str, Any]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a name, '=' and a JSON value") from None
+
+
 def _session() -> SparkSession:
     """Master, memory and the checkpoint folder come from ``spark-submit`` or the cluster's defaults."""
     return SparkSession.builder.appName("logitloom").getOrCreate()
@@ -96,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=catalog.JOBS, metavar="job", help="a name that the jobs command lists")
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--output", help="folder for what the job itself writes (default: a new shared folder)")
+    run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="change a setting")
     run.add_argument("--result", help="new Parquet table for the job's result (default: show its first rows)")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)

@@ -1,11 +1,15 @@
 """All jobs by name: the public functions of the job modules."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, replace
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from logitloom.jobs import evaluation, models, preparation, profiling, scoring, selection, streams, training
+from logitloom.optimizers import InvalidSettings
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -20,6 +24,18 @@ def summary(name: str) -> str:
     return inspect.getdoc(JOBS[name]).splitlines()[0]
 
 
-def writes_output(name: str) -> bool:
-    """Whether a job takes an ``output_dir``."""
-    return "output_dir" in inspect.signature(JOBS[name]).parameters
+def configured(name: str, output_dir: str | None, settings: Mapping[str, Any]) -> Callable[..., DataFrame]:
+    """A job with some settings changed: its own keyword arguments, or those of its optimizer."""
+    parameters = inspect.signature(JOBS[name]).parameters
+    own = {key: parameter.default for key, parameter in parameters.items() if parameter.kind is parameter.KEYWORD_ONLY}
+    optimizer = own.pop("optimizer", None)
+    known = [*own, *(asdict(optimizer) if optimizer else ())]
+    if unknown := sorted(settings.keys() - set(known)):
+        raise InvalidSettings(f"{name} has no setting {', '.join(unknown)}; it has {', '.join(known) or 'none'}")
+
+    keywords = {key: value for key, value in settings.items() if key in own}
+    if optimizer:
+        keywords["optimizer"] = replace(optimizer, **{key: value for key, value in settings.items() if key not in own})
+    if "output_dir" in parameters:
+        keywords["output_dir"] = output_dir
+    return partial(JOBS[name], **keywords)

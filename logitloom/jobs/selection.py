@@ -158,5 +158,5 @@ def _settings_sweep(spark: SparkSession, data_dir: str, output_dir: str | None,
 
 
 def _publish_trial(trial: selection.Trial, folder: str) -> None:
-    notes = {**trial.settings.describe(), "holdout_loss": trial.holdout_loss}
+    notes = {**trial.optimizer.describe(), "holdout_loss": trial.holdout_loss}
     VersionedTable(trial.model.sparkSession, f"{folder}/model").publish(trial.model, notes)

@@ -18,7 +18,7 @@ from logitloom.operators.evaluation import mean_losses
 from logitloom.operators.example_set import CachedExamples, ExampleSet, LazyExamples
 from logitloom.operators.examples import usable
 from logitloom.operators.training import Fit, iterate, train
-from logitloom.operators.updates import MAX_LANES, Lane, Progress, advance
+from logitloom.operators.updates import MAX_LANES, Lane, Progress, Step, advance
 from logitloom.optimizers import Optimizer
 from logitloom.plans.checkpoints import new_folder
 from logitloom.sources.tables import stage_by_day
@@ -32,16 +32,26 @@ class Trial:
     """A candidate's model after some iteration, and how it does on held-out rows."""
 
     candidate: int
-    optimizer: Optimizer
-    iteration: int
-    features_kept: int
+    lane: Lane
+    step: Step
     holdout_loss: float | None
-    model: DataFrame
 
     @property
-    def settings(self) -> Optimizer:
+    def iteration(self) -> int:
+        return self.step.iteration
+
+    @property
+    def features_kept(self) -> int:
+        return self.step.progress[self.lane].features_kept
+
+    @property
+    def model(self) -> DataFrame:
+        return self.lane.model_in(self.step.state.frame)
+
+    @property
+    def optimizer(self) -> Optimizer:
         """The optimizer that trains exactly this model."""
-        return replace(self.optimizer, rounds=self.iteration)
+        return replace(self.lane.optimizer, rounds=self.iteration)
 
 
 class FoldResult(NamedTuple):
@@ -90,7 +100,7 @@ def tune(examples: DataFrame, candidates: Sequence[Optimizer], validates: Column
     """
     with CachedExamples(examples.withColumn("validates", validates), carry=["validates"]) as cached:
         best = best_trial(_trials(cached, cached, candidates, every_iteration=True, set_aside=F.col("validates")))
-        return train(cached, candidates[0] if best is None else best.settings)
+        return train(cached, candidates[0] if best is None else best.optimizer)
 
 
 def cross_validate(examples: DataFrame, optimizer: Optimizer, key: Column, folds: int) -> list[FoldResult]:
@@ -143,5 +153,4 @@ def _trials(
             due = [lane for lane in step.progress if every_iteration or lane.optimizer.rounds == step.iteration]
             losses = mean_losses(held_out, step.state, {lane.weight_column: judged_on for lane in due}) if due else {}
             for lane in due:
-                kept, model = step.progress[lane].features_kept, lane.model_in(step.state.frame)
-                yield Trial(lanes[lane], lane.optimizer, step.iteration, kept, losses[lane.weight_column].mean, model)
+                yield Trial(lanes[lane], lane, step, losses[lane.weight_column].mean)

@@ -10,6 +10,7 @@ from logitloom.jobs.catalog import JOBS, summary
 from logitloom.sources.model_text import read_model_text, readable
 from logitloom.sources.versions import VersionedTable
 from tests.support import plain
+from tests.support.frames import rows_of
 from tests.support.tables import read_rows
 
 
@@ -53,6 +54,21 @@ def test_run_writes_the_jobs_output_and_its_result(spark, tiny_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/model").count() == spark.read.parquet(f"{tmp_path}/result").count() > 0
 
 
+def test_run_changes_the_settings_of_a_job_and_of_its_optimizer(spark, tiny_dir, tmp_path):
+    changes = "--set folds=2 --set rounds=1 --set l1=9".split()
+    main(["run", "ftrl_cross_validation", "--data", tiny_dir, "--result", f"{tmp_path}/result", *changes])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result").select("fold", "features_kept")) == [(0, 0), (1, 0)]
+
+
+@pytest.mark.parametrize(
+    ("change", "complaint"), [("rho=1", "no setting rho"), ("alpha=0", "alpha must be"), ("alpha", "is not a name")]
+)
+def test_run_refuses_unknown_and_invalid_settings(change, complaint, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "ftrl_fit", "--data", "nowhere", "--set", change])
+    assert complaint in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
