@@ -13,7 +13,8 @@ from logitloom.jobs import catalog
 from logitloom.operators.examples import scorable
 from logitloom.operators.scoring import score
 from logitloom.operators.training import fit
-from logitloom.optimizers import COUNT, OPTIMIZERS, InvalidSettings
+from logitloom.optimizers import OPTIMIZERS
+from logitloom.settings import COUNT, InvalidSettings
 from logitloom.sources.example_text import load_text_examples
 from logitloom.sources.model_text import read_model_text, readable, write_model_text
 from logitloom.sources.tables import EXAMPLE_SCHEMA, write_table

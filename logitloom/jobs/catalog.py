@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from logitloom.jobs import evaluation, models, preparation, profiling, scoring, selection, streams, training
-from logitloom.optimizers import InvalidSettings
+from logitloom.settings import InvalidSettings
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

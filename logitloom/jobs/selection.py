@@ -14,8 +14,9 @@ from logitloom.operators.examples import scorable
 from logitloom.operators.models import stack_weights
 from logitloom.operators.scoring import score
 from logitloom.operators.training import fit
-from logitloom.optimizers import Adadelta, Ftrl, InvalidSettings, Optimizer
+from logitloom.optimizers import Adadelta, Ftrl, Optimizer
 from logitloom.plans.sizing import list_rows, report_table
+from logitloom.settings import InvalidSettings
 from logitloom.sources.tables import read_table
 from logitloom.sources.versions import VersionedTable
 

@@ -18,7 +18,8 @@ from logitloom.ml.params import ColumnParams, ranged_param, setting_param
 from logitloom.operators.admission import Admission
 from logitloom.operators.example_set import CachedExamples
 from logitloom.operators.training import train
-from logitloom.optimizers import COUNT, Adadelta, Ftrl, Optimizer
+from logitloom.optimizers import Adadelta, Ftrl, Optimizer
+from logitloom.settings import COUNT
 
 # The settings whose params go by the names that are usual in pyspark.ml.
 _PARAM_NAMES = {"positive_weight": "positiveWeight", "rounds": "maxIter"}

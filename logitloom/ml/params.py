@@ -16,7 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logitloom.functions.encoding import field_array
-from logitloom.optimizers import InvalidSettings, Optimizer, Range
+from logitloom.optimizers import Optimizer
+from logitloom.settings import InvalidSettings, Range
 
 
 def ranged_param(name: str, meaning: str, allowed: Range, kind: type) -> Param:

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logitloom.operators.scoring import attach_state
-from logitloom.optimizers import FRACTION
 from logitloom.plans.blocks import SERIAL, numbered
+from logitloom.settings import FRACTION
 
 _DRAW_BITS = 53
 

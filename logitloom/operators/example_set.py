@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from logitloom.operators.admission import Admission
 from logitloom.operators.examples import occurrences, take_census, usable
 from logitloom.operators.scoring import join_model
-from logitloom.optimizers import COUNT
 from logitloom.plans.blocks import ROW_KEY, Blocks, blocks_for, deal, numbered
 from logitloom.plans.lookup import key_requests, lookup_in_blocks
 from logitloom.plans.sizing import Sized, measure
+from logitloom.settings import COUNT
 
 
 class ExampleSet(Protocol):

@@ -14,6 +14,7 @@ from logitloom.functions.logistic import is_positive
 from logitloom.functions.numbers import is_finite
 from logitloom.plans.blocks import SERIAL, numbered, round_robin
 from logitloom.plans.sizing import row_bytes
+from logitloom.settings import COUNT
 
 # The verdicts of rows that no trainer can use.
 FATAL_VERDICTS = ("null_features", "null_label", "non_finite_label")
@@ -105,4 +106,5 @@ def occurrences(examples: DataFrame, named: bool = False) -> DataFrame:
 
 def assign_shards(examples: DataFrame, count: int) -> DataFrame:
     """Add a ``shard`` from 0 to ``count - 1``. Shards are evenly filled, however often a row repeats."""
+    COUNT.check("shards", count)
     return numbered(examples).withColumn("shard", round_robin(count)).drop(SERIAL)

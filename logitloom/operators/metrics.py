@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logitloom.functions import logistic
 from logitloom.operators.scoring import SCORE_DECIMALS
 from logitloom.plans.checkpoints import checkpoint
+from logitloom.settings import COUNT
 
 _BANDS_PER_LOG_UNIT = 64
 
@@ -32,6 +33,7 @@ def outcome_means(totals: DataFrame) -> DataFrame:
 
 def calibration(scored: DataFrame, bins: int) -> DataFrame:
     """Predicted against observed positive rates in equally wide probability bins, with each bin's ``lift``."""
+    COUNT.check("bins", bins)
     bin_of_row = F.least(F.floor(bins * F.col("probability")), F.lit(bins - 1)).cast("int")
     table = scored.groupBy(bin_of_row.alias("bin")).agg(
         F.count(F.lit(1)).alias("row_count"),

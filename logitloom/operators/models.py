@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from logitloom.functions import encoding, logistic
 from logitloom.plans.ranking import top_per_group
+from logitloom.settings import FRACTION, NOT_NEGATIVE
 
 
 def truncate(model: DataFrame, threshold: float, tolerance: float = logistic.TRUNCATION_TOLERANCE) -> DataFrame:
     """The features whose absolute weight is above the threshold. The intercept gets no special treatment."""
+    NOT_NEGATIVE.check("threshold", threshold)
     return model.where(logistic.survives(F.col("w"), threshold, tolerance))
 
 
 def threshold_for_share(model: DataFrame, share: float) -> float:
     """A truncation threshold that keeps the given share of the features, to within a ten-thousandth."""
+    FRACTION.check("share", share)
     threshold = model.agg(F.percentile_approx(F.abs("w"), 1.0 - share, accuracy=10_000)).first()[0]
     return threshold or 0.0
 

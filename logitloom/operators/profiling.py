@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logitloom.functions import encoding
 from logitloom.functions.logistic import is_positive
 from logitloom.operators.examples import occurrences
+from logitloom.settings import SEVERAL
 
 # A sketch of 2**14 registers takes 8 KiB and counts with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -95,5 +96,6 @@ def coverage(examples: DataFrame, model: DataFrame) -> DataFrame:
 
 def quantile_edges(frame: DataFrame, value: Column, buckets: int) -> list[float]:
     """Edges that cut the non-null values into equally filled buckets, to within a ten-thousandth of the rows."""
+    SEVERAL.check("buckets", buckets)
     shares = [index / buckets for index in range(1, buckets)]
     return frame.agg(F.percentile_approx(value, shares, accuracy=10_000)).first()[0] or []

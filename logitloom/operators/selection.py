@@ -21,6 +21,7 @@ from logitloom.operators.training import Fit, iterate, train
 from logitloom.operators.updates import MAX_LANES, Lane, Progress, Step, advance
 from logitloom.optimizers import Optimizer
 from logitloom.plans.checkpoints import new_folder
+from logitloom.settings import SEVERAL
 from logitloom.sources.tables import stage_by_day
 
 # The loss of the empty model, which gives every example a probability of one half.
@@ -109,6 +110,7 @@ def cross_validate(examples: DataFrame, optimizer: Optimizer, key: Column, folds
     The folds' models are trained side by side, each blind to its own fold, so the examples are neither
     copied nor read once per fold.
     """
+    SEVERAL.check("folds", folds)
     fold = F.col("fold")
     folded = examples.withColumn("fold", F.pmod(key, F.lit(folds)).cast("int"))
     results = []

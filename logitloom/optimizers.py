@@ -5,48 +5,20 @@ new state for each of its features; a feature's new state is the mean of its pro
 only has to say what a proposal is.
 """
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, fields
-from numbers import Integral, Real
-from typing import Any, ClassVar, NamedTuple, Self
+from typing import Any, ClassVar, Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logitloom.functions import logistic
+from logitloom.settings import COUNT, FRACTION, NOT_NEGATIVE, POSITIVE, InvalidSettings, Range
 
 State = tuple[Column, Column, Column]
 
 
-class InvalidSettings(ValueError):
-    """Some settings are out of range. The message names all of them."""
-
-
-class Range(NamedTuple):
-    """The finite values that a setting may take."""
-
-    wording: str
-    holds: Callable[[Any], bool]
-
-    def admits(self, value: Any) -> bool:
-        return isinstance(value, Real) and math.isfinite(value) and self.holds(value)
-
-    def complaint(self, name: str, value: Any) -> str:
-        return f"{name} must be {self.wording}, not {value!r}"
-
-    def check(self, name: str, value: Any) -> None:
-        if not self.admits(value):
-            raise InvalidSettings(self.complaint(name, value))
-
-
-POSITIVE = Range("a finite number above 0", lambda value: value > 0)
-NOT_NEGATIVE = Range("a finite number of at least 0", lambda value: value >= 0)
-FRACTION = Range("a number from 0 to 1", lambda value: 0 <= value <= 1)
-COUNT = Range("a whole number above 0", lambda value: isinstance(value, Integral) and value > 0)
-
-
 def _setting(default: float, allowed: Range, meaning: str) -> Any:
     return field(default=default, metadata={"allowed": allowed, "meaning": meaning})
 

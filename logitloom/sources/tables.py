@@ -67,11 +67,14 @@ def stage_by_day(frame: DataFrame, path: str) -> dict[date, DataFrame]:
 def append_new(frame: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose key the table lacks, and return the whole table.
 
-    Repeating the call adds nothing, and repeating one that failed adds just what is still missing.
+    Repeating the call adds nothing, and repeating one that failed adds just what is still missing. Only
+    stored rows within the new rows' range of the first key are looked at, so old files are mostly skipped.
     """
     spark = frame.sparkSession
     new = frame
     if Folder(spark, path).exists():
-        new = frame.join(read_folder(spark, path, frame.schema), list(keys), "left_anti")
+        lowest, highest = frame.agg(F.min(keys[0]), F.max(keys[0])).first()
+        nearby = read_folder(spark, path, frame.schema).where(F.col(keys[0]).between(lowest, highest))
+        new = frame.join(nearby, list(keys), "left_anti")
     new.select(*frame.columns).write.mode("append").parquet(path)
     return read_folder(spark, path, frame.schema)

@@ -4,8 +4,9 @@ import logging
 
 import pytest
 
-from logitloom import Adadelta, Ftrl
+from logitloom import Adadelta, Ftrl, InvalidSettings
 from logitloom.jobs import models, preparation, scoring, selection, training
+from logitloom.jobs.catalog import JOBS
 from logitloom.sources.model_groups import read_group_model
 from logitloom.sources.model_text import read_model_text, readable
 from logitloom.sources.tables import read_table
@@ -38,6 +39,23 @@ def damaged_rows(data_dir, model_id):
     return len({row["feature"] for row in rows if row["model_id"] == model_id and row["state"] in DAMAGED_STATES})
 
 
+@pytest.mark.parametrize(
+    ("job", "setting", "value"),
+    [
+        ("approx_truncate_to_budget", "share", 2),
+        ("calibration_table", "bins", 0),
+        ("example_rebalance", "shards", 0),
+        ("ftrl_cross_validation", "folds", 1),
+        ("model_truncate", "threshold", -0.1),
+        ("price_quantile_buckets", "buckets", 1),
+        ("stream_scoring", "deliveries", 0),
+    ],
+)
+def test_a_senseless_setting_is_refused(spark, tiny_dir, job, setting, value):
+    with pytest.raises(InvalidSettings, match=f"^{setting} must be"):
+        JOBS[job](spark, tiny_dir, **{setting: value})
+
+
 def test_loading_a_file_again_adds_no_rows(spark, tmp_path, out):
     # The malformed lines are made up for the test.
     monday = [(1, "mon.txt", "1\ta"), (2, "mon.txt", "cut off")]

@@ -65,6 +65,7 @@ def test_a_plain_table_is_never_overwritten(spark, tmp_path):
 
 def test_appending_adds_only_new_keys(spark, tmp_path):
     append_new(spark.range(3), f"{tmp_path}/table", ["id"])
+    append_new(spark.range(0), f"{tmp_path}/table", ["id"])
     assert rows_of(append_new(spark.range(2, 4), f"{tmp_path}/table", ["id"])) == [(0,), (1,), (2,), (3,)]
 
 
