@@ -61,6 +61,18 @@ def measure(table: DataFrame | Sized) -> Sized:
     return Sized(table, **table.agg(*_size_metrics(table)).first().asDict())
 
 
+def file_bytes(frame: DataFrame) -> int | None:
+    """The size on disk of the files that a frame is computed from, or None if it has any other input.
+
+    Spark knows it from listing the files, so nothing is scanned.
+    """
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = [leaves.apply(index) for index in range(leaves.size())]
+    if not all(leaf.nodeName() == "LogicalRelation" and _is_file_source(leaf.relation()) for leaf in inputs):
+        return None
+    return sum(leaf.relation().sizeInBytes() for leaf in inputs)
+
+
 def materialize(frame: DataFrame, save: Save = checkpoint) -> Sized:
     """Store a computed frame and size it in the same pass."""
     size = Observation()
@@ -88,10 +100,15 @@ def report_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     return spark.createDataFrame(pa.table(columns), struct)
 
 
+def _is_file_source(relation) -> bool:
+    return relation.getClass().getSimpleName() == "HadoopFsRelation"
+
+
 def _as_text(column: T.StructField) -> Column:
+    value = F.col(f"`{column.name}`")
     if isinstance(column.dataType, T.ArrayType) and column.dataType.elementType == T.StringType():
-        return F.concat_ws("", column.name)
-    return F.col(column.name).cast("string")
+        return F.concat_ws("", value)
+    return value.cast("string")
 
 
 def _size_metrics(frame: DataFrame) -> list[Column]:
