@@ -1,0 +1,54 @@
+"""Positions in the order of a whole table, without passing the table through one task.
+
+The order is cut into ranges. Windows then run inside the ranges, and only one total per range is added up
+centrally. Where the cuts fall decides how even the tasks are, never the result.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from logitloom.llm.columns import count_at_most, quotient_up
+
+_KEYS_PER_RANGE = 32
+_MAX_RANGES = 2**17
+
+
+def range_starts(frame: DataFrame, key: Column, ranges: int) -> Column:
+    """A sorted literal array of fewer than ``ranges`` keys of the frame that cut it into about even parts.
+
+    Unlike the cuts of ``repartitionByRange`` these are fixed, so several scans agree on every row's range.
+    """
+    ranges = min(ranges, _MAX_RANGES)
+    keys = frame.select(key.alias("key"))
+    drawn = keys.orderBy(F.xxhash64("key")).limit(ranges * _KEYS_PER_RANGE)
+    stride = quotient_up(F.size("keys"), ranges)
+    starts = F.filter("keys", lambda _, index: (index > 0) & (index % stride == 0))
+    listed = drawn.agg(F.sort_array(F.collect_set("key")).alias("keys")).select(F.to_json(starts)).first()[0]
+    return F.from_json(F.lit(listed), ArrayType(keys.schema["key"].dataType))
+
+
+def with_total_before(frame: DataFrame, order: Sequence[str], amount: Column, name: str, ranges: int) -> DataFrame:
+    """Add, as ``name``, the sum of ``amount`` over all earlier rows. The rows are shuffled once.
+
+    Rows that are equal in ``order`` must be interchangeable. End the order with a hash of the row, which also
+    lets a cut fall inside a hot key.
+    """
+    key = F.struct(*order)
+    ranged = frame.withColumn("_range", F.coalesce(count_at_most(range_starts(frame, key, ranges), key), F.lit(0)))
+    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    bases = (
+        ranged.groupBy("_range")
+        .agg(F.sum(amount).alias("_total"))
+        .select("_range", F.coalesce(F.sum("_total").over(earlier_ranges), F.lit(0)).alias("_base"))
+    )
+    earlier_rows = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.repartitionById(min(ranges, _MAX_RANGES), "_range")
+        .withColumn(name, F.coalesce(F.sum(amount).over(earlier_rows), F.lit(0)))
+        .join(F.broadcast(bases), "_range")
+        .withColumn(name, F.col(name) + F.col("_base"))
+        .drop("_range", "_base")
+    )
