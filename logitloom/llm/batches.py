@@ -1,4 +1,4 @@
-"""Texts as numpy arrays inside a task. Python touches each distinct word of a slice once, not each occurrence."""
+"""Texts as numpy arrays inside a task. Words stay spans of the UTF-8 bytes and never become Python objects."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -6,32 +6,65 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-# Working arrays take some twenty times the text that they describe, so a batch is handled in slices of this size.
-_SLICE_BYTES = 3 * 2**20
+# Working arrays take some thirty times the text that they describe, so a batch is handled in small slices.
+_SLICE_BYTES = 2**19
+SLICE_ROW_BITS = 16
+
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
+
+@dataclass(frozen=True)
+class Spans:
+    """Stretches of the bytes in ``data``."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Spans":
+        return Spans(self.data, self.starts[chosen], self.lengths[chosen])
+
+    def eight_bytes(self, skipped: np.ndarray | int = 0) -> np.ndarray:
+        """Each span's next eight bytes after the skipped ones, as one integer, with zeros beyond the span's end."""
+        padded = np.concatenate([self.data, np.zeros(16, np.uint8)])
+        at_every_byte = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+        return at_every_byte[self.starts + skipped] & _LOW_BYTES.take(self.lengths - skipped, mode="clip")
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each whole span that is the same on every machine."""
+        hashes = scramble(self.eight_bytes()) + self.lengths.astype(np.uint64)
+        long = np.flatnonzero(self.lengths > 8)
+        blocks = (self.lengths[long] - 1) >> 3
+        skipped = 8 * (counting_within(blocks) + 1)
+        rest = scramble(scramble(self.take(np.repeat(long, blocks)).eight_bytes(skipped)) + skipped.astype(np.uint64))
+        hashes[long] += np.add.reduceat(rest, offsets_of(blocks)[:-1])
+        return hashes
+
+    def strings(self) -> pa.Array:
+        content = self.data[np.repeat(self.starts, self.lengths) + counting_within(self.lengths)]
+        return cut_bytes(content, offsets_of(self.lengths), pa.large_string())
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, end to end: ``codes`` index ``vocabulary``, ``owners`` number the texts."""
+    """The words of a slice of texts, with the number of each one's text and the word count of each text."""
 
-    vocabulary: pa.Array
-    codes: np.ndarray
+    spans: Spans
     owners: np.ndarray
     counts: np.ndarray
 
 
 def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
-    """All texts in order, a few megabytes at a time. Null becomes empty, and no text is cut."""
+    """All texts in order, a few at a time. Null becomes empty, and no text is cut."""
     for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
-        ends = np.cumsum(pc.binary_length(chunk).fill_null(0).to_numpy(), dtype=np.int64)
+        offsets = offsets_of(pc.binary_length(chunk).fill_null(0).to_numpy())
         start = 0
         while start < len(chunk):
-            before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + _SLICE_BYTES, side="right")))
-            yield chunk[start:stop].fill_null("").cast(pa.large_string())
-            start = stop
+            fitting = int(np.searchsorted(offsets, offsets[start] + _SLICE_BYTES, side="right")) - 1 - start
+            rows = min(max(fitting, 1), 2**SLICE_ROW_BITS)
+            yield chunk.slice(start, rows).fill_null("").cast(pa.large_string())
+            start += rows
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,34 +74,34 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def cut_bytes(data: np.ndarray | bytes, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
     """The reverse of :func:`raw_bytes`, without copying the data."""
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def split_words(texts: pa.Array, translation: bytes | None = None) -> Words:
+    """Split a slice of texts at ASCII white space, after mapping its bytes through ``translation``."""
+    data, offsets = raw_bytes(texts)
+    if translation:
+        data = np.frombuffer(data.tobytes().translate(translation), np.uint8)
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = in_word[1:] & in_word[:-1]
+    joined[offsets] = False
+    starts, lasts = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:])
+    counts = np.diff(np.searchsorted(starts, offsets))
+    return Words(Spans(data, starts, lasts + 1 - starts), np.repeat(np.arange(len(texts)), counts), counts)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
-def split_words(texts: pa.Array, translation: bytes | None = None) -> Words:
-    """Split a slice of texts at ASCII white space, after mapping its bytes through ``translation``."""
-    if translation:
-        data, offsets = raw_bytes(texts)
-        texts = cut_bytes(data.tobytes().translate(translation), offsets, pa.large_string())
-    split = pc.ascii_split_whitespace(texts)
-    encoded = split.flatten().dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    owners = np.repeat(np.arange(len(texts)), split.value_lengths().to_numpy())
-    real = codes != encoded.dictionary.index("").as_py()
-    owners = owners[real]
-    return Words(encoded.dictionary, codes[real].astype(np.intp), owners, np.bincount(owners, minlength=len(texts)))
-
-
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string that is the same on every machine."""
-    values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+def counting_within(counts: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on within each of consecutive runs of the given lengths."""
+    offsets = offsets_of(counts)
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], counts)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

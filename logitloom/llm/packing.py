@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logitloom.llm.batches import cut_bytes, raw_bytes, scramble, text_slices
+from logitloom.llm.batches import cut_bytes, offsets_of, raw_bytes, scramble, text_slices
 from logitloom.llm.columns import quotient
 from logitloom.llm.frames import require, share, spread, tasks_for
 from logitloom.llm.hilbert import hilbert_keys
 from logitloom.llm.ordering import with_total_before
-from logitloom.llm.tokens import TokenEncoder
+from logitloom.llm.tokens import TokenEncoder, load_encoder
 from logitloom.plans.checkpoints import new_folder
 from logitloom.plans.sizing import materialize
 from logitloom.sources.tables import write_table
@@ -52,7 +52,7 @@ def pack_documents(
     gives no pieces, and other columns are ignored, whatever their names.
     """
     spark = documents.sparkSession
-    encoder = TokenEncoder(tokenizer_path)
+    encoder = load_encoder(tokenizer_path)
     require(sequence_length > 0, "sequence_length must be above 0")
     require(0 <= end_id < encoder.id_limit, "end_id must be an id of the tokenizer")
     texts = spread(documents.select(F.col(key).alias("id"), F.col(text).alias("text")))
@@ -113,8 +113,8 @@ def _tokenized(texts: DataFrame, encoder: TokenEncoder, end_id: int, seed: int)
         for batch in batches:
             done = 0
             for part in text_slices(batch["text"]):
-                ids, offsets = shared.value.encode(part)
-                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+                ids, counts = shared.value.encode(part)
+                ids, offsets = np.insert(ids, np.cumsum(counts), end_id), offsets_of(counts + 1)
                 rows = batch.slice(done, len(part))
                 done += len(part)
                 yield pa.record_batch(

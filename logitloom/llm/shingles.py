@@ -18,16 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logitloom.llm.batches import (
-    cut_bytes,
-    hash_strings,
-    offsets_of,
-    raw_bytes,
-    scramble,
-    sorted_distinct,
-    split_words,
-    text_slices,
-)
+from logitloom.llm.batches import cut_bytes, offsets_of, raw_bytes, scramble, sorted_distinct, split_words, text_slices
 from logitloom.llm.columns import or_empty
 from logitloom.llm.frames import tasks_for
 
@@ -82,7 +73,7 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarr
         # Zeros after each text keep shingles from running into the next, and fill up a text that is too short.
         starts = offsets_of(words.counts + width - 1)
         padded = np.zeros(starts[-1] + width, np.uint64)
-        padded[np.arange(len(words.codes)) + words.owners * (width - 1)] = hash_strings(words.vocabulary)[words.codes]
+        padded[np.arange(len(words.owners)) + words.owners * (width - 1)] = words.spans.hashes()
         hashes = np.zeros(starts[-1], np.uint64)
         for offset in range(width):
             hashes = scramble(hashes + padded[offset : offset + len(hashes)])

@@ -1,81 +1,171 @@
-"""Token ids for many texts, with each distinct word going through the tokenizer once.
+"""The token ids that a ``tokenizers`` file gives, computed many times faster for byte-level BPE vocabularies.
 
-A byte-level BPE tokenizer never merges across the point where a space follows a visible character. Texts are cut at
-those points and the ids of each *chunk* are remembered, which gives the same ids many times faster. Other kinds of
-tokenizer get whole texts.
+Such a tokenizer never merges across the point where white space follows a visible character, or where a comma or
+full stop follows a letter. Texts are cut at those points, and the ids of short *chunks* are kept in a table of fixed
+size that is probed for a whole slice of texts at once. Chunks that the table lacks are merged by ``tiktoken`` with
+the file's own vocabulary, or by the tokenizer itself where the two could disagree.
 """
 
 import json
 import os
+from collections.abc import Sequence
+from functools import cached_property
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from logitloom.llm.batches import cut_bytes, raw_bytes
+from logitloom.llm.batches import Spans, offsets_of, raw_bytes, scramble
 
-# The memory that remembered chunks may take in one worker, and what an entry costs beyond its content.
-_MEMORY_BYTES = 96 * 2**20
-_ENTRY_BYTES = 130
+# How byte-level BPE splits text before merging.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CHUNKS_AT_ONCE = 2048
+# Stands between chunks that are merged in one call. A chunk that holds it goes to the tokenizer itself.
+_SEPARATOR = "\0"
+
+_TABLE_BITS = 21
+_KEY_BYTES = 15
+_IDS_PER_ENTRY = 7
+
+# Ids end to end, and how many belong to each span.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+
+def load_encoder(path: str) -> "TokenEncoder":
+    """The fastest encoder for a tokenizer file. It can be broadcast, so executors need no copy of the file."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return (ChunkEncoder if _is_plain_byte_bpe(json.loads(tokenizer.to_str())) else TokenEncoder)(tokenizer)
 
 
 class TokenEncoder:
-    """A ``tokenizers`` file in a form that can be broadcast, so executors need no copy of the file."""
-
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cuts_at_spaces = _cuts_at_spaces(json.loads(self._tokenizer.to_str()))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        self.id_limit = max(self._tokenizer.get_vocab().values()) + 1
+    """Gives whole texts to the tokenizer."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self.id_limit = max(tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.id_limit <= 2**16 else "<u4")
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a slice of texts end to end, without special tokens, and the offsets of each text's ids."""
-        data, text_offsets = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            is_cut[1:-1] = (data[1:] == ord(" ")) & _ends_visible_character(data)[:-1]
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = cut_bytes(data, cuts, pa.large_string()).dictionary_encode()
-        ids, chunk_offsets = raw_bytes(self._ids_of(chunks.dictionary).take(chunks.indices))
-        return ids.view(self.dtype), chunk_offsets[np.searchsorted(cuts, text_offsets)] // self.dtype.itemsize
-
-    def _ids_of(self, distinct_chunks: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of a slice of texts, with no special tokens added."""
+        data, offsets = raw_bytes(texts)
+        return self._by_tokenizer(Spans(data, offsets[:-1], np.diff(offsets)))
+
+    def _by_tokenizer(self, spans: Spans) -> Encoded:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        chunks = distinct_chunks.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, chunks))
-        new = [index for index, known in enumerate(ids) if known is None]
-        for start in range(0, len(new), _CHUNKS_AT_ONCE):
-            batch = new[start : start + _CHUNKS_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast([chunks[index] for index in batch], add_special_tokens=False)
-            for index, encoding in zip(batch, encodings, strict=True):
-                ids[index] = self._known[chunks[index]] = np.array(encoding.ids, self.dtype).tobytes()
-                self._known_bytes += _ENTRY_BYTES + len(chunks[index]) + len(ids[index])
-        return pa.array(ids, pa.large_binary())
-
-
-def _ends_visible_character(data: np.ndarray) -> np.ndarray:
-    """Bytes that surely end something other than white space: visible ASCII, or U+00C0 to U+07FF."""
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    return visible
-
-
-def _cuts_at_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+        encodings = self._tokenizer.encode_batch_fast(spans.strings().to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.dtype)
+        return ids, np.fromiter(map(len, encodings), np.int64)
+
+
+class ChunkEncoder(TokenEncoder):
+    """Cuts texts into chunks and remembers their ids."""
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        data, offsets = raw_bytes(texts)
+        cuts = _safe_cuts(data, offsets)
+        chunks = Spans(data, cuts[:-1], np.diff(cuts))
+        # A key is a chunk's bytes and its length. An entry is its ids and their number.
+        low = chunks.eight_bytes()
+        high = chunks.eight_bytes(8) << np.uint64(8) | np.minimum(chunks.lengths, 255).astype(np.uint64)
+        slots = (scramble(scramble(low) + high) >> np.uint64(64 - _TABLE_BITS)).astype(np.intp)
+        keys, entries = self._table
+        held = keys.take(slots, axis=0)
+        missing = (held[:, 0] != low) | (held[:, 1] != high)
+        found = entries.take(slots[~missing], axis=0)
+        known = found[np.arange(_IDS_PER_ENTRY + 1, dtype=self.dtype) < found[:, -1:]], found[:, -1]
+
+        absent = np.flatnonzero(missing)
+        ids, counts = self._merge(chunks.take(absent))
+        fits = np.flatnonzero((chunks.lengths[absent] <= _KEY_BYTES) & (counts <= _IDS_PER_ENTRY))
+        fits = fits[np.unique(slots[absent[fits]], return_index=True)[1]]
+        new = absent[fits]
+        padded = ids.take(offsets_of(counts)[fits, None] + np.arange(_IDS_PER_ENTRY), mode="clip")
+        keys[slots[new]] = np.column_stack([low[new], high[new]])
+        entries[slots[new]] = np.column_stack([padded, counts[fits]])
+
+        ids, counts = _interleave(missing, (ids, counts), known)
+        return ids, np.diff(offsets_of(counts)[np.searchsorted(cuts, offsets)])
+
+    @cached_property
+    def _table(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.zeros((2**_TABLE_BITS, 2), np.uint64), np.zeros((2**_TABLE_BITS, _IDS_PER_ENTRY + 1), self.dtype)
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        to_bytes = _byte_alphabet()
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        added = self._tokenizer.get_added_tokens_decoder()
+        ranks = {text.translate(to_bytes).encode("latin-1"): id_ for text, id_ in vocabulary.items() if id_ not in added}
+        special = {_SEPARATOR: self.id_limit}
+        return tiktoken.Encoding("chunks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    @cached_property
+    def _is_delicate(self) -> np.ndarray:
+        """Bytes that may begin an added token, or a character that libraries class by their Unicode version."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        delicate = np.arange(256) >= 0xE0
+        delicate[[text.encode()[0] for text in (*added, _SEPARATOR)]] = True
+        return delicate
+
+    def _merge(self, chunks: Spans) -> Encoded:
+        content, offsets = raw_bytes(chunks.strings())
+        delicate = np.logical_or.reduceat(self._is_delicate[content], offsets[:-1])
+        plain = content[np.repeat(~delicate, chunks.lengths)]
+        joined = np.insert(plain, np.cumsum(chunks.lengths[~delicate]), ord(_SEPARATOR))
+        ids = self._merger.encode_to_numpy(joined.tobytes().decode(), allowed_special="all")
+        ends = ids == self.id_limit
+        merged = ids[~ends].astype(self.dtype), np.diff(np.flatnonzero(ends), prepend=-1) - 1
+        return _interleave(delicate, self._by_tokenizer(chunks.take(delicate)), merged)
+
+
+def _interleave(from_first: np.ndarray, first: Encoded, second: Encoded) -> Encoded:
+    """Put the results for two complementary sets of spans back in the spans' order."""
+    counts = np.empty(len(from_first), np.int64)
+    counts[from_first], counts[~from_first] = first[1], second[1]
+    of_first = np.repeat(from_first, counts)
+    ids = np.empty(len(of_first), first[0].dtype)
+    ids[of_first], ids[~of_first] = first[0], second[0]
+    return ids, counts
+
+
+def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    ends_visible = (data > 0x20) & (data < 0x7F)
+    # No character from U+00C0 to U+07FF is white space.
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    blank, stop = (data == ord(" ")) | (data == ord("\n")), (data == ord(",")) | (data == ord("."))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (ends_visible[:-1] & blank[1:]) | (letter[:-1] & stop[1:])
+    is_cut[text_offsets] = True
+    return np.flatnonzero(is_cut)
+
+
+def _byte_alphabet() -> dict[int, int]:
+    """Byte-level vocabularies spell the bytes that have no visible Latin-1 character from U+0100 on."""
+    hidden = (byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20)
+    return dict(enumerate(hidden, start=0x100))
+
+
+def _is_plain_byte_bpe(definition: dict) -> bool:
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     return (
-        splitter.get("type") == "ByteLevel"
+        (model.get("type"), splitter.get("type"), definition["normalizer"]) == ("BPE", "ByteLevel", None)
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and definition["normalizer"] is None
-        and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
+        and not (model["dropout"] or model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and not any(_crosses_cuts(token) for token in definition["added_tokens"])
+        and _is_ascending([model["vocab"][left + right] for left, right in model["merges"]])
     )
+
+
+def _crosses_cuts(token: dict) -> bool:
+    return token["rstrip"] or token["single_word"] or not set(token["content"]).isdisjoint(" \n,.")
+
+
+def _is_ascending(ids: Sequence[int]) -> bool:
+    return all(earlier < later for earlier, later in pairwise(ids))

@@ -5,59 +5,59 @@ Moderators confirm toxic documents, but nobody vouches for the rest. Non-negativ
 
     prior * loss(confirmed as toxic) + max(0, loss(corpus as clean) - prior * loss(confirmed as clean))
 
-The features are *markers*: words that significantly more confirmed documents hold than their frequency in the whole
-corpus explains. Every document is reduced to the set of markers in it, and equal sets are counted in Spark, so the
-corpus term stands for all documents. Several linear classifiers are trained on resampled positives and averaged.
+The features are the strengths of :mod:`~logitloom.llm.markers`. Every document is reduced to its *pattern* of
+strengths, and equal patterns are counted in Spark, so the corpus term stands for all documents. Several linear
+classifiers are trained on resampled confirmed documents and averaged. Scoring is one scan without a shuffle.
 """
 
 import math
-import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logitloom.llm.batches import Words, sorted_distinct, split_words, text_slices
 from logitloom.llm.frames import require, spread
 from logitloom.llm.learning import descend, document_labels, sample_texts, sigmoid
-from logitloom.plans.sizing import Sized, materialize
+from logitloom.llm.markers import find_markers, marker_strengths
+from logitloom.plans.sizing import materialize
 
-_PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_CLASSIFIERS = 3
+_STEPS = 300
+_BATCH_ROWS = 512
 
-# A marker is at least this many times as frequent in confirmed documents as in the corpus.
-_MIN_LIFT = 2.0
+# Every marker is known to be significant, so weights start at this value and are drawn towards it, not towards 0.
+_USUAL_WEIGHT = 1.0
+_INITIAL_BIAS = -3.0
 
-_CLASSIFIERS = 5
-_STEPS = 400
-_BATCH_ROWS = 512
+# A pattern has one byte per marker: its strength in these steps.
+_STRENGTH_STEP = 1 / 16
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model on the presence of marker words. No weight is negative, so padding cannot hide an insult."""
+    """A linear model on marker strengths. No weight is negative, so no choice of words can offset an insult."""
 
     markers: tuple[str, ...]
     weights: np.ndarray
     bias: float
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        rows, markers = np.nonzero(_marker_presence(texts, self.markers))
-        return sigmoid(np.bincount(rows, self.weights[markers], len(texts)) + self.bias)
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        strengths = marker_strengths(texts, self.markers)
+        rows, markers = np.nonzero(strengths)
+        return sigmoid(np.bincount(rows, strengths[rows, markers] * self.weights[markers], len(texts)) + self.bias)
 
 
 @dataclass(frozen=True)
 class Patterns:
-    """Sets of markers as rows of 0 and 1, and the share of the documents that each stands for."""
+    """Distinct patterns as rows of bytes, and the share of the documents that each stands for."""
 
-    presence: np.ndarray
+    steps: np.ndarray
     shares: np.ndarray
 
     def draw(self, random: np.random.Generator) -> np.ndarray:
-        return self.presence[random.choice(len(self.shares), _BATCH_ROWS, p=self.shares)].astype(float)
+        return self.steps[random.choice(len(self.shares), _BATCH_ROWS, p=self.shares)] * _STRENGTH_STEP
 
 
 def fit_toxicity(
@@ -66,6 +66,7 @@ def fit_toxicity(
     *,
     prior: float | None = None,
     max_examples: int = 20_000,
+    max_candidates: int = 100_000,
     max_markers: int = 512,
     seed: int = 0,
     label: str = "toxic",
@@ -76,37 +77,38 @@ def fit_toxicity(
 
     A label of 0 is never a clean example. It only serves to estimate ``prior``, as the toxic share of the labelled
     documents; give the prior if those are not a random sample. ``max_examples`` bounds both the confirmed documents
-    used and the distinct marker sets fetched, beyond which rare sets are represented by an unbiased sample.
+    used and the distinct patterns fetched, beyond which rare patterns are represented by an unbiased sample. The
+    model has at most ``max_markers`` features, out of the confirmed documents' ``max_candidates`` commonest terms.
 
     Null labels, null keys and labels of absent documents are ignored. A document with several labels is confirmed if
-    at least half say so, and copies of a confirmed text count once. Without a confirmed document, as for empty
-    tables, the model scores every text 0; without a marker, it scores the prior.
+    at least half say so, and copies of a confirmed text count once. Without a confirmed document or without a marker,
+    as for empty tables, the model scores every text 0.
     """
     require(prior is None or 0 < prior < 1, "prior must be between 0 and 1")
-    require(max_examples > 0 and max_markers > 0, "max_examples and max_markers must be above 0")
+    require(min(max_examples, max_candidates, max_markers) > 0, "all bounds must be above 0")
     labelled = materialize(document_labels(documents, labels, label, key))
     confirmed = labelled.frame.where(F.col("label") >= 0.5)
     positives = materialize(sample_texts(documents, confirmed, max_examples, seed, key, text).select("text").distinct())
-    if not positives.rows:
-        return ToxicityModel((), np.zeros(0), -math.inf)
-    prior = prior or confirmed.count() / (labelled.rows + 1)
     corpus = spread(documents.select(F.col(text).alias("text")))
-    markers = _find_markers(positives, corpus, documents.count(), max_markers)
+    markers = find_markers(positives, corpus, max_candidates, max_markers) if positives.rows else ()
     if not markers:
-        return ToxicityModel((), np.zeros(0), math.log(prior / (1 - prior)))
+        return ToxicityModel((), np.zeros(0), -math.inf)
 
+    prior = prior or confirmed.count() / (labelled.rows + 1)
     toxic, unlabelled = (_count_patterns(texts, markers, max_examples, seed) for texts in (positives.frame, corpus))
     random = np.random.default_rng(seed)
     fits = []
     for _ in range(_CLASSIFIERS):
-        resampled = Patterns(toxic.presence, random.multinomial(positives.rows, toxic.shares) / positives.rows)
-        fits.append(minimize_pu_risk(resampled, unlabelled, prior, random))
+        resampled = Patterns(toxic.steps, random.multinomial(positives.rows, toxic.shares) / positives.rows)
+        fits.append(minimize_pu_risk(resampled, unlabelled, prior, prior / positives.rows, random))
     weights, biases = zip(*fits, strict=True)
     return ToxicityModel(markers, np.mean(weights, axis=0), float(np.mean(biases)))
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text: str = "text", output: str = "score") -> DataFrame:
-    """Add, as ``output``, the probability that the document is toxic. It depends on the text alone.
+def score_toxicity(
+    documents: DataFrame, model: ToxicityModel, *, text: str = "text", output: str = "score"
+) -> DataFrame:
+    """Add, as ``output``, a score from 0 to 1 that is at least 0.5 for a toxic document. It depends on the text alone.
 
     Case and ASCII punctuation are ignored. A null or empty text has no markers and gets the lowest score. Texts of
     any length are read whole. Every row gives one row, so repeated rows repeat and an empty table stays empty.
@@ -115,80 +117,41 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text: str = "t
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(model.probabilities(texts))
+        return pa.array(model.scores(texts))
 
     return spread(documents).withColumn(output, toxicity(F.col(text)))
 
 
 def minimize_pu_risk(
-    positives: Patterns, unlabelled: Patterns, prior: float, random: np.random.Generator
+    positives: Patterns, unlabelled: Patterns, prior: float, shrinkage: float, random: np.random.Generator
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias of one linear classifier under the non-negative risk, with the logistic loss."""
-    weights, bias = np.zeros(positives.presence.shape[1]), np.array([math.log(prior / (1 - prior))])
-    penalty = 0.003 * prior
+    """The weights and bias of one linear classifier under the non-negative risk.
+
+    The loss is the sigmoid. It is bounded, so a prior that is a little too high does little harm.
+    """
+    weights, bias = np.full(positives.steps.shape[1], _USUAL_WEIGHT), np.array([_INITIAL_BIAS])
 
     def gradients() -> tuple[np.ndarray, np.ndarray]:
         toxic, mixed = positives.draw(random), unlabelled.draw(random)
-        toxic_logits, mixed_logits = toxic @ weights + bias, mixed @ weights + bias
-        clean_risk = np.logaddexp(0, mixed_logits).mean() - prior * np.logaddexp(0, toxic_logits).mean()
-        if clean_risk >= 0:
-            toxic_slopes, mixed_slopes = np.full(_BATCH_ROWS, -prior), sigmoid(mixed_logits)
-        else:
-            # No true risk is negative. The estimate has been overfitted, so this step raises it again.
-            toxic_slopes, mixed_slopes = prior * sigmoid(toxic_logits), -sigmoid(mixed_logits)
+        toxic_scores, mixed_scores = sigmoid(toxic @ weights + bias), sigmoid(mixed @ weights + bias)
+        # No true risk is negative. Where the estimate for clean documents is, that term gives no gradient.
+        clean_term = float(mixed_scores.mean() >= prior * toxic_scores.mean())
+        toxic_slopes = -(1 + clean_term) * prior * toxic_scores * (1 - toxic_scores)
+        mixed_slopes = clean_term * mixed_scores * (1 - mixed_scores)
         by_weight = (toxic_slopes @ toxic + mixed_slopes @ mixed) / _BATCH_ROWS
-        return by_weight + penalty, np.array([toxic_slopes.mean() + mixed_slopes.mean()])
+        return by_weight + shrinkage * (weights - _USUAL_WEIGHT), np.array([toxic_slopes.mean() + mixed_slopes.mean()])
 
-    descend((weights, bias), gradients, steps=_STEPS, rate=0.1, non_negative=[weights])
+    descend((weights, bias), gradients, steps=_STEPS, rate=0.05, non_negative=[weights])
     return weights, float(bias[0])
 
 
-def _words(texts: pa.Array) -> Words:
-    words = split_words(texts, _PUNCTUATION_TO_SPACE)
-    folded = pc.utf8_lower(words.vocabulary).dictionary_encode()
-    return Words(folded.dictionary, folded.indices.to_numpy()[words.codes], words.owners, words.counts)
-
-
-def _document_frequencies(texts: DataFrame, name: str) -> DataFrame:
-    """Each ``word`` and, as ``name``, how many texts hold it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in map(_words, text_slices(batch["text"])):
-                size = len(words.vocabulary)
-                counts = np.bincount(sorted_distinct(words.owners * size + words.codes) % size, minlength=size)
-                yield pa.record_batch({"word": words.vocabulary.cast(pa.string()), "texts": counts})
-
-    return texts.mapInArrow(count, "word string, texts long").groupBy("word").agg(F.sum("texts").alias(name))
-
-
-def _find_markers(positives: Sized, corpus: DataFrame, corpus_rows: int, limit: int) -> tuple[str, ...]:
-    """The words whose excess in confirmed documents would be chance for less than one word in all those tried."""
-    tried = materialize(_document_frequencies(positives.frame, "toxic").where(F.col("toxic") > 1))
-    seen, expected = F.col("toxic") / positives.rows, F.col("all") / (corpus_rows + 1)
-    absent = F.when(seen < 1, (1 - seen) * F.log((1 - seen) / (1 - expected))).otherwise(0.0)
-    surprise = positives.rows * (seen * F.log(seen / expected) + absent)
-    words = tried.frame.join(_document_frequencies(corpus, "all"), "word")
-    markers = words.where((seen >= _MIN_LIFT * expected) & (surprise > math.log(tried.rows + 1)))
-    return tuple(row["word"] for row in markers.orderBy(surprise.desc(), "word").limit(limit).collect())
-
-
-def _marker_presence(texts: pa.Array, markers: tuple[str, ...]) -> np.ndarray:
-    presence = np.zeros((len(texts), len(markers)), bool)
-    wanted, done = pa.array(markers, pa.large_string()), 0
-    for words in map(_words, text_slices(texts)):
-        marker = pc.index_in(words.vocabulary, wanted).fill_null(-1).to_numpy()[words.codes]
-        presence[done + words.owners[marker >= 0], marker[marker >= 0]] = True
-        done += len(words.counts)
-    return presence
-
-
 def _count_patterns(texts: DataFrame, markers: tuple[str, ...], limit: int, seed: int) -> Patterns:
-    """The marker sets of all texts: exact up to ``limit`` sets, then by priority sampling (Duffield et al. 2007)."""
+    """The patterns of all texts: exact up to ``limit`` of them, then by priority sampling (Duffield et al. 2007)."""
 
     @F.arrow_udf("binary")
     def pattern(batch: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in np.packbits(_marker_presence(batch, markers), axis=1)], pa.binary())
+        steps = np.rint(marker_strengths(batch, markers) / _STRENGTH_STEP).clip(max=255).astype(np.uint8)
+        return pa.array([row.tobytes() for row in steps], pa.binary())
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "pattern"), 11) + 1) / 2.0**53
     counted = texts.select(pattern("text").alias("pattern")).groupBy("pattern").count()
@@ -196,5 +159,4 @@ def _count_patterns(texts: DataFrame, markers: tuple[str, ...], limit: int, seed
     rows = ranked.limit(limit + 1).collect()
     floor = rows.pop()["priority"] if len(rows) > limit else 0
     counts = np.array([max(row["count"], floor) for row in rows], float)
-    packed = np.array([np.frombuffer(row["pattern"], np.uint8) for row in rows])
-    return Patterns(np.unpackbits(packed, axis=1, count=len(markers)), counts / counts.sum())
+    return Patterns(np.array([np.frombuffer(row["pattern"], np.uint8) for row in rows]), counts / counts.sum())

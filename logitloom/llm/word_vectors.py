@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logitloom.llm.batches import hash_strings, offsets_of, raw_bytes, split_words, text_slices
+from logitloom.llm.batches import Words, offsets_of, scramble, split_words, text_slices
 
 _TABLE_ROWS = 2**15
 _DIMENSIONS = 32
@@ -27,89 +27,79 @@ _SIGNS = (1, -1, 1, -1)
 SUMMARY_LENGTH = 2 * _DIMENSIONS + 1
 
 # The bytes that give a word each trait. Every punctuation mark is a trait of its own.
-_TRAIT_BYTES = {
-    "lower": string.ascii_lowercase.encode(),
-    "upper": string.ascii_uppercase.encode(),
-    "digit": string.digits.encode(),
-    "beyond ascii": bytes(range(0x80, 0x100)),
-    **{mark: mark.encode() for mark in string.punctuation},
-}
+_TRAIT_BYTES = (
+    string.ascii_uppercase.encode(),
+    string.digits.encode(),
+    bytes(range(0x80, 0x100)),
+    *(mark.encode() for mark in string.punctuation),
+)
 
 
 def learn_contexts(texts: DataFrame) -> np.ndarray:
-    """The table of context vectors, from every word of every ``text``. Tasks send only their sums."""
-    partial = texts.select("text").mapInArrow(_context_sums, "row long, sums array<long>")
+    """The context vectors as columns, from every word of every ``text``. Tasks send only their sums."""
+    partial = texts.select("text").mapInArrow(_context_sums, "row long, sums array<int>")
     totals = partial.groupBy("row").agg(F.array(*(F.sum(F.col("sums")[i]) for i in range(_DIMENSIONS)))).toArrow()
     table = np.zeros((_TABLE_ROWS, _DIMENSIONS))
     table[totals[0].to_numpy()] = totals[1].combine_chunks().flatten().to_numpy().reshape(-1, _DIMENSIONS)
-    return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1)).astype(np.float32)
+    return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1)).T.astype(np.float32, order="C")
 
 
 def summarize(texts: pa.Array, contexts: np.ndarray) -> np.ndarray:
     """One row of ``SUMMARY_LENGTH`` numbers per text."""
-    return np.vstack([np.empty((0, SUMMARY_LENGTH)), *(_summarize_slice(part, contexts) for part in text_slices(texts))])
+    summaries = [_summarize_slice(part, contexts) for part in text_slices(texts)]
+    return np.vstack([np.empty((0, SUMMARY_LENGTH)), *summaries])
 
 
 def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = np.zeros((_TABLE_ROWS, _DIMENSIONS), np.int64)
+    table = np.zeros((_DIMENSIONS, _TABLE_ROWS), np.int32)
     for batch in batches:
-        for texts in text_slices(batch["text"]):
-            words = split_words(texts)
-            hashes = hash_strings(words.vocabulary)
-            adjacent = words.owners[1:] == words.owners[:-1]
-            left, right = words.codes[:-1][adjacent], words.codes[1:][adjacent]
-            for word, neighbour in ((left, right), (right, left)):
-                row_starts = (_table_rows(hashes) * _DIMENSIONS)[word]
-                for sign, dimensions in zip(_SIGNS, _index_dimensions(hashes), strict=True):
-                    np.add.at(table.reshape(-1), row_starts + dimensions[neighbour], sign)
-    rows = np.flatnonzero(table.any(axis=1))
-    sums = pa.FixedSizeListArray.from_arrays(table[rows].reshape(-1), _DIMENSIONS).cast(pa.list_(pa.int64()))
+        for words in map(split_words, text_slices(batch["text"])):
+            hashes = words.spans.hashes()
+            rows, adjacent = _table_rows(hashes), (words.owners[1:] == words.owners[:-1]).astype(np.int32)
+            for sign, dimensions in zip(_SIGNS, _index_dimensions(hashes), strict=True):
+                np.add.at(table.reshape(-1), dimensions[1:] * _TABLE_ROWS + rows[:-1], sign * adjacent)
+                np.add.at(table.reshape(-1), dimensions[:-1] * _TABLE_ROWS + rows[1:], sign * adjacent)
+    rows = np.flatnonzero(table.any(axis=0))
+    sums = pa.FixedSizeListArray.from_arrays(table.T[rows].reshape(-1), _DIMENSIONS).cast(pa.list_(pa.int32()))
     yield pa.record_batch({"row": rows, "sums": sums})
 
 
 def _summarize_slice(texts: pa.Array, contexts: np.ndarray) -> np.ndarray:
     words = split_words(texts)
-    summaries = np.zeros((len(texts), SUMMARY_LENGTH))
-    if not len(words.codes):
-        return summaries
-    trait_vectors = _index_vectors(hash_strings(pa.array([*_TRAIT_BYTES, "repeat"])))
-    vectors = np.hstack(
-        [contexts[_table_rows(hash_strings(words.vocabulary))], _traits(words.vocabulary) @ trait_vectors[:-1]]
-    )
+    hashes = words.spans.hashes()
     worded = np.flatnonzero(words.counts)
-    starts = offsets_of(words.counts)[worded]
-    for dimension, values in enumerate(np.ascontiguousarray(vectors.T)):
-        summaries[worded, dimension] = np.add.reduceat(values.take(words.codes), starts)
-    repeats = (words.codes[1:] == words.codes[:-1]) & (words.owners[1:] == words.owners[:-1])
-    repeat_counts = np.bincount(words.owners[1:][repeats], minlength=len(texts))
-    summaries[:, _DIMENSIONS:-1] += np.outer(repeat_counts, trait_vectors[-1])
-    summaries[:, -1] = words.counts
-    return summaries
-
-
-def _traits(vocabulary: pa.Array) -> np.ndarray:
-    """For each word, 1 under each trait of ``_TRAIT_BYTES`` that it has."""
-    bit_of_byte = np.zeros(256, "<u8")
-    for bit, members in enumerate(_TRAIT_BYTES.values()):
+    rows, starts = _table_rows(hashes), offsets_of(words.counts)[worded]
+    context_sums = np.zeros((len(texts), _DIMENSIONS))
+    context_sums[worded] = np.column_stack([np.add.reduceat(values.take(rows), starts) for values in contexts])
+    trait_counts = _trait_counts(words, hashes)
+    trait_vectors = _index_vectors(scramble(np.arange(1, trait_counts.shape[1] + 1, dtype=np.uint64)))
+    return np.column_stack([context_sums, trait_counts @ trait_vectors, words.counts])
+
+
+def _trait_counts(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Per text, how many words hold each kind of ``_TRAIT_BYTES``, have no a to z, and repeat the word before."""
+    kinds = (*_TRAIT_BYTES, string.ascii_lowercase.encode())
+    bit_of_byte = np.zeros(256, np.int64)
+    for bit, members in enumerate(kinds):
         bit_of_byte[list(members)] = 1 << bit
-    data, offsets = raw_bytes(vocabulary)
-    masks = np.bitwise_or.reduceat(bit_of_byte[np.append(data, np.uint8(0))], offsets[:-1])
-    return np.unpackbits(masks.view(np.uint8).reshape(-1, 8), axis=1, count=len(_TRAIT_BYTES), bitorder="little")
+    masks = np.bitwise_or.reduceat(bit_of_byte.take(words.spans.data), words.spans.starts) ^ (1 << len(_TRAIT_BYTES))
+    masks[1:][(hashes[1:] == hashes[:-1]) & (words.owners[1:] == words.owners[:-1])] |= 1 << len(kinds)
+    owners, masks = words.owners[masks != 0], masks[masks != 0]
+    return np.column_stack([np.bincount(owners, masks >> bit & 1, len(words.counts)) for bit in range(len(kinds) + 1)])
 
 
 def _table_rows(hashes: np.ndarray) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) % np.uint64(_TABLE_ROWS)).astype(np.intp)
+    return hashes.view(np.int64) >> 32 & (_TABLE_ROWS - 1)
 
 
 def _index_dimensions(hashes: np.ndarray) -> list[np.ndarray]:
     """Where each of ``_SIGNS`` stands in the index vectors. Each has a stretch of its own, so none cancel."""
     stretch = _DIMENSIONS // len(_SIGNS)
-    picks = ((hashes >> np.uint64(8 * entry)) % np.uint64(stretch) for entry in range(len(_SIGNS)))
-    return [(entry * stretch + pick).astype(np.uint8) for entry, pick in enumerate(picks)]
+    return [entry * stretch + (hashes.view(np.int64) >> 8 * entry & (stretch - 1)) for entry in range(len(_SIGNS))]
 
 
 def _index_vectors(hashes: np.ndarray) -> np.ndarray:
-    vectors = np.zeros((len(hashes), _DIMENSIONS), np.float32)
+    vectors = np.zeros((len(hashes), _DIMENSIONS))
     for sign, dimensions in zip(_SIGNS, _index_dimensions(hashes), strict=True):
         vectors[np.arange(len(hashes)), dimensions] = sign / np.sqrt(len(_SIGNS))
     return vectors
