@@ -1,23 +1,11 @@
-"""Building blocks for work on arrays and texts inside one row, made of built-in functions only."""
+"""Column expressions on texts."""
 
-import json
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it at every mention."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def constant(value: list | dict, schema: str) -> Column:
-    """A nested literal, sent as one piece of JSON that the optimizer folds into a value."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -26,30 +14,3 @@ def ascii_lower(text: Column) -> Column:
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(text, F.lit(""))
-
-
-def quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Exact integer division, rounded towards zero."""
-    return F.call_function("div", dividend.cast("long"), F.lit(divisor).cast("long"))
-
-
-def quotient_up(dividend: Column, divisor: Column | int) -> Column:
-    """Exact division of a non-negative integer, rounded up."""
-    return quotient(dividend + divisor - 1, divisor)
-
-
-def halving_steps(length: Column) -> Column:
-    """The powers of two up to ``length``, largest first."""
-    return F.filter(constant([2**bit for bit in range(30, -1, -1)], "array<int>"), lambda step: step <= length)
-
-
-def count_at_most(ascending: Column, value: Column) -> Column:
-    """How many elements of a sorted array are not above ``value``, by binary search."""
-
-    def search(wanted: Column) -> Column:
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.get(ascending, found + step - 1) <= wanted, found + step).otherwise(found)
-
-        return F.aggregate(halving_steps(F.size(ascending)), F.lit(0), advance)
-
-    return let(value, search)

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logitloom.llm.columns import constant, let, or_empty
+from logitloom.functions.arrays import constant, let
+from logitloom.llm.columns import or_empty
 from logitloom.llm.frames import require, unwrap, wrap
 
 # Three rows of eight cells usually give away a dozen differing paragraphs.

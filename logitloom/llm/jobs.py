@@ -74,7 +74,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, shards: int = 40) -> DataFrame:
+def shuffled_shards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, shards: int = 40
+) -> DataFrame:
     """Write the documents in random order to shards of equal row counts, and list what the written files hold.
 
     Shards are balanced by rows, so another number of shards moves most of them and ``grown_shard`` is null.

@@ -17,7 +17,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logitloom.llm.columns import ascii_lower, constant, let, or_empty, quotient
+from logitloom.functions.arrays import constant, let
+from logitloom.functions.numbers import quotient
+from logitloom.llm.columns import ascii_lower, or_empty
 from logitloom.llm.frames import require, spread, unwrap, wrap
 from logitloom.llm.license_templates import TEMPLATES, Template
 

@@ -16,10 +16,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logitloom.llm.columns import constant, let, or_empty, quotient, quotient_up
+from logitloom.functions.arrays import constant, let
+from logitloom.functions.numbers import quotient, quotient_up
+from logitloom.llm.columns import or_empty
 from logitloom.llm.frames import content_hash, require, tasks_for, unwrap, wrap
-from logitloom.llm.ordering import with_total_before
 from logitloom.plans.checkpoints import checkpoint
+from logitloom.plans.ordering import with_total_before
 from logitloom.plans.sizing import report_table, row_bytes
 
 # The most that weights may add up to. It bounds the number of weighted sources and every broadcast here.

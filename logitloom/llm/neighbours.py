@@ -171,4 +171,5 @@ def _nearest_in_tile(quantizer: Quantizer, questions: pa.Table, coded: pa.Table,
             distances = np.sqrt(((vectors[rows] - query) ** 2).sum(axis=1))
             nearest = np.lexsort((ids[rows], distances))[:k]
             found.append((np.full(len(nearest), query_id), ids[rows[nearest]], distances[nearest]))
-    return pa.table([np.concatenate(part) for part in zip(*found, strict=True)], ["query_id", "neighbour_id", "distance"])
+    columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
+    return pa.table(columns, ["query_id", "neighbour_id", "distance"])

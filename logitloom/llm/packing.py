@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logitloom.functions.numbers import quotient
 from logitloom.llm.batches import cut_bytes, offsets_of, raw_bytes, scramble, text_slices
-from logitloom.llm.columns import quotient
 from logitloom.llm.frames import require, share, spread, tasks_for
 from logitloom.llm.hilbert import hilbert_keys
-from logitloom.llm.ordering import with_total_before
 from logitloom.llm.tokens import TokenEncoder, load_encoder
 from logitloom.plans.checkpoints import new_folder
+from logitloom.plans.ordering import with_total_before
 from logitloom.plans.sizing import materialize
 from logitloom.sources.tables import write_table
 

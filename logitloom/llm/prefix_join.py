@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logitloom.llm.columns import quotient, quotient_up
+from logitloom.functions.numbers import quotient, quotient_up
 from logitloom.llm.components import connected_components
 from logitloom.plans.checkpoints import checkpoint
 

@@ -12,7 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logitloom.llm.columns import count_at_most, halving_steps, let, quotient, quotient_up
+from logitloom.functions.arrays import count_at_most, halving_steps, let
+from logitloom.functions.numbers import quotient, quotient_up
 from logitloom.llm.frames import content_hash, require, unwrap, wrap
 from logitloom.plans.checkpoints import checkpoint
 from logitloom.plans.sizing import row_bytes

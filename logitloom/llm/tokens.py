@@ -100,7 +100,7 @@ class ChunkEncoder(TokenEncoder):
         to_bytes = _byte_alphabet()
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
         added = self._tokenizer.get_added_tokens_decoder()
-        ranks = {text.translate(to_bytes).encode("latin-1"): id_ for text, id_ in vocabulary.items() if id_ not in added}
+        ranks = {text.translate(to_bytes).encode("latin-1"): n for text, n in vocabulary.items() if n not in added}
         special = {_SEPARATOR: self.id_limit}
         return tiktoken.Encoding("chunks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 

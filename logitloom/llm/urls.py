@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logitloom.llm.columns import ascii_lower, constant, or_empty
+from logitloom.functions.arrays import constant
+from logitloom.llm.columns import ascii_lower, or_empty
 from logitloom.llm.frames import require, unwrap, wrap
 from logitloom.plans.barrier import with_pinned_columns
 from logitloom.plans.checkpoints import checkpoint
@@ -94,7 +95,7 @@ def host_standing(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85,
     """
     require(0 <= damping < 1 and tolerance > 0, "damping must be in [0, 1) and tolerance above 0")
     forward = links.select(F.lit("trust").alias("walk"), "host", "target")
-    backward = links.select(F.lit("distrust").alias("walk"), F.col("target").alias("host"), F.col("host").alias("target"))
+    backward = links.select(F.lit("distrust"), "target", "host").toDF(*forward.columns)
     edges = checkpoint(forward.unionByName(backward))
     degrees = checkpoint(edges.groupBy("walk", "host").agg(F.count("*").alias("degree")))
 
