@@ -92,8 +92,8 @@ def model_store_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 def model_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two newest FTRL exports, to see which features retraining added, dropped or reversed."""
     exports = read_table(spark, data_dir, "model_exports").where(F.col("optimizer") == Ftrl.name)
-    newest_first = (entry.model_id for entry in reversed(archive.list_models(exports)))
-    new_id, old_id = next(newest_first, None), next(newest_first, None)
+    new_id = archive.newest_id(exports)
+    old_id = archive.newest_id(exports.where(F.col("model_id") < F.lit(new_id)))
     return models.compare_versions(readable(parse_state(exports)), old_id, new_id)
 
 

@@ -15,7 +15,7 @@ from logitloom.operators.models import stack_weights
 from logitloom.operators.scoring import score
 from logitloom.operators.training import fit
 from logitloom.optimizers import Adadelta, Ftrl, Optimizer
-from logitloom.plans.sizing import list_rows, report_table
+from logitloom.plans.sizing import report_table, walk
 from logitloom.settings import InvalidSettings
 from logitloom.sources.tables import read_table
 from logitloom.sources.versions import VersionedTable
@@ -142,7 +142,7 @@ def _train_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 def _settings_sweep(spark: SparkSession, data_dir: str, output_dir: str | None, kind: type[Optimizer]) -> DataFrame:
     requested = read_table(spark, data_dir, "train_settings").where(F.col("optimizer") == kind.name)
     valid, rows = {}, []
-    for request in sorted(list_rows(requested, "requested runs"), key=lambda row: row.setting_id):
+    for request in walk(requested, "setting_id"):
         try:
             valid[request.setting_id] = kind.from_settings(request.asDict())
         except InvalidSettings as problems:

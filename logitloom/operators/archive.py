@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from logitloom.plans.sizing import Sized, list_rows, materialize, report_table
+from logitloom.plans.sizing import Sized, materialize, report_table, walk
 from logitloom.sources.model_text import STATE_VALUES, parse_state, readable
 from logitloom.sources.versions import VersionedTable
 
@@ -20,7 +20,7 @@ STORE_SCHEMA = "feature string, w double, updated_by bigint, inserted_by bigint"
 
 def list_models(exports: DataFrame) -> list[Row]:
     """The ``model_id`` and ``optimizer`` of every archived model, oldest first."""
-    return sorted(list_rows(exports.select("model_id", "optimizer").distinct(), "archived models"))
+    return list(walk(exports.select("model_id", "optimizer").distinct(), "model_id", "optimizer"))
 
 
 def newest_id(exports: DataFrame) -> int | None:

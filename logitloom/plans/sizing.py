@@ -1,6 +1,6 @@
-"""Measured sizes, so that the library never asks for a broadcast or a list without knowing that it is small."""
+"""Measured sizes, so that the library never asks for a broadcast or a hash table without knowing that it is small."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -13,9 +13,6 @@ from logitloom.plans.checkpoints import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.logitloom.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
-# The longest list of days, models or settings that a job will loop over.
-MAX_LISTED_ROWS = 100_000
-
 _ROW_OVERHEAD_BYTES = 32
 _COLUMN_BYTES = 8
 _FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -80,17 +77,14 @@ def materialize(frame: DataFrame, save: Save = checkpoint) -> Sized:
     return Sized(stored, **size.get)
 
 
-def list_rows(frame: DataFrame, what: str) -> list[Row]:
-    """Fetch a short list that steers a job. A list too long to loop over is refused, never cut."""
-    rows = frame.limit(MAX_LISTED_ROWS + 1).collect()
-    if len(rows) > MAX_LISTED_ROWS:
-        raise ValueError(f"more than {MAX_LISTED_ROWS} {what}")
-    return rows
+def walk(frame: DataFrame, *order: str) -> Iterator[Row]:
+    """The rows of a list that steers a job, such as its days or models, in order and one partition at a time."""
+    return frame.orderBy(*order).toLocalIterator()
 
 
 def list_values(frame: DataFrame, column: str) -> list:
     """The distinct values of a column that has few, such as a day, in ascending order."""
-    return sorted(row[0] for row in list_rows(frame.select(column).distinct(), f"values of {column}"))
+    return [row[0] for row in walk(frame.select(column).distinct(), column)]
 
 
 def report_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from logitloom.plans.sizing import list_rows, report_table
+from logitloom.plans.sizing import report_table, walk
 from logitloom.sources.tables import write_table
 
 _SCHEMA = "bucket int, lowest_value double"
@@ -17,4 +17,4 @@ def write_edges(spark: SparkSession, edges: Sequence[float], path: str) -> None:
 
 def read_edges(spark: SparkSession, path: str) -> list[float]:
     """The stored edges in ascending order, ready for ``bucket_of``."""
-    return [row.lowest_value for row in sorted(list_rows(spark.read.schema(_SCHEMA).parquet(path), "bucket edges"))]
+    return [row.lowest_value for row in walk(spark.read.schema(_SCHEMA).parquet(path), "bucket")]

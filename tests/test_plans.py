@@ -172,11 +172,8 @@ def test_top_rows_are_cut_down_before_the_shuffle(spark, tiny_dir, job):
     assert any(line.startswith("WindowGroupLimit") and "Partial" in line for line in plan_lines(job(spark, tiny_dir)))
 
 
-def test_a_list_too_long_to_loop_over_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(sizing, "MAX_LISTED_ROWS", 3)
-    assert len(sizing.list_rows(spark.range(3), "days")) == 3
-    with pytest.raises(ValueError, match="more than 3 days"):
-        sizing.list_rows(spark.range(4), "days")
+def test_a_long_list_is_walked_whole_and_in_order(spark):
+    assert [row.id for row in sizing.walk(spark.range(120_000, 0, -1), "id")] == list(range(1, 120_001))
 
 
 def test_the_shared_folder_comes_from_the_session(spark, tmp_path):
