@@ -16,11 +16,6 @@ def is_positive(label: Column) -> Column:
     return label > 0
 
 
-def margin_of(weight: Column) -> Column:
-    """Aggregate an example's weights into its linear score; unknown features add 0."""
-    return F.sum(zero_if_unknown(weight))
-
-
 def zero_if_unknown(value: Column) -> Column:
     """A state value, or 0 for a feature that the model lacks."""
     return F.coalesce(value, F.lit(0.0))

@@ -1,16 +1,17 @@
 """Jobs that measure how good stored models are."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logitloom.functions import logistic
 from logitloom.functions.times import utc_day
 from logitloom.operators import archive, evaluation, metrics
 from logitloom.operators.examples import scorable, usable
+from logitloom.operators.model_join import per_example
 from logitloom.operators.models import side_by_side, stack_weights
-from logitloom.operators.scoring import per_example, score
+from logitloom.operators.scoring import score, weight
 from logitloom.operators.warehouse import CLICK_FIELDS
 from logitloom.optimizers import OPTIMIZERS
 from logitloom.plans.sizing import materialize, report_table
@@ -31,7 +32,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     stacked = stack_weights({name: read_table(spark, data_dir, f"{name}_state") for name in names})
     weights = materialize(side_by_side(stacked, {name: name for name in names}))
     examples = usable(read_table(spark, data_dir, "examples")).select("label", "features")
-    margins = per_example(examples, weights, {name: logistic.margin_of(F.col(name)) for name in names})
+    margins = per_example(examples, weights, {name: partial(weight, column=name) for name in names})
     quality = metrics.ranking_quality(margins.unpivot("label", names, "model", "margin"), ["model"])
     models = report_table(spark, [(name,) for name in names], "model string")
     return models.join(quality, "model", "left").fillna(0, ["positives", "negatives"])

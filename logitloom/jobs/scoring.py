@@ -7,6 +7,7 @@ from logitloom.functions import encoding, logistic
 from logitloom.jobs.common import CLICK_WEIGHT, SPARSE_ADADELTA, output_folder
 from logitloom.operators import archive, scoring
 from logitloom.operators.examples import scorable, usable
+from logitloom.operators.model_join import per_example
 from logitloom.operators.models import apply_changes
 from logitloom.sources.tables import read_table, write_table
 from logitloom.sources.versions import VersionedTable
@@ -22,12 +23,9 @@ def state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every example its linear score under the Adadelta model, and say how many weights went into it."""
     examples = scorable(read_table(spark, data_dir, "examples")).select("row_id", "features")
-    sums = {
-        "margin": logistic.margin_of(F.col("w")),
-        "feature_count": F.count("feature").cast("int"),
-        "known_features": F.count("w").cast("int"),
-    }
-    return scoring.per_example(examples, scoring.weights_of(read_table(spark, data_dir, "adadelta_state")), sums)
+    sums = {"margin": scoring.weight, "feature_count": lambda _: F.lit(1), "known_features": scoring.one_if_known}
+    scored = per_example(examples, scoring.weights_of(read_table(spark, data_dir, "adadelta_state")), sums)
+    return scored.withColumns({name: F.col(name).cast("int") for name in ("feature_count", "known_features")})
 
 
 def score_probability(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logitloom.functions import logistic
 from logitloom.functions.numbers import nan_to_null
 from logitloom.jobs.common import CLICK_WEIGHT, DEFAULT_FTRL, RARE_FEATURE_ADMISSION, SPARSE_ADADELTA, output_folder
 from logitloom.ml import FtrlClassifier
@@ -16,7 +15,7 @@ from logitloom.operators import archive
 from logitloom.operators.example_set import CachedExamples
 from logitloom.operators.examples import scorable
 from logitloom.operators.models import apply_changes
-from logitloom.operators.scoring import per_example, weights_of
+from logitloom.operators.scoring import predict
 from logitloom.operators.training import HISTORY_SCHEMA, Fit, fit, fit_resumable, iterate, refit_changes, train
 from logitloom.operators.updates import Lane, training_round
 from logitloom.operators.warehouse import PRICE_BAND_EDGES, click_examples, return_examples
@@ -201,11 +200,7 @@ def adadelta_fit_predict(
     trained = fit(read_table(spark, data_dir, "examples"), optimizer)
     reloaded = write_table(trained.model, f"{output_folder(spark, output_dir)}/model")
     rows = scorable(read_table(spark, data_dir, "holdout_examples")).select("row_id", "features")
-    outcome = {
-        "probability": logistic.probability(logistic.margin_of(F.col("w"))),
-        "known_features": F.count("w").cast("int"),
-    }
-    return per_example(rows, weights_of(reloaded), outcome).dropDuplicates(["row_id"])
+    return predict(rows, reloaded).dropDuplicates(["row_id"])
 
 
 def adadelta_fit_impressions(

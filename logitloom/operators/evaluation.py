@@ -1,7 +1,7 @@
 """The mean log loss of several models, or several variants of one, in a single pass over the examples."""
 
 from collections.abc import Hashable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched
 from operator import or_
 from typing import NamedTuple
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from logitloom.functions import logistic
 from logitloom.operators.example_set import ExampleSet, LazyExamples
 from logitloom.operators.examples import usable
+from logitloom.operators.model_join import Occurrence, per_example
 from logitloom.operators.models import side_by_side
-from logitloom.operators.scoring import per_example
-from logitloom.plans.blocks import ROW_KEY
+from logitloom.operators.scoring import one_if_known, weight
 from logitloom.plans.sizing import Sized, materialize
 
 # Keeps a query's rows narrow enough for Spark's whole-stage code generation.
@@ -40,15 +40,11 @@ def mean_losses(examples: ExampleSet, state: Sized, tried_on: Mapping[str, Colum
 
     ``tried_on`` names the weight columns, each with a condition on the examples' carried columns.
     """
-    joined = examples.join(state.select(*examples.keys, *tried_on)).where(reduce(or_, tried_on.values()))
-    margins = [
-        F.sum(F.when(condition, logistic.zero_if_unknown(F.col(name)))).alias(name)
-        for name, condition in tried_on.items()
-    ]
-    scored = joined.groupBy(*ROW_KEY).agg(F.first("label").alias("label"), F.first("copies").alias("copies"), *margins)
+    margins = {name: partial(weight, column=name) for name in tried_on}
+    scored = examples.per_example(state.select(*examples.keys, *tried_on), margins, reduce(or_, tried_on.values()))
 
     def loss(name: str) -> Column:
-        copies = F.when(F.col(name).isNotNull(), F.col("copies"))
+        copies = F.when(tried_on[name], F.col("copies"))
         return F.struct(F.coalesce(F.sum(copies), F.lit(0)), F.sum(copies * _loss_at(name)) / F.sum(copies))
 
     totals = scored.agg(*(loss(name).alias(name) for name in tried_on)).first()
@@ -74,11 +70,16 @@ def ablate_fields(examples: DataFrame, model: DataFrame, width: int) -> DataFram
     is the ``mean_loss`` minus that with all fields.
     """
     fields = range(1, width + 1)
-    w, slot = F.col("w"), F.col("slot")
-    sums = {"margin": logistic.margin_of(w)}
+
+    def weight_outside(field: int, occurrence: Occurrence) -> Column:
+        return F.when(occurrence("slot") != field, weight(occurrence)).otherwise(0)
+
+    def known_in(field: int, occurrence: Occurrence) -> Column:
+        return F.when(occurrence("slot") == field, one_if_known(occurrence)).otherwise(0)
+
+    sums = {"margin": weight}
     for field in fields:
-        sums[f"without_{field}"] = logistic.margin_of(F.when(slot != field, w))
-        sums[f"known_{field}"] = F.count(F.when(slot == field, w))
+        sums |= {f"without_{field}": partial(weight_outside, field), f"known_{field}": partial(known_in, field)}
     scored = per_example(usable(examples).select("label", "features"), model.select("feature", "w"), sums)
 
     def outcome(field: int) -> Column:
@@ -95,11 +96,14 @@ def ablate_fields(examples: DataFrame, model: DataFrame, width: int) -> DataFram
 
 def sweep_truncation(examples: DataFrame, model: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Per ``threshold``: the ``features_kept`` if the model were truncated there, and its ``mean_loss`` then."""
-    w = F.col("w")
+
+    def kept_weight(threshold: float, occurrence: Occurrence) -> Column:
+        return F.when(logistic.survives(occurrence("w"), threshold), occurrence("w")).otherwise(0)
+
     margins, sizes, losses = {}, [], []
     for index, threshold in enumerate(thresholds):
-        kept, key = logistic.survives(w, threshold), F.lit(float(threshold)).alias("threshold")
-        margins[f"margin_{index}"] = logistic.margin_of(F.when(kept, w))
+        kept, key = logistic.survives(F.col("w"), threshold), F.lit(float(threshold)).alias("threshold")
+        margins[f"margin_{index}"] = partial(kept_weight, threshold)
         sizes.append(F.struct(key, F.count_if(kept).alias("features_kept")))
         losses.append(F.struct(key, F.avg(_loss_at(f"margin_{index}")).alias("mean_loss")))
     scored = per_example(usable(examples).select("label", "features"), model.select("feature", "w"), margins)

@@ -4,13 +4,13 @@ import uuid
 from collections.abc import Sequence
 from typing import Protocol, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logitloom.operators.admission import Admission
 from logitloom.operators.examples import occurrences, take_census, usable
-from logitloom.operators.scoring import join_model
-from logitloom.plans.blocks import ROW_KEY, Blocks, blocks_for, deal, numbered
+from logitloom.operators.model_join import Sums, group_by_example, per_example, per_occurrence, with_sums
+from logitloom.plans.blocks import ROW_KEY, SERIAL, Blocks, blocks_for, deal, numbered
 from logitloom.plans.lookup import key_requests, lookup_in_blocks
 from logitloom.plans.sizing import Sized, measure
 from logitloom.settings import COUNT
@@ -27,12 +27,15 @@ class ExampleSet(Protocol):
     keys: Sequence[str]
     admission: Admission | None
 
-    def join(self, model: Sized | None) -> DataFrame:
-        """All feature occurrences with the model's columns, and the number of ``copies`` each stands for.
+    def per_occurrence(self, model: Sized | None, sums: Sums) -> DataFrame:
+        """All feature occurrences, with the number of ``copies`` that each stands for.
 
-        Given a model, the result can be grouped by ``ROW_KEY`` without a shuffle.
+        Given a model, they have its columns and their example's sums. Under admission, they have an ``example`` number.
         """
 
+    def per_example(self, model: Sized, sums: Sums, condition: Column) -> DataFrame:
+        """The examples that meet a condition, with their ``label``, ``copies``, carried columns and sums."""
+
 
 class LazyExamples:
     """An :class:`ExampleSet` for a single pass. Nothing is computed ahead or kept."""
@@ -43,13 +46,14 @@ class LazyExamples:
         self._rows = usable(examples).select("features", "label")
         self._named = named
 
-    def join(self, model: Sized | None) -> DataFrame:
-        if model is None:
-            joined = occurrences(self._rows if self.admission is None else numbered(self._rows), self._named)
-        else:
-            joined = join_model(self._rows, model, self._named)
+    def per_occurrence(self, model: Sized | None, sums: Sums) -> DataFrame:
+        rows = self._rows if self.admission is None else numbered(self._rows).withColumnRenamed(SERIAL, "example")
+        joined = occurrences(rows, self._named) if model is None else per_occurrence(rows, model, sums, self._named)
         return joined.withColumn("copies", F.lit(1))
 
+    def per_example(self, model: Sized, sums: Sums, condition: Column) -> DataFrame:
+        return per_example(self._rows.where(condition), model, sums, self._named).withColumn("copies", F.lit(1))
+
 
 class CachedExamples:
     """An :class:`ExampleSet` for many passes. Use it in a ``with`` block, which releases the cache.
@@ -84,6 +88,7 @@ class CachedExamples:
             rows = rows.where(F.col(column).isNotNull())
         self.keys = (*group_by, "feature")
         self.admission = admission
+        self._carried = carry
         self._requests: Sized | None = None
 
         # Cached only until the blocks are, so that a source with costly joins is computed once.
@@ -96,9 +101,14 @@ class CachedExamples:
         finally:
             counted.unpersist()
 
-    def join(self, model: Sized | None) -> DataFrame:
-        if model is None:
-            return self._blocks.rows
+    def per_occurrence(self, model: Sized | None, sums: Sums) -> DataFrame:
+        joined = self._blocks.rows if model is None else with_sums(self._join(model), sums)
+        return joined if self.admission is None else joined.withColumnRenamed(SERIAL, "example")
+
+    def per_example(self, model: Sized, sums: Sums, condition: Column) -> DataFrame:
+        return group_by_example(self._join(model).where(condition), ["label", "copies", *self._carried], sums)
+
+    def _join(self, model: Sized) -> DataFrame:
         if self._requests is None and not model.fits_broadcast:
             # Laid out for a merge join, so that each pass shuffles and sorts only the model's side of it.
             requests = key_requests(self._blocks, self.keys).repartition(self._blocks.count, *self.keys)

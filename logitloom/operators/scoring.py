@@ -5,17 +5,24 @@ give no result. All columns besides ``features`` are passed through, so select t
 none of them ``slot``, ``feature`` or ``w``. :func:`score_wide_rows` takes any columns.
 """
 
-from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from logitloom.functions import encoding, logistic
-from logitloom.operators.examples import occurrences, scorable
+from logitloom.functions import logistic
+from logitloom.operators.examples import occurrences
+from logitloom.operators.model_join import (
+    Occurrence,
+    Slotted,
+    join_model,
+    passed_columns,
+    per_example,
+    per_occurrence,
+    with_sums,
+)
 from logitloom.plans.blocks import ROW_KEY
-from logitloom.plans.lookup import deal_and_lookup, lookup
+from logitloom.plans.lookup import lookup
 from logitloom.plans.ranking import top_per_group
 from logitloom.plans.sizing import Sized, measure
 
@@ -28,66 +35,64 @@ def weights_of(model: DataFrame | Sized) -> Sized:
     return measure(model.select("feature", "w"))
 
 
+def weight(occurrence: Occurrence, column: str = "w") -> Column:
+    """The term whose sum is an example's margin. Unknown features add 0."""
+    return logistic.zero_if_unknown(occurrence(column))
+
+
+def one_if_known(occurrence: Occurrence) -> Column:
+    """The term whose sum is the number of an example's features that have a weight."""
+    return occurrence("w").isNotNull().cast("int")
+
+
 def attach_state(examples: DataFrame, model: DataFrame, named: bool = False) -> DataFrame:
     """One row per feature occurrence, with whether the feature is ``known`` and its state, zeros if not."""
     values = [name for name in model.columns if name != "feature"]
     marked = model.withColumn("known", F.lit(True))
-    joined = lookup(_features_first(examples), marked, ["feature"], partial(occurrences, named=named))
+    rows = examples.select("features", *passed_columns(examples))
+    joined = lookup(rows, marked, ["feature"], partial(occurrences, named=named))
     return joined.where(F.col("feature").isNotNull()).withColumns(
         {"known": F.col("known").isNotNull(), **{name: logistic.zero_if_unknown(F.col(name)) for name in values}}
     )
 
 
-def join_model(examples: DataFrame, model: DataFrame | Sized, named: bool = False) -> DataFrame:
-    """Occurrences with the model's columns, null where unknown, ready to be grouped by ``ROW_KEY``."""
-    return deal_and_lookup(_features_first(examples), model, ["feature"], partial(occurrences, named=named))
-
-
-def over_example(aggregate: Column) -> Column:
-    """Give every occurrence of :func:`join_model` an aggregate of its whole example."""
-    return aggregate.over(Window.partitionBy(*ROW_KEY))
-
-
-def per_example(
-    examples: DataFrame, model: DataFrame | Sized, aggregates: Mapping[str, Column], named: bool = False
-) -> DataFrame:
-    """One row per example, with the given aggregates over its occurrences in place of ``features``."""
-    passed = [column for column in examples.schema if column.name != "features"]
-    # Strings pass as grouping keys: as aggregates they would turn hash aggregation into a sort.
-    texts = [column.name for column in passed if isinstance(column.dataType, StringType)]
-    values = [F.first(column.name).alias(column.name) for column in passed if column.name not in texts]
-    grouped = join_model(examples, model, named).groupBy(*ROW_KEY, *texts)
-    totals = grouped.agg(*values, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return totals.select(*(column.name for column in passed), *aggregates)
-
-
 def score(examples: DataFrame, model: DataFrame | Sized, named: bool = False) -> DataFrame:
     """One row per example, with its ``margin`` and ``probability`` in place of ``features``."""
-    margins = per_example(examples, weights_of(model), {"margin": logistic.margin_of(F.col("w"))}, named)
+    margins = per_example(examples, weights_of(model), {"margin": weight}, named)
     return margins.withColumn("probability", logistic.probability(F.col("margin")))
 
 
+def predict(examples: DataFrame, model: DataFrame | Sized) -> DataFrame:
+    """One row per example, with its ``probability`` and number of ``known_features`` in place of ``features``."""
+    sums = per_example(examples, weights_of(model), {"margin": weight, "known_features": one_if_known})
+    probability = logistic.probability(F.col("margin")).alias("probability")
+    return sums.select(*passed_columns(examples), probability, F.col("known_features").cast("int"))
+
+
 def score_wide_rows(rows: DataFrame, features: Column, model: DataFrame | Sized) -> DataFrame:
-    """Score rows of any width and column types: each is returned as the struct ``row``, with its ``margin``.
+    """Score rows with any number and types of columns: each is returned as the struct ``row``, with its ``margin``."""
+    sums, first = {"margin": weight}, F.col("slot") == 0
 
-    Only one of an example's occurrences keeps the row, so a wide row is not handled once per feature.
-    """
-    examples = scorable(rows.select(features.alias("features"), F.struct("*").alias("row")))
-    first = F.col("slot") == 0
-    joined = join_model(examples, weights_of(model)).withColumn("row", F.when(first, F.col("row")))
-    scored = joined.withColumn("margin", over_example(logistic.margin_of(F.col("w"))))
-    return scored.where(first).select("row", "margin")
+    def in_place(slotted: Slotted) -> DataFrame:
+        return slotted.rows.select("row", *slotted.totals(sums))
+
+    def in_blocks(joined: DataFrame) -> DataFrame:
+        # Only one of an example's occurrences keeps the row, so that it is not handled once per feature.
+        scored = with_sums(joined.withColumn("row", F.when(first, F.col("row"))), sums)
+        return scored.where(first).select("row", "margin")
+
+    examples = rows.select(features.alias("features"), F.struct("*").alias("row"))
+    return join_model(examples, weights_of(model), in_place, in_blocks)
 
 
 def penalized_losses(
     examples: DataFrame, model: DataFrame, l1: float, l2: float, positive_weight: float = 1.0
 ) -> DataFrame:
     """Each example's ``log_loss``, the ``l1_penalty`` and ``l2_penalty`` of its features, and their sum ``loss``."""
-    w = F.col("w")
     sums = {
-        "margin": logistic.margin_of(w),
-        "l1_penalty": F.sum(logistic.l1_penalty(logistic.zero_if_unknown(w), l1)),
-        "l2_penalty": F.sum(logistic.l2_penalty(logistic.zero_if_unknown(w), l2)),
+        "margin": weight,
+        "l1_penalty": lambda occurrence: logistic.l1_penalty(weight(occurrence), l1),
+        "l2_penalty": lambda occurrence: logistic.l2_penalty(weight(occurrence), l2),
     }
     log_loss = logistic.log_loss(F.col("label"), logistic.probability(F.col("margin")), positive_weight)
     losses = per_example(examples, weights_of(model), sums).withColumn("log_loss", log_loss)
@@ -98,11 +103,10 @@ def penalized_gradients(
     examples: DataFrame, model: DataFrame, l1: float, l2: float, positive_weight: float = 1.0
 ) -> DataFrame:
     """One row per ``feature`` of each example, with the ``gradient`` of :func:`penalized_losses` at its weight."""
-    w = F.col("w")
-    scored = join_model(examples, weights_of(model)).withColumn("margin", over_example(logistic.margin_of(w)))
+    scored = per_occurrence(examples, weights_of(model), {"margin": weight})
     residual = logistic.gradient(F.col("label"), logistic.probability(F.col("margin")), positive_weight)
-    gradient = logistic.penalized_gradient(residual, logistic.zero_if_unknown(w), l1, l2)
-    return scored.withColumn("gradient", gradient).drop(*ROW_KEY, "slot", "w", "margin")
+    gradient = logistic.penalized_gradient(residual, weight(F.col), l1, l2)
+    return scored.withColumn("gradient", gradient).drop("slot", "w", "margin")
 
 
 def strongest_features(examples: DataFrame, model: DataFrame, count: int) -> DataFrame:
@@ -111,12 +115,22 @@ def strongest_features(examples: DataFrame, model: DataFrame, count: int) -> Dat
     Each comes with its ``place``, its ``w`` and its ``share`` of the example's total absolute weight.
     Ties go to the earlier field.
     """
-    size = F.abs("w")
-    by_size = Window.partitionBy(*ROW_KEY).orderBy(size.desc(), "slot")
-    total = F.sum(size).over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    moving = join_model(examples, weights_of(model)).where((F.col("feature") != encoding.BIAS) & (size > 0))
-    ranked = moving.withColumns({"place": F.row_number().over(by_size), "share": size / total})
-    return ranked.where(F.col("place") <= count).drop(*ROW_KEY, "slot")
+    passed = passed_columns(examples)
+
+    def in_place(slotted: Slotted) -> DataFrame:
+        return slotted.rows.select(*passed, slotted.occurrences().alias("own"))
+
+    def in_blocks(joined: DataFrame) -> DataFrame:
+        own = F.collect_list(F.struct("slot", "feature", "w")).alias("own")
+        return joined.groupBy(*ROW_KEY, *passed).agg(own).drop(*ROW_KEY)
+
+    moving = F.filter("own", lambda entry: (entry["slot"] > 0) & (entry["w"] != 0))
+    keyed = F.transform(moving, lambda entry: F.struct((-F.abs(entry["w"])).alias("key"), entry.alias("entry")))
+    ranked = join_model(examples, weights_of(model), in_place, in_blocks).withColumn("own", F.sort_array(keyed))
+    summed = ranked.withColumn("total", F.aggregate("own.key", F.lit(0.0), lambda total, key: total - key))
+    top = summed.select(*passed, "total", F.posexplode(F.slice("own.entry", 1, count)).alias("index", "entry"))
+    place, share = F.col("index") + 1, F.abs("entry.w") / F.col("total")
+    return top.select(*passed, "entry.feature", "entry.w", place.alias("place"), share.alias("share"))
 
 
 def best_items(scored: DataFrame, owner: str, item: str, count: int) -> DataFrame:
@@ -124,7 +138,3 @@ def best_items(scored: DataFrame, owner: str, item: str, count: int) -> DataFram
     best = scored.groupBy(owner, item).agg(F.max("margin").alias("margin"))
     top = top_per_group(best, [owner], [F.round("margin", SCORE_DECIMALS).desc(), F.col(item)], count)
     return top.select(owner, "place", item, logistic.probability(F.col("margin")).alias("probability"))
-
-
-def _features_first(examples: DataFrame) -> DataFrame:
-    return examples.select("features", *(name for name in examples.columns if name != "features"))

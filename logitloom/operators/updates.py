@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from logitloom.functions import logistic
 from logitloom.operators.admission import Admission
 from logitloom.operators.example_set import ExampleSet, LazyExamples
+from logitloom.operators.model_join import Occurrence
 from logitloom.operators.models import apply_changes
-from logitloom.operators.scoring import over_example
 from logitloom.optimizers import Optimizer
-from logitloom.plans.blocks import SERIAL
 from logitloom.plans.checkpoints import checkpoint
 from logitloom.plans.sizing import Save, Sized, materialize, measure
 
@@ -61,10 +60,9 @@ class Lane:
         own = state.where(F.col(self.weight_column).isNotNull()).select("feature", *self.state_columns)
         return own.toDF("feature", *self.optimizer.state_columns)
 
-    @cached_property
-    def margin(self) -> Column:
-        """The margin of an occurrence's example."""
-        return over_example(logistic.margin_of(F.col(self.weight_column)))
+    def weight(self, occurrence: Occurrence) -> Column:
+        """What an occurrence adds to the margin of its example."""
+        return logistic.zero_if_unknown(occurrence(self.weight_column))
 
     @cached_property
     def gradient(self) -> Column:
@@ -87,7 +85,7 @@ class Lane:
     @cached_property
     def loss_shares(self) -> list[Column]:
         """Aggregates per feature that add up, over all features, to the total ``loss`` and number of ``examples``."""
-        copies, weight = F.col("copies"), logistic.zero_if_unknown(F.col(self.weight_column))
+        copies, weight = F.col("copies"), self.weight(F.col)
         log_loss = logistic.log_loss(F.col("label"), self._probability, self.optimizer.positive_weight)
         loss = _once_per_example(log_loss) + self.optimizer.penalty(weight)
         return [
@@ -136,16 +134,15 @@ def average_proposals(
     examples: ExampleSet, state: Sized | None, lanes: Sequence[Lane], iteration: int = 1, track_loss: bool = False
 ) -> DataFrame:
     """Per feature that occurs: its ``occurrences``, and every lane's mean proposals and, if asked, loss shares."""
-    joined = examples.join(state)
+    margins = {lane.column("margin"): lane.weight for lane in lanes}
+    joined = examples.per_occurrence(state, margins)
     if state is None:
-        # Under an empty model every margin is 0, so the first pass needs neither a join nor a window.
-        joined = joined.withColumns({name: F.lit(None).cast("double") for lane in lanes for name in lane.state_columns})
-        margins = {lane.column("margin"): F.lit(0.0) for lane in lanes}
-    else:
-        margins = {lane.column("margin"): lane.margin for lane in lanes}
+        # Under an empty model every margin is 0, so the first pass needs neither a join nor a sum.
+        unknown = {name: F.lit(None).cast("double") for lane in lanes for name in lane.state_columns}
+        joined = joined.withColumns(unknown | dict.fromkeys(margins, F.lit(0.0)))
 
     gradients = {lane.column("gradient"): _admitted_gradient(lane, examples.admission, iteration) for lane in lanes}
-    grouped = joined.withColumns(margins).withColumns(gradients).groupBy(*examples.keys)
+    grouped = joined.withColumns(gradients).groupBy(*examples.keys)
     means = [value for lane in lanes for value in lane.mean_proposals]
     losses = [value for lane in lanes for value in lane.loss_shares] if track_loss else []
     return grouped.agg(F.sum("copies").alias("occurrences"), *means, *losses)
@@ -214,7 +211,7 @@ def _admitted_gradient(lane: Lane, admission: Admission | None, iteration: int)
     """A rejected occurrence proposes nothing. The margin needs no correction: the feature has no weight."""
     if admission is None:
         return lane.gradient
-    return F.when(admission.admits(F.col(lane.weight_column).isNotNull(), F.col(SERIAL), iteration), lane.gradient)
+    return F.when(admission.admits(F.col(lane.weight_column).isNotNull(), F.col("example"), iteration), lane.gradient)
 
 
 def _progress(lane: Lane, iteration: int, totals: dict) -> Progress:

@@ -5,8 +5,8 @@ no way out: the intercept is on every example, and all its rows would meet in on
 
 Beyond the broadcast limit, the table is therefore *routed* to the rows. Each block asks once for
 every key that it holds, the requests are joined with the table, and the answers go back to their
-blocks, where a hash join finishes the work. The hottest key costs one request per block, a hash
-table holds no more keys than its block does, and the rows never leave their block.
+blocks, where a local join finishes the work. The hottest key costs one request per block, and the
+rows never leave their block.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from logitloom.plans.barrier import with_pinned_columns
 from logitloom.plans.blocks import BLOCK, ROW_KEY, Blocks, block_limit, blocks_for, deal
-from logitloom.plans.sizing import Sized, measure
+from logitloom.plans.sizing import Sized, estimate_bytes, measure
 
-# How many times the block limit a block's hash table may take.
-_HASH_TABLE_ALLOWANCE = 4
+# How many times the block limit the rows in a block's hash table may take, before the table's own overhead.
+_HASH_TABLE_ALLOWANCE = 2
 
 # Turns each row into the rows that carry the join keys, without moving it.
 Expand = Callable[[DataFrame], DataFrame]
@@ -42,13 +42,10 @@ def deal_and_lookup(rows: DataFrame, table: DataFrame | Sized, keys: Sequence[st
 
     The rows are dealt before they are expanded, while they are still compact.
     """
-    spark = rows.sparkSession
     table = measure(table)
-    if table.fits_broadcast:
-        blocks = deal(rows, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    else:
-        # A hash join cannot spill, so these blocks are sized by the data.
-        blocks = deal(rows, blocks_for(spark, measure(rows).size_bytes)).transform(_share_shuffle)
+    blocks = deal(rows, blocks_for(rows.sparkSession, estimate_bytes(rows)))
+    if not table.fits_broadcast:
+        blocks = blocks.transform(_share_shuffle)
     return lookup_in_blocks(blocks.transform(expand), table, keys)
 
 
@@ -60,21 +57,23 @@ def key_requests(blocks: Blocks, keys: Sequence[str]) -> DataFrame:
 def lookup_in_blocks(blocks: Blocks, table: Sized, keys: Sequence[str], requests: Sized | None = None) -> DataFrame:
     """Left join dealt rows with the table, leaving them in their partitions.
 
-    Blocks that were not sized by ``blocks_for`` need their measured :func:`key_requests`. If a block's answers
-    would then be too many for a hash table, they are merged in by a sort, which can spill.
+    A hash table cannot spill, so one is used only if the measured table, or the measured :func:`key_requests`,
+    show that a block's answers fit. Otherwise they are merged in by a sort.
     """
     if table.fits_broadcast:
         return _broadcast_join(blocks.rows, table, keys)
     wanted = key_requests(blocks, keys) if requests is None else requests.frame
     answers = wanted.join(table.frame.hint("merge"), list(keys)).repartitionById(blocks.count, BLOCK)
-    hashable = requests is None or _answers_fit(blocks, requests, table)
+    hashable = _answer_bytes(blocks, requests, table) <= _HASH_TABLE_ALLOWANCE * block_limit(blocks.rows.sparkSession)
     return blocks.rows.join(answers.hint("shuffle_hash" if hashable else "merge"), [BLOCK, *keys], "left")
 
 
-def _answers_fit(blocks: Blocks, requests: Sized, table: Sized) -> bool:
-    """Whether a block's answers fit a hash table, allowing each request an average row of the table."""
-    answer_bytes = requests.size_bytes + requests.rows * table.size_bytes / max(table.rows, 1)
-    return answer_bytes / blocks.count <= _HASH_TABLE_ALLOWANCE * block_limit(blocks.rows.sparkSession)
+def _answer_bytes(blocks: Blocks, requests: Sized | None, table: Sized) -> float:
+    """The size of one block's answers: at most the whole table, or else an average row of it for each request."""
+    if requests is None:
+        return table.size_bytes
+    all_answers = requests.size_bytes + requests.rows * table.size_bytes / max(table.rows, 1)
+    return min(table.size_bytes, all_answers / blocks.count)
 
 
 def _broadcast_join(rows: DataFrame, table: Sized, keys: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from logitloom.plans.checkpoints import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.logitloom.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
+_USUAL_COMPRESSION = 4
 _ROW_OVERHEAD_BYTES = 32
 _COLUMN_BYTES = 8
 _FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -70,6 +71,12 @@ def file_bytes(frame: DataFrame) -> int | None:
     return sum(leaf.relation().sizeInBytes() for leaf in inputs)
 
 
+def estimate_bytes(frame: DataFrame) -> int:
+    """About how large a frame is: good for choosing a number of tasks, but no bound. Files are not scanned for it."""
+    on_disk = file_bytes(frame)
+    return measure(frame).size_bytes if on_disk is None else on_disk * _USUAL_COMPRESSION
+
+
 def materialize(frame: DataFrame, save: Save = checkpoint) -> Sized:
     """Store a computed frame and size it in the same pass."""
     size = Observation()

@@ -1,5 +1,6 @@
 """What makes the jobs scale: even blocks, checked broadcasts, few shuffles and repeatable tasks."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from logitloom import Admission, Ftrl, fit, score
 from logitloom.jobs import models, scoring
 from logitloom.operators.example_set import CachedExamples
 from logitloom.operators.examples import occurrences
+from logitloom.operators.model_join import DEFAULT_USUAL_FIELDS
 from logitloom.operators.updates import Lane, advance
 from logitloom.plans import blocks, sizing
 from logitloom.plans.checkpoints import checkpoint, shared_folder
@@ -103,11 +105,40 @@ def test_blocks_with_too_many_keys_for_a_hash_table_are_joined_by_sorting(spark,
     plain.assert_model(second, plain.as_model(expected))
 
 
-def test_scoring_shuffles_the_examples_once(spark, skewed, either_join):
-    scored = score(skewed, weights(spark, {"bias": 1.0, "1#hot": 1.0})).where("label = 0")
-    assert sum(row.margin == 2.0 for row in scored.collect()) == 20_000
-    assert count_operators(scored, "Range") == 1
-    assert count_operators(scored, "Exchange") == {"broadcast": 1, "routed": 4}[either_join]
+def test_usual_rows_are_scored_where_they_lie_with_one_broadcast(spark, small_dir):
+    scored = scoring.weighted_log_loss(spark, small_dir)
+    scored.collect()
+    names = [line.split(" ")[0] for line in plan_lines(scored)]
+    assert not {"Exchange", "Sort", "HashAggregate"} & set(names[: names.index("FileScan")])
+    assert names.count("ReusedExchange") >= DEFAULT_USUAL_FIELDS
+
+
+def test_a_large_model_shuffles_the_examples_once(spark, skewed):
+    with settings(spark, NO_BROADCAST):
+        scored = score(skewed, weights(spark, {"bias": 1.0, "1#hot": 1.0})).where("label = 0")
+        assert sum(row.margin == 2.0 for row in scored.collect()) == 20_000
+    assert [count_operators(scored, name) for name in ("Range", "Exchange", "ShuffledHashJoin")] == [1, 4, 1]
+
+
+def test_a_model_that_may_not_fit_a_hash_table_is_merged_in(spark):
+    fields = F.transform(F.sequence(F.lit(1), F.lit(40)), lambda place: F.col("id") * 40 + place)
+    unique_rows = spark.range(0, 500, 1, 2).select(fields.alias("features"))
+    model = checkpoint(occurrences(unique_rows).select("feature", F.lit(1.0).alias("w")).distinct())
+    with settings(spark, {**NO_BROADCAST, blocks.BLOCK_LIMIT_SETTING: "100000"}):
+        scored = score(unique_rows, model)
+        assert [row.margin for row in scored.collect()] == [41.0] * 500
+    assert [count_operators(scored, name) for name in ("ShuffledHashJoin", "SortMergeJoin")] == [0, 2]
+
+
+def test_tasks_follow_the_size_of_files_without_a_scan(spark, tmp_path, either_join):
+    tasks = []
+    for rows in (10_000, 40_000):
+        spark.range(rows).select(F.hex(F.xxhash64("id")).alias("features")).write.parquet(f"{tmp_path}/{rows}")
+        unreadable = spark.read.parquet(f"{tmp_path}/{rows}").where(F.isnull(F.raise_error("features")))
+        with settings(spark, {blocks.BLOCK_LIMIT_SETTING: "10000"}):
+            plan = " ".join(plan_lines(score(unreadable, weights(spark, {"bias": 1.0}))))
+        tasks.append(int(re.search(r"shufflepartitionidpassthrough\(.*?, (\d+)\)", plan)[1]))
+    assert tasks[1] == pytest.approx(4 * tasks[0], rel=0.1)
 
 
 def test_results_do_not_depend_on_adaptive_execution_or_shuffle_reuse(spark, skewed):

@@ -6,7 +6,9 @@ import pytest
 
 from logitloom import score
 from logitloom.operators import scoring
+from logitloom.operators.model_join import USUAL_FIELDS_SETTING
 from tests.support.frames import examples, frame, rows_of, state, weights
+from tests.support.session import settings
 
 
 def sigmoid(margin):
@@ -45,12 +47,12 @@ def test_a_stored_zero_is_known_and_an_absent_feature_is_not(spark, either_join)
 
 def test_the_class_weight_scales_loss_and_gradient_but_not_the_penalties(spark):
     click, model = examples(spark, [(1.0, "a")]), weights(spark, {"1#a": -2.0})
-    settings = {"l1": 0.1, "l2": 0.5, "positive_weight": 3.0}
+    given = {"l1": 0.1, "l2": 0.5, "positive_weight": 3.0}
     loss, residual = -3 * math.log(sigmoid(-2)), 3 * (sigmoid(-2) - 1)
 
-    losses = scoring.penalized_losses(click, model, **settings).drop("label").first().asDict()
+    losses = scoring.penalized_losses(click, model, **given).drop("label").first().asDict()
     assert losses == pytest.approx({"log_loss": loss, "l1_penalty": 0.2, "l2_penalty": 1.0, "loss": loss + 1.2})
-    gradients = scoring.penalized_gradients(click, model, **settings).select("feature", "gradient")
+    gradients = scoring.penalized_gradients(click, model, **given).select("feature", "gradient")
     assert dict(gradients.collect()) == pytest.approx({"1#a": residual - 0.1 - 1.0, "bias": residual})
 
 
@@ -65,3 +67,12 @@ def test_items_whose_best_scores_round_alike_are_ranked_by_name(spark):
     views = [(1, "b", 1.0 + 1e-9), (1, "b", -5.0), (1, "a", 1.0), (1, "c", 0.0), (2, "c", 0.0)]
     best = scoring.best_items(frame(spark, views, "visitor int, sku string, margin double"), "visitor", "sku", 2)
     assert rows_of(best.drop("probability")) == [(1, 1, "a"), (1, 2, "b"), (2, 1, "c")]
+
+
+@pytest.mark.parametrize("usual_fields", ["1", "10"])
+def test_no_field_of_a_wide_row_is_lost(spark, usual_fields):
+    rows = [(width, ",".join("x" * width)) for width in (1, 2, 9, 10, 10, 11, 11, 300)] + [(0, "," * 10), (0, "")]
+    model = weights(spark, {f"{position}#x": 1.0 for position in range(1, 301)})
+    with settings(spark, {USUAL_FIELDS_SETTING: usual_fields}):
+        scored = score(frame(spark, rows, "width int, features string"), model)
+        assert sorted(row[:2] for row in scored.collect()) == sorted((width, width) for width, _ in rows)
