@@ -17,28 +17,29 @@ _KEYS_PER_RANGE = 32
 _MAX_RANGES = 2**17
 
 
-def range_starts(frame: DataFrame, key: Column, ranges: int) -> Column:
-    """A sorted literal array of fewer than ``ranges`` keys of the frame that cut it into about even parts.
+def range_starts(frame: DataFrame, key: Column, weight: Column, ranges: int) -> Column:
+    """A sorted literal array of fewer than ``ranges`` keys of the frame that cut it into parts of about even weight.
 
     Unlike the cuts of ``repartitionByRange`` these are fixed, so several scans agree on every row's range.
     """
     ranges = min(ranges, _MAX_RANGES)
-    keys = frame.select(key.alias("key"))
-    drawn = keys.orderBy(F.xxhash64("key")).limit(ranges * _KEYS_PER_RANGE)
+    lots = frame.select(key.alias("key"), (F.shiftrightunsigned(F.xxhash64(key), 1) / weight).alias("lot"))
+    drawn = lots.orderBy("lot").limit(ranges * _KEYS_PER_RANGE)
     stride = quotient_up(F.size("keys"), ranges)
     starts = F.filter("keys", lambda _, index: (index > 0) & (index % stride == 0))
     listed = drawn.agg(F.sort_array(F.collect_set("key")).alias("keys")).select(F.to_json(starts)).first()[0]
-    return F.from_json(F.lit(listed), ArrayType(keys.schema["key"].dataType))
+    return F.from_json(F.lit(listed), ArrayType(lots.schema["key"].dataType))
 
 
 def with_total_before(frame: DataFrame, order: Sequence[str], amount: Column, name: str, ranges: int) -> DataFrame:
-    """Add, as ``name``, the sum of ``amount`` over all earlier rows. The rows are shuffled once.
+    """Add, as ``name``, the sum of the positive ``amount`` over all earlier rows. The rows are shuffled once.
 
     Rows that are equal in ``order`` must be interchangeable. End the order with a hash of the row, which also
     lets a cut fall inside a hot key.
     """
     key = F.struct(*order)
-    ranged = frame.withColumn("_range", F.coalesce(count_at_most(range_starts(frame, key, ranges), key), F.lit(0)))
+    starts = range_starts(frame, key, amount, ranges)
+    ranged = frame.withColumn("_range", F.coalesce(count_at_most(starts, key), F.lit(0)))
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     bases = (
         ranged.groupBy("_range")
