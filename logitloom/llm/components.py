@@ -1,17 +1,18 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al. 2014).
+"""Connected components by alternating small-star and large-star steps (Kiveris et al. 2014).
 
 Edges point from the larger node to the smaller. Neither step adds edges, a hub is pre-aggregated and then looked
 up rather than gathered, and every step is checkpointed in the shared folder.
 """
 
-from itertools import cycle
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logitloom.llm.frames import tasks_for
 from logitloom.plans.checkpoints import checkpoint
 from logitloom.plans.lookup import lookup
-from logitloom.plans.sizing import Sized, materialize
+from logitloom.plans.sizing import materialize
+
+_TASK_BYTES = 32 * 2**20
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,29 +21,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     That node itself is not listed, and neither are nodes without links.
     """
     ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
-    edges = checkpoint(links.select(*ends).where(F.col("high") != F.col("low")))
-    steps, quiet_steps = cycle((_small_star, _large_star)), 0
-    while quiet_steps < 2:
-        changes = Observation()
-        stepped = next(steps)(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges = checkpoint(stepped.observe(changes, F.count_if("moved").alias("moved"))).drop("moved")
-        quiet_steps = 0 if changes.get["moved"] else quiet_steps + 1
+    stored = materialize(links.select(*ends).where(F.col("high") != F.col("low")))
+    # Links are far fewer than what the session's shuffles are sized for, and there are many steps.
+    tasks = tasks_for(links.sparkSession, stored.size_bytes, _TASK_BYTES)
+    edges = stored.frame.coalesce(tasks)
+    while not _are_stars(edges, tasks):
+        # Small star: a node's smaller neighbours are linked to the smallest of them.
+        high = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
+        edges = _stored(_with_smallest_neighbour(edges, "high", tasks).select(high, "smallest"), tasks)
+        # Large star: a node's larger neighbours are linked to its smallest one.
+        low = F.coalesce("smallest", "low")
+        edges = _stored(_with_smallest_neighbour(edges, "low", tasks).select("high", low), tasks)
     return edges.toDF("node", "component")
 
 
-def _smallest_neighbours(edges: DataFrame, key: str) -> Sized:
-    return materialize(edges.groupBy("high").agg(F.min("low").alias("smallest")).toDF(key, "smallest"))
+def _with_smallest_neighbour(edges: DataFrame, end: str, tasks: int) -> DataFrame:
+    smallest = edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest")
+    return lookup(edges, materialize(smallest.coalesce(tasks)), [end])
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node's smaller neighbours to the smallest of them."""
-    moved = F.col("low") != F.col("smallest")
-    high = F.when(moved, F.col("low")).otherwise(F.col("high"))
-    known = lookup(edges, _smallest_neighbours(edges, "high"), ["high"])
-    return known.select(high.alias("high"), F.col("smallest").alias("low"), moved.alias("moved"))
+def _stored(edges: DataFrame, tasks: int) -> DataFrame:
+    return checkpoint(edges.toDF("high", "low").distinct().coalesce(tasks))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to its smallest one."""
-    known = lookup(edges, _smallest_neighbours(edges, "low"), ["low"])
-    return known.select("high", F.coalesce("smallest", "low").alias("low"), F.isnotnull("smallest").alias("moved"))
+def _are_stars(edges: DataFrame, tasks: int) -> bool:
+    """Whether every node that has a smaller neighbour has no other."""
+    ends = edges.unpivot([], ["high", "low"], "end", "node")
+    nodes = ends.groupBy("node").agg(F.count("*").alias("edges"), F.bool_or(F.col("end") == "high").alias("leaf"))
+    return nodes.where("leaf AND edges > 1").coalesce(tasks).isEmpty()

@@ -4,57 +4,73 @@ Two similar sets share a token in their *prefixes*, their rarest few tokens. Set
 alike in every filter, so they are collapsed into a *group*. Groups that share a prefix token are filtered by size
 and position, and only the surviving pairs are expanded to their members and verified.
 
-A family of n near copies has n squared links, but n of them already connect it. To find components, each group is
-therefore first verified against one pivot per token, and each member against its group's leader. The full join
-then skips all pairs that are connected by now, which leaves the components exactly as they would have been.
+A family of n near copies has n squared such pairs, so pairs never become rows. Sets that are alike are put in
+blocks of bounded size. Spark joins groups with blocks on their tokens and sends each set to the blocks where it may
+have a partner; a task then finishes the join for one *tile*, the sets that two blocks send each other.
+
+Components need only n of those links. So a first round joins small random parts of each family, which connects
+nearly all of it at linear cost. The full join then skips everything that is connected by now.
 """
 
-import math
+from collections.abc import Callable
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logitloom.functions.numbers import quotient, quotient_up
 from logitloom.llm.components import connected_components
+from logitloom.llm.tiles import all_links, spanning_links
 from logitloom.plans.checkpoints import checkpoint
+from logitloom.plans.lookup import lookup
+from logitloom.plans.ranking import top_per_group
+from logitloom.plans.sizing import materialize
+
+# A block holds about this many tokens, and every set counts as at least the smaller number.
+_BLOCK_TOKENS = 2**19
+_LEAST_TOKENS = 2**9
 
-# A token that more groups hold is joined in slices of this many, each in a task of its own.
-_GROUPS_PER_SLICE = 512
+# From this many sets on, a token or a component is crowded.
+_CROWD = 32
 
-# Sets whose sizes differ by less than this factor share a band, and so a pivot.
-_BAND_RATIO = 1.1
+# In the first round a set is tried under this many crowded tokens, so that the parts of a family overlap.
+_TRIALS = 3
 
 
 class GroupedPrefixJoin:
     """The join of stored ``node, size, shared`` rows, as :func:`logitloom.llm.shingles.ordered_sets` gives them.
 
-    The side of a join that has one row per hot key is always a checkpoint, so adaptive execution can split the key.
+    Hot tokens and groups are pre-aggregated. Their totals come back by ``lookup``, or from a checkpoint so that
+    adaptive execution can split the join.
     """
 
     def __init__(self, sets: DataFrame, threshold: Fraction):
-        self._above, self._below = threshold.numerator, threshold.denominator
-        self._sets = sets.where(F.size("shared") > 0).select("node", "size", "shared")
-        shared = F.size("shared").cast("long")
-        prefix_length = shared - quotient_up(F.col("size") * self._above, self._below) + 1
-        prefixes = self._sets.select(
-            "node", "size", shared.alias("length"), F.slice("shared", 1, prefix_length.cast("int")).alias("prefix")
-        ).withColumn("group", F.xxhash64("size", "length", "prefix"))
-        self._members = checkpoint(prefixes.select("node", "group"))
-        self._groups = checkpoint(
-            prefixes.groupBy("group", "size", "length", "prefix").agg(F.min("node").alias("leader"))
+        self._threshold = threshold
+        length = F.size("shared").cast("long")
+        prefix_length = length - quotient_up(F.col("size") * threshold.numerator, threshold.denominator) + 1
+        self._sets = (
+            sets.where(length > 0)
+            .withColumns({"length": length, "prefix": F.slice("shared", 1, prefix_length.cast("int"))})
+            .withColumn("group", F.xxhash64("size", "length", "prefix"))
         )
+        self._groups = checkpoint(self._sets.groupBy("group", "size", "length", "prefix").agg(*_crowding()))
+        postings = self._postings(self._groups)
+        tokens = postings.groupBy("token").agg(F.sum("sets").alias("sets"), F.sum("load").alias("load"))
+        contested = postings.select("group", "token").join(checkpoint(tokens.where("sets > 1")), "token")
+        busiest = top_per_group(contested, ["group"], [F.desc("sets"), F.col("token")], _TRIALS)
+        self._busiest = checkpoint(busiest.where((F.col("place") == 1) | (F.col("sets") >= _CROWD)))
 
     def components(self) -> DataFrame:
         """``node, component`` for every linked node but the smallest of each component, which names it."""
-        rough = connected_components(self._verified(self._likely_pairs()).select("a", "b"))
-        placed = self._members.join(rough, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        missing = checkpoint(self._verified(self._open_pairs(checkpoint(placed))).select("a", "b"))
-        return rough if missing.isEmpty() else connected_components(rough.union(missing))
+        rough = connected_components(self._joined(self._trial_tiles(), spanning_links, "a long, b long"))
+        missing = materialize(self._joined(self._all_tiles(rough), spanning_links, "a long, b long"))
+        return connected_components(rough.union(missing.frame)) if missing.rows else rough
 
     def links(self) -> DataFrame:
         """Every similar pair of nodes once, as ``a, b, similarity``."""
-        return self._verified(self._open_pairs(self._members.withColumn("component", F.col("node"))))
+        unconnected = self._sets.select("node", F.col("node").alias("component")).limit(0)
+        return self._joined(self._all_tiles(unconnected), all_links, "a long, b long, similarity double")
 
     def _postings(self, groups: DataFrame) -> DataFrame:
         """A row per group and prefix ``token``.
@@ -62,86 +78,65 @@ class GroupedPrefixJoin:
         If that is the first token in common, only it and those after it can overlap. ``reach`` is the size of the
         largest set for which so many are enough.
         """
-        exploded = groups.select("*", F.posexplode("prefix").alias("place", "token"))
-        overlap = F.col("length") - F.col("place")
-        reach = quotient(overlap * (self._above + self._below), self._above) - F.col("size")
-        return exploded.withColumns({"reach": reach, "place": F.col("size") - overlap}).drop("prefix", "length")
-
-    def _likely_pairs(self) -> DataFrame:
-        """Members with their leader, and leaders with the pivots: the sets in which a token comes earliest."""
-        band = F.floor(F.log("size") / math.log(_BAND_RATIO))
-        postings = self._postings(self._groups).withColumn("band", F.explode(F.array(band, band + 1)))
-        lists = postings.groupBy("token", "band").agg(
-            F.min(F.struct("place", "leader", "size", "reach")).alias("pivot"), F.count("*").alias("groups")
-        )
-        pivots = checkpoint(lists.where(F.col("groups") > 1).drop("groups"))
-        across = postings.join(pivots, ["token", "band"]).where(_within_reach(F.col("pivot")))
-        within = self._members.join(self._groups.select("group", "leader"), "group").select("node", "leader")
-        pairs = within.union(across.select("leader", "pivot.leader")).toDF("a", "b")
-        return _distinct_pairs(pairs.where(F.col("a") != F.col("b")))
-
-    def _open_pairs(self, placed: DataFrame) -> DataFrame:
-        """The members, in different components, of all pairs of groups that pass the filters."""
-        left = placed.select(F.col("group").alias("a"), "component", "node")
-        right = placed.select(F.col("group").alias("b"), F.struct("component", "node").alias("other"))
-        return _distinct_pairs(
-            self._group_pairs(placed)
-            .join(checkpoint(left.select("a", "component").distinct()), "a")
-            .join(right, "b")
-            .where(F.col("component") != F.col("other.component"))
-            .join(left, ["a", "component"])
-            .select(F.col("node").alias("a"), F.col("other.node").alias("b"))
-        )
-
-    def _group_pairs(self, placed: DataFrame) -> DataFrame:
-        """Under each token, the groups outside its main component meet the others. A group may meet itself."""
-        undivided = F.min("component") == F.max("component")
-        settled = placed.groupBy("group").agg(F.when(undivided, F.min("component")).alias("component"))
-        postings = self._postings(self._groups.join(settled, "group"))
-        lists = postings.groupBy("token").agg(
-            F.min_by("component", "place").alias("main"),
-            quotient_up(F.count("*"), _GROUPS_PER_SLICE).alias("slices"),
-            F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("easiest"),
-            (undivided & (F.count("component") == F.count("*"))).alias("done"),
-        )
-        open_lists = checkpoint(lists.where(~F.col("done")).drop("done"))
-        entries = checkpoint(
-            postings.join(open_lists, "token")
-            .where(_within_reach(F.col("easiest")))
-            .withColumn("stray", _may_differ(F.col("component"), F.col("main")))
-            .select("token", "slices", "group", "component", "size", "reach", "stray")
-        )
-        strays = entries.where("stray").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        others = entries.select(
-            "token",
-            F.pmod("group", "slices").alias("slice"),
-            F.struct("group", "component", "size", "reach", "stray").alias("other"),
+        above, below = self._threshold.as_integer_ratio()
+        reach = quotient((F.col("length") - F.col("place")) * (above + below), above) - F.col("size")
+        return groups.select("*", F.posexplode("prefix").alias("place", "token")).withColumn("reach", reach)
+
+    def _trial_tiles(self) -> DataFrame:
+        block = F.xxhash64("token", F.pmod(F.xxhash64("node", "token"), _blocks_for("load")))
+        tried = self._sets.select("node", "group", "size", "shared").join(self._busiest, "group")
+        return tried.withColumns({"component": F.col("node"), "block": block, "partner": block})
+
+    def _all_tiles(self, connected: DataFrame) -> DataFrame:
+        """Each set once for every block in which, by the filters, it may have a partner of another component."""
+        members = self._families(connected)
+        parts = members.select("group", "component", "family", "blocks").distinct()
+        postings = self._postings(checkpoint(parts.join(self._groups, "group")))
+        sole_component = F.when(F.min("component") == F.max("component"), F.min("component"))
+        summaries = postings.groupBy("token", "family", "blocks").agg(
+            F.min("size").alias("size"), F.max("reach").alias("reach"), sole_component.alias("component")
         )
         other = F.col("other")
-        once = ~other["stray"] | (F.col("group") <= other["group"])
-        pairs = strays.join(others, ["token", "slice"]).where(
-            once & _within_reach(other) & _may_differ(F.col("component"), other["component"])
+        others = checkpoint(summaries.select("token", F.struct(*summaries.columns[1:]).alias("other")))
+        passes = (F.col("size") <= other["reach"]) & (other["size"] <= F.col("reach"))
+        meetings = (
+            postings.join(others, "token")
+            .where(passes & ~F.col("component").eqNullSafe(other["component"]))
+            .select("group", "component", other["family"].alias("other_family"), other["blocks"].alias("other_blocks"))
+            .distinct()
+        )
+        visitors = members.join(checkpoint(meetings), ["group", "component"])
+        return (
+            visitors.join(self._sets.select("node", "size", "shared"), "node")
+            .withColumn("block", F.xxhash64("family", F.pmod(F.xxhash64("node"), "blocks")))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+            .withColumn("partner", F.xxhash64("other_family", "partner"))
         )
-        return _distinct_pairs(pairs.select(F.col("group").alias("a"), other["group"].alias("b")))
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose similarity, counted from their whole sets, reaches the threshold."""
-        left, right = (self._sets.toDF(end, f"size_{end}", f"shared_{end}") for end in "ab")
-        overlap = F.explode(F.array(F.size(F.array_intersect("shared_a", "shared_b")).cast("long")))
-        counted = pairs.join(left, "a").join(right, "b").select("a", "b", "size_a", "size_b", overlap.alias("overlap"))
-        union = F.col("size_a") + F.col("size_b") - F.col("overlap")
-        similar = counted.where(F.col("overlap") * self._below >= union * self._above)
-        return similar.select("a", "b", (F.col("overlap") / union).alias("similarity"))
+    def _families(self, connected: DataFrame) -> DataFrame:
+        """Each set's ``component``, its ``family``, and the number of ``blocks`` that the family is dealt into.
 
+        A crowded component is a family, so its blocks never meet. Other sets go by their busiest token.
+        """
+        homes = self._busiest.where("place = 1").select("group", "token")
+        placed = self._sets.select("node", "group", "length").join(homes, "group").join(connected, "node", "left")
+        placed = checkpoint(placed.withColumn("component", F.coalesce("component", "node")))
+        crowds = materialize(placed.groupBy("component").count().where(F.col("count") >= _CROWD))
+        family = F.when(F.isnull("count"), F.col("token")).otherwise(F.col("component"))
+        related = lookup(placed, crowds, ["component"]).withColumn("family", family)
+        sized = lookup(related, materialize(related.groupBy("family").agg(*_crowding())), ["family"])
+        return checkpoint(sized.select("node", "group", "component", "family", _blocks_for("load").alias("blocks")))
 
-def _within_reach(other: Column) -> Column:
-    return (F.col("size") <= other["reach"]) & (other["size"] <= F.col("reach"))
+    def _joined(self, visits: DataFrame, join: Callable[[pa.Table, Fraction], pa.Table], schema: str) -> DataFrame:
+        tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+        tiles = visits.select(*tile, "block", "node", "group", "component", "size", "shared").groupBy("low", "high")
+        threshold = self._threshold
+        return tiles.applyInArrow(lambda sets: join(sets, threshold), schema)
 
 
-def _may_differ(component: Column, other: Column) -> Column:
-    """A group whose members lie in several components has a null component, which differs from every other."""
-    return F.coalesce(component != other, F.lit(True))
+def _crowding() -> tuple[Column, Column]:
+    return F.count("*").alias("sets"), F.sum(F.greatest("length", F.lit(_LEAST_TOKENS))).alias("load")
 
 
-def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _blocks_for(load: str) -> Column:
+    return quotient_up(F.col(load), _BLOCK_TOKENS)

@@ -112,9 +112,12 @@ def _answers(questions: pa.Table) -> pa.Table:
     """Level 0 for a tag of one text, and one more for each doubling."""
     tags, offsets = _unpacked(questions["tags"])
     counts, _ = _unpacked(questions["counts"])
-    _, which = np.unique(tags.view("<u4"), return_inverse=True)
-    levels = np.ceil(np.log2(np.bincount(which, counts.view("<u4")))).astype(np.uint8)
-    return questions.select(["asker", "counter"]).append_column("levels", _packed(levels[which], offsets // 4))
+    # Sorting tags with their places packed beside them is several times faster than an indirect sort.
+    ordered = np.sort(tags.view("<i4").astype(np.int64) << 32 | np.arange(len(tags) // 4))
+    places, runs = ordered & 0xFFFFFFFF, np.cumsum(np.diff(ordered >> 32, prepend=ordered[0] >> 32) > 0)
+    levels = np.empty(len(places), np.uint8)
+    levels[places] = np.ceil(np.log2(np.bincount(runs, counts.view("<u4")[places]))).astype(np.uint8)[runs]
+    return questions.select(["asker", "counter"]).append_column("levels", _packed(levels, offsets // 4))
 
 
 def _ordered_block(block: pa.Table, answers: pa.Table, width: int, threshold: Fraction) -> pa.Table:
