@@ -7,7 +7,6 @@ the file's own vocabulary, or by the tokenizer itself where the two could disagr
 """
 
 import json
-import os
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import chain, pairwise
@@ -25,7 +24,7 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # Stands between chunks that are merged in one call. A chunk that holds it goes to the tokenizer itself.
 _SEPARATOR = "\0"
 
-_TABLE_BITS = 21
+_TABLE_BITS = 20
 _KEY_BYTES = 15
 _IDS_PER_ENTRY = 7
 
@@ -45,7 +44,7 @@ class TokenEncoder:
     """Gives whole texts to the tokenizer."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        self._definition = tokenizer.to_str()
         self.id_limit = max(tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.id_limit <= 2**16 else "<u4")
 
@@ -54,10 +53,12 @@ class TokenEncoder:
         data, offsets = raw_bytes(texts)
         return self._by_tokenizer(Spans(data, offsets[:-1], np.diff(offsets)))
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
     def _by_tokenizer(self, spans: Spans) -> Encoded:
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = self._tokenizer.encode_batch_fast(spans.strings().to_pylist(), add_special_tokens=False)
+        encodings = [self._tokenizer.encode(text, add_special_tokens=False) for text in spans.strings().to_pylist()]
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.dtype)
         return ids, np.fromiter(map(len, encodings), np.int64)
 
@@ -65,6 +66,15 @@ class TokenEncoder:
 class ChunkEncoder(TokenEncoder):
     """Cuts texts into chunks and remembers their ids."""
 
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        added, to_bytes = tokenizer.get_added_tokens_decoder(), _byte_alphabet()
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False).items()
+        self._ranks = {text.translate(to_bytes).encode("latin-1"): n for text, n in vocabulary if n not in added}
+        # Bytes that may begin an added token, or a character that libraries class by their Unicode version.
+        self._is_delicate = np.arange(256) >= 0xE0
+        self._is_delicate[[ord(_SEPARATOR), *(token.content.encode()[0] for token in added.values())]] = True
+
     def encode(self, texts: pa.Array) -> Encoded:
         data, offsets = raw_bytes(texts)
         cuts = _safe_cuts(data, offsets)
@@ -97,20 +107,8 @@ class ChunkEncoder(TokenEncoder):
 
     @cached_property
     def _merger(self) -> tiktoken.Encoding:
-        to_bytes = _byte_alphabet()
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
-        added = self._tokenizer.get_added_tokens_decoder()
-        ranks = {text.translate(to_bytes).encode("latin-1"): n for text, n in vocabulary.items() if n not in added}
         special = {_SEPARATOR: self.id_limit}
-        return tiktoken.Encoding("chunks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
-    @cached_property
-    def _is_delicate(self) -> np.ndarray:
-        """Bytes that may begin an added token, or a character that libraries class by their Unicode version."""
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        delicate = np.arange(256) >= 0xE0
-        delicate[[text.encode()[0] for text in (*added, _SEPARATOR)]] = True
-        return delicate
+        return tiktoken.Encoding("chunks", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=special)
 
     def _merge(self, chunks: Spans) -> Encoded:
         content, offsets = raw_bytes(chunks.strings())
