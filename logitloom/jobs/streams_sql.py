@@ -27,16 +27,10 @@ _BY_DAY = f"SELECT *, dense_rank() OVER (ORDER BY {sql.utc_day('arrived_at')}) A
 STREAM_FTRL_UPDATE = f"""{sql.training_in_turns(sql.run("ftrl"), _BY_DAY, "day_number", sql.FTRL_STATE)}
     SELECT feature, w, acc1 AS n, acc2 AS z FROM final"""
 
-# Six deliveries that cut the log's time span into equal parts.
-_BY_DELIVERY = f"""
-    SELECT *, len([cut FOR cut IN cuts IF cut <= epoch_us(arrived_at)]) AS delivery
-    FROM (
-        SELECT *, (
-            SELECT [earliest + (latest + 1 - earliest) * part // 6 FOR part IN range(6)]
-            FROM (SELECT epoch_us(min(arrived_at)) AS earliest, epoch_us(max(arrived_at)) AS latest FROM examples)
-        ) AS cuts
-        FROM ({sql.EXAMPLES})
-    )"""
+# A delivery for every 10,000 rows of the log, usable or not.
+_BY_DELIVERY = sql.with_fields(
+    "(SELECT *, (row_number() OVER (ORDER BY arrived_at, row_id) + 9999) // 10000 AS delivery FROM examples)"
+)
 
 STREAM_ADADELTA_ONLINE = f"""
     {sql.training_in_turns(sql.run("adadelta", **sql.SPARSE_SETTINGS), _BY_DELIVERY, "delivery", sql.ADADELTA_STATE)}

@@ -6,14 +6,16 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logitloom.operators.admission import Admission
 from logitloom.operators.example_set import CachedExamples, ExampleSet, LazyExamples
-from logitloom.operators.examples import Census
-from logitloom.operators.updates import Lane, Progress, Step, advance
+from logitloom.operators.examples import Census, occurrences, usable
+from logitloom.operators.updates import Lane, Progress, Step, advance, average_proposals
 from logitloom.optimizers import Optimizer
 from logitloom.plans.checkpoints import checkpoint
-from logitloom.plans.sizing import Save, Sized, measure, report_table
+from logitloom.plans.sizing import Save, Sized, materialize, measure, report_table
+from logitloom.sources.layers import LayeredTable, newest_by
 from logitloom.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -145,24 +147,34 @@ def fit_resumable(
 
 
 class ServedModel:
-    """A model in a versioned table that keeps learning. The initial model counts only if the table is new.
+    """A stored model that keeps learning. The initial model counts only if the folder is new.
 
-    Attributes:
-        notes: what the current version says about the examples that it last learned from.
+    An update reads and writes only the features of its examples. One that it erases is stored with a null state.
     """
 
-    def __init__(self, table: VersionedTable, initial: DataFrame, optimizer: Optimizer):
-        current = table.latest() or table.publish(initial.select("feature", *optimizer.state_columns))
-        self.table = table
-        self.notes = current.notes
-        self._state: DataFrame | Sized = current.read()
-        self._lanes = [Lane(optimizer)]
+    def __init__(self, folder: str, initial: DataFrame, optimizer: Optimizer):
+        self._table = LayeredTable(initial.sparkSession, folder, newest_by("feature"))
+        self._optimizer = optimizer
+        if self._table.notes() is None:
+            self._table.add(initial.select("feature", *optimizer.state_columns), {})
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        """What the last update says about the examples that it learned from."""
+        return self._table.notes()
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current model, or ``only`` the features that a frame lists."""
+        return self._table.read(only).where(F.col("w").isNotNull())
 
     def learn(self, examples: DataFrame, notes: dict[str, Any]) -> None:
-        """Make one pass over new examples and publish the result. Features that they lack keep their state."""
-        save = _publisher(self.table, notes)
-        step = advance(LazyExamples(examples), measure(self._state), self._lanes, keep_unseen=True, save=save)
-        self._state, self.notes = step.state, notes
+        """Make one pass over new examples and publish what it changes. Without a usable one, nothing is published."""
+        seen = materialize(occurrences(usable(examples)).select("feature").distinct())
+        if seen.rows:
+            state = materialize(self.read(F.broadcast(seen.frame) if seen.fits_broadcast else seen.frame))
+            lane = Lane(self._optimizer)
+            means = average_proposals(LazyExamples(examples), state, [lane])
+            self._table.add(means.select("feature", *lane.truncated), notes)
 
 
 def _publisher(table: VersionedTable, notes: dict[str, Any]) -> Save:

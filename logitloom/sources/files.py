@@ -25,6 +25,15 @@ class Folder:
     def names(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def size_bytes(self) -> int:
+        return self._system.getContentSummary(self._path).getLength()
+
+    def move(self, name: str, target: "Folder", new_name: str) -> None:
+        """Move an entry to another folder of the same file system. A name that is taken there is refused."""
+        target.create()
+        if target.has(new_name) or not self._system.rename(self._child(name), target._child(new_name)):
+            raise OSError(f"cannot move {self._child(name)} to {target._child(new_name)}")
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:

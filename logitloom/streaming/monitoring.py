@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from logitloom.functions.times import utc_hour
 from logitloom.operators.examples import occurrences, scorable, usable
 from logitloom.operators.metrics import outcome_means, outcome_totals
-from logitloom.operators.models import apply_changes
 from logitloom.operators.scoring import score, weights_of
-from logitloom.plans.sizing import Sized
+from logitloom.plans.sizing import Sized, report_table
+from logitloom.sources.layers import LayeredTable
 from logitloom.sources.versions import VersionedTable
 from logitloom.streaming.arrivals import Consumer
 
+_HOURS_SCHEMA = "hour_start timestamp, row_count bigint, positives bigint, mean_probability double, mean_loss double"
+_FEATURES_SCHEMA = "feature string, row_count bigint, first_arrival timestamp, last_arrival timestamp"
+
 
 class HourlyLoss(Consumer):
     """Keeps a model's loss and predicted against real clicks per event hour. Rows count however late they are.
@@ -40,38 +43,43 @@ class HourlyLoss(Consumer):
         self._hours.publish(outcome_means(totals), {"batch_id": batch_id})
 
     def result(self) -> DataFrame:
-        return self._hours.read().select("hour_start", "row_count", "positives", "mean_probability", "mean_loss")
+        empty = report_table(self.spark, [], _HOURS_SCHEMA)
+        return self._hours.read().select(*empty.columns) if self._hours.latest() else empty
 
 
 class UnknownFeatures(Consumer):
     """Lists the features that a model lacks and that have occurred in at least ``min_rows`` rows.
 
-    A streaming aggregation counts every feature, so counts that are still too low live in Spark's
-    checkpointed state. It hands over the totals that changed, and merging a total twice is harmless.
+    A batch is counted per feature before it meets the model, so no feature is a hot key. Only the counts of unknown
+    features are added to the stored ones, together with the batch's id, and they are kept even while they are too low.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: DataFrame, min_rows: int):
         super().__init__(spark, folder)
         self._known = model.select("feature")
         self._min_rows = min_rows
-        self._features = VersionedTable(spark, f"{folder}/features")
+        self.counts = LayeredTable(spark, f"{folder}/features", _added_up)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return (
-            occurrences(scorable(arrivals).select("arrived_at", "features"))
-            .groupBy("feature")
-            .agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.min("arrived_at").alias("first_arrival"),
-                F.max("arrived_at").alias("last_arrival"),
-            )
-        )
+        seen = {"row_count": F.lit(1), "first_arrival": F.col("arrived_at"), "last_arrival": F.col("arrived_at")}
+        return occurrences(scorable(arrivals).select("arrived_at", "features")).withColumns(seen)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        recurring = batch.where(F.col("row_count") >= self._min_rows)
-        if latest := self._features.latest():
-            recurring = apply_changes(latest.read(), recurring)
-        self._features.publish(recurring.join(self._known, "feature", "left_anti"))
+        notes = self.counts.notes()
+        if notes is None or batch_id > notes["batch_id"]:
+            self.counts.add(self._unknown(_added_up(batch)), {"batch_id": batch_id})
 
     def result(self) -> DataFrame:
-        return self._features.read()
+        counts = self.counts.read() if self.counts.notes() else report_table(self.spark, [], _FEATURES_SCHEMA)
+        return self._unknown(counts.where(F.col("row_count") >= self._min_rows))
+
+    def _unknown(self, counts: DataFrame) -> DataFrame:
+        return counts.join(self._known, "feature", "left_anti")
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("feature").agg(
+        F.sum("row_count").alias("row_count"),
+        F.min("first_arrival").alias("first_arrival"),
+        F.max("last_arrival").alias("last_arrival"),
+    )

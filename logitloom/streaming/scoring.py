@@ -1,24 +1,34 @@
 """Scoring examples as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
+from operator import or_
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from logitloom.functions.times import utc_day
+from logitloom.functions.times import utc_day, utc_hour
 from logitloom.operators.examples import scorable
 from logitloom.operators.scoring import score, weights_of
-from logitloom.plans.sizing import Sized, list_values
+from logitloom.plans.checkpoints import checkpoint
+from logitloom.plans.sizing import Sized, walk
 from logitloom.sources.files import Folder
-from logitloom.streaming.arrivals import Consumer
+from logitloom.streaming.arrivals import Consumer, read_once
 
 _SCORE_SCHEMA = "row_id bigint, arrived_at timestamp, probability double"
 
+# Keeps the filter on the stored scores short. A batch that touches more hours shares ranges between them.
+_MOST_RANGES = 32
+
 
 class ScoreLog(Consumer):
     """Appends each row's probability to a table once, however often and however late it is delivered.
 
     No watermark could promise that, and keeping every id in streaming state would grow without end. So the
     table itself remembers. A redelivered row keeps its first ``arrived_at``, hence a batch is checked only
-    against the table's partitions for its own arrival days. The same check makes a repeated batch harmless.
+    against the stored rows of its own arrival times. The same check makes a repeated batch harmless.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: DataFrame | Sized):
@@ -29,18 +39,38 @@ class ScoreLog(Consumer):
         self._table.create()
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        day = utc_day(F.col("arrived_at")).alias("arrival_day")
-        return scorable(arrivals).select("row_id", "arrived_at", day, "features")
+        return scorable(arrivals).select("row_id", "arrived_at", "features")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = score(batch, self._weights).drop("margin").dropDuplicates(["row_id"])
-        partitions = (f"arrival_day={day}" for day in list_values(batch, "arrival_day"))
-        if written := [f"{self._path}/{name}" for name in partitions if self._table.has(name)]:
-            new = new.join(self._read(*written), "row_id", "left_anti")
-        new.write.partitionBy("arrival_day").mode("append").parquet(self._path)
+        with read_once(batch.distinct()) as distinct:
+            stored = self.stored_near(distinct)
+            new = distinct if stored is None else checkpoint(distinct.join(stored, "row_id", "left_anti"))
+            scores = score(new, self._weights).drop("margin").withColumn("arrival_day", utc_day(F.col("arrived_at")))
+            scores.write.partitionBy("arrival_day").mode("append").parquet(self._path)
 
     def result(self) -> DataFrame:
         return self._read(self._path)
 
+    def stored_near(self, rows: DataFrame) -> DataFrame | None:
+        """The stored scores that could be copies of the rows, or None if their days have none.
+
+        The rows' arrival times reach the scan as ranges, so it skips the files of other times.
+        """
+        arrival, micros = F.col("arrived_at"), F.unix_micros("arrived_at")
+        hours = rows.groupBy(utc_day(arrival).alias("day"), utc_hour(arrival))
+        spans = list(walk(hours.agg(F.min(micros).alias("first"), F.max(micros).alias("last")), "first"))
+        days = {day for day in {span.day for span in spans} if self._table.has(f"arrival_day={day}")}
+        if not days:
+            return None
+        return _within(self._read(*(f"{self._path}/arrival_day={day}" for day in days)), spans)
+
     def _read(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(_SCORE_SCHEMA).parquet(*paths).drop("arrival_day")
+
+
+def _within(scores: DataFrame, spans: Sequence[Row]) -> DataFrame:
+    ranges = (
+        F.col("arrived_at").between(F.timestamp_micros(F.lit(some[0].first)), F.timestamp_micros(F.lit(some[-1].last)))
+        for some in batched(spans, math.ceil(len(spans) / _MOST_RANGES))
+    )
+    return scores.where(reduce(or_, ranges))
