@@ -8,15 +8,16 @@ from dataclasses import fields
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from logitloom.jobs import catalog
-from logitloom.operators.examples import scorable
 from logitloom.operators.scoring import score
 from logitloom.operators.training import fit
 from logitloom.optimizers import OPTIMIZERS
+from logitloom.plans.sizing import materialize
 from logitloom.settings import COUNT, InvalidSettings
-from logitloom.sources.example_text import load_text_examples
-from logitloom.sources.model_text import read_model_text, readable, write_model_text
+from logitloom.sources.example_text import field_string_of, load_text_examples, read_lines
+from logitloom.sources.model_text import distinct_weights, read_model_text, write_model_text
 from logitloom.sources.tables import EXAMPLE_SCHEMA, write_table
 
 
@@ -42,13 +43,17 @@ def _train(arguments: argparse.Namespace) -> None:
     else:
         examples = spark.read.schema(EXAMPLE_SCHEMA).parquet(arguments.input)
     trained = fit(examples, optimizer, partitions=arguments.partitions, track_loss=arguments.report_loss)
-    write_model_text(trained.model, f"{arguments.output}/model", trained.describe())
+    write_model_text(trained.model, arguments.output, trained.describe())
 
 
 def _score(arguments: argparse.Namespace) -> None:
     spark = _session()
-    examples = scorable(spark.read.schema(EXAMPLE_SCHEMA).parquet(arguments.input)).select("row_id", "features")
-    write_table(score(examples, readable(read_model_text(spark, arguments.model))), arguments.output)
+    if arguments.text:
+        examples = read_lines(spark, arguments.input).withColumn("features", field_string_of(F.col("line")))
+    else:
+        examples = spark.read.schema(EXAMPLE_SCHEMA).parquet(arguments.input).select("row_id", "features")
+    weights = materialize(distinct_weights(read_model_text(spark, arguments.model)))
+    write_table(score(examples, weights), arguments.output)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -98,8 +103,9 @@ def _parser() -> argparse.ArgumentParser:
 
     scorer = commands.add_parser("score", help="score examples with a trained model")
     scorer.set_defaults(command=_score)
-    scorer.add_argument("--model", required=True, help="folder of model text")
+    scorer.add_argument("--model", required=True, help="folder of 'feature<TAB>state' or '(feature,state)' lines")
     scorer.add_argument("--input", required=True, help="Parquet examples with row_id and features")
+    scorer.add_argument("--text", action="store_true", help="the input is a folder of 'label<TAB>fields' lines")
     scorer.add_argument("--output", required=True, help="new Parquet table for the scores")
 
     run = commands.add_parser("run", help="run a job on a data folder")

@@ -23,8 +23,8 @@ def model_export(spark: SparkSession, data_dir: str, output_dir: str | None = No
     folder = output_folder(spark, output_dir)
     exported = []
     for name in OPTIMIZERS:
-        write_model_text(read_table(spark, data_dir, f"{name}_state"), f"{folder}/{name}", {"optimizer": name})
-        text = read_model_text(spark, f"{folder}/{name}")
+        written = write_model_text(read_table(spark, data_dir, f"{name}_state"), folder, {"optimizer": name}, name)
+        text = read_model_text(spark, written)
         exported.append(text.select(F.lit(name).alias("optimizer"), "feature", "state", *STATE_VALUES))
     return reduce(DataFrame.union, exported)
 

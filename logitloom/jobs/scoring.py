@@ -1,16 +1,22 @@
 """Jobs that apply a stored model to every example."""
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logitloom.functions import encoding, logistic
 from logitloom.jobs.common import CLICK_WEIGHT, SPARSE_ADADELTA, output_folder
 from logitloom.operators import archive, scoring
+from logitloom.operators.calibration import calibrate, fit_curve
 from logitloom.operators.examples import scorable, usable
 from logitloom.operators.model_join import per_example
-from logitloom.operators.models import apply_changes
+from logitloom.plans.blocks import blocks_for
+from logitloom.plans.checkpoints import new_folder
+from logitloom.plans.sizing import estimate_bytes, materialize
+from logitloom.sources.example_text import field_string_of, write_lines
+from logitloom.sources.layers import LayeredTable, newest_by
+from logitloom.sources.model_text import distinct_weights, pair_lines, read_model_text
 from logitloom.sources.tables import read_table, write_table
-from logitloom.sources.versions import VersionedTable
 
 
 def state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +75,7 @@ def regularized_gradient(
 def score_from_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score new rows with the newest archived model, straight from its text form.
 
-    Upserts by row id into the versioned table ``scores``, so a rerun adds no rows, and returns that table.
+    Upserts by row id into the layered table ``scores``, so a rerun adds no rows, and returns that table.
     """
     exports = read_table(spark, data_dir, "model_exports")
     model_id = archive.newest_id(exports)
@@ -78,10 +84,43 @@ def score_from_export(spark: SparkSession, data_dir: str, output_dir: str | None
     scored = scoring.score(rows, model).dropDuplicates(["row_id"])
     scores = scored.select("row_id", F.lit(model_id).cast("bigint").alias("model_id"), "probability")
 
-    table = VersionedTable(spark, f"{output_folder(spark, output_dir)}/scores")
-    if table.latest() is not None:
-        scores = apply_changes(table.read(), scores, ["row_id"])
-    return table.publish(scores, {"model_id": model_id, "unreadable_model_rows": unreadable}).read()
+    table = LayeredTable(spark, f"{output_folder(spark, output_dir)}/scores", newest_by("row_id"))
+    table.add(scores, {"model_id": model_id, "unreadable_model_rows": unreadable})
+    return table.read()
+
+
+def score_from_model_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score raw log lines with a model that another job left as a plain folder of ``(feature,state)`` lines.
+
+    The newest archived model is first laid out as such files; ``python -m logitloom score --text`` starts from files.
+    Writes ``scores``, and sets unreadable model lines and log lines without a tab aside in ``quarantine``.
+    """
+    exports, files = read_table(spark, data_dir, "model_exports"), new_folder(spark, "pairs")
+    newest = pair_lines(archive.rows_of(exports, archive.newest_id(exports)))
+    write_lines(newest.repartition(max(2, blocks_for(spark, estimate_bytes(exports)))), files)
+
+    folder, model = output_folder(spark, output_dir), read_model_text(spark, files)
+    lines = read_table(spark, data_dir, "example_lines").withColumn("features", field_string_of(F.col("line")))
+    write_table(model.where(F.isnotnull("problem")).select("line", "problem"), f"{folder}/quarantine/model")
+    write_table(lines.where(F.isnull("features")).drop("features"), f"{folder}/quarantine/examples")
+    scores = scoring.predict(lines.select("line_id", "features"), materialize(distinct_weights(model)))
+    return write_table(scores, f"{folder}/scores")
+
+
+def calibrated_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Correct the FTRL model's probabilities for new rows by the click rates that its scores had in the example log.
+
+    Saves the fitted curve to ``curve`` and predicts with the loaded copy. Without usable examples there is no curve.
+    """
+    weights = scoring.weights_of(read_table(spark, data_dir, "ftrl_state"))
+    curve = fit_curve(scoring.score(_labeled(spark, data_dir).drop("row_id"), weights))
+    if curve is not None:
+        path = f"{output_folder(spark, output_dir)}/curve"
+        curve.save(path)
+        curve = IsotonicRegressionModel.load(path)
+    rows = read_table(spark, data_dir, "holdout_examples").select("row_id", "features")
+    corrected = calibrate(scoring.score(rows, weights).dropDuplicates(["row_id"]), curve)
+    return corrected.select("row_id", "probability", "calibrated").toDF("row_id", "raw_probability", "probability")
 
 
 def top_products_per_visitor(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:

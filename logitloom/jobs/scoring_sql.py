@@ -45,6 +45,19 @@ SCORE_FROM_EXPORT = f"""
     SELECT row_id, {_NEWEST_ID} AS model_id, {sql.probability()} AS probability
     FROM ({sql.scored(sql.NEW_ROWS, "newest", "row_id")})"""
 
+_TABBED_LINES = """
+    SELECT line_id, string_split(line[strpos(line, chr(9)) + 1:], ',') AS fields
+    FROM example_lines WHERE contains(line, chr(9))"""
+
+SCORE_FROM_MODEL_FILES = f"""
+    WITH newest AS (
+        SELECT * FROM ({sql.READABLE_EXPORTS}) WHERE model_id = {_NEWEST_ID} AND NOT regexp_matches(feature, '[,\n\r]')
+    )
+    SELECT line_id, {sql.probability("sum(w ORDER BY slot)")} AS probability,
+        CAST(count(*) FILTER (known) AS INTEGER) AS known_features
+    FROM ({sql.weighted(_TABBED_LINES, "newest")})
+    GROUP BY line_id"""
+
 TOP_PRODUCTS_PER_VISITOR = f"""
     WITH views AS (
         SELECT *, fields[1] AS sku FROM ({sql.SCORABLE_EXAMPLES}) WHERE visitor_id IS NOT NULL AND sku <> ''

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from logitloom.functions.times import utc_day
 from logitloom.jobs.common import DEFAULT_FTRL, SPARSE_ADADELTA, output_folder
 from logitloom.operators import selection
+from logitloom.operators.crosses import search_crosses
 from logitloom.operators.evaluation import compare_models
 from logitloom.operators.examples import scorable
 from logitloom.operators.models import stack_weights
 from logitloom.operators.scoring import score
 from logitloom.operators.training import fit
+from logitloom.operators.warehouse import CLICK_FIELDS
 from logitloom.optimizers import Adadelta, Ftrl, Optimizer
 from logitloom.plans.sizing import report_table, walk
 from logitloom.settings import InvalidSettings
@@ -25,12 +27,12 @@ log = logging.getLogger(__name__)
 EARLY_STOP_FTRL = Ftrl(alpha=1.0, rounds=30)
 CHALLENGER_FTRL = Ftrl(alpha=1.0, rounds=10)
 
-# Each optimizer in a cautious and a bold variant. The rounds are the most that tuning tries.
+# Each optimizer at its defaults, and with the setting that restrains it most loosened fourfold, then fourfold again.
+# The rounds are the most that tuning tries.
+_LOOSENING = (1, 4, 16)
 TUNING_CANDIDATES = (
-    Ftrl(alpha=1.0, rounds=8),
-    Ftrl(alpha=2.0, rounds=8),
-    Adadelta(l2=0.05, rounds=8),
-    Adadelta(l1=0.01, l2=0.01, truncation=0.2, rounds=8),
+    *(Ftrl(alpha=Ftrl.alpha * factor, rounds=8) for factor in _LOOSENING),
+    *(Adadelta(l2=Adadelta.l2 / factor, rounds=8) for factor in _LOOSENING),
 )
 
 
@@ -91,6 +93,14 @@ def ftrl_daily_backtest(spark: SparkSession, data_dir: str, *, alpha: float = 0.
     return report_table(spark, rows, "event_day date, row_count bigint, mean_loss double, features_kept bigint")
 
 
+def field_cross_search(spark: SparkSession, data_dir: str, *, optimizer: Ftrl = DEFAULT_FTRL) -> DataFrame:
+    """Find the pairs of fields worth combining, by training each pair's joint values on top of the FTRL model."""
+    model = read_table(spark, data_dir, "ftrl_state")
+    results = search_crosses(*_train_and_holdout(spark, data_dir), model, optimizer, len(CLICK_FIELDS))
+    schema = "field_a int, field_b int, crosses_kept bigint, holdout_loss double, base_loss double"
+    return report_table(spark, results, schema)
+
+
 def model_promotion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, optimizer: Ftrl = CHALLENGER_FTRL
 ) -> DataFrame:

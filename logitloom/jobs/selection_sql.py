@@ -66,6 +66,49 @@ FTRL_DAILY_BACKTEST = f"""{sql.training_in_turns(sql.run("ftrl", alpha=0.5), _DA
         ON before.iteration = day_number - 1
     JOIN steps ON steps.iteration = day_number"""
 
+
+def _crossed(rows: str) -> str:
+    """Each example with its ``margin``, once per pair of fields, with their ``joint`` value or null."""
+    return f"""
+        SELECT field_a, field_b, label, margin,
+            nullif(fields[field_a], '') || ',' || nullif(fields[field_b], '') AS joint
+        FROM ({sql.scored(f"SELECT *, fields AS kept FROM ({rows})", "ftrl_state", "label, kept AS fields")}), pairs"""
+
+
+FIELD_CROSS_SEARCH = f"""
+    WITH RECURSIVE
+    pairs AS (
+        SELECT CAST(a.range AS INTEGER) AS field_a, CAST(b.range AS INTEGER) AS field_b
+        FROM range(1, 9) AS a JOIN range(1, 9) AS b ON a.range < b.range
+    ),
+    lessons AS MATERIALIZED (SELECT * FROM ({_crossed(sql.EXAMPLES)}) WHERE joint IS NOT NULL),
+    states(iteration, field_a, field_b, joint, w, n, z) AS (
+        SELECT DISTINCT 0, field_a, field_b, joint, 0e0, 0e0, 0e0 FROM lessons
+        UNION ALL
+        SELECT iteration + 1, field_a, field_b, joint, if(stays, mean_w, 0), if(stays, mean_n, 0), if(stays, mean_z, 0)
+        FROM (
+            SELECT iteration, field_a, field_b, joint, avg(-next_z / (11 + 10 * sqrt(next_n))) AS mean_w,
+                avg(next_n) AS mean_n, avg(next_z) AS mean_z, abs(mean_w) > 1e-12 AS stays
+            FROM (
+                SELECT *, {sql.probability("margin + w")} - label AS g, n + g * g AS next_n,
+                    z + g - 10 * w * (sqrt(next_n) - sqrt(n)) AS next_z
+                FROM states JOIN lessons USING (field_a, field_b, joint)
+                WHERE iteration < 5
+            )
+            GROUP BY iteration, field_a, field_b, joint
+        )
+    ),
+    final AS MATERIALIZED (SELECT * FROM states WHERE iteration = 5 AND w <> 0)
+    SELECT field_a, field_b, coalesce(kept, 0) AS crosses_kept, holdout_loss, base_loss
+    FROM pairs
+    LEFT JOIN (SELECT field_a, field_b, count(*) AS kept FROM final GROUP BY ALL) USING (field_a, field_b)
+    LEFT JOIN (
+        SELECT field_a, field_b, avg({sql.log_loss("margin + coalesce(w, 0)")}) AS holdout_loss,
+            avg({sql.log_loss()}) AS base_loss
+        FROM ({_crossed(sql.HOLDOUT)}) LEFT JOIN final USING (field_a, field_b, joint)
+        GROUP BY ALL
+    ) USING (field_a, field_b)"""
+
 MODEL_PROMOTION = f"""{sql.training(sql.run("ftrl", alpha=1, rounds=10), sql.EXAMPLES)},
     champion AS (
         SELECT 'champion' AS model, (SELECT count(*) FROM ftrl_state) AS feature_count,

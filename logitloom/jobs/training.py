@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logitloom.functions.numbers import nan_to_null
@@ -14,10 +14,10 @@ from logitloom.ml import FtrlClassifier
 from logitloom.operators import archive
 from logitloom.operators.example_set import CachedExamples
 from logitloom.operators.examples import scorable
-from logitloom.operators.models import apply_changes
+from logitloom.operators.models import apply_changes, weight_steps
 from logitloom.operators.scoring import predict
 from logitloom.operators.training import HISTORY_SCHEMA, Fit, fit, fit_resumable, iterate, refit_changes, train
-from logitloom.operators.updates import Lane, training_round
+from logitloom.operators.updates import Lane, loss_totals, training_round
 from logitloom.operators.warehouse import PRICE_BAND_EDGES, click_examples, return_examples
 from logitloom.optimizers import Adadelta, Ftrl, Optimizer
 from logitloom.plans.checkpoints import new_folder
@@ -98,6 +98,22 @@ def adadelta_round(spark: SparkSession, data_dir: str, *, optimizer: Adadelta =
     return _single_pass(spark, data_dir, optimizer)
 
 
+def round_loss(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run one class-weighted pass of each optimizer from its stored state, and report its loss and how far it moves.
+
+    Writes each next state, before truncation, to ``ftrl`` and ``adadelta``. The same pass gives the loss.
+    """
+    folder, rows = output_folder(spark, output_dir), []
+    for optimizer in (WEIGHTED_FTRL, WEIGHTED_ADADELTA):
+        stored, totals = read_table(spark, data_dir, f"{optimizer.name}_state"), Observation()
+        proposed = training_round(read_table(spark, data_dir, "examples"), stored, optimizer, track_loss=True)
+        observed = proposed.observe(totals, *loss_totals()).select("feature", *optimizer.state_columns)
+        moves = weight_steps(stored, write_table(observed, f"{folder}/{optimizer.name}"))
+        rows.append((optimizer.name, *totals.get.values(), *moves.agg(F.count("*"), F.avg("step")).first()))
+    schema = "optimizer string, row_count bigint, mean_loss double, feature_count bigint, mean_step double"
+    return report_table(spark, rows, schema)
+
+
 def adadelta_round_admission(spark: SparkSession, data_dir: str, *, optimizer: Adadelta = SPARSE_ADADELTA) -> DataFrame:
     """Run one Adadelta pass on caller-named features, admitting unknown visitors and campaigns by chance."""
     examples, model = read_table(spark, data_dir, "named_examples"), read_table(spark, data_dir, "adadelta_state")
@@ -246,5 +262,5 @@ def _single_pass(spark: SparkSession, data_dir: str, optimizer: Optimizer) -> Da
 
 def _export(trained: Fit, output_dir: str | None) -> DataFrame:
     folder = output_folder(trained.model.sparkSession, output_dir)
-    write_model_text(trained.model, f"{folder}/model", trained.describe())
+    write_model_text(trained.model, folder, trained.describe())
     return trained.model

@@ -44,6 +44,21 @@ def _single_pass(run: str, state: str, second: str, third: str) -> str:
         GROUP BY feature"""
 
 
+def _pass_summary(optimizer: str, next_state: str, penalty: str) -> str:
+    """The class-weighted loss under a stored state, and how far the next state lies from it."""
+    examples = f"""
+        SELECT label, sum(w ORDER BY slot) AS margin, sum({penalty}) AS penalty
+        FROM ({sql.weighted(sql.EXAMPLES, f"{optimizer}_state")})
+        GROUP BY example, label"""
+    return f"""
+        SELECT '{optimizer}' AS optimizer, *
+        FROM (SELECT count(*) AS row_count, avg({sql.log_loss(weight="3")} + penalty) AS mean_loss FROM ({examples}))
+        POSITIONAL JOIN (
+            SELECT count(*) AS feature_count, avg(abs(moved.w - coalesce(stored.w, 0))) AS mean_step
+            FROM ({next_state}) AS moved LEFT JOIN {optimizer}_state AS stored USING (feature)
+        )"""
+
+
 FTRL_FIT = f"{sql.training(_FTRL, sql.EXAMPLES)} {_FTRL_MODEL}"
 
 ADADELTA_FIT = f"{sql.training(_ADADELTA, sql.EXAMPLES)} {_ADADELTA_MODEL}"
@@ -67,6 +82,9 @@ _BALANCED_RUN = f"""
     ) AS positive_weight)
     FROM ({sql.run("ftrl", l1=0.2, truncation=0.01)})"""
 
+ROUND_LOSS = f"""{_pass_summary("ftrl", FTRL_ROUND, "0")}
+    UNION ALL {_pass_summary("adadelta", ADADELTA_ROUND, "0.01e0 * abs(w) + 0.005e0 * w * w")}"""
+
 FTRL_FIT_CLASS_BALANCED = f"""{sql.training(_BALANCED_RUN, sql.EXAMPLES)}
     SELECT *, (SELECT positive_weight FROM runs) AS positive_weight FROM ({_FTRL_MODEL})"""
 

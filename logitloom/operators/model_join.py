@@ -77,7 +77,7 @@ def per_occurrence(examples: DataFrame, model: DataFrame | Sized, sums: Sums, na
     def in_place(slotted: Slotted) -> DataFrame:
         summed = slotted.rows.select("*", *slotted.totals(sums))
         exploded = summed.select(*passed_columns(examples), *sums, F.inline(slotted.occurrences()))
-        return exploded.where(F.col("feature").isNotNull())
+        return exploded.where(F.col("feature").isNotNull() | (F.col("slot") == 0))
 
     return join_model(examples, model, in_place, lambda joined: with_sums(joined, sums).drop(*ROW_KEY), named)
 

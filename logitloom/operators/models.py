@@ -44,6 +44,12 @@ def apply_changes(model: DataFrame, changes: DataFrame, keys: Sequence[str] = ("
     return merged.select(*keys, "current.*").dropna(how="all", subset=values)
 
 
+def weight_steps(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per ``feature`` of the later model, the absolute ``step`` of its weight, from 0 if the feature is new."""
+    joined = after.join(before.select("feature", F.col("w").alias("old_w")), "feature", "left")
+    return joined.select("feature", F.abs(F.col("w") - logistic.zero_if_unknown(F.col("old_w"))).alias("step"))
+
+
 def stack_weights(models: Mapping[str, DataFrame]) -> DataFrame:
     """Several models as one table of ``model_id, feature, w``, with their names as ids."""
     tagged = (model.select(F.lit(name).alias("model_id"), "feature", "w") for name, model in models.items())

@@ -155,17 +155,28 @@ def training_round(
     *,
     named: bool = False,
     admission: Admission | None = None,
+    track_loss: bool = False,
 ) -> DataFrame:
     """One lazy pass from a stored model, before truncation.
 
     Returns one row per ``feature`` of the usable examples: its ``occurrences``, how many of them were
-    ``admitted``, and the means of their proposals, null if none was.
+    ``admitted``, and the means of their proposals, null if none was. With ``track_loss``, a row also has its
+    shares of the pass's ``loss`` and ``examples``, which :func:`loss_totals` adds up. Named examples then get one
+    more row for these shares, with a null feature.
     """
     state = measure(model.select("feature", *optimizer.state_columns))
-    means = average_proposals(LazyExamples(examples, named=named, admission=admission), state, [Lane(optimizer)])
-    return means.where(F.col("feature").isNotNull()).select(
-        "feature", "occurrences", "admitted", *optimizer.state_columns
-    )
+    lazy = LazyExamples(examples, named=named, admission=admission)
+    means = average_proposals(lazy, state, [Lane(optimizer)], track_loss=track_loss)
+    return means if track_loss else means.where(F.col("feature").isNotNull())
+
+
+def loss_totals() -> tuple[Column, Column]:
+    """Aggregates over a :func:`training_round` that tracks its loss: the ``row_count`` and their ``mean_loss``.
+
+    Give them to ``observe`` to get them from the same pass that stores the next state.
+    """
+    rows = F.coalesce(F.sum("examples"), F.lit(0))
+    return rows.alias("row_count"), F.try_divide(F.sum("loss"), rows).alias("mean_loss")
 
 
 def advance(

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logitloom.functions.numbers import is_finite, parse_number
@@ -14,6 +14,11 @@ log = logging.getLogger(__name__)
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
+def field_string_of(line: Column) -> Column:
+    """Everything after a line's first tab, or null if it has none."""
+    return F.get(F.split(line, "\t", 2), 1)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each ``line``'s ``label``, ``features`` and ``problem``.
 
@@ -21,7 +26,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     tabs after the first belong to the field string.
     """
     head = F.substring_index("line", "\t", 1)
-    split = with_pinned_columns(lines, {"label": parse_number(head), "features": F.get(F.split("line", "\t", 2), 1)})
+    split = with_pinned_columns(lines, {"label": parse_number(head), "features": field_string_of(F.col("line"))})
     problem = F.when(F.col("features").isNull(), "no_tab").when(~is_finite(F.col("label")), "bad_label")
     judged = split.withColumn("problem", problem)
     return judged.withColumns({name: F.when(F.col("problem").isNull(), F.col(name)) for name in ("label", "features")})

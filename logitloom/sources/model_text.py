@@ -1,9 +1,13 @@
 """The exchange format of models: a feature and its three state values comma-joined, weight first.
 
 In a text file that is one line per feature, ``feature<TAB>w,acc1,acc2``. Numbers are written with as
-many digits as it takes to read the same double back.
+many digits as it takes to read the same double back. Lines of the form ``(feature,w,acc1,acc2)``, as Spark
+prints pairs, can be read too.
 """
 
+import json
+import time
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
@@ -12,11 +16,14 @@ from pyspark.sql import functions as F
 
 from logitloom.functions.numbers import is_finite, parse_number
 from logitloom.plans.barrier import with_pinned_columns
-from logitloom.sources.versions import VersionedTable
+from logitloom.sources.files import Folder
 
 # The three state values, where the optimizer is not known.
 STATE_VALUES = ("w", "acc1", "acc2")
 
+# Marks a model folder as written by this library. Readers of text pass over names that start with an underscore.
+_NOTES_FILE = "_model.json"
+
 # Characters that would not survive in a line of text, percent-encoded. The escape character is first.
 _ESCAPES = (("%", "%25"), ("\t", "%09"), ("\n", "%0A"), ("\r", "%0D"), ("\N{BYTE ORDER MARK}", "%EF%BB%BF"))
 
@@ -49,20 +56,54 @@ def parse_state(exported: DataFrame, names: Sequence[str] = STATE_VALUES) -> Dat
 
 def readable(parsed: DataFrame) -> DataFrame:
     """The parsed rows that have no problem, without their text."""
-    return parsed.where(F.col("problem").isNull()).drop("state", "problem")
+    return parsed.where(F.col("problem").isNull()).drop("line", "state", "problem")
+
+
+def write_model_text(
+    model: DataFrame, output_dir: str, notes: dict[str, Any] | None = None, name: str = "model"
+) -> str:
+    """Write a model as plain text files in the subfolder ``name``, and return that folder's path.
+
+    The files are written aside and swapped in when complete, so readers never see a mix of two models. The model that
+    they replace is kept under ``_replaced``. A subfolder that this function did not make is refused.
+    """
+    spark, draft = model.sparkSession, f"_draft-{uuid.uuid4().hex}"
+    output, current = Folder(spark, output_dir), Folder(spark, f"{output_dir}/{name}")
+    if current.exists() and not current.has(_NOTES_FILE):
+        raise FileExistsError(f"{output_dir}/{name} exists and is not a model folder of this library")
+    line = F.concat_ws("\t", _escape(F.col("feature")), "state")
+    export_state(model).select(line).write.text(f"{output_dir}/{draft}")
+    Folder(spark, f"{output_dir}/{draft}").add_text(_NOTES_FILE, json.dumps(notes or {}, indent=2))
+    if current.exists():
+        output.move(name, Folder(spark, f"{output_dir}/_replaced"), f"{name}-{time.time_ns()}")
+    output.move(draft, output, name)
+    return f"{output_dir}/{name}"
 
 
-def write_model_text(model: DataFrame, folder: str, notes: dict[str, Any] | None = None) -> None:
-    """Write a model as text. It replaces, all at once, any model that the folder held."""
-    line = F.concat_ws("\t", _escape(F.col("feature")), "state").alias("value")
-    VersionedTable(model.sparkSession, folder).publish(export_state(model).select(line), notes, file_format="text")
+def read_model_notes(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The notes that a model was written with."""
+    return json.loads(Folder(spark, folder).read_text(_NOTES_FILE))
 
 
 def read_model_text(spark: SparkSession, folder: str, names: Sequence[str] = STATE_VALUES) -> DataFrame:
-    """Read a folder's model as ``feature``, ``state`` and the columns of :func:`parse_state`."""
-    parts = F.split("value", "\t", 2)
-    lines = VersionedTable(spark, folder).read()
-    return parse_state(lines.select(_unescape(parts[0]).alias("feature"), F.get(parts, 1).alias("state")), names)
+    """Read any folder of model text as ``line``, ``feature``, ``state`` and the columns of :func:`parse_state`."""
+    line = F.col("value")
+    is_pair = line.startswith("(") & line.endswith(")")
+    parts = F.when(is_pair, F.split(F.substring(line, 2, F.length(line) - 2), ",", 2)).otherwise(F.split(line, "\t", 2))
+    feature = F.when(is_pair, parts[0]).otherwise(_unescape(parts[0]))
+    lines = spark.read.text(folder).select(line.alias("line"), feature.alias("feature"), F.get(parts, 1).alias("state"))
+    return parse_state(lines, names)
+
+
+def distinct_weights(parsed: DataFrame) -> DataFrame:
+    """``feature, w`` of the readable rows, once per feature. Of lines that disagree, the largest weight holds."""
+    return readable(parsed).groupBy("feature").agg(F.max("w").alias("w"))
+
+
+def pair_lines(exported: DataFrame) -> DataFrame:
+    """``feature, state`` rows as a ``line`` in the pair form, leaving out those that this form cannot hold."""
+    line = F.concat(F.lit("("), "feature", F.lit(","), F.coalesce("state", F.lit("")), F.lit(")"))
+    return exported.where(~F.col("feature").contains(",") & ~line.rlike("[\n\r]")).select(line.alias("line"))
 
 
 def _escape(text: Column) -> Column:

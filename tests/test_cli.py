@@ -78,3 +78,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_the_job_list_in_the_docs_is_current():
     documented = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text().replace("`", "")
     assert [name for name in JOBS if f"| {name} | {summary(name).replace('`', '')} |" not in documented] == []
+
+
+def test_log_files_are_scored_with_a_plain_folder_of_model_lines(spark, tmp_path):
+    for folder, text in (("model", "(1#a,0.5,2.0,-3.1E-4)\n(1#a,0.5,2.0,-3.1E-4)\nbias\t1,0,0\n"), ("log", "?\ta\n")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "part-0").write_text(text)
+    main(["score", "--text", "--model", f"{tmp_path}/model", "--input", f"{tmp_path}/log", "--output", f"{tmp_path}/s"])
+    assert [(row.line, row.margin) for row in spark.read.parquet(f"{tmp_path}/s").collect()] == [("?\ta", 1.5)]

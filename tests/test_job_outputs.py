@@ -8,7 +8,7 @@ from logitloom import Adadelta, Ftrl, InvalidSettings
 from logitloom.jobs import models, preparation, scoring, selection, training
 from logitloom.jobs.catalog import JOBS
 from logitloom.sources.model_groups import read_group_model
-from logitloom.sources.model_text import read_model_text, readable
+from logitloom.sources.model_text import read_model_notes, read_model_text, readable
 from logitloom.sources.tables import read_table
 from logitloom.sources.versions import VersionedTable
 from tests.support import plain
@@ -91,7 +91,7 @@ def test_a_fit_writes_its_model_and_reports_its_progress(spark, awkward_dir, out
     model = job(spark, awkward_dir, out, optimizer=optimizer, report_loss=True)
     assert rows_of(readable(read_model_text(spark, f"{out}/model"))) == rows_of(model)
     skipped = sum(not plain.is_usable(row) for row in read_rows(awkward_dir, "examples"))
-    assert VersionedTable(spark, f"{out}/model").latest().notes["skipped_rows"] == skipped
+    assert read_model_notes(spark, f"{out}/model")["skipped_rows"] == skipped
     assert f"{skipped} rows skipped" in reports.text and reports.text.count("mean loss") == 2
 
 
@@ -100,7 +100,8 @@ def test_a_rerun_from_text_replaces_the_model_and_the_quarantine(spark, tmp_path
         rows = [(number, "a.txt", line) for number, line in enumerate(lines)]
         data_dir = write_tables(tmp_path / name, {"example_lines": rows})
         training.ftrl_fit_text_files(spark, data_dir, out, optimizer=ONE_PASS)
-    assert rows_of(read_model_text(spark, f"{out}/model").select("feature")) == [("1#new",), ("bias",)]
+    lines = spark.read.text(f"{out}/model", recursiveFileLookup=True).collect()
+    assert sorted(line.value.split("\t")[0] for line in lines) == ["1#new", "bias"]
     assert rows_of(VersionedTable(spark, f"{out}/quarantine").read().select("line", "problem")) == [("cut", "no_tab")]
 
 
@@ -137,6 +138,19 @@ def test_scores_are_upserted_by_row_id(spark, tmp_path, out):
     assert VersionedTable(spark, f"{out}/scores").latest().notes["unreadable_model_rows"] == 1
 
 
+def test_scoring_from_model_files_sets_unreadable_lines_aside(spark, tmp_path, out):
+    # The damaged lines are made up for the test.
+    exports = [("1#a\t(%09)", "1,0,0"), ("1#a\t(%09)", "1,0,0"), ("1#b", "1,0,0)"), ("1#c,d", "1,0,0"), ("bias", None)]
+    tables = {
+        "model_exports": [(1, "ftrl", "1#b", "9,0,0"), *((2, "ftrl", *pair) for pair in exports)],
+        "example_lines": [(1, "f", "yes\ta\t(%09)"), (2, "f", "\tb"), (3, "f", "no tab")],
+    }
+    scores = scoring.score_from_model_files(spark, write_tables(tmp_path / "data", tables), out)
+    assert rows_of(scores) == [(1, pytest.approx(0.7310585786), 1), (2, 0.5, 0)]
+    assert rows_of(spark.read.parquet(f"{out}/quarantine/model").select("line")) == [("(1#b,1,0,0))",), ("(bias,)",)]
+    assert rows_of(spark.read.parquet(f"{out}/quarantine/examples")) == [(3, "f", "no tab")]
+
+
 def test_a_sweep_names_invalid_values_and_publishes_the_best_model(spark, awkward_dir, out, reports):
     results = selection.adadelta_settings_sweep(spark, awkward_dir, out).where("valid").collect()
     published = VersionedTable(spark, f"{out}/model").read()

@@ -45,6 +45,7 @@ def test_only_jobs_with_random_estimated_or_free_results_have_no_sql():
         "approx_score_quantiles",
         "approx_truncate_to_budget",
         "approx_vocabulary_growth",
+        "calibrated_predictions",
         "example_rebalance",
         "feature_admission",
         "ftrl_fit_admission",

@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 from itertools import product
 from statistics import fmean
 
+import numpy as np
 import pytest
 
 from logitloom.functions.numbers import NUMBER_PATTERN
-from logitloom.jobs import evaluation, models, preparation, profiling, selection
+from logitloom.jobs import evaluation, models, preparation, profiling, scoring, selection
 from logitloom.optimizers import OPTIMIZERS
 from logitloom.sources.bucket_edges import read_edges
 from logitloom.sources.tables import read_table
@@ -119,3 +120,25 @@ def test_tuning_gives_equal_rows_one_probability(spark, request, folder):
     assert sorted(row.row_id for row in predictions) == sorted(features)
     assert all(0 <= row.probability <= 1 for row in predictions)
     assert len({(features[key], probability) for key, probability in predictions}) == len(set(features.values()))
+
+
+def test_calibrated_probabilities_are_those_of_pooling_adjacent_violators(spark, any_dir):
+    weights = {row["feature"]: row["w"] for row in read_rows(any_dir, "ftrl_state")}
+
+    def score(row):
+        return round(sum(weights.get(feature, 0) for feature in plain.features_of(row["features"])), 6)
+
+    outcomes, pools = defaultdict(list), []
+    for row in filter(plain.is_usable, read_rows(any_dir, "examples")):
+        outcomes[score(row)].append(row["label"] > 0)
+    for _, clicks in sorted(outcomes.items()):
+        pools.append(np.array([sum(clicks), len(clicks), 1]))
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] > pools[-1][0] * pools[-2][1]:
+            pools.append(pools.pop() + pools.pop())
+    curve = np.array(sorted(outcomes)), [clicks / rows for clicks, rows, scores in pools for _ in range(scores)]
+    expected = {
+        row["row_id"]: pytest.approx(np.interp(score(row), *curve), abs=1e-9) if pools else None
+        for row in scorable_rows(any_dir, "holdout_examples")
+    }
+    predictions = scoring.calibrated_predictions(spark, any_dir).drop("raw_probability").collect()
+    assert len(predictions) == len(expected) and dict(predictions) == expected

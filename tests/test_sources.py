@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logitloom.sources.example_text import read_lines, write_lines
 from logitloom.sources.files import Folder
+from logitloom.sources.layers import LayeredTable, newest_by
 from logitloom.sources.model_groups import read_group_model, write_group_models
 from logitloom.sources.model_text import export_state, parse_state, read_model_text, readable, write_model_text
 from logitloom.sources.tables import append_new, write_table
@@ -49,6 +50,18 @@ def test_the_latest_of_many_versions_is_found_and_any_can_be_restored(spark, tmp
     assert rows_of(table.read()) == [(0,)]
 
 
+def test_small_upserts_leave_the_large_layer_unwritten_and_the_layers_few(spark, tmp_path):
+    table = LayeredTable(spark, str(tmp_path), newest_by("id"))
+    table.add(spark.range(50_000).withColumn("value", F.xxhash64("id")), {})
+    for update in range(6):
+        table.add(spark.range(update, 6, 1, 1).withColumn("value", F.lit(update).cast("long")), {"update": update})
+    *updates, _ = VersionedTable(spark, str(tmp_path)).history()
+    assert spark.read.parquet(*(version.path for version in updates)).count() < 60
+    assert table.notes()["update"] == 5 and len(table.notes()["layers_below"]) <= 2
+    assert rows_of(table.read(only=spark.range(6))) == [(key, key) for key in range(6)]
+    assert table.read().count() == 50_000
+
+
 def test_two_writers_cannot_add_the_same_record(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.add_text("1.json", "first")
@@ -84,8 +97,20 @@ def test_any_feature_and_any_double_survive_model_text(spark, tmp_path):
     texts = ["\N{BYTE ORDER MARK}first", "", "%", "%2509", "\r\n", "\0", "\N{LINE SEPARATOR}", "a,b"]
     model = {text: (5e-324, 1.7976931348623157e308, 2e-3) for text in texts + ODD_VALUES + LINE_BREAKING_VALUES}
     model |= {f"n{index}": (value, -value, 0.0) for index, value in enumerate(doubles)}
-    write_model_text(state(spark, model), str(tmp_path))
-    assert plain.as_model(readable(read_model_text(spark, str(tmp_path)))) == model
+    folder = write_model_text(state(spark, model), str(tmp_path))
+    assert plain.as_model(readable(read_model_text(spark, folder))) == model
+
+
+def test_a_new_model_replaces_the_old_one_and_nothing_else(spark, tmp_path):
+    (tmp_path / "mine").mkdir()
+    (tmp_path / "mine" / "notes.txt").write_text("keep me")
+    for weight in (1.0, 2.0):
+        folder = write_model_text(state(spark, {"bias": (weight, 0.0, 0.0)}), str(tmp_path))
+    assert rows_of(spark.read.text(folder)) == [("bias\t2.0,0.0,0.0",)]
+    with pytest.raises(FileExistsError, match="not a model folder"):
+        write_model_text(state(spark, {}), str(tmp_path), name="mine")
+    assert [file.read_text() for file in (tmp_path / "mine").iterdir()] == ["keep me"]
+    assert "".join(file.read_text() for file in tmp_path.glob("_replaced/*/part-*")) == "bias\t1.0,0.0,0.0\n"
 
 
 def test_damaged_states_get_the_first_problem_that_applies(spark):

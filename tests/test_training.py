@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logitloom import Adadelta, Ftrl, fit, training_round
 from logitloom.operators.training import SettingsChanged, fit_resumable, refit_changes
+from logitloom.operators.updates import loss_totals
 from logitloom.operators.warehouse import return_examples
 from logitloom.sources.tables import read_table
 from logitloom.sources.versions import VersionedTable
@@ -75,6 +76,21 @@ def test_ftrl_on_the_worked_example(spark, either_join):
     assert [entry.features_kept for entry in trained.progress] == [15, 18, 18, 18, 18]
 
 
+@pytest.mark.parametrize(
+    ("optimizer", "second_loss"), [(Ftrl(), 0.6476724031), (Adadelta(l1=0.01, l2=0.01, truncation=0.2), 0.2790326971)]
+)
+def test_a_single_pass_reports_its_loss_when_asked(spark, either_join, optimizer, second_loss):
+    model = state(spark, plain.train(encoded(SHOP), replace(optimizer, rounds=1)), optimizer.state_columns)
+    proposed = training_round(examples(spark, SHOP), model, optimizer, track_loss=True)
+    assert proposed.agg(*loss_totals()).first() == (6, pytest.approx(second_loss, abs=1e-9))
+
+
+def test_the_loss_of_a_pass_counts_named_examples_without_features(spark, either_join):
+    rows = examples(spark, [(1.0, ""), (0.0, "x")])
+    proposed = training_round(rows, state(spark, {}), Ftrl(), named=True, track_loss=True)
+    assert proposed.agg(*loss_totals()).first() == (2, pytest.approx(math.log(2)))
+
+
 def test_adadelta_on_the_worked_example(spark, either_join):
     trained = fit(examples(spark, SHOP), Adadelta(l1=0.01, l2=0.01, truncation=0.2), partitions=3, track_loss=True)
     plain.assert_model(trained.model, SHOP_ADADELTA)
