@@ -47,7 +47,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table, which may be empty or partitioned, with its columns in the schema's order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*(f"`{name}`" for name in schema.names))
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
