@@ -8,6 +8,7 @@ word pool their evidence.
 import math
 import string
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,33 @@ _BASE_WORDS = 50
 _OWNER_MASK = np.uint64(2**SLICE_ROW_BITS - 1)
 
 
-def find_markers(examples: Sized, corpus: DataFrame, max_candidates: int, max_markers: int) -> tuple[str, ...]:
+@dataclass(frozen=True)
+class Markers:
+    """Terms, and how often each occurs per word of the corpus."""
+
+    terms: Sequence[str] = ()
+    rates: Sequence[float] = ()
+
+    def strengths(self, texts: pa.Array) -> np.ndarray:
+        """For each text and marker: the occurrences beyond the usual, damped by the square root of the text's length.
+
+        So length alone makes no text stand out. A strength of 1 is one such occurrence in fifty words, or three in 850.
+        """
+        keys = _keys_of(self.terms)
+        strengths = [np.empty((0, len(keys)), np.float32)]
+        for words in map(_words, text_slices(texts)):
+            found = np.sort(_occurrences(words))
+            first, last = np.searchsorted(found, keys), np.searchsorted(found, keys | _OWNER_MASK, side="right")
+            excess = -np.outer(words.counts, self.rates)
+            for marker in np.flatnonzero(last > first):
+                owners = (found[first[marker] : last[marker]] & _OWNER_MASK).astype(np.intp)
+                excess[:, marker] += np.bincount(owners, minlength=len(excess))
+            damping = np.sqrt(2 * _BASE_WORDS / (words.counts + _BASE_WORDS))
+            strengths.append((excess.clip(min=0) * damping[:, None]).astype(np.float32))
+        return np.vstack(strengths)
+
+
+def find_markers(examples: Sized, corpus: DataFrame, max_candidates: int, max_markers: int) -> Markers:
     """The terms that the examples hold far more often than the whole corpus does, most significant first.
 
     Both have a ``text``, and the corpus includes the examples. The examples' most widespread terms are the
@@ -44,30 +71,13 @@ def find_markers(examples: Sized, corpus: DataFrame, max_candidates: int, max_ma
     repeated = counted.toDF("term", "texts").where("texts > 1")
     seen = repeated.orderBy(F.desc("texts"), "term").limit(max_candidates).toArrow()
     candidates = seen["term"].to_numpy()
-    counts = _count_candidates(corpus, _keys_of(candidates))
-    here, everywhere = seen["texts"].to_numpy() / (examples.rows + 1), counts[:-1] / (counts[-1] + 1)
+    texts, occurrences = _count_candidates(corpus, _keys_of(candidates))
+    here, everywhere = seen["texts"].to_numpy() / (examples.rows + 1), texts[:-1] / (texts[-1] + 1)
     g = 2 * examples.rows * (here * np.log(here / everywhere) + (1 - here) * np.log((1 - here) / (1 - everywhere)))
     odds_ratio = here * (1 - everywhere) / (everywhere * (1 - here))
     marked = np.flatnonzero((odds_ratio >= _MIN_ODDS_RATIO) & (g > math.log(len(candidates) + 1)))
-    return tuple(candidates[marked[np.argsort(-g[marked], kind="stable")[:max_markers]]])
-
-
-def marker_strengths(texts: pa.Array, markers: Sequence[str]) -> np.ndarray:
-    """For each text and marker: its occurrences, damped by the square root of the text's length.
-
-    A strength of 1 is one occurrence in fifty words, or three in 850.
-    """
-    keys = _keys_of(markers)
-    strengths = [np.empty((0, len(markers)), np.float32)]
-    for words in map(_words, text_slices(texts)):
-        occurrences = np.sort(_occurrences(words))
-        first, last = np.searchsorted(occurrences, keys), np.searchsorted(occurrences, keys | _OWNER_MASK, side="right")
-        counts = np.zeros((len(words.counts), len(markers)), np.float32)
-        for marker in np.flatnonzero(last > first):
-            owners = (occurrences[first[marker] : last[marker]] & _OWNER_MASK).astype(np.intp)
-            counts[:, marker] = np.bincount(owners, minlength=len(counts))
-        strengths.append(counts * np.sqrt(2 * _BASE_WORDS / (words.counts + _BASE_WORDS), dtype=np.float32)[:, None])
-    return np.vstack(strengths)
+    best = marked[np.argsort(-g[marked], kind="stable")[:max_markers]]
+    return Markers(tuple(candidates[best]), tuple(occurrences[best] / occurrences[-1]))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -113,21 +123,26 @@ def _count_all_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch({"term": pa.concat_arrays(names).take(firsts), "texts": counts})
 
 
-def _count_candidates(corpus: DataFrame, keys: np.ndarray) -> np.ndarray:
-    """How many texts of the corpus hold each candidate, followed by the number of all texts."""
+def _count_candidates(corpus: DataFrame, keys: np.ndarray) -> list[np.ndarray]:
+    """How many texts of the corpus hold each candidate, and how often it occurs. Last come all texts and all words."""
     order = np.argsort(keys)
     shared = share(corpus.sparkSession, keys[order])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.append(shared.value, np.iinfo(np.uint64).max)
-        totals = np.zeros(len(wanted), np.int64)
+        wanted = np.append(shared.value, ~np.uint64(0))
+        totals = np.zeros((2, len(wanted)), np.int64)
         for batch in batches:
             for words in map(_words, text_slices(batch["text"])):
-                held, counts = np.unique(sorted_distinct(_occurrences(words)) & ~_OWNER_MASK, return_counts=True)
+                found = _occurrences(words)
+                held, times = np.unique(found & ~_OWNER_MASK, return_counts=True)
+                _, holders = np.unique(sorted_distinct(found) & ~_OWNER_MASK, return_counts=True)
                 places = np.searchsorted(wanted, held)
-                totals[places[wanted[places] == held]] += counts[wanted[places] == held]
-            totals[-1] += len(batch)
-        yield pa.record_batch({"place": np.flatnonzero(totals), "texts": totals[totals > 0]})
-
-    summed = corpus.mapInArrow(count, "place long, texts long").groupBy("place").sum("texts").toArrow()
-    return np.bincount(np.append(order, len(keys))[summed[0].to_numpy()], summed[1].to_numpy(), len(keys) + 1)
+                hit = wanted[places] == held
+                totals[:, places[hit]] += holders[hit], times[hit]
+                totals[:, -1] += len(words.counts), len(words.owners)
+        places = np.flatnonzero(totals[0])
+        yield pa.record_batch({"place": places, "texts": totals[0, places], "times": totals[1, places]})
+
+    counted = corpus.mapInArrow(count, "place long, texts long, times long")
+    places, *sums = (column.to_numpy() for column in counted.groupBy("place").sum("texts", "times").toArrow())
+    return [np.bincount(np.append(order, len(keys))[places], values, len(keys) + 1) for values in sums]

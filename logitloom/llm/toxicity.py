@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from logitloom.llm.frames import require, spread
 from logitloom.llm.learning import descend, document_labels, sample_texts, sigmoid
-from logitloom.llm.markers import find_markers, marker_strengths
+from logitloom.llm.markers import Markers, find_markers
 from logitloom.plans.sizing import materialize
 
 _CLASSIFIERS = 3
@@ -39,12 +39,12 @@ _STRENGTH_STEP = 1 / 16
 class ToxicityModel:
     """A linear model on marker strengths. No weight is negative, so no choice of words can offset an insult."""
 
-    markers: tuple[str, ...]
+    markers: Markers
     weights: np.ndarray
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        strengths = marker_strengths(texts, self.markers)
+        strengths = self.markers.strengths(texts)
         rows, markers = np.nonzero(strengths)
         return sigmoid(np.bincount(rows, strengths[rows, markers] * self.weights[markers], len(texts)) + self.bias)
 
@@ -90,9 +90,9 @@ def fit_toxicity(
     confirmed = labelled.frame.where(F.col("label") >= 0.5)
     positives = materialize(sample_texts(documents, confirmed, max_examples, seed, key, text).select("text").distinct())
     corpus = spread(documents.select(F.col(text).alias("text")))
-    markers = find_markers(positives, corpus, max_candidates, max_markers) if positives.rows else ()
-    if not markers:
-        return ToxicityModel((), np.zeros(0), -math.inf)
+    markers = find_markers(positives, corpus, max_candidates, max_markers) if positives.rows else Markers()
+    if not markers.terms:
+        return ToxicityModel(markers, np.zeros(0), -math.inf)
 
     prior = prior or confirmed.count() / (labelled.rows + 1)
     toxic, unlabelled = (_count_patterns(texts, markers, max_examples, seed) for texts in (positives.frame, corpus))
@@ -145,12 +145,12 @@ def minimize_pu_risk(
     return weights, float(bias[0])
 
 
-def _count_patterns(texts: DataFrame, markers: tuple[str, ...], limit: int, seed: int) -> Patterns:
+def _count_patterns(texts: DataFrame, markers: Markers, limit: int, seed: int) -> Patterns:
     """The patterns of all texts: exact up to ``limit`` of them, then by priority sampling (Duffield et al. 2007)."""
 
     @F.arrow_udf("binary")
     def pattern(batch: pa.Array) -> pa.Array:
-        steps = np.rint(marker_strengths(batch, markers) / _STRENGTH_STEP).clip(max=255).astype(np.uint8)
+        steps = np.rint(markers.strengths(batch) / _STRENGTH_STEP).clip(max=255).astype(np.uint8)
         return pa.array([row.tobytes() for row in steps], pa.binary())
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "pattern"), 11) + 1) / 2.0**53

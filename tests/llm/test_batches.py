@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from logitloom.llm.batches import split_words, text_slices
 from logitloom.llm.hilbert import hilbert_keys
-from logitloom.llm.markers import marker_strengths
+from logitloom.llm.markers import Markers
 from logitloom.llm.shingles import shingle_sets
 from logitloom.llm.tokens import ChunkEncoder, load_encoder
 from tests.llm.corpus import ODD_ROWS, prose
@@ -46,9 +46,10 @@ def test_shingles_ignore_ascii_case_and_spacing_but_not_order():
     assert sets[0] == sets[1] and sets[2] != sets[3] and sets[4] != sets[5]
 
 
-def test_a_stem_counts_short_endings_only():
+def test_a_stem_counts_short_endings_only_and_the_usual_rate_is_taken_off():
     text = "Grump, GRUMPS (grumpé) grumpiness" + " x" * 46
-    assert marker_strengths(pa.array([text, None]), ["grump", "grump*", "other"]).tolist() == [[1, 2, 0], [0, 0, 0]]
+    markers = Markers(("grump", "grump*", "x", "other"), (0, 0, 0.5, 0.1))
+    assert markers.strengths(pa.array([text, None])).tolist() == [[1, 2, 21, 0], [0, 0, 0, 0]]
 
 
 @pytest.mark.parametrize(("axes", "bits"), [(2, 4), (3, 3), (4, 3)])

@@ -79,7 +79,7 @@ def test_toxicity_is_learned_from_confirmed_documents_alone_and_scores_odd_rows(
     table = with_clashes(documents(spark, [*made, *ODD_ROWS, (99, prose(0, 20_000) + " snarfy" * 300, "a")]), "score")
     model = fit_toxicity(table, labels, prior=0.25, max_examples=20)
     rows = score_toxicity(table, model).collect()
-    assert "snarf*" in model.markers and len(rows) == len(made) + len(ODD_ROWS) + 1
+    assert "snarf*" in model.markers.terms and len(rows) == len(made) + len(ODD_ROWS) + 1
     assert {row.doc_id for row in rows if row.score >= 0.5} == {99, *range(100, 300, 4)}
     assert {row.score for row in rows if not row.text} == {min(row.score for row in rows)}
     assert_clashes_kept(rows)
@@ -95,4 +95,4 @@ def test_a_model_from_empty_tables_rejects_nothing(spark, fit, score, expected):
 
 
 def test_confirmed_documents_without_words_give_no_markers(spark):
-    assert fit_toxicity(documents(spark, ODD_ROWS[:4]), frame(spark, [(1, 0, 1), (2, 0, 1)], LABELS)).markers == ()
+    assert not fit_toxicity(documents(spark, ODD_ROWS[:4]), frame(spark, [(1, 0, 1), (2, 0, 1)], LABELS)).markers.terms
