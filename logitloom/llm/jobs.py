@@ -19,7 +19,7 @@ from logitloom.llm.packing import pack_documents
 from logitloom.llm.quality import fit_quality, score_quality
 from logitloom.llm.sharding import write_shards
 from logitloom.llm.toxicity import fit_toxicity, score_toxicity
-from logitloom.llm.urls import ALLOW, BLOCK, Rule, judge_pages
+from logitloom.llm.urls import ALLOW, BLOCK, Rule, host_links, judge_pages
 from logitloom.plans.checkpoints import new_folder
 from logitloom.sources.tables import read_table
 
@@ -121,7 +121,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the site rules, or else by the trust and distrust that reach its host."""
-    judged = judge_pages(read_table(spark, data_dir, "pages"), URL_RULES)
+    pages = read_table(spark, data_dir, "pages")
+    judged = judge_pages(pages.select("page_id", "url"), URL_RULES, host_links(pages))
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 

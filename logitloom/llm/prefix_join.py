@@ -8,7 +8,7 @@ A family of n near copies has n squared such pairs, so pairs never become rows.
 blocks of bounded size. Spark joins groups with blocks on their tokens and sends each set to the blocks where it may
 have a partner; a task then finishes the join for one *tile*, the sets that two blocks send each other.
 
-Components need only n of those links. So a first round joins small random parts of each family, which connects
+Components need only n of those links. So a trial pass joins small random parts of each family, which connects
 nearly all of it at linear cost. The full join then skips everything that is connected by now.
 """
 
@@ -34,7 +34,7 @@ _LEAST_TOKENS = 2**9
 # From this many sets on, a token or a component is crowded.
 _CROWD = 32
 
-# In the first round a set is tried under this many crowded tokens, so that the parts of a family overlap.
+# In the trial pass a set is tried under this many crowded tokens, so that the parts of a family overlap.
 _TRIALS = 3
 
 

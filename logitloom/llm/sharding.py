@@ -21,6 +21,9 @@ from logitloom.sources.tables import write_table
 
 DEFAULT_BUCKET_BYTES = 64 * 2**20
 
+# The memory that working out a bucket's order takes for each of its records.
+_SHUFFLE_BYTES_PER_ROW = 200
+
 # Records are counted by this many leading bits of their hash, so one scan serves any number of buckets.
 _CELL_BITS = 26
 
@@ -52,7 +55,7 @@ def shuffle_into_shards(
     drawn = drawn.withColumn("cell", F.shiftrightunsigned("draw", 64 - _CELL_BITS))
     cells = checkpoint(drawn.groupBy("cell").agg(F.count("*").alias("rows"), F.sum("size").alias("size")))
     total, size = (value or 1 for value in cells.agg(F.sum("rows"), F.sum("size")).first())
-    buckets = max(min(shards, total), math.ceil(size / bucket_bytes))
+    buckets = max(min(shards, total), math.ceil((size + total * _SHUFFLE_BYTES_PER_ROW) / bucket_bytes))
     bucket = F.shiftright(F.col("cell") * buckets, _CELL_BITS).cast("int").alias("bucket")
 
     arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("draw")) - 1

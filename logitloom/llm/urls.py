@@ -39,28 +39,28 @@ class Rule:
 def judge_pages(
     pages: DataFrame,
     rules: Sequence[Rule],
+    links: DataFrame,
     *,
     min_distrust: float = 0.01,
     distrust_ratio: float = 2.0,
     damping: float = 0.85,
     tolerance: float = 1e-3,
     url: str = "url",
-    html: str = "html",
 ) -> DataFrame:
     """Add ``host``, ``path``, the longest fitting ``rule``, the ``verdict``, and the host's ``trust`` and ``distrust``.
 
-    A page without a rule is blocked if its host's distrust reaches ``min_distrust`` and is more than
-    ``distrust_ratio`` times its trust. A wholly blocked host starts with a distrust of ``1 - damping``, whatever
-    the size of the graph. Of two equally long rules, a blocking one wins.
+    ``links`` is the graph of :func:`host_links`. A page without a rule is blocked if its host's distrust reaches
+    ``min_distrust`` and is more than ``distrust_ratio`` times its trust. A wholly blocked host starts with a distrust
+    of ``1 - damping``, whatever the size of the graph. Of two equally long rules, a blocking one wins.
 
-    A url that is null or has no ``://`` has an empty host and path, no standing, and is allowed. Null html has no
-    links, and html of any length is read whole. Every row gives one row, so repeated rows repeat and an empty
-    table stays empty. Other columns pass through, null or not; one that has the name of a result column is replaced.
+    A url that is null or has no ``://`` has an empty host and path, no standing, and is allowed. Urls of any
+    length are read whole. Every row gives one row, so repeated rows repeat and an empty table stays empty. Other
+    columns pass through, null or not; one that has the name of a result column is replaced.
     """
     require(all(rule.verdict in (ALLOW, BLOCK) and rule.host for rule in rules), "a rule needs a verdict and a host")
     parsed = with_pinned_columns(wrap(pages, url=F.col(url)), {"host": host_of("url"), "path": path_of("url")})
     ruled = parsed.withColumn("fit", _longest_fit(rules))
-    standing = host_standing(host_links(pages, url=url, html=html), _seeds(ruled), damping=damping, tolerance=tolerance)
+    standing = host_standing(links, _seeds(ruled), damping=damping, tolerance=tolerance)
     rated = lookup(ruled, materialize(standing), ["host"]).fillna(0.0, ["trust", "distrust"])
     shunned = (F.col("distrust") >= min_distrust) & (F.col("distrust") > distrust_ratio * F.col("trust"))
     verdict = F.coalesce("fit.verdict", F.when(shunned, BLOCK).otherwise(ALLOW))
@@ -79,7 +79,10 @@ def path_of(url: Column | str) -> Column:
 
 
 def host_links(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
-    """The distinct pairs of ``host`` and another ``target`` host that one of its pages has an anchor to."""
+    """The distinct pairs of ``host`` and another ``target`` host that one of its pages has an anchor to.
+
+    A page with null html or without a host has no links, and html of any length is read whole.
+    """
     targets = F.array_distinct(F.regexp_extract_all(html, F.lit(_LINKED_HOST), 1))
     links = pages.select(host_of(url).alias("host"), F.explode(targets).alias("target"))
     links = links.withColumn("target", ascii_lower(F.col("target"))).distinct()

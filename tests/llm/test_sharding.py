@@ -35,14 +35,14 @@ def test_traced_items_end_where_swapping_puts_them(spark):
 
 def test_the_order_is_random_repeatable_and_spreads_a_group_of_copies(spark):
     table = spark.range(6001).withColumn("text", F.greatest("id", F.lit(1999)).cast("string"))
-    shuffled = shuffle_into_shards(table, 4, bucket_bytes=30_000)
+    shuffled = shuffle_into_shards(table, 4, bucket_bytes=150_000)
     rows = sorted(shuffled.collect())
     assert_even_and_gapless(rows, 4)
     assert_native_and_no_pairs(shuffled)
     assert all(430 < count < 570 for count in Counter(row.shard for row in rows[:2000]).values())
     assert abs(np.corrcoef([row.id for row in rows], [row.slot for row in rows])[0, 1]) < 0.05
-    assert sorted(shuffle_into_shards(table.repartition(3), 4, bucket_bytes=30_000).collect()) == rows
-    assert sorted(shuffle_into_shards(table, 4, seed=1, bucket_bytes=30_000).collect()) != rows
+    assert sorted(shuffle_into_shards(table.repartition(3), 4, bucket_bytes=150_000).collect()) == rows
+    assert sorted(shuffle_into_shards(table, 4, seed=1, bucket_bytes=150_000).collect()) != rows
 
 
 def test_the_job_describes_the_written_files(spark, tiny_dir, tmp_path):

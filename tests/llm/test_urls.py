@@ -78,13 +78,14 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts_unless_trust_outweighs
     links = {"good": ["vouched"], "spam": ["victim"], "fan": ["spam"], "vouched": ["spam"]}
     links |= {"far": ["fan"], "victim": []}
     rows = [(0, f"http://{host}.test/", "".join(f'<a href="//{to}.test">' for to in links[host])) for host in links]
-    judged = judge_pages(frame(spark, rows, SCHEMA), [Rule(ALLOW, "good.test"), Rule(BLOCK, "spam.test")])
+    pages = frame(spark, rows, SCHEMA)
+    judged = judge_pages(pages, [Rule(ALLOW, "good.test"), Rule(BLOCK, "spam.test")], host_links(pages))
     assert {row.host for row in judged.collect() if row.verdict == BLOCK} == {"spam.test", "fan.test", "far.test"}
 
 
 def test_odd_rows_are_each_judged(spark):
     pages = with_clashes(frame(spark, [(None, None, None), *[(1, "http://a.com/de/", "")] * 2], SCHEMA), "host", "fit")
-    rows = judge_pages(pages, jobs.URL_RULES).collect()
+    rows = judge_pages(pages, jobs.URL_RULES, host_links(pages)).collect()
     assert sorted((row.host, row.verdict) for row in rows) == [("", ALLOW), ("a.com", BLOCK), ("a.com", BLOCK)]
     assert_clashes_kept(rows)
-    assert judge_pages(pages.limit(0), []).collect() == []
+    assert judge_pages(pages.limit(0), [], host_links(pages.limit(0))).collect() == []
