@@ -29,7 +29,11 @@ def state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every example its linear score under the Adadelta model, and say how many weights went into it."""
     examples = scorable(read_table(spark, data_dir, "examples")).select("row_id", "features")
-    sums = {"margin": scoring.weight, "feature_count": lambda _: F.lit(1), "known_features": scoring.one_if_known}
+    sums = {
+        "margin": scoring.weight,
+        "feature_count": lambda occurrence: occurrence("feature").isNotNull().cast("int"),
+        "known_features": scoring.one_if_known,
+    }
     scored = per_example(examples, scoring.weights_of(read_table(spark, data_dir, "adadelta_state")), sums)
     return scored.withColumns({name: F.col(name).cast("int") for name in ("feature_count", "known_features")})
 

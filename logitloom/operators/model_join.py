@@ -9,7 +9,7 @@ are then grouped within their block. Both ways give the same rows.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,7 +29,7 @@ DEFAULT_USUAL_FIELDS = 10
 # One feature of an example. It gives, by name, its ``slot``, its ``feature`` and the model's columns, null if unknown.
 Occurrence = Callable[[str], Column]
 
-# Named terms, each to be added up over the occurrences of an example. A term must not be null.
+# Named terms, each to be added up over the occurrences of an example. A term is never null, and 0 for a null feature.
 Sums = Mapping[str, Callable[[Occurrence], Column]]
 
 
@@ -43,20 +43,17 @@ class Slotted:
 
     def totals(self, sums: Sums) -> list[Column]:
         """Each sum under its name."""
-        slots = [self._columns(slot) for slot in range(self.slots)]
-        filled = [(slot["feature"].isNotNull(), slot.__getitem__) for slot in slots]
-        return [
-            reduce(add, (F.when(present, term(occurrence)).otherwise(0) for present, occurrence in filled)).alias(name)
-            for name, term in sums.items()
-        ]
+        slots = [cache(partial(_slot_column, slot)) for slot in range(self.slots)]
+        return [reduce(add, map(term, slots)).alias(name) for name, term in sums.items()]
 
     def occurrences(self) -> Column:
         """An array with a struct per slot. Where a field is missing, its ``feature`` is null."""
-        slots = (self._columns(slot).items() for slot in range(self.slots))
-        return F.array(*(F.struct(*(value.alias(name) for name, value in slot)) for slot in slots))
 
-    def _columns(self, slot: int) -> dict[str, Column]:
-        return {"slot": F.lit(slot), **{name: F.col(f"_{slot}_{name}") for name in ("feature", *self.values)}}
+        def struct(slot: int) -> str:
+            fields = (f"{_slot_name(slot, name)} AS {name}" for name in ("feature", *self.values))
+            return f"struct({slot} AS slot, {', '.join(fields)})"
+
+        return F.expr(f"array({', '.join(map(struct, range(self.slots)))})")
 
 
 def per_example(examples: DataFrame, model: DataFrame | Sized, sums: Sums, named: bool = False) -> DataFrame:
@@ -134,13 +131,22 @@ def group_by_example(joined: DataFrame, passed: Sequence[str], sums: Sums) -> Da
 
 def _join_slots(rows: DataFrame, model: DataFrame, width: int, named: bool) -> Slotted:
     """Slot 0 is for the intercept. The joins differ only in their names, so Spark broadcasts the model once."""
-    features = [F.lit(None if named else encoding.BIAS).cast("string")]
+    features = ["CAST(NULL AS STRING)" if named else f"'{encoding.BIAS}'"]
     for position in range(1, width + 1):
-        value = F.get("features", position - 1)
-        features.append(F.when(value != "", value if named else encoding.feature_name(F.lit(position), value)))
+        value, prefix = f"get(features, {position - 1})", "" if named else f"{position}{encoding.POSITION_MARK}"
+        features.append(f"if({value} = '', NULL, concat('{prefix}', {value}))")
     # From a generator, the intercept is no constant to the optimizer, which would turn its join into a nested loop.
-    joined = with_pinned_columns(rows, {f"_{slot}_feature": feature for slot, feature in enumerate(features)})
+    joined = with_pinned_columns(rows, {_slot_name(slot, "feature"): F.expr(sql) for slot, sql in enumerate(features)})
+    shared, columns = F.broadcast(model), model.columns
     for slot in range(width + 1):
-        own_copy = model.toDF(*(f"_{slot}_{name}" for name in model.columns))
-        joined = joined.join(F.broadcast(own_copy), f"_{slot}_feature", "left")
-    return Slotted(joined, width + 1, [name for name in model.columns if name != "feature"])
+        own_copy = shared.toDF(*(_slot_name(slot, name) for name in columns))
+        joined = joined.join(own_copy, _slot_name(slot, "feature"), "left")
+    return Slotted(joined, width + 1, [name for name in columns if name != "feature"])
+
+
+def _slot_name(slot: int, name: str) -> str:
+    return f"_{slot}_{name}"
+
+
+def _slot_column(slot: int, name: str) -> Column:
+    return F.lit(slot) if name == "slot" else F.col(_slot_name(slot, name))
