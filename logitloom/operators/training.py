@@ -153,7 +153,7 @@ class ServedModel:
     """
 
     def __init__(self, folder: str, initial: DataFrame, optimizer: Optimizer):
-        self._table = LayeredTable(initial.sparkSession, folder, newest_by("feature"))
+        self._table = LayeredTable(initial.sparkSession, folder, newest_by("feature"), live=F.isnotnull("w"))
         self._optimizer = optimizer
         if self._table.notes() is None:
             self._table.add(initial.select("feature", *optimizer.state_columns), {})
@@ -165,7 +165,7 @@ class ServedModel:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current model, or ``only`` the features that a frame lists."""
-        return self._table.read(only).where(F.col("w").isNotNull())
+        return self._table.read(only)
 
     def learn(self, examples: DataFrame, notes: dict[str, Any]) -> None:
         """Make one pass over new examples and publish what it changes. Without a usable one, nothing is published."""

@@ -89,11 +89,6 @@ def walk(frame: DataFrame, *order: str) -> Iterator[Row]:
     return frame.orderBy(*order).toLocalIterator()
 
 
-def list_values(frame: DataFrame, column: str) -> list:
-    """The distinct values of a column that has few, such as a day, in ascending order."""
-    return [row[0] for row in walk(frame.select(column).distinct(), column)]
-
-
 def report_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few computed figures as a frame. Passing them as Arrow starts no Python workers."""
     struct = T.StructType.fromDDL(schema)
