@@ -9,7 +9,8 @@ blocks of bounded size. Spark joins groups with blocks on their tokens and sends
 have a partner; a task then finishes the join for one *tile*, the sets that two blocks send each other.
 
 Components need only n of those links. So a trial pass joins small random parts of each family, which connects
-nearly all of it at linear cost. The full join then skips everything that is connected by now.
+nearly all of it at linear cost. The full join then skips everything that is connected by now. Against a very large
+family it goes in widening passes, so that only sets that link with almost none of it have to meet all of it.
 """
 
 from collections.abc import Callable
@@ -29,7 +30,7 @@ from logitloom.plans.sizing import materialize
 
 # A block holds about this many tokens, and every set counts as at least the smaller number.
 _BLOCK_TOKENS = 2**19
-_LEAST_TOKENS = 2**9
+_LEAST_TOKENS = 2**13
 
 # From this many sets on, a token or a component is crowded.
 _CROWD = 32
@@ -37,6 +38,10 @@ _CROWD = 32
 # In the trial pass a set is tried under this many crowded tokens, so that the parts of a family overlap.
 _TRIALS = 3
 
+# How many blocks of a family a block meets at first, and by what factor that grows until it is all of them.
+_FIRST_BREADTH = 128
+_WIDENING = 16
+
 
 class GroupedPrefixJoin:
     """The join of stored ``node, size, shared`` rows, as :func:`logitloom.llm.shingles.ordered_sets` gives them.
@@ -63,14 +68,21 @@ class GroupedPrefixJoin:
 
     def components(self) -> DataFrame:
         """``node, component`` for every linked node but the smallest of each component, which names it."""
-        rough = connected_components(self._joined(self._trial_tiles(), spanning_links, "a long, b long"))
-        missing = materialize(self._joined(self._all_tiles(rough), spanning_links, "a long, b long"))
-        return connected_components(rough.union(missing.frame)) if missing.rows else rough
+        connected = connected_components(self._joined(self._trial_tiles(), spanning_links, "a long, b long"))
+        breadth = _FIRST_BREADTH
+        while True:
+            members = self._families(connected)
+            found = materialize(self._joined(self._tiles(members, breadth), spanning_links, "a long, b long"))
+            if found.rows:
+                connected = connected_components(connected.union(found.frame))
+            if breadth >= (members.agg(F.max("blocks")).first()[0] or 0):
+                return connected
+            breadth *= _WIDENING
 
     def links(self) -> DataFrame:
         """Every similar pair of nodes once, as ``a, b, similarity``."""
-        unconnected = self._sets.select("node", F.col("node").alias("component")).limit(0)
-        return self._joined(self._all_tiles(unconnected), all_links, "a long, b long, similarity double")
+        members = self._families(self._sets.select("node", F.col("node").alias("component")).limit(0))
+        return self._joined(self._tiles(members, breadth=2**40), all_links, "a long, b long, similarity double")
 
     def _postings(self, groups: DataFrame) -> DataFrame:
         """A row per group and prefix ``token``.
@@ -87,9 +99,11 @@ class GroupedPrefixJoin:
         tried = self._sets.select("node", "group", "size", "shared").join(self._busiest, "group")
         return tried.withColumns({"component": F.col("node"), "block": block, "partner": block})
 
-    def _all_tiles(self, connected: DataFrame) -> DataFrame:
-        """Each set once for every block in which, by the filters, it may have a partner of another component."""
-        members = self._families(connected)
+    def _tiles(self, members: DataFrame, breadth: int) -> DataFrame:
+        """Each set once for every block in which, by the filters, it may have a partner of another component.
+
+        Where either family has more than ``breadth`` blocks, only evenly spaced pairs of their blocks meet.
+        """
         parts = members.select("group", "component", "family", "blocks").distinct()
         postings = self._postings(checkpoint(parts.join(self._groups, "group")))
         sole_component = F.when(F.min("component") == F.max("component"), F.min("component"))
@@ -106,10 +120,13 @@ class GroupedPrefixJoin:
             .distinct()
         )
         visitors = members.join(checkpoint(meetings), ["group", "component"])
+        index = F.pmod(F.xxhash64("node"), "blocks")
+        stride = quotient_up(F.greatest("blocks", "other_blocks"), breadth)
+        first, last = index % stride, F.col("other_blocks") - 1
         return (
             visitors.join(self._sets.select("node", "size", "shared"), "node")
-            .withColumn("block", F.xxhash64("family", F.pmod(F.xxhash64("node"), "blocks")))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+            .withColumn("block", F.xxhash64("family", index))
+            .withColumn("partner", F.explode(F.when(first <= last, F.sequence(first, last, stride))))
             .withColumn("partner", F.xxhash64("other_family", "partner"))
         )
 

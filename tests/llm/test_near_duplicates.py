@@ -47,6 +47,7 @@ def borderline_texts():
 @pytest.mark.parametrize(("width", "threshold", "session"), [(4, "0.85", {}), (3, "0.7", NO_BROADCAST)])
 def test_links_and_classes_are_those_of_all_pairs_in_small_blocks(spark, monkeypatch, width, threshold, session):
     monkeypatch.setattr(prefix_join, "_BLOCK_TOKENS", 12 * prefix_join._LEAST_TOKENS)
+    monkeypatch.setattr(prefix_join, "_FIRST_BREADTH", 3)
     texts = borderline_texts()
     sets = [shingles(text, width) for text in texts]
     pairs, least = combinations(range(len(texts)), 2), Fraction(threshold)
