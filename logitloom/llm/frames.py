@@ -11,6 +11,9 @@ from logitloom.plans.sizing import file_bytes
 
 ROW = "row"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * 2**20
+
 _SMALLEST_TASK_BYTES = 256 * 2**10
 _SMALL_FILE_BYTES_PER_CORE = 4 * 2**20
 
@@ -52,6 +55,15 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(tasks_for(spark, size, _SMALL_FILE_BYTES_PER_CORE))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session has chosen a limit.
+
+    Its default suits short rows. With documents, each task would hold several copies of up to 64 MB outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with the code of its class, which executors may lack."""
 

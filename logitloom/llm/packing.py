@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from logitloom.functions.numbers import quotient
 from logitloom.llm.batches import cut_bytes, offsets_of, raw_bytes, scramble, text_slices
-from logitloom.llm.frames import require, share, spread, tasks_for
+from logitloom.llm.frames import bound_batches, require, share, spread, tasks_for
 from logitloom.llm.hilbert import hilbert_keys
 from logitloom.llm.tokens import TokenEncoder, load_encoder
 from logitloom.plans.checkpoints import new_folder
@@ -55,6 +55,7 @@ def pack_documents(
     encoder = load_encoder(tokenizer_path)
     require(sequence_length > 0, "sequence_length must be above 0")
     require(0 <= end_id < encoder.id_limit, "end_id must be an id of the tokenizer")
+    bound_batches(spark)
     texts = spread(documents.select(F.col(key).alias("id"), F.col(text).alias("text")))
     stored = materialize(
         _tokenized(texts, encoder, end_id, seed), lambda frame: write_table(frame, new_folder(spark, "tokens"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logitloom.llm.frames import require, share, spread
+from logitloom.llm.frames import bound_batches, require, share, spread
 from logitloom.llm.learning import descend, document_labels, sample_texts, sigmoid
 from logitloom.llm.word_vectors import SUMMARY_LENGTH, learn_contexts, summarize
 
@@ -74,6 +74,7 @@ def fit_quality(
     Without any example, as for empty tables, the model scores every text 0.5.
     """
     require(max_examples > 0, "max_examples must be above 0")
+    bound_batches(documents.sparkSession)
     contexts = learn_contexts(spread(documents.select(F.col(text).alias("text"))))
     sample = sample_texts(documents, document_labels(documents, labels, label, key), max_examples, seed, key, text)
     summaries, targets = _summarize_examples(sample, contexts)
@@ -91,6 +92,7 @@ def score_quality(documents: DataFrame, model: QualityModel, *, text: str = "tex
     whole. Every row gives one row, so repeated rows repeat and an empty table stays empty. Other columns pass
     through, null or not; one named like ``output`` is replaced.
     """
+    bound_batches(documents.sparkSession)
     shared = share(documents.sparkSession, model)
 
     @F.arrow_udf("double")

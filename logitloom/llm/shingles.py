@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from logitloom.llm.batches import cut_bytes, offsets_of, raw_bytes, scramble, sorted_distinct, split_words, text_slices
 from logitloom.llm.columns import or_empty
-from logitloom.llm.frames import tasks_for
+from logitloom.llm.frames import bound_batches, tasks_for
 
 _LOWER_CASE = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
@@ -36,6 +36,7 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction, block_bytes:
     ``shared`` lists, rarest first, the 64-bit hashes of the shingles that another text may hold too. It is left
     empty if they are too few for a similarity of ``threshold`` with anything.
     """
+    bound_batches(texts.sparkSession)
     size = texts.agg(F.sum(F.octet_length(or_empty("text")) + 64)).first()[0] or 0
     count = tasks_for(texts.sparkSession, size, block_bytes)
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logitloom.llm.frames import require, spread
+from logitloom.llm.frames import bound_batches, require, spread
 from logitloom.llm.learning import descend, document_labels, sample_texts, sigmoid
 from logitloom.llm.markers import Markers, find_markers
 from logitloom.plans.sizing import materialize
@@ -86,6 +86,7 @@ def fit_toxicity(
     """
     require(prior is None or 0 < prior < 1, "prior must be between 0 and 1")
     require(min(max_examples, max_candidates, max_markers) > 0, "all bounds must be above 0")
+    bound_batches(documents.sparkSession)
     labelled = materialize(document_labels(documents, labels, label, key))
     confirmed = labelled.frame.where(F.col("label") >= 0.5)
     positives = materialize(sample_texts(documents, confirmed, max_examples, seed, key, text).select("text").distinct())
@@ -114,6 +115,7 @@ def score_toxicity(
     any length are read whole. Every row gives one row, so repeated rows repeat and an empty table stays empty.
     Other columns pass through, null or not; one named like ``output`` is replaced.
     """
+    bound_batches(documents.sparkSession)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
