@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 
 from logitloom.functions.arrays import constant, let
 from logitloom.functions.numbers import quotient
-from logitloom.llm.columns import ascii_lower, or_empty
+from logitloom.llm.columns import or_empty
 from logitloom.llm.frames import require, spread, unwrap, wrap
 from logitloom.llm.license_templates import TEMPLATES, Template
 
 # Runs of digits, a to z and anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = "[a-z0-9\x80-\U0010ffff]+"
+
+# The one character beyond ASCII that lower-casing would turn into an ASCII letter, and what stands in for it.
+_KELVIN, _NOT_K = "\N{KELVIN SIGN}", "\N{REPLACEMENT CHARACTER}"
 
 # Not a word, so it can stand for "any document" among the document counts.
 _ANY = ""
@@ -36,8 +39,7 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     """Add ``n_words`` and ``notices``: every match as ``word, label, score``, in the order of the text.
 
     ``word`` is where the match starts, counted from 0, and ``score`` the share of the template's IDF weight that
-    was found. The case of A to Z and all ASCII punctuation are ignored. Templates that match at the same place are
-    all listed, by label.
+    was found. Case and ASCII punctuation are ignored. Templates that match at the same place are all listed, by label.
 
     A null or empty text has no words and no notices. Texts of any length are read whole. Every row gives one row,
     so repeated rows repeat and an empty table stays empty. Other columns pass through, null or not; one that has
@@ -47,14 +49,15 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     for template in templates:
         usable = bool(_split(template.text)) and 0 < template.coverage <= 1 and template.slack >= 0
         require(usable, f"{template.label} needs words, a coverage in (0, 1] and a slack of at least 0")
-    rows = wrap(spread(documents), words=F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(_WORD), 0))
+    lowered = F.lower(F.replace(or_empty(text), F.lit(_KELVIN), F.lit(_NOT_K)))
+    rows = wrap(spread(documents), words=F.regexp_extract_all(lowered, F.lit(_WORD), 0))
     idf = _inverse_frequencies(rows, sorted({word for template in templates for word in _split(template.text)}))
     found = {"n_words": F.size("words").cast("long"), "notices": _notices(F.col("words"), templates, idf)}
     return unwrap(rows.withColumns(found), *found)
 
 
 def _split(text: str) -> list[str]:
-    return re.findall(_WORD, text.encode().lower().decode())
+    return re.findall(_WORD, text.replace(_KELVIN, _NOT_K).lower())
 
 
 def _inverse_frequencies(rows: DataFrame, vocabulary: list[str]) -> dict[str, float]:

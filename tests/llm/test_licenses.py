@@ -15,7 +15,7 @@ from tests.support.session import assert_native_and_no_pairs
 @pytest.fixture
 def phrases_dir(spark, tmp_path):
     chance = random.Random(2)
-    parts = ["cc", "CC by", "BY", "general public", "License", "all", "rights reserved", "é", "ｃｃ", "GENERAL"]
+    parts = ["cc", "CC by", "BY", "general public", "License", "all", "rights reserved", "é", "ｃｃ", "LİCENSE"]
     texts = ["".join(word + chance.choice(" -_\n\xa0") for word in chance.choices(parts, k=n)) for n in range(80)]
     texts += [None, "cc", "by cc", "cc by " * 3000, prose(1, 30_000) + " All Rights Reserved"]
     numbered(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
