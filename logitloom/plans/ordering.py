@@ -5,6 +5,7 @@ centrally. Where the cuts fall decides how even the tasks are, never the result.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,33 +13,45 @@ from pyspark.sql.types import ArrayType
 
 from logitloom.functions.arrays import count_at_most
 from logitloom.functions.numbers import quotient_up
+from logitloom.plans.checkpoints import checkpoint
 
 _KEYS_PER_RANGE = 32
 _MAX_RANGES = 2**17
 
 
-def range_starts(frame: DataFrame, key: Column, weight: Column, ranges: int) -> Column:
-    """A sorted literal array of fewer than ``ranges`` keys of the frame that cut it into parts of about even weight.
+class Cuts(NamedTuple):
+    """A sorted literal array of the keys at which ranges start, and whether some key alone would overfill a range."""
+
+    starts: Column
+    has_hot_key: bool
+
+
+def find_cuts(frame: DataFrame, key: Column, weight: Column, ranges: int) -> Cuts:
+    """Fewer than ``ranges`` keys of the frame that cut it into parts of about even weight.
 
     Unlike the cuts of ``repartitionByRange`` these are fixed, so several scans agree on every row's range.
     """
     ranges = min(ranges, _MAX_RANGES)
-    lots = frame.select(key.alias("key"), (F.shiftrightunsigned(F.xxhash64(key), 1) / weight).alias("lot"))
-    drawn = lots.orderBy("lot").limit(ranges * _KEYS_PER_RANGE)
+    lots = frame.select(key.alias("key"), (F.rand(0) / weight).alias("lot"))
+    drawn = lots.orderBy("lot").limit(ranges * _KEYS_PER_RANGE).groupBy("key").count()
     stride = quotient_up(F.size("keys"), ranges)
     starts = F.filter("keys", lambda _, index: (index > 0) & (index % stride == 0))
-    listed = drawn.agg(F.sort_array(F.collect_set("key")).alias("keys")).select(F.to_json(starts)).first()[0]
-    return F.from_json(F.lit(listed), ArrayType(lots.schema["key"].dataType))
+    summary = drawn.agg(F.sort_array(F.collect_list("key")).alias("keys"), F.max("count").alias("most"))
+    listed, most = summary.select(F.to_json(starts), "most").first()
+    return Cuts(F.from_json(F.lit(listed), ArrayType(lots.schema["key"].dataType)), (most or 0) > _KEYS_PER_RANGE)
 
 
 def with_total_before(frame: DataFrame, order: Sequence[str], amount: Column, name: str, ranges: int) -> DataFrame:
     """Add, as ``name``, the sum of the positive ``amount`` over all earlier rows. The rows are shuffled once.
 
-    Rows that are equal in ``order`` must be interchangeable. End the order with a hash of the row, which also
-    lets a cut fall inside a hot key.
+    Rows that are equal in ``order`` must be interchangeable. If they are too many for one range, the frame is stored
+    with a number on every row, so that cuts can fall between them.
     """
     key = F.struct(*order)
-    starts = range_starts(frame, key, amount, ranges)
+    starts, has_hot_key = find_cuts(frame, key, amount, ranges)
+    if has_hot_key:
+        told_apart = checkpoint(frame.withColumn("_copy", F.monotonically_increasing_id()))
+        return with_total_before(told_apart, [*order, "_copy"], amount, name, ranges).drop("_copy")
     ranged = frame.withColumn("_range", F.coalesce(count_at_most(starts, key), F.lit(0)))
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     bases = (

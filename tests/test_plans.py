@@ -1,6 +1,7 @@
 """What makes the jobs scale: even blocks, checked broadcasts, few shuffles and repeatable tasks."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -15,6 +16,7 @@ from logitloom.operators.updates import Lane, advance
 from logitloom.plans import blocks, sizing
 from logitloom.plans.checkpoints import checkpoint, shared_folder
 from logitloom.plans.lookup import key_requests, lookup
+from logitloom.plans.ordering import with_total_before
 from tests.support import plain
 from tests.support.frames import frame, rows_of, weights
 from tests.support.session import NO_BROADCAST, assert_native_and_no_pairs, count_operators, plan_lines, settings
@@ -203,6 +205,14 @@ def test_top_rows_are_cut_down_before_the_shuffle(spark, tiny_dir, job):
     assert any(line.startswith("WindowGroupLimit") and "Partial" in line for line in plan_lines(job(spark, tiny_dir)))
 
 
+def test_running_totals_are_exact_and_split_a_key_that_holds_a_third_of_the_rows(skewed):
+    totals = with_total_before(skewed, ["features", "label"], F.lit(2), "before", 10)
+    rows = sorted(totals.select("before", "features", "label", F.spark_partition_id()).collect())
+    assert [row.before for row in rows] == list(range(0, 120_000, 2))
+    assert [row[1:3] for row in rows] == sorted(row[1:3] for row in rows)
+    assert max(Counter(row[3] for row in rows).values()) < 12_000
+
+
 def test_a_long_list_is_walked_whole_and_in_order(spark):
     assert [row.id for row in sizing.walk(spark.range(120_000, 0, -1), "id")] == list(range(1, 120_001))
 
