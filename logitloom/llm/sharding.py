@@ -44,22 +44,26 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add each record's ``shard`` and its ``slot`` there, gapless from 0.
 
-    The result depends on the rows and the arguments, not on how the input is partitioned. The hash covers all
-    columns, so equal texts or a hot source scatter like other rows. Rows that are equal in every column share a
-    bucket, where each gets a slot of its own. Nulls and texts of any length are values like any other. With fewer
-    rows than shards some shards stay empty, and an empty table gives no rows. Input columns named ``shard`` or
-    ``slot`` are replaced.
+    The hash covers all columns, so equal texts or a hot source scatter like other rows, and the result does not depend
+    on how the input is partitioned. Rows that are equal in every column share a bucket, where each gets a slot of its
+    own. Only if they would overfill it is the table stored once more, with each row's position mixed into its hash.
+
+    Nulls and texts of any length are values like any other. With fewer rows than shards some shards stay empty, and
+    an empty table gives no rows. Input columns named ``shard`` or ``slot`` are replaced.
     """
     require(shards > 0 and bucket_bytes > 0, "shards and bucket_bytes must be above 0")
-    drawn = wrap(records, draw=content_hash(records, seed), size=row_bytes(records))
-    drawn = drawn.withColumn("cell", F.shiftrightunsigned("draw", 64 - _CELL_BITS))
-    cells = checkpoint(drawn.groupBy("cell").agg(F.count("*").alias("rows"), F.sum("size").alias("size")))
+    drawn = wrap(records, draw=content_hash(records, seed), size=row_bytes(records) + _SHUFFLE_BYTES_PER_ROW)
+    cells = _count_cells(drawn)
+    if not cells.where((F.col("rows") > 1) & (F.col("size") > bucket_bytes)).isEmpty():
+        drawn = checkpoint(drawn.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id())))
+        cells = _count_cells(drawn)
     total, size = (value or 1 for value in cells.agg(F.sum("rows"), F.sum("size")).first())
-    buckets = max(min(shards, total), math.ceil((size + total * _SHUFFLE_BYTES_PER_ROW) / bucket_bytes))
+    buckets = max(min(shards, total), math.ceil(size / bucket_bytes))
     bucket = F.shiftright(F.col("cell") * buckets, _CELL_BITS).cast("int").alias("bucket")
 
     arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("draw")) - 1
-    scattered = drawn.select("row", "draw", bucket).repartitionById(buckets, "bucket").withColumn("item", arrival)
+    addressed = drawn.select("row", "draw", _cell()).select("row", "draw", bucket)
+    scattered = addressed.repartitionById(buckets, "bucket").withColumn("item", arrival)
     positions = _positions(cells.groupBy(bucket).agg(F.sum("rows").alias("rows")), buckets, seed)
     # A task's hash table has one small entry per record of one bucket, so it is smaller than the bucket.
     placed = scattered.join(positions.hint("shuffle_hash"), ["bucket", "item"])
@@ -98,6 +102,14 @@ def fisher_yates(draws: Column) -> Column:
     return let(draws, lambda drawn: let(swaps_by_place(drawn), lambda swaps: trace(drawn, swaps)))
 
 
+def _cell() -> Column:
+    return F.shiftrightunsigned("draw", 64 - _CELL_BITS).alias("cell")
+
+
+def _count_cells(drawn: DataFrame) -> DataFrame:
+    return checkpoint(drawn.groupBy(_cell()).agg(F.count("*").alias("rows"), F.sum("size").alias("size")))
+
+
 def _positions(sizes: DataFrame, buckets: int, seed: int) -> DataFrame:
     """For each ``bucket`` and ``item`` in it, the ``position`` in the whole order; one task per bucket."""
     before = F.sum("rows").over(Window.orderBy("bucket")) - F.col("rows")

@@ -45,6 +45,13 @@ def test_the_order_is_random_repeatable_and_spreads_a_group_of_copies(spark):
     assert sorted(shuffle_into_shards(table, 4, seed=1, bucket_bytes=150_000).collect()) != rows
 
 
+def test_rows_that_are_equal_in_every_column_do_not_overfill_a_bucket(spark):
+    table = spark.range(0, 6000, 1, 3).select(F.greatest("id", F.lit(1999)))
+    rows = shuffle_into_shards(table, 4, bucket_bytes=150_000).collect()
+    assert_even_and_gapless(rows, 4)
+    assert all(430 < count < 570 for count in Counter(row.shard for row in rows if row[0] == 1999).values())
+
+
 def test_the_job_describes_the_written_files(spark, tiny_dir, tmp_path):
     rows = jobs.shuffled_shards(spark, tiny_dir, f"{tmp_path}/shards").collect()
     assert_even_and_gapless(rows, 40)
