@@ -26,6 +26,10 @@ from logitloom.plans.sizing import Sized, measure
 USUAL_FIELDS_SETTING = "spark.logitloom.usualFields"
 DEFAULT_USUAL_FIELDS = 10
 
+# With more sums, the one method that Spark generates for the joins would be too long for the JVM to compile.
+# A higher-order function keeps them out of it.
+_MOST_INLINED_SUMS = 3
+
 # One feature of an example. It gives, by name, its ``slot``, its ``feature`` and the model's columns, null if unknown.
 Occurrence = Callable[[str], Column]
 
@@ -44,7 +48,13 @@ class Slotted:
     def totals(self, sums: Sums) -> list[Column]:
         """Each sum under its name."""
         slots = [cache(partial(_slot_column, slot)) for slot in range(self.slots)]
-        return [reduce(add, map(term, slots)).alias(name) for name, term in sums.items()]
+
+        def total(first: Column, *others: Column) -> Column:
+            if len(sums) <= _MOST_INLINED_SUMS:
+                return reduce(add, others, first)
+            return F.aggregate(F.array(*others), first, lambda so_far, term: so_far + term)
+
+        return [total(*map(term, slots)).alias(name) for name, term in sums.items()]
 
     def occurrences(self) -> Column:
         """An array with a struct per slot. Where a field is missing, its ``feature`` is null."""
