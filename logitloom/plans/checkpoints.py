@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 
@@ -7,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# How Spark prints an estimate of 10^100 bytes or more.
+_RUNAWAY_ESTIMATE = re.compile(r"sizeInBytes=[\d.]+E\+\d{3}")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -27,6 +31,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and cut its lineage."""
+    """Compute a frame now and cut its lineage, so that a loop may take any number of steps."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return _without_runaway_estimate(frame.checkpoint())
+
+
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """The same stored rows, of unknown size if Spark's estimate has lost all meaning.
+
+    A checkpoint inherits its plan's estimate, and that of a join is the product of its sides. Where each step joins
+    a table with something derived from it, the digits double every time, and after some twenty steps planning
+    stalls on multiplying them.
+    """
+    spark, rows = stored.sparkSession, stored._jdf
+    if not _RUNAWAY_ESTIMATE.match(rows.queryExecution().analyzed().stats().simpleString()):
+        return stored
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.javaRDD(), rows.schema()), spark)

@@ -217,6 +217,16 @@ def test_a_long_list_is_walked_whole_and_in_order(spark):
     assert [row.id for row in sizing.walk(spark.range(120_000, 0, -1), "id")] == list(range(1, 120_001))
 
 
+def test_size_estimates_do_not_pile_up_when_a_model_is_merged_with_its_own_updates(spark):
+    lanes, state = [Lane(Ftrl())], None
+    examples = frame(spark, [(1.0, "a,b"), (0.0, "a,c")], "label double, features string")
+    with CachedExamples(examples) as cached:
+        for _ in range(12):
+            state = advance(cached, state, lanes, keep_unseen=True).state
+            assert state.frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**100
+    plain.assert_model(state.frame, plain.as_model(fit(examples, Ftrl(rounds=12)).model))
+
+
 def test_the_shared_folder_comes_from_the_session(spark, tmp_path):
     shared_folder(spark)
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
