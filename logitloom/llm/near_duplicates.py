@@ -76,6 +76,19 @@ class NearDuplicates:
         named = self._join.links().join(left, "a").join(right, "b")
         return named.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "similarity")
 
+    def link_counts(self) -> DataFrame:
+        """A row per document: its id and ``n_links``, the number of other rows that it links with, copies included.
+
+        Links are added up where they are found, so no pair becomes a row. Unlike in :meth:`classes`, all different
+        texts of a family are still compared with each other.
+        """
+        texts = checkpoint(self._texts)
+        counted = texts.join(self._join.link_counts(texts.select("node", "copies")), "node", "left")
+        own_copies = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
+        n_links = (own_copies + F.coalesce("links", F.lit(0))).alias("n_links")
+        by_text = checkpoint(counted.select("text_hash", n_links))
+        return self._ids.join(by_text, "text_hash").select(F.col("id").alias(self._key), "n_links")
+
     @cached_property
     def _texts(self) -> DataFrame:
         copies = self._ids.groupBy("text_hash").agg(F.min("id").alias("id"), F.count("*").alias("copies"))

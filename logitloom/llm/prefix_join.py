@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from logitloom.functions.numbers import quotient, quotient_up
 from logitloom.llm.components import connected_components
-from logitloom.llm.tiles import all_links, spanning_links
+from logitloom.llm.tiles import all_links, link_totals, spanning_links
 from logitloom.plans.checkpoints import checkpoint
 from logitloom.plans.lookup import lookup
 from logitloom.plans.ranking import top_per_group
@@ -41,6 +41,7 @@ _TRIALS = 3
 # How many blocks of a family a block meets at first, and by what factor that grows until it is all of them.
 _FIRST_BREADTH = 128
 _WIDENING = 16
+_FULL_BREADTH = 2**40
 
 
 class GroupedPrefixJoin:
@@ -81,8 +82,18 @@ class GroupedPrefixJoin:
 
     def links(self) -> DataFrame:
         """Every similar pair of nodes once, as ``a, b, similarity``."""
-        members = self._families(self._sets.select("node", F.col("node").alias("component")).limit(0))
-        return self._joined(self._tiles(members, breadth=2**40), all_links, "a long, b long, similarity double")
+        tiles = self._tiles(self._unconnected(), _FULL_BREADTH)
+        return self._joined(tiles, all_links, "a long, b long, similarity double")
+
+    def link_counts(self, copies: DataFrame) -> DataFrame:
+        """``node, links`` for every linked node, where a partner counts as often as ``node, copies`` says."""
+        tiles = self._tiles(self._unconnected().join(copies, "node"), _FULL_BREADTH)
+        totals = self._joined(tiles, link_totals, "node long, links long", "copies")
+        return totals.groupBy("node").agg(F.sum("links").alias("links"))
+
+    def _unconnected(self) -> DataFrame:
+        """The families with every set as a component of its own, so that no pair is skipped."""
+        return self._families(self._sets.select("node", F.col("node").alias("component")).limit(0))
 
     def _postings(self, groups: DataFrame) -> DataFrame:
         """A row per group and prefix ``token``.
@@ -144,11 +155,13 @@ class GroupedPrefixJoin:
         sized = lookup(related, materialize(related.groupBy("family").agg(*_crowding())), ["family"])
         return checkpoint(sized.select("node", "group", "component", "family", _blocks_for("load").alias("blocks")))
 
-    def _joined(self, visits: DataFrame, join: Callable[[pa.Table, Fraction], pa.Table], schema: str) -> DataFrame:
+    def _joined(
+        self, visits: DataFrame, join: Callable[[pa.Table, Fraction], pa.Table], schema: str, *carried: str
+    ) -> DataFrame:
         tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-        tiles = visits.select(*tile, "block", "node", "group", "component", "size", "shared").groupBy("low", "high")
+        tiles = visits.select(*tile, "block", "node", "group", "component", "size", "shared", *carried)
         threshold = self._threshold
-        return tiles.applyInArrow(lambda sets: join(sets, threshold), schema)
+        return tiles.groupBy("low", "high").applyInArrow(lambda sets: join(sets, threshold), schema)
 
 
 def _crowding() -> tuple[Column, Column]:

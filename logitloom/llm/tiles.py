@@ -33,6 +33,16 @@ def all_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table([np.concatenate(parts) for parts in zip(*found, strict=True)], ["a", "b", "similarity"])
 
 
+def link_totals(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each linked node of a tile that also has ``copies``, the copies of its partners added up."""
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    totals = np.zeros(len(tile), np.int64)
+    for member, partners, _ in _similar_members(tile, threshold, nodes):
+        totals[member] += copies[partners].sum()
+        totals[partners] += copies[member]
+    return pa.table({"node": nodes[totals > 0], "links": totals[totals > 0]})
+
+
 def _similar_members(
     tile: pa.Table, threshold: Fraction, components: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

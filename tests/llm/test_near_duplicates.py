@@ -56,6 +56,8 @@ def test_links_and_classes_are_those_of_all_pairs_in_small_blocks(spark, monkeyp
     with settings(spark, session):
         joined = NearDuplicates(numbered(spark, texts), width=width, threshold=float(threshold), block_bytes=40_000)
         assert sorted(row[:2] for row in joined.links().collect()) == links
+        ends = Counter(node for link in links for node in link)
+        assert sorted(joined.link_counts().collect()) == [(n, ends[n]) for n in range(len(texts))]
         assert sorted(joined.classes().collect()) == [(n, len(sets[n]), smallest[n]) for n in range(len(texts))]
 
 
@@ -77,9 +79,18 @@ def test_odd_rows_and_exact_ties(spark):
     assert_clashes_kept(kept)
 
 
+def test_link_counts_include_copies_and_leave_texts_without_words_alone(spark):
+    texts = ["a b c d e f g h"] * 3 + ["A b c d e f g h"] + ["a b c d e f g h i"] * 2 + [None, None, " ", " "]
+    rows = [*ODD_ROWS, *((100 + number, text, None) for number, text in enumerate(texts))]
+    sets = [shingles(text or "", 5) for _, text, _ in rows]
+    counts = [sum(5 * len(own & other) >= 4 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    found = NearDuplicates(with_clashes(documents(spark, rows), "links", "n_links")).link_counts()
+    assert Counter(rows_of(found)) == Counter((row[0], count) for row, count in zip(rows, counts, strict=True))
+
+
 def test_an_empty_table_has_no_classes(spark):
     joined = NearDuplicates(documents(spark, []))
-    assert joined.classes().collect() == joined.representatives().collect() == []
+    assert joined.classes().collect() == joined.representatives().collect() == joined.link_counts().collect() == []
 
 
 def test_components_of_a_long_shuffled_path_and_a_hub(spark):
@@ -88,3 +99,9 @@ def test_components_of_a_long_shuffled_path_and_a_hub(spark):
     smallest = smallest_reachable({node for link in links for node in link}, links)
     found = connected_components(frame(spark, links, "a long, b long")).collect()
     assert sorted(found) == sorted((node, least) for node, least in smallest.items() if node != least)
+
+
+def test_a_path_that_takes_dozens_of_steps_is_one_component(spark):
+    path = random.Random(7).sample(range(5000), 5000)
+    found = connected_components(frame(spark, list(pairwise(path)), "a long, b long")).collect()
+    assert sorted(found) == [(node, 0) for node in range(1, 5000)]
