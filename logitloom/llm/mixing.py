@@ -79,6 +79,23 @@ def mix_sources(
     return unwrap(scheduled.withColumns(results), *results)
 
 
+def source_allowances(
+    documents: DataFrame, *, ceiling: float = 1.0, source: str = "source", text: str = "text"
+) -> DataFrame:
+    """Every source's ``name``, its ``rows``, and how many of them are ``allowed`` in a mix. No source is fetched.
+
+    A source with more than ``ceiling`` times the average source's text is allowed as many documents as hold that much
+    at its mean length, to the nearest one and at least one. All others stay whole, however small or many they are.
+    Documents without a source count as one source, and a null text as an empty one.
+    """
+    require(ceiling > 0, "ceiling must be above 0")
+    by_source = documents.groupBy(F.col(source).cast("string").alias("name"))
+    sizes = checkpoint(by_source.agg(F.count("*").alias("rows"), F.sum(F.octet_length(or_empty(text))).alias("size")))
+    limit = ceiling * (sizes.agg(F.sum("size") / F.count("*")).first()[0] or 0.0)
+    cut = F.greatest(F.round(F.col("rows") * limit / F.col("size")).cast("long"), F.lit(1))
+    return sizes.select("name", "rows", F.when(F.col("size") > limit, cut).otherwise(F.col("rows")).alias("allowed"))
+
+
 def capped_weights(
     documents: DataFrame, *, ceiling: float = 1.0, cycle: int = 1000, source: str = "source", text: str = "text"
 ) -> dict[str | None, int]:
@@ -88,15 +105,10 @@ def capped_weights(
     out early. Sources with less than one part of the documents are pooled under None, so at most ``cycle`` rows
     are fetched.
     """
-    require(ceiling > 0 and 0 < cycle <= LONGEST_CYCLE, f"ceiling must be above 0, and cycle 1 to {LONGEST_CYCLE}")
-    by_source = documents.groupBy(F.col(source).cast("string").alias("name"))
-    sizes = checkpoint(by_source.agg(F.count("*").alias("rows"), F.sum(F.octet_length(or_empty(text))).alias("size")))
-    all_rows, all_size = (total or 0 for total in sizes.agg(F.sum("rows"), F.sum("size")).first())
-    named = sizes.where(F.col("name").isNotNull() & (F.col("rows") * cycle >= all_rows)).collect()
-    pooled = (None, all_rows - sum(row["rows"] for row in named), all_size - sum(row["size"] for row in named))
-    pools = [pool for pool in (*named, pooled) if pool[1]]
-    limit = ceiling * all_size / max(len(pools), 1)
-    allowed = {name: rows * limit / size if size > limit else rows for name, rows, size in pools}
+    require(0 < cycle <= LONGEST_CYCLE, f"cycle must be 1 to {LONGEST_CYCLE}")
+    sources = source_allowances(documents, ceiling=ceiling, source=source, text=text)
+    all_rows = sources.agg(F.sum("rows")).first()[0] or 0
+    allowed = dict(sources.groupBy(F.when(F.col("rows") * cycle >= all_rows, F.col("name"))).sum("allowed").collect())
     total = math.fsum(allowed.values())
     return {name: math.floor(cycle * rows / total) for name, rows in allowed.items()}
 

@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from logitloom.llm import jobs
-from logitloom.llm.mixing import capped_weights, mix_sources
+from logitloom.llm.mixing import capped_weights, mix_sources, source_allowances
 from tests.llm.corpus import ODD_ROWS, assert_clashes_kept, documents, with_clashes
 from tests.support.session import assert_native_and_no_pairs
 
@@ -56,7 +56,13 @@ def test_slots_are_those_of_earliest_deadline_first(spark):
 
 def test_capped_weights_cut_a_hot_source_and_pool_tiny_ones(spark):
     table = sized_sources(spark, {"hot": 280, "b": 60, "c": 20, None: 10} | {f"tiny{n}": 1 for n in range(30)})
-    assert capped_weights(table, cycle=110) == {"hot": 50, "b": 30, "c": 10, None: 20}
+    assert capped_weights(table, cycle=110) == {"hot": 17, "b": 17, "c": 17, None: 57}
+
+
+def test_each_source_of_a_long_tail_counts_towards_the_average_and_stays_whole(spark):
+    tail = {f"small{n}": 1 for n in range(2000)}
+    allowances = source_allowances(sized_sources(spark, {"hot": 4003} | tail, text="x"))
+    assert {row.name: row.allowed for row in allowances.collect()} == {"hot": 3} | tail
 
 
 def test_the_job_keeps_every_prefix_fair(spark, small_dir):
