@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logitloom.llm.frames import unwrap, wrap
 from logitloom.llm.jobs import DECISION_THRESHOLD, default_tokenizer
-from logitloom.llm.mixing import capped_weights, mix_sources
+from logitloom.llm.mixing import mix_allowances, source_allowances
 from logitloom.llm.near_duplicates import NearDuplicates
 from logitloom.llm.packing import pack_documents
 from logitloom.llm.quality import fit_quality, score_quality
@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that get a slot in a mix where no source gives more text than the average one holds."""
-    scheduled = mix_sources(wrap(docs, source=F.col("source")), capped_weights(docs))
+    scheduled = mix_allowances(wrap(docs, source=F.col("source")), source_allowances(docs))
     return unwrap(scheduled.where(F.col("slot").isNotNull()))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logitloom.llm.columns import or_empty
 from logitloom.llm.license_templates import BASE_PHRASES
 from logitloom.llm.licenses import scan_licenses
-from logitloom.llm.mixing import capped_weights, mix_sources
+from logitloom.llm.mixing import mix_allowances, source_allowances
 from logitloom.llm.near_duplicates import NearDuplicates
 from logitloom.llm.neighbours import build_index, search
 from logitloom.llm.packing import pack_documents
@@ -116,7 +116,7 @@ def sequence_packing(spark: SparkSession, data_dir: str, *, tokenizer_path: str
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule the documents so that no source gives more text than the average one; the surplus gets no slot."""
     documents = read_table(spark, data_dir, "documents")
-    return mix_sources(documents.select("doc_id", "source"), capped_weights(documents))
+    return mix_allowances(documents.select("doc_id", "source"), source_allowances(documents))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,25 +6,28 @@ slots, one block each. By the Pfair rule (Baruah et al. 1996), block k of a sour
 deadline, so after t slots every source is less than one block away from ``w * t``.
 
 With whole-number weights the schedule repeats after as many slots as they add up to. One cycle is worked out, and
-every block finds its slot from that by arithmetic. Documents are numbered in ranges, so a hot source is spread
-over many tasks. Only built-in functions are used.
+every block finds its slot from that by arithmetic. A mix of allowances is a single cycle, so no share is rounded.
+A cycle is worked out in independent stretches, and documents are numbered in ranges, so both a long mix and a hot
+source are spread over many tasks. Only built-in functions are used.
 """
 
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logitloom.functions.arrays import constant, let
 from logitloom.functions.numbers import quotient, quotient_up
 from logitloom.llm.columns import or_empty
 from logitloom.llm.frames import content_hash, require, tasks_for, unwrap, wrap
+from logitloom.plans.barrier import with_pinned_columns
 from logitloom.plans.checkpoints import checkpoint
+from logitloom.plans.lookup import lookup
 from logitloom.plans.ordering import with_total_before
-from logitloom.plans.sizing import report_table, row_bytes
+from logitloom.plans.sizing import materialize, measure, report_table, row_bytes
 
-# The most that weights may add up to. It bounds the number of weighted sources and every broadcast here.
+# The most that weights may add up to. It bounds the number of weighted sources and their broadcast timetable.
 LONGEST_CYCLE = 10_000
 
 # Parts per source. The key None pools all sources that are not named, and documents without a source.
@@ -32,6 +35,10 @@ Weights = Mapping[str | None, int]
 
 _TASK_BYTES = 32 * 2**20
 
+# These split the work on a cycle and never change its order. A step weighs one lane for one slot.
+_STRETCH_SLOTS = 256
+_TASK_STEPS = 2**22
+
 
 def mix_sources(
     documents: DataFrame, weights: Weights, *, block_size: int = 4, source: str = "source", seed: int = 0
@@ -96,39 +103,79 @@ def source_allowances(
     return sizes.select("name", "rows", F.when(F.col("size") > limit, cut).otherwise(F.col("rows")).alias("allowed"))
 
 
-def capped_weights(
-    documents: DataFrame, *, ceiling: float = 1.0, cycle: int = 1000, source: str = "source", text: str = "text"
-) -> dict[str | None, int]:
-    """Weights under which no source gives more text than ``ceiling`` times what the average source holds.
+def mix_allowances(
+    documents: DataFrame, allowances: DataFrame, *, block_size: int = 4, source: str = "source", seed: int = 0
+) -> DataFrame:
+    """Like :func:`mix_sources`, but exactly the allowed number of each source's documents gets a ``slot``.
+
+    ``allowances`` are the :func:`source_allowances` of the same documents. A source's ``share`` is its part of all
+    allowed blocks. Its surplus is a uniform sample, and has no ``release``, ``deadline`` or ``slot``.
 
-    Smaller sources keep their natural size. Weights are in parts of ``cycle``, rounded down so that no source runs
-    out early. Sources with less than one part of the documents are pooled under None, so at most ``cycle`` rows
-    are fetched.
+    Sources with equally many blocks take turns in one lane, by name, which keeps each within its own deadlines.
+    Equal deadlines go to the lane of the smaller sources. One row per lane is fetched, and n blocks make fewer than
+    ``sqrt(2 * n)`` lanes, however many sources there are.
     """
-    require(0 < cycle <= LONGEST_CYCLE, f"cycle must be 1 to {LONGEST_CYCLE}")
-    sources = source_allowances(documents, ceiling=ceiling, source=source, text=text)
-    all_rows = sources.agg(F.sum("rows")).first()[0] or 0
-    allowed = dict(sources.groupBy(F.when(F.col("rows") * cycle >= all_rows, F.col("name"))).sum("allowed").collect())
-    total = math.fsum(allowed.values())
-    return {name: math.floor(cycle * rows / total) for name, rows in allowed.items()}
+    require(block_size > 0, "block_size must be above 0")
+    spark = documents.sparkSession
+    blocks = quotient_up(F.col("allowed"), block_size)
+    sources = materialize(allowances.withColumns({"name": _key("name"), "blocks": blocks}))
+    parts, lanes, first = [], [], 0
+    for number, (count, members) in enumerate(sorted(sources.frame.groupBy("blocks").count().collect())):
+        parts.append(count * members)
+        lanes.append((count, number, members, first))
+        first += members
+    cycle = sum(parts)
+    lane_table = report_table(spark, lanes, "blocks long, lane int, members long, first_member long")
+    ranges = math.ceil((sources.size_bytes + 1) / _TASK_BYTES)
+    placed = checkpoint(with_total_before(sources.frame, ["blocks", "name"], F.lit(1), "member", ranges))
+    placed = with_total_before(placed, ["name"], F.col("rows"), "first", ranges).join(F.broadcast(lane_table), "blocks")
+
+    rows = wrap(documents, name=_key(source), draw=content_hash(documents, seed))
+    ranges = tasks_for(spark, measure(documents).size_bytes, _TASK_BYTES)
+    numbered = with_total_before(rows, ["name", "draw"], F.lit(1), "number", ranges)
+    place, block = F.col("number") - F.col("first"), F.col("block")
+    turn = F.when(place < F.col("allowed"), block * F.col("members") + F.col("member") - F.col("first_member"))
+    turns = lookup(numbered, materialize(placed), ["name"]).withColumn("block", quotient(place, block_size))
+    scheduled = lookup(turns.withColumn("turn", turn), materialize(_one_cycle(spark, parts)), ["lane", "turn"])
+    results = {
+        "share": F.try_divide("blocks", F.lit(cycle)),
+        "block": block,
+        "release": F.when(F.isnotnull("turn"), _release(block, F.col("blocks"), cycle)),
+        "deadline": F.when(F.isnotnull("turn"), _deadline(block, F.col("blocks"), cycle)),
+        "slot": F.col("offset"),
+    }
+    return unwrap(scheduled.withColumns(results), *results)
+
+
+def _key(source: str) -> Column:
+    """A source's name as a join key that is never null."""
+    return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
+
+
+def _scaled(value: Column, times: Column | int, over: Column | int, cycle: int, *, up: bool = False) -> Column:
+    """``value * times / over``, rounded exactly. In a very long cycle, the product needs more than 64 bits."""
+    product = value.cast("long" if cycle < 2**31 else "decimal(19,0)") * times
+    return F.call_function("div", product + over - 1 if up else product, F.lit(over).cast("long"))
 
 
 def _release(block: Column, parts: Column, cycle: int) -> Column:
-    return quotient(block * cycle, parts)
+    return _scaled(block, cycle, parts, cycle)
 
 
 def _deadline(block: Column, parts: Column, cycle: int) -> Column:
-    return quotient_up((block + 1) * cycle, parts)
+    return _scaled(block + 1, cycle, parts, cycle, up=True)
 
 
 def _one_cycle(spark: SparkSession, parts: list[int]) -> DataFrame:
     """For each ``lane`` and each ``turn`` that it has in a cycle, the ``offset`` of the slot that it gets."""
     cycle = sum(parts)
+    if not cycle:
+        return report_table(spark, [], "lane int, turn long, offset long")
     weight = constant([count or None for count in parts], "array<bigint>")
 
-    def fill_slot(state: Column, _: Column) -> Column:
+    def fill_slot(state: Column, slot: Column) -> Column:
         def waiting(turn: Column, lane: Column) -> Column:
-            released = _release(turn, weight[lane], cycle) <= F.size(state["order"])
+            released = _release(turn, weight[lane], cycle) <= slot
             due = _deadline(turn, weight[lane], cycle)
             return F.when(released, F.struct(due.alias("due"), lane.alias("lane"), turn.alias("turn")))
 
@@ -138,13 +185,51 @@ def _one_cycle(spark: SparkSession, parts: list[int]) -> DataFrame:
 
         return let(F.array_min(F.transform(state["served"], waiting)), serve)
 
-    start = constant(
-        {"served": [0] * len(parts), "order": []},
-        "struct<served:array<bigint>,order:array<struct<due:bigint,lane:int,turn:bigint>>>",
-    )
-    order = F.aggregate(F.array_repeat(F.lit(0), cycle), start, fill_slot)["order"]
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("offset", "block"))
-    return slots.select("block.lane", "block.turn", "offset")
+    start = F.struct("served", constant([], "array<struct<due:bigint,lane:int,turn:bigint>>").alias("order"))
+    order = F.aggregate(F.sequence("start", F.col("end") - 1), start, fill_slot)["order"]
+    slots = _stretches(spark, parts).select("start", F.posexplode(order).alias("step", "block"))
+    return slots.select("block.lane", "block.turn", (F.col("start") + F.col("step")).alias("offset"))
+
+
+def _stretches(spark: SparkSession, parts: list[int]) -> DataFrame:
+    """The ``start`` and ``end`` of each stretch of a cycle, and the turns ``served`` to each lane before it.
+
+    At a start, all blocks that were due have been served, and each lane has at most one more released. The *backlog*,
+    the number of released blocks that wait, follows at any slot from the shares alone. Of the blocks released up to
+    some slot, no more can still wait than the lowest backlog since then, and those due last are the ones that do.
+    So no stretch needs the order of an earlier one.
+    """
+    cycle, length = sum(parts), max(_STRETCH_SLOTS, len(parts))
+    weight, start = constant(parts, "array<bigint>"), F.col("start")
+    tasks = math.ceil(cycle * len(parts) / _TASK_STEPS)
+    tasks = min(max(tasks, spark.sparkContext.defaultParallelism), math.ceil(cycle / length))
+
+    def backlog(slot: Column) -> Column:
+        return F.aggregate(weight, -slot, lambda total, count: total + _scaled(slot, count, cycle, cycle, up=True))
+
+    starts = spark.range(0, cycle, length, tasks).toDF("start")
+    backwards = F.sequence(start, F.greatest(start - length + 1, F.lit(0)), F.lit(-1))
+    lanes = with_pinned_columns(starts, {"backlogs": F.transform(backwards, backlog)})
+    lanes = lanes.select("*", F.posexplode(weight).alias("lane", "parts"))
+    lanes = lanes.withColumn("turn", _scaled(start, F.col("parts"), cycle, cycle))
+    release = F.when(F.col("parts") > 0, _release(F.col("turn"), F.col("parts"), cycle)).otherwise(start)
+    lowest = F.array_min(F.slice("backlogs", 1, F.least(start - release, F.lit(length)).cast("int")))
+    lanes = lanes.select("start", "lane", "parts", "turn", lowest.alias("lowest"))
+    room = F.coalesce(F.min("lowest").over(Window.partitionBy("lane", "turn").orderBy("start")), F.lit(0))
+    due = F.when(F.col("parts") > 0, _deadline(F.col("turn"), F.col("parts"), cycle))
+    lanes = lanes.select("start", "lane", "turn", room.cast("int").alias("room"), due.alias("due"))
+
+    def keep_last_due(waiting: Column, block: Column) -> Column:
+        return F.slice(F.sort_array(F.array_append(waiting, block["rank"]), asc=False), 1, block["room"])
+
+    def served(count: Column, lane: Column) -> Column:
+        return _scaled(start, count, cycle, cycle, up=True) - F.array_contains("waiting", lane).cast("long")
+
+    blocks = F.sort_array(F.collect_list(F.struct("room", F.struct("due", "lane").alias("rank"))))
+    states = lanes.repartition(tasks, "start").groupBy("start").agg(blocks.alias("blocks"))
+    waiting = F.aggregate("blocks", constant([], "array<struct<due:bigint,lane:int>>"), keep_last_due)["lane"]
+    states = with_pinned_columns(states, {"waiting": waiting, "end": F.least(start + length, F.lit(cycle))})
+    return states.select("start", "end", F.transform(weight, served).alias("served"))
 
 
 def _with_slot(blocks: DataFrame, timetable: DataFrame, cycle: int) -> DataFrame:

@@ -6,8 +6,8 @@ from fractions import Fraction
 
 import pytest
 
-from logitloom.llm import jobs
-from logitloom.llm.mixing import capped_weights, mix_sources, source_allowances
+from logitloom.llm import jobs, mixing
+from logitloom.llm.mixing import mix_allowances, mix_sources, source_allowances
 from tests.llm.corpus import ODD_ROWS, assert_clashes_kept, documents, with_clashes
 from tests.support.session import assert_native_and_no_pairs
 
@@ -54,9 +54,35 @@ def test_slots_are_those_of_earliest_deadline_first(spark):
     assert sorted(mix_sources(table.repartition(5), weights, block_size=3).collect()) == rows
 
 
-def test_capped_weights_cut_a_hot_source_and_pool_tiny_ones(spark):
-    table = sized_sources(spark, {"hot": 280, "b": 60, "c": 20, None: 10} | {f"tiny{n}": 1 for n in range(30)})
-    assert capped_weights(table, cycle=110) == {"hot": 17, "b": 17, "c": 17, None: 57}
+def kept(rows):
+    return Counter(row.source for row in rows if row.slot is not None)
+
+
+def test_large_sources_are_cut_to_the_average_and_tiny_ones_stay_whole(spark, either_join):
+    tiny = {f"tiny{n}": 1 for n in range(30)}
+    table = sized_sources(spark, {"hot": 280, "b": 60, "c": 20, None: 10} | tiny)
+    mixed = mix_allowances(table, source_allowances(table))
+    rows = mixed.collect()
+    assert kept(rows) == {"hot": 12, "b": 12, "c": 12, None: 10} | tiny and len(rows) == 400
+    assert_fair(rows)
+    assert_native_and_no_pairs(mixed)
+
+
+def test_sources_below_a_thousandth_of_the_mix_keep_their_allowance(spark, tmp_path):
+    table = sized_sources(spark, {"a": 3000, "b": 2000, "rare": 2, "": 3, None: 1}, text="x")
+    table.union(sized_sources(spark, {"books": 12}, text="x" * 5000)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.source_mix(spark, str(tmp_path)).collect()
+    assert kept(rows) == {"a": 3000, "b": 2000, "rare": 2, "": 3, None: 1, "books": 2}
+    assert_fair(rows)
+
+
+@pytest.mark.parametrize("counts", [(1, 2, 3, 5, 11, 97, 401), (1, 4, 6, 7, 9, 50, 51, 53, 59, 64, 120, 333)])
+def test_stretches_join_up_to_one_earliest_deadline_order(spark, monkeypatch, counts):
+    monkeypatch.setattr(mixing, "_STRETCH_SLOTS", 1)
+    sizes = {f"s{count:03}": count for count in counts}
+    table = sized_sources(spark, sizes)
+    rows = mix_allowances(table, source_allowances(table, ceiling=100), block_size=1).collect()
+    assert sorted((row.slot, row.source, row.block) for row in rows) == earliest_deadline_first(sizes, sizes)
 
 
 def test_each_source_of_a_long_tail_counts_towards_the_average_and_stays_whole(spark):
@@ -77,7 +103,16 @@ def test_odd_rows_are_all_returned(spark):
     assert Counter(row[:3] for row in rows) == Counter(ODD_ROWS)
     assert_fair(rows)
     assert_clashes_kept(rows)
-    assert mix_sources(table.limit(0), capped_weights(table.limit(0))).collect() == []
+    assert mix_sources(table.limit(0), {}).collect() == []
+
+
+def test_odd_rows_are_all_returned_under_allowances(spark):
+    table = with_clashes(documents(spark, ODD_ROWS), "slot", "name")
+    rows = mix_allowances(table, source_allowances(table), block_size=1).collect()
+    assert Counter(row[:3] for row in rows) == Counter(ODD_ROWS)
+    assert_fair(rows)
+    assert_clashes_kept(rows)
+    assert mix_allowances(table.limit(0), source_allowances(table.limit(0))).collect() == []
 
 
 @pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": -1}, {"a": 10**6}])
