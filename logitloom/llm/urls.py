@@ -52,6 +52,7 @@ def judge_pages(
     ``links`` is the graph of :func:`host_links`. A page without a rule is blocked if its host's distrust reaches
     ``min_distrust`` and is more than ``distrust_ratio`` times its trust. A wholly blocked host starts with a distrust
     of ``1 - damping``, whatever the size of the graph. Of two equally long rules, a blocking one wins.
+    Trust and distrust are exact to ``tolerance`` times ``min_distrust``, or to ``tolerance`` if there is no minimum.
 
     A url that is null or has no ``://`` has an empty host and path, no standing, and is allowed. Urls of any
     length are read whole. Every row gives one row, so repeated rows repeat and an empty table stays empty. Other
@@ -60,7 +61,8 @@ def judge_pages(
     require(all(rule.verdict in (ALLOW, BLOCK) and rule.host for rule in rules), "a rule needs a verdict and a host")
     parsed = with_pinned_columns(wrap(pages, url=F.col(url)), {"host": host_of("url"), "path": path_of("url")})
     ruled = parsed.withColumn("fit", _longest_fit(rules))
-    standing = host_standing(links, _seeds(ruled), damping=damping, tolerance=tolerance)
+    error = tolerance * min_distrust if min_distrust > 0 else tolerance
+    standing = host_standing(links, _seeds(ruled), damping=damping, tolerance=error)
     rated = lookup(ruled, materialize(standing), ["host"]).fillna(0.0, ["trust", "distrust"])
     shunned = (F.col("distrust") >= min_distrust) & (F.col("distrust") > distrust_ratio * F.col("trust"))
     verdict = F.coalesce("fit.verdict", F.when(shunned, BLOCK).otherwise(ALLOW))
@@ -93,8 +95,9 @@ def host_standing(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85,
     """The ``trust`` and ``distrust`` of every ``host`` that the seeds, which have the same columns, can reach.
 
     In each step a host keeps ``1 - damping`` of what it has just received and passes the rest on in equal parts.
-    Both walks share the steps, until at most ``tolerance`` of each one's seed mass is still moving. What a dead end
-    cannot pass on is dropped, so the scores are those of personalised PageRank up to one factor per walk.
+    Both walks share the steps, until each has a mass of at most ``tolerance`` still moving. That bounds the error of
+    all its scores together, however many hosts are seeded. What a dead end cannot pass on is dropped, so the scores
+    are those of personalised PageRank up to one factor per walk.
     """
     require(0 <= damping < 1 and tolerance > 0, "damping must be in [0, 1) and tolerance above 0")
     forward = links.select(F.lit("trust").alias("walk"), "host", "target")
@@ -104,8 +107,8 @@ def host_standing(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85,
 
     arrived = checkpoint(seeds.unpivot("host", ["trust", "distrust"], "walk", "mass").where(F.col("mass") > 0))
     received = arrived
-    seeded = moving = _mass_by_walk(arrived)
-    while any(mass > tolerance * seeded[walk] for walk, mass in moving.items()):
+    moving = _mass_by_walk(arrived)
+    while any(mass > tolerance for mass in moving.values()):
         part = (damping * F.col("mass") / F.col("degree")).alias("mass")
         parts = materialize(arrived.join(degrees, ["walk", "host"]).select("walk", "host", part))
         passed = lookup(edges, parts, ["walk", "host"]).where(F.col("mass").isNotNull())

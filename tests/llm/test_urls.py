@@ -83,6 +83,19 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts_unless_trust_outweighs
     assert {row.host for row in judged.collect() if row.verdict == BLOCK} == {"spam.test", "fan.test", "far.test"}
 
 
+def test_unrelated_seeded_hosts_change_no_verdict(spark):
+    def judge(rows):
+        pages = frame(spark, rows, SCHEMA)
+        judged = judge_pages(pages, [Rule(ALLOW, "good.test"), Rule(BLOCK, "spam.test")], host_links(pages))
+        return {row.host: (row.verdict, row.distrust) for row in judged.where("page_id = 0").collect()}
+
+    links = {"far": "fan", "fan": "spam", "spam": "spam"}
+    chain = [(0, f"http://{host}.test/", f'<a href="//{to}.test">') for host, to in links.items()]
+    unrelated = [(1, f"http://h{n}.{kind}.test/", "") for kind in ("good", "spam") for n in range(1000)]
+    crowded = judge(chain + unrelated)
+    assert crowded == judge(chain) and crowded["far.test"] == (BLOCK, pytest.approx(0.15 * 0.85**2))
+
+
 def test_odd_rows_are_each_judged(spark):
     pages = with_clashes(frame(spark, [(None, None, None), *[(1, "http://a.com/de/", "")] * 2], SCHEMA), "host", "fit")
     rows = judge_pages(pages, jobs.URL_RULES, host_links(pages)).collect()
