@@ -16,9 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logitloom.llm.batches import SLICE_ROW_BITS, Spans, Words, raw_bytes, sorted_distinct, split_words, text_slices
-from logitloom.llm.frames import share
-from logitloom.plans.sizing import Sized
+from logitloom.llm.batches import (
+    SLICE_ROW_BITS,
+    Spans,
+    Words,
+    counting_within,
+    raw_bytes,
+    sorted_distinct,
+    split_words,
+    text_slices,
+)
+from logitloom.plans.checkpoints import checkpoint
+from logitloom.plans.sizing import Sized, materialize
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _STEM_MARK = "*"
@@ -34,6 +43,9 @@ _BASE_WORDS = 50
 # An occurrence is one integer: the high bits of its term's hash, and in these low bits the number of its text.
 _OWNER_MASK = np.uint64(2**SLICE_ROW_BITS - 1)
 
+# All texts and all words are counted under this key. No term has it, as a term's low bits are 0.
+_TOTALS_KEY = 1
+
 
 @dataclass(frozen=True)
 class Markers:
@@ -42,42 +54,52 @@ class Markers:
     terms: Sequence[str] = ()
     rates: Sequence[float] = ()
 
-    def strengths(self, texts: pa.Array) -> np.ndarray:
-        """For each text and marker: the occurrences beyond the usual, damped by the square root of the text's length.
+    def strengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of the text, that of the marker and the strength, in this order, wherever a strength is above 0.
 
-        So length alone makes no text stand out. A strength of 1 is one such occurrence in fifty words, or three in 850.
+        A strength is the occurrences beyond the usual, damped by the square root of the text's length. So length
+        alone makes no text stand out. A strength of 1 is one such occurrence in fifty words, or three in 850.
         """
-        keys = _keys_of(self.terms)
-        strengths = [np.empty((0, len(keys)), np.float32)]
+        keys, rates = _keys_of(self.terms), np.array(self.rates)
+        parts, done = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0, np.float32))], 0
         for words in map(_words, text_slices(texts)):
             found = np.sort(_occurrences(words))
-            first, last = np.searchsorted(found, keys), np.searchsorted(found, keys | _OWNER_MASK, side="right")
-            excess = -np.outer(words.counts, self.rates)
-            for marker in np.flatnonzero(last > first):
-                owners = (found[first[marker] : last[marker]] & _OWNER_MASK).astype(np.intp)
-                excess[:, marker] += np.bincount(owners, minlength=len(excess))
-            damping = np.sqrt(2 * _BASE_WORDS / (words.counts + _BASE_WORDS))
-            strengths.append((excess.clip(min=0) * damping[:, None]).astype(np.float32))
-        return np.vstack(strengths)
-
-
-def find_markers(examples: Sized, corpus: DataFrame, max_candidates: int, max_markers: int) -> Markers:
-    """The terms that the examples hold far more often than the whole corpus does, most significant first.
-
-    Both have a ``text``, and the corpus includes the examples. The examples' most widespread terms are the
-    candidates. The G statistic that a marker must reach grows with their number, to keep chance findings rare.
+            first = np.searchsorted(found, keys)
+            hits = np.searchsorted(found, keys | _OWNER_MASK, side="right") - first
+            owners = (found[np.repeat(first, hits) + counting_within(hits)] & _OWNER_MASK).astype(np.intp)
+            cells, times = np.unique(owners * len(keys) + np.repeat(np.arange(len(keys)), hits), return_counts=True)
+            rows, markers = np.divmod(cells, len(keys))
+            excess = times - words.counts[rows] * rates[markers]
+            strengths = (excess * np.sqrt(2 * _BASE_WORDS / (words.counts[rows] + _BASE_WORDS))).astype(np.float32)
+            above = strengths > 0
+            parts.append((rows[above] + done, markers[above], strengths[above]))
+            done += len(words.counts)
+        return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def find_markers(examples: Sized, corpus: DataFrame) -> Markers:
+    """All terms that the examples hold far more often than the whole corpus does, most significant first.
+
+    Both have a ``text``, and the corpus includes the examples. Every term of two or more examples is a candidate, and
+    is tested in Spark. The G statistic that a marker must reach grows with their number, to keep chance findings rare.
     """
-    counted = examples.frame.mapInArrow(_count_all_terms, "term string, texts long").groupBy("term").sum("texts")
-    repeated = counted.toDF("term", "texts").where("texts > 1")
-    seen = repeated.orderBy(F.desc("texts"), "term").limit(max_candidates).toArrow()
-    candidates = seen["term"].to_numpy()
-    texts, occurrences = _count_candidates(corpus, _keys_of(candidates))
-    here, everywhere = seen["texts"].to_numpy() / (examples.rows + 1), texts[:-1] / (texts[-1] + 1)
-    g = 2 * examples.rows * (here * np.log(here / everywhere) + (1 - here) * np.log((1 - here) / (1 - everywhere)))
+    counted = examples.frame.mapInArrow(_count_all_terms, "key long, term string, texts long").groupBy("key")
+    candidates = materialize(counted.agg(F.min("term").alias("term"), F.sum("texts").alias("held")).where("held > 1"))
+    if not candidates.rows:
+        return Markers()
+    by_key = corpus.mapInArrow(_count_all_keys, "key long, texts long, times long").groupBy("key")
+    counts = by_key.agg(F.sum("texts").alias("texts"), F.sum("times").alias("times"))
+    is_candidate, is_total = F.isnotnull("term"), F.col("key") == _TOTALS_KEY
+    joined = checkpoint(counts.join(candidates.frame, "key", "left").where(is_candidate | is_total))
+    all_texts, all_words = joined.where(is_total).select("texts", "times").first()
+
+    here, everywhere = F.col("held") / (examples.rows + 1), F.col("texts") / (all_texts + 1)
+    g = 2 * examples.rows * (here * F.log(here / everywhere) + (1 - here) * F.log((1 - here) / (1 - everywhere)))
     odds_ratio = here * (1 - everywhere) / (everywhere * (1 - here))
-    marked = np.flatnonzero((odds_ratio >= _MIN_ODDS_RATIO) & (g > math.log(len(candidates) + 1)))
-    best = marked[np.argsort(-g[marked], kind="stable")[:max_markers]]
-    return Markers(tuple(candidates[best]), tuple(occurrences[best] / occurrences[-1]))
+    marked = joined.where(is_candidate & (odds_ratio >= _MIN_ODDS_RATIO) & (g > math.log(candidates.rows + 1)))
+    found = marked.select("term", (F.col("times") / all_words).alias("rate"), g.alias("g")).toArrow()
+    found = found.sort_by([("g", "descending"), ("term", "ascending")])
+    return Markers(tuple(found["term"].to_pylist()), tuple(found["rate"].to_pylist()))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -118,31 +140,23 @@ def _count_all_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 mark = _STEM_MARK if stems else ""
                 names.append(pc.binary_join_element_wise(terms.strings().cast(pa.string()), mark, ""))
                 keys.append(_keys(terms, stems))
-            firsts = np.unique(np.concatenate(keys), return_index=True)[1]
+            distinct, firsts = np.unique(np.concatenate(keys), return_index=True)
             counts = np.unique(held, return_counts=True)[1]
-            yield pa.record_batch({"term": pa.concat_arrays(names).take(firsts), "texts": counts})
-
-
-def _count_candidates(corpus: DataFrame, keys: np.ndarray) -> list[np.ndarray]:
-    """How many texts of the corpus hold each candidate, and how often it occurs. Last come all texts and all words."""
-    order = np.argsort(keys)
-    shared = share(corpus.sparkSession, keys[order])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.append(shared.value, ~np.uint64(0))
-        totals = np.zeros((2, len(wanted)), np.int64)
-        for batch in batches:
-            for words in map(_words, text_slices(batch["text"])):
-                found = _occurrences(words)
-                held, times = np.unique(found & ~_OWNER_MASK, return_counts=True)
-                _, holders = np.unique(sorted_distinct(found) & ~_OWNER_MASK, return_counts=True)
-                places = np.searchsorted(wanted, held)
-                hit = wanted[places] == held
-                totals[:, places[hit]] += holders[hit], times[hit]
-                totals[:, -1] += len(words.counts), len(words.owners)
-        places = np.flatnonzero(totals[0])
-        yield pa.record_batch({"place": places, "texts": totals[0, places], "times": totals[1, places]})
-
-    counted = corpus.mapInArrow(count, "place long, texts long, times long")
-    places, *sums = (column.to_numpy() for column in counted.groupBy("place").sum("texts", "times").toArrow())
-    return [np.bincount(np.append(order, len(keys))[places], values, len(keys) + 1) for values in sums]
+            spelled = pa.concat_arrays(names).take(firsts)
+            yield pa.record_batch({"key": distinct.view(np.int64), "term": spelled, "texts": counts})
+
+
+def _count_all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice of texts: how many of them hold each term, and how often it occurs."""
+    for batch in batches:
+        for words in map(_words, text_slices(batch["text"])):
+            found = _occurrences(words)
+            keys, times = np.unique(found & ~_OWNER_MASK, return_counts=True)
+            holders = np.unique(sorted_distinct(found) & ~_OWNER_MASK, return_counts=True)[1]
+            yield pa.record_batch(
+                {
+                    "key": np.append(keys.view(np.int64), _TOTALS_KEY),
+                    "texts": np.append(holders, len(words.counts)),
+                    "times": np.append(times, len(words.owners)),
+                }
+            )

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logitloom.llm.batches import cut_bytes, offsets_of
 from logitloom.llm.frames import bound_batches, require, spread
 from logitloom.llm.learning import descend, document_labels, sample_texts, sigmoid
 from logitloom.llm.markers import Markers, find_markers
@@ -31,8 +32,9 @@ _BATCH_ROWS = 512
 _USUAL_WEIGHT = 1.0
 _INITIAL_BIAS = -3.0
 
-# A pattern has one byte per marker: its strength in these steps.
+# A pattern has one entry per marker that its text holds, with the strength in these steps.
 _STRENGTH_STEP = 1 / 16
+_ENTRY = np.dtype([("marker", "<u4"), ("steps", "u1")])
 
 
 @dataclass(frozen=True)
@@ -44,9 +46,8 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        strengths = self.markers.strengths(texts)
-        rows, markers = np.nonzero(strengths)
-        return sigmoid(np.bincount(rows, strengths[rows, markers] * self.weights[markers], len(texts)) + self.bias)
+        rows, markers, strengths = self.markers.strengths(texts)
+        return sigmoid(np.bincount(rows, strengths * self.weights[markers], len(texts)) + self.bias)
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,6 @@ def fit_toxicity(
     *,
     prior: float | None = None,
     max_examples: int = 20_000,
-    max_candidates: int = 100_000,
-    max_markers: int = 512,
     seed: int = 0,
     label: str = "toxic",
     key: str = "doc_id",
@@ -78,20 +77,20 @@ def fit_toxicity(
     A label of 0 is never a clean example. It only serves to estimate ``prior``, as the toxic share of the labelled
     documents; give the prior if those are not a random sample. ``max_examples`` bounds both the confirmed documents
     used and the distinct patterns fetched, beyond which rare patterns are represented by an unbiased sample. The
-    model has at most ``max_markers`` features, out of the confirmed documents' ``max_candidates`` commonest terms.
+    model has a feature for every significant term of those confirmed documents.
 
     Null labels, null keys and labels of absent documents are ignored. A document with several labels is confirmed if
     at least half say so, and copies of a confirmed text count once. Without a confirmed document or without a marker,
     as for empty tables, the model scores every text 0.
     """
     require(prior is None or 0 < prior < 1, "prior must be between 0 and 1")
-    require(min(max_examples, max_candidates, max_markers) > 0, "all bounds must be above 0")
+    require(max_examples > 0, "max_examples must be above 0")
     bound_batches(documents.sparkSession)
     labelled = materialize(document_labels(documents, labels, label, key))
     confirmed = labelled.frame.where(F.col("label") >= 0.5)
     positives = materialize(sample_texts(documents, confirmed, max_examples, seed, key, text).select("text").distinct())
     corpus = spread(documents.select(F.col(text).alias("text")))
-    markers = find_markers(positives, corpus, max_candidates, max_markers) if positives.rows else Markers()
+    markers = find_markers(positives, corpus) if positives.rows else Markers()
     if not markers.terms:
         return ToxicityModel(markers, np.zeros(0), -math.inf)
 
@@ -152,8 +151,12 @@ def _count_patterns(texts: DataFrame, markers: Markers, limit: int, seed: int) -
 
     @F.arrow_udf("binary")
     def pattern(batch: pa.Array) -> pa.Array:
-        steps = np.rint(markers.strengths(batch) / _STRENGTH_STEP).clip(max=255).astype(np.uint8)
-        return pa.array([row.tobytes() for row in steps], pa.binary())
+        rows, held, strengths = markers.strengths(batch)
+        entries = np.empty(len(rows), _ENTRY)
+        entries["marker"], entries["steps"] = held, np.rint(strengths / _STRENGTH_STEP).clip(max=255)
+        present = entries["steps"] > 0
+        lengths = np.bincount(rows[present], minlength=len(batch)) * _ENTRY.itemsize
+        return cut_bytes(entries[present].view(np.uint8), offsets_of(lengths), pa.large_binary()).cast(pa.binary())
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "pattern"), 11) + 1) / 2.0**53
     counted = texts.select(pattern("text").alias("pattern")).groupBy("pattern").count()
@@ -161,4 +164,8 @@ def _count_patterns(texts: DataFrame, markers: Markers, limit: int, seed: int) -
     rows = ranked.limit(limit + 1).collect()
     floor = rows.pop()["priority"] if len(rows) > limit else 0
     counts = np.array([max(row["count"], floor) for row in rows], float)
-    return Patterns(np.array([np.frombuffer(row["pattern"], np.uint8) for row in rows]), counts / counts.sum())
+    steps = np.zeros((len(rows), len(markers.terms)), np.uint8)
+    for dense, row in zip(steps, rows, strict=True):
+        entries = np.frombuffer(row["pattern"], _ENTRY)
+        dense[entries["marker"]] = entries["steps"]
+    return Patterns(steps, counts / counts.sum())

@@ -1,6 +1,9 @@
 """Quality and toxicity scores: held-out accuracy, blindness to held-out labels, and odd rows."""
 
+import string
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +99,15 @@ def test_a_model_from_empty_tables_rejects_nothing(spark, fit, score, expected):
 
 def test_confirmed_documents_without_words_give_no_markers(spark):
     assert not fit_toxicity(documents(spark, ODD_ROWS[:4]), frame(spark, [(1, 0, 1), (2, 0, 1)], LABELS)).markers.terms
+
+
+def test_every_significant_term_is_a_marker_however_many_are_commoner(spark):
+    # The words that start with "q" are insults made up for the test. Words of three bytes have no stems.
+    insults = [f"q{first}{second}" for first in string.ascii_lowercase for second in string.ascii_lowercase]
+    common = " ".join(f"w{n}" for n in range(100_001))
+    rows = [(n, " ".join([common, *(insults if n < 11 else [])]), "a") for n in range(12)]
+    table = documents(spark, rows + [(n, "plain", "a") for n in range(12, 200)])
+    model = fit_toxicity(table, frame(spark, [(n, 1, 1) for n in range(12)], LABELS), prior=0.06)
+    assert set(insults) <= set(model.markers.terms)
+    empty, *insulting = model.scores(pa.array(["", *insults]))
+    assert min(insulting) > empty
