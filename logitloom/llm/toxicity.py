@@ -6,19 +6,20 @@ Moderators confirm toxic documents, but nobody vouches for the rest. Non-negativ
     prior * loss(confirmed as toxic) + max(0, loss(corpus as clean) - prior * loss(confirmed as clean))
 
 The features are the strengths of :mod:`~logitloom.llm.markers`. Every document is reduced to its *pattern* of
-strengths, and equal patterns are counted in Spark, so the corpus term stands for all documents. Several linear
+strengths, and equal patterns are counted in Spark, so every step sums over all documents. Several linear
 classifiers are trained on resampled confirmed documents and averaged. Scoring is one scan without a shuffle.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logitloom.llm.batches import cut_bytes, offsets_of
+from logitloom.llm.batches import cut_bytes, offsets_of, raw_bytes
 from logitloom.llm.frames import bound_batches, require, spread
 from logitloom.llm.learning import descend, document_labels, sample_texts, sigmoid
 from logitloom.llm.markers import Markers, find_markers
@@ -26,7 +27,6 @@ from logitloom.plans.sizing import materialize
 
 _CLASSIFIERS = 3
 _STEPS = 300
-_BATCH_ROWS = 512
 
 # Every marker is known to be significant, so weights start at this value and are drawn towards it, not towards 0.
 _USUAL_WEIGHT = 1.0
@@ -52,13 +52,45 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class Patterns:
-    """Distinct patterns as rows of bytes, and the share of the documents that each stands for."""
+    """Distinct patterns as the entries of a sparse matrix, and the share of the documents that each row stands for."""
 
+    rows: np.ndarray
+    markers: np.ndarray
     steps: np.ndarray
     shares: np.ndarray
 
-    def draw(self, random: np.random.Generator) -> np.ndarray:
-        return self.steps[random.choice(len(self.shares), _BATCH_ROWS, p=self.shares)] * _STRENGTH_STEP
+    def clean_risks(self, models: np.ndarray) -> np.ndarray:
+        """For each row of weights and a bias: the gradient of the loss of calling these clean, and then that loss."""
+        risks = []
+        for model in models:
+            weights, bias = model[:-1], model[-1]
+            evidence = np.bincount(self.rows, self.steps * weights[self.markers], len(self.shares))
+            scores = sigmoid(evidence * _STRENGTH_STEP + bias)
+            slopes = self.shares * scores * (1 - scores)
+            by_weight = np.bincount(self.markers, self.steps * slopes[self.rows], len(weights)) * _STRENGTH_STEP
+            risks.append(np.append(by_weight, [slopes.sum(), (self.shares * scores).sum()]))
+        return np.array(risks)
+
+
+@dataclass(frozen=True)
+class StoredPatterns:
+    """The ``pattern`` and ``count`` of so many ``documents``, as a table that is too large to fetch."""
+
+    table: DataFrame
+    documents: int
+
+    def clean_risks(self, models: np.ndarray) -> np.ndarray:
+        """The same as :meth:`Patterns.clean_risks`, summed by one scan of the table."""
+        documents = self.documents
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.ravel(sum((_unpack(batch, documents).clean_risks(models) for batch in batches), 0.0))
+            places = np.flatnonzero(sums)
+            yield pa.record_batch({"place": places, "value": sums[places]})
+
+        summed = self.table.mapInArrow(add_up, "place long, value double").groupBy("place").sum("value")
+        places, values = (column.to_numpy() for column in summed.toArrow())
+        return np.bincount(places, values, models.size + len(models)).reshape(len(models), -1)
 
 
 def fit_toxicity(
@@ -75,9 +107,9 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` confirms as toxic, against all documents as unlabelled text.
 
     A label of 0 is never a clean example. It only serves to estimate ``prior``, as the toxic share of the labelled
-    documents; give the prior if those are not a random sample. ``max_examples`` bounds both the confirmed documents
-    used and the distinct patterns fetched, beyond which rare patterns are represented by an unbiased sample. The
-    model has a feature for every significant term of those confirmed documents.
+    documents; give the prior if those are not a random sample. ``max_examples`` bounds the confirmed documents used,
+    and every significant term of theirs is a feature. The corpus is never sampled: its patterns are fetched if they
+    are measured to be small, and otherwise scanned in Spark at every step.
 
     Null labels, null keys and labels of absent documents are ignored. A document with several labels is confirmed if
     at least half say so, and copies of a confirmed text count once. Without a confirmed document or without a marker,
@@ -95,14 +127,14 @@ def fit_toxicity(
         return ToxicityModel(markers, np.zeros(0), -math.inf)
 
     prior = prior or confirmed.count() / (labelled.rows + 1)
-    toxic, unlabelled = (_count_patterns(texts, markers, max_examples, seed) for texts in (positives.frame, corpus))
-    random = np.random.default_rng(seed)
-    fits = []
-    for _ in range(_CLASSIFIERS):
-        resampled = Patterns(toxic.steps, random.multinomial(positives.rows, toxic.shares) / positives.rows)
-        fits.append(minimize_pu_risk(resampled, unlabelled, prior, prior / positives.rows, random))
-    weights, biases = zip(*fits, strict=True)
-    return ToxicityModel(markers, np.mean(weights, axis=0), float(np.mean(biases)))
+    toxic = _fetch(_count_patterns(positives.frame, markers), positives.rows)
+    counted = materialize(_count_patterns(corpus, markers))
+    total = counted.frame.agg(F.sum("count")).first()[0]
+    unlabelled = _fetch(counted.frame, total) if counted.fits_broadcast else StoredPatterns(counted.frame, total)
+    draws = np.random.default_rng(seed).multinomial(positives.rows, toxic.shares, _CLASSIFIERS)
+    resampled = [replace(toxic, shares=counts / positives.rows) for counts in draws]
+    weights, bias = minimize_pu_risk(resampled, unlabelled, len(markers.terms), prior, prior / positives.rows)
+    return ToxicityModel(markers, weights, bias)
 
 
 def score_toxicity(
@@ -124,30 +156,30 @@ def score_toxicity(
 
 
 def minimize_pu_risk(
-    positives: Patterns, unlabelled: Patterns, prior: float, shrinkage: float, random: np.random.Generator
+    positives: Sequence[Patterns], unlabelled: Patterns | StoredPatterns, markers: int, prior: float, shrinkage: float
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias of one linear classifier under the non-negative risk.
+    """The mean weights and bias of one linear classifier per set of positives, under the non-negative risk.
 
-    The loss is the sigmoid. It is bounded, so a prior that is a little too high does little harm.
+    The loss is the sigmoid. It is bounded, so a prior that is a little too high does little harm. The classifiers
+    share each pass over the unlabelled patterns.
     """
-    weights, bias = np.full(positives.steps.shape[1], _USUAL_WEIGHT), np.array([_INITIAL_BIAS])
+    models = np.tile(np.append(np.full(markers, _USUAL_WEIGHT), _INITIAL_BIAS), (len(positives), 1))
+    weights, biases = models[:, :-1], models[:, -1]
 
     def gradients() -> tuple[np.ndarray, np.ndarray]:
-        toxic, mixed = positives.draw(random), unlabelled.draw(random)
-        toxic_scores, mixed_scores = sigmoid(toxic @ weights + bias), sigmoid(mixed @ weights + bias)
+        toxic = np.vstack([own.clean_risks(model[None]) for own, model in zip(positives, models, strict=True)])
+        mixed = unlabelled.clean_risks(models)
         # No true risk is negative. Where the estimate for clean documents is, that term gives no gradient.
-        clean_term = float(mixed_scores.mean() >= prior * toxic_scores.mean())
-        toxic_slopes = -(1 + clean_term) * prior * toxic_scores * (1 - toxic_scores)
-        mixed_slopes = clean_term * mixed_scores * (1 - mixed_scores)
-        by_weight = (toxic_slopes @ toxic + mixed_slopes @ mixed) / _BATCH_ROWS
-        return by_weight + shrinkage * (weights - _USUAL_WEIGHT), np.array([toxic_slopes.mean() + mixed_slopes.mean()])
+        clean_term = mixed[:, -1:] >= prior * toxic[:, -1:]
+        slopes = (clean_term * (mixed - prior * toxic) - prior * toxic)[:, :-1]
+        return slopes[:, :-1] + shrinkage * (weights - _USUAL_WEIGHT), slopes[:, -1]
 
-    descend((weights, bias), gradients, steps=_STEPS, rate=0.05, non_negative=[weights])
-    return weights, float(bias[0])
+    descend((weights, biases), gradients, steps=_STEPS, rate=0.05, non_negative=[weights])
+    return weights.mean(axis=0), float(biases.mean())
 
 
-def _count_patterns(texts: DataFrame, markers: Markers, limit: int, seed: int) -> Patterns:
-    """The patterns of all texts: exact up to ``limit`` of them, then by priority sampling (Duffield et al. 2007)."""
+def _count_patterns(texts: DataFrame, markers: Markers) -> DataFrame:
+    """Every distinct ``pattern`` of the texts, and its ``count``."""
 
     @F.arrow_udf("binary")
     def pattern(batch: pa.Array) -> pa.Array:
@@ -158,14 +190,14 @@ def _count_patterns(texts: DataFrame, markers: Markers, limit: int, seed: int) -
         lengths = np.bincount(rows[present], minlength=len(batch)) * _ENTRY.itemsize
         return cut_bytes(entries[present].view(np.uint8), offsets_of(lengths), pa.large_binary()).cast(pa.binary())
 
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "pattern"), 11) + 1) / 2.0**53
-    counted = texts.select(pattern("text").alias("pattern")).groupBy("pattern").count()
-    ranked = counted.withColumn("priority", F.col("count") / uniform).orderBy(F.desc("priority"), "pattern")
-    rows = ranked.limit(limit + 1).collect()
-    floor = rows.pop()["priority"] if len(rows) > limit else 0
-    counts = np.array([max(row["count"], floor) for row in rows], float)
-    steps = np.zeros((len(rows), len(markers.terms)), np.uint8)
-    for dense, row in zip(steps, rows, strict=True):
-        entries = np.frombuffer(row["pattern"], _ENTRY)
-        dense[entries["marker"]] = entries["steps"]
-    return Patterns(steps, counts / counts.sum())
+    return texts.select(pattern("text").alias("pattern")).groupBy("pattern").count()
+
+
+def _fetch(counted: DataFrame, documents: int) -> Patterns:
+    return _unpack(counted.toArrow().sort_by("pattern").combine_chunks().to_batches()[0], documents)
+
+
+def _unpack(counted: pa.RecordBatch, documents: int) -> Patterns:
+    data, offsets = raw_bytes(counted["pattern"].cast(pa.large_binary()))
+    entries, rows = data.view(_ENTRY), np.repeat(np.arange(len(counted)), np.diff(offsets) // _ENTRY.itemsize)
+    return Patterns(rows, entries["marker"].astype(np.intp), entries["steps"], counted["count"].to_numpy() / documents)

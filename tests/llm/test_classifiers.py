@@ -7,12 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from logitloom.llm import jobs
+from logitloom.llm import jobs, toxicity
 from logitloom.llm.learning import sigmoid
 from logitloom.llm.quality import best_temperature, fit_quality, score_quality, train_network
 from logitloom.llm.toxicity import Patterns, fit_toxicity, minimize_pu_risk, score_toxicity
 from tests.llm.corpus import ODD_ROWS, assert_clashes_kept, documents, prose, with_clashes
 from tests.support.frames import frame
+from tests.support.session import NO_BROADCAST, settings
 
 LABELS = "doc_id long, quality int, toxic int"
 ODD_LABELS = [(None, 1, 1), (1, 1, 0), (2, None, None), (6, 1, 0), (6, 1, 0), (6, 0, 1), (12345, 0, 1)]
@@ -52,8 +53,11 @@ def test_the_temperature_undoes_overconfidence():
 def test_the_prior_keeps_toxic_text_in_the_corpus_from_counting_as_clean():
     # Marker 0 is in all toxic documents, 30% of the corpus, and in no others. Marker 1 is in half of both kinds.
     steps = np.array([[48, 0], [48, 48], [0, 0], [0, 48]])
-    positives, corpus = Patterns(steps[:2], np.array([0.5, 0.5])), Patterns(steps, np.array([0.15, 0.15, 0.35, 0.35]))
-    weights, bias = minimize_pu_risk(positives, corpus, 0.3, 1e-4, np.random.default_rng(0))
+    positives, corpus = (
+        Patterns(*np.nonzero(dense), dense[dense > 0], np.array(shares))
+        for dense, shares in ((steps[:2], [0.5, 0.5]), (steps, [0.15, 0.15, 0.35, 0.35]))
+    )
+    weights, bias = minimize_pu_risk([positives], corpus, 2, 0.3, 1e-4)
     assert (steps / 16 @ weights + bias > 0).tolist() == [True, True, False, False]
 
 
@@ -105,9 +109,21 @@ def test_every_significant_term_is_a_marker_however_many_are_commoner(spark):
     # The words that start with "q" are insults made up for the test. Words of three bytes have no stems.
     insults = [f"q{first}{second}" for first in string.ascii_lowercase for second in string.ascii_lowercase]
     common = " ".join(f"w{n}" for n in range(100_001))
-    rows = [(n, " ".join([common, *(insults if n < 11 else [])]), "a") for n in range(12)]
+    rows = [(n, " ".join([str(n), common, *(insults if n < 11 else [])]), "a") for n in range(12)]
     table = documents(spark, rows + [(n, "plain", "a") for n in range(12, 200)])
     model = fit_toxicity(table, frame(spark, [(n, 1, 1) for n in range(12)], LABELS), prior=0.06)
     assert set(insults) <= set(model.markers.terms)
     empty, *insulting = model.scores(pa.array(["", *insults]))
     assert min(insulting) > empty
+
+
+def test_every_unlabelled_pattern_counts_whether_fetched_or_summed_in_spark(spark, monkeypatch):
+    # "Snarf" is an insult made up for the test. Equal sums show after a few steps.
+    monkeypatch.setattr(toxicity, "_STEPS", 5)
+    table = documents(spark, [(n, prose(n, 30 + n) + " snarf" * (n % 4 == 0) * (1 + n % 7), "a") for n in range(200)])
+    labels = frame(spark, [(n, 1, 1) for n in range(0, 40, 4)], LABELS)
+    fetched = fit_toxicity(table, labels, prior=0.2)
+    with settings(spark, NO_BROADCAST):
+        summed = fit_toxicity(table, labels, prior=0.2, max_examples=10)
+    assert "snarf" in summed.markers.terms and summed.markers == fetched.markers
+    assert [*summed.weights, summed.bias] == pytest.approx([*fetched.weights, fetched.bias], abs=1e-9)
