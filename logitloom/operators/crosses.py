@@ -1,9 +1,15 @@
 """Trying out pairs of fields: the joint values of a pair, its *crosses*, are trained on top of a fixed model.
 
-An example has at most one cross per pair, and each pair is judged alone. So all pairs are trained in the same passes,
-each in a slot of its own, and no pass has to add anything up within an example.
+An example has at most one cross per pair, and each pair is judged alone. So a cross depends on its own rows only, and
+no example has to be stored or shuffled once per pair:
+
+- All rows with one *rare* value fit a task. A row is sent to each of its rare values, and the crosses of that value
+  are trained and judged there, all rounds at once. A cross of two rare values belongs to the first.
+- Crosses of two *common* values may be on any number of rows, but they are few. They are trained in passes that bring
+  their state to the rows, all pairs together, each in a slot of its own.
 """
 
+from collections import Counter
 from itertools import combinations
 from typing import NamedTuple
 
@@ -11,13 +17,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logitloom.functions import encoding, logistic
-from logitloom.operators.example_set import CachedExamples
+from logitloom.operators import task_rounds
 from logitloom.operators.examples import occurrences, usable
-from logitloom.operators.scoring import score, weight, weights_of
+from logitloom.operators.scoring import score, weight
 from logitloom.operators.updates import Lane
 from logitloom.optimizers import Optimizer
-from logitloom.plans.lookup import lookup
-from logitloom.plans.sizing import Sized, materialize
+from logitloom.plans.blocks import block_limit, blocks_for
+from logitloom.plans.checkpoints import new_folder
+from logitloom.plans.lookup import Expand, lookup
+from logitloom.plans.sizing import Sized, materialize, row_bytes
+from logitloom.sources.tables import write_table
+
+# A task's share of the rare values is held as Spark's rows and again as arrays, so it gets only part of a block.
+_BUCKETS_PER_BLOCK = 4
+
+# A value is common if its rows fill more than this share of a block. That keeps the buckets even.
+_COMMON_SHARE = 1 / 64
+
+# What some of a pair's crosses come to: its two fields, how many are kept, and their change to the total held-out loss.
+_Outcome = tuple[int, int, int, float]
 
 
 class CrossResult(NamedTuple):
@@ -34,45 +52,104 @@ def search_crosses(
     examples: DataFrame, holdout: DataFrame, model: DataFrame, optimizer: Optimizer, width: int
 ) -> list[CrossResult]:
     """Try every pair of the first ``width`` fields. Without usable held-out rows the losses are None."""
-    pairs, weights = list(combinations(range(1, width + 1), 2)), weights_of(model)
-    crosses = _train(_crossed(examples, weights, pairs), optimizer)
+    pairs = list(combinations(range(1, width + 1), 2))
+    if not pairs:
+        return []
+    fields = [f"field_{position}" for position in range(1, width + 1)]
+    rows = write_table(_scored(examples, holdout, model, fields), new_folder(examples.sparkSession, "scored"))
+    common, rare_bytes = _common_values(rows, fields)
+
+    kept, changes = Counter(), Counter()
+    for a, b, count, change in _try_rare(rows, common, rare_bytes, optimizer) + _try_common(rows, common, optimizer):
+        kept[a, b] += count
+        changes[a, b] += change
+    judged, base = rows.where("held_out").agg(F.sum("copies"), F.sum(F.col("copies") * _loss(F.col("base")))).first()
+
+    def losses(pair: tuple[int, int]) -> tuple[float | None, float | None]:
+        return ((base + changes[pair]) / judged, base / judged) if judged else (None, None)
+
+    return [CrossResult(*pair, kept[pair], *losses(pair)) for pair in pairs]
+
+
+def _scored(examples: DataFrame, holdout: DataFrame, model: DataFrame, fields: list[str]) -> DataFrame:
+    """The distinct usable rows of both tables, with their ``copies``, ``base`` margin and fields, null if missing."""
+    learning, held_out = (
+        usable(table).select("features", "label", F.lit(is_held_out).alias("held_out"))
+        for table, is_held_out in ((examples, False), (holdout, True))
+    )
+    counted = learning.union(held_out).groupBy(*learning.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Scoring may repeat the text on every occurrence, so it holds only the fields that are crossed.
+    text = F.substring_index("features", encoding.FIELD_SEPARATOR, len(fields))
+    split = score(counted.withColumn("text", text), model).withColumn("fields", encoding.split_fields(F.col("text")))
+    values = (F.nullif(F.get("fields", index), F.lit("")).alias(name) for index, name in enumerate(fields))
+    return split.select(*values, "label", "held_out", "copies", F.col("margin").alias("base"))
+
+
+def _common_values(rows: DataFrame, fields: list[str]) -> tuple[dict[str, list[str]], int]:
+    """Each field's common values, and the size of the rows, counted once for each of their rare values."""
+    values = rows.select(row_bytes(rows).alias("size"), *fields).unpivot("size", fields, "field", "value").dropna()
+    sizes = values.groupBy("field", "value").agg(F.sum("size").alias("size"))
+    listed = F.when(F.col("size") > _COMMON_SHARE * block_limit(rows.sparkSession), F.col("value"))
+    totals = sizes.groupBy("field", listed).sum("size").collect()
+    common = {name: [value for field, value, _ in totals if field == name and value is not None] for name in fields}
+    return common, sum(size for _, value, size in totals if value is None)
+
+
+def _try_rare(rows: DataFrame, common: dict[str, list[str]], size_bytes: int, optimizer: Optimizer) -> list[_Outcome]:
+    """Train and judge the crosses that have a rare value. The position of that value is a row's ``anchor``."""
+    fields, settings = list(common), optimizer.describe()
+    buckets = blocks_for(rows.sparkSession, size_bytes * _BUCKETS_PER_BLOCK)
+    rare = F.array(*(F.when(~F.col(name).isin(values), F.col(name)) for name, values in common.items()))
+    anchored = rows.select("*", F.posexplode(rare).alias("index", "value")).where(F.col("value").isNotNull())
+    partners = (
+        F.when((F.col("index") <= index) | F.col(name).isin(values), F.col(name)).alias(name)
+        for index, (name, values) in enumerate(common.items())
+    )
+    bucket = F.pmod(F.xxhash64("index", "value"), F.lit(buckets)).cast("int").alias("bucket")
+    anchor = (F.col("index") + 1).alias("anchor")
+    sent = anchored.select(bucket, anchor, *partners, "label", "held_out", "copies", "base")
+    groups = sent.repartitionById(buckets, "bucket").groupBy("bucket", "anchor")
+    outcomes = groups.applyInArrow(
+        lambda group: task_rounds.try_crosses(settings, group, fields), "a long, b long, kept long, change double"
+    )
+    return outcomes.groupBy("a", "b").sum("kept", "change").collect()
+
+
+def _try_common(rows: DataFrame, common: dict[str, list[str]], optimizer: Optimizer) -> list[_Outcome]:
+    """Train and judge the crosses of two common values."""
+    value = {
+        position: F.when(F.col(name).isin(values), F.col(name))
+        for position, (name, values) in enumerate(common.items(), start=1)
+        if values
+    }
+    pairs = list(combinations(value, 2))
+    if not pairs:
+        return []
+    names = [
+        encoding.feature_name(F.lit(slot), F.concat(value[a], F.lit(encoding.FIELD_SEPARATOR), value[b]))
+        for slot, (a, b) in enumerate(pairs)
+    ]
+
+    def expand(some: DataFrame) -> DataFrame:
+        crossed = some.withColumn("crosses", F.array(*names)).drop(*common)
+        return crossed.select("*", F.posexplode("crosses").alias("slot", "feature")).dropna(subset="feature")
+
+    crosses = _train(rows.where(~F.col("held_out")), expand, optimizer)
     kept = dict(crosses.frame.groupBy(encoding.field_of(F.col("feature")).cast("int")).count().collect())
-
-    # Slot 0 stands once for every example, so it gives the base loss; the other slots give changes to it.
-    joined = lookup(_crossed(holdout, weights, pairs), crosses.select("feature", "w"), ["feature"], occurrences)
-    base, crossed = _loss(F.col("base")), _loss(F.col("base") + weight(F.col))
-    sums = joined.groupBy("slot").agg(F.count("*"), F.sum(F.when(F.col("slot") == 0, base).otherwise(crossed - base)))
-    totals = {slot: (rows, loss) for slot, rows, loss in sums.collect()}
-    rows, base_total = totals.get(0, (0, 0.0))
-
-    def losses(slot: int) -> tuple[float | None, float | None]:
-        return ((base_total + totals.get(slot, (0, 0.0))[1]) / rows, base_total / rows) if rows else (None, None)
-
-    return [CrossResult(*pair, kept.get(slot, 0), *losses(slot)) for slot, pair in enumerate(pairs, start=1)]
-
-
-def _crossed(examples: DataFrame, weights: Sized, pairs: list[tuple[int, int]]) -> DataFrame:
-    """Usable examples with their ``base`` margin, and a field per pair, missing unless both values exist."""
-    scored = score(usable(examples).select("label", "features", F.col("features").alias("text")), weights)
-    split = scored.withColumn("fields", encoding.split_fields(F.col("text")))
-
-    def value(position: int) -> Column:
-        return F.nullif(F.get("fields", position - 1), F.lit(""))
-
-    joint = (F.concat(value(a), F.lit(encoding.FIELD_SEPARATOR), value(b)) for a, b in pairs)
-    return split.select(F.array(*joint).alias("features"), "label", F.col("margin").alias("base"))
+    joined = lookup(rows.where("held_out"), crosses.select("feature", "w"), ["feature"], expand)
+    change = F.col("copies") * (_loss(F.col("base") + weight(F.col)) - _loss(F.col("base")))
+    changes = dict(joined.groupBy("slot").agg(F.sum(change)).collect())
+    return [(*pair, kept.get(slot, 0), changes.get(slot, 0.0)) for slot, pair in enumerate(pairs)]
 
 
-def _train(crossed: DataFrame, optimizer: Optimizer) -> Sized:
+def _train(rows: DataFrame, expand: Expand, optimizer: Optimizer) -> Sized:
     lane, state = Lane(optimizer), None
     unknown = dict.fromkeys(lane.state_columns, F.lit(None).cast("double"))
-    with CachedExamples(crossed, carry=["base"]) as cached:
-        for _ in range(optimizer.rounds):
-            joined = cached.per_occurrence(state, {}).where(F.col("slot") > 0)
-            joined = joined if state else joined.withColumns(unknown)
-            scored = joined.withColumn("margin", F.col("base") + weight(F.col)).withColumn("gradient", lane.gradient)
-            means = scored.groupBy("feature").agg(*lane.mean_proposals)
-            state = materialize(means.where(optimizer.keeps(F.col("w"))).select("feature", *lane.state_columns))
+    for _ in range(optimizer.rounds):
+        joined = lookup(rows, state, ["feature"], expand) if state else expand(rows).withColumns(unknown)
+        scored = joined.withColumn("margin", F.col("base") + weight(F.col)).withColumn("gradient", lane.gradient)
+        means = scored.groupBy("feature").agg(*lane.mean_proposals)
+        state = materialize(means.where(optimizer.keeps(F.col("w"))).select("feature", *lane.state_columns))
     return state
 
 

@@ -1,6 +1,7 @@
 """Changing session settings for a moment, and looking at executed plans."""
 
 import re
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,22 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stages_run(spark: SparkSession):
+    """A list that, after the ``with`` block, holds Spark's metrics of every stage that ran in it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    runtime, tracker = context._jsc.sc(), context.statusTracker()
+    runtime.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, runtime.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    stages.extend(map(runtime.statusStore().lastStageAttempt, numbers))
+
+
 def plan_lines(frame: DataFrame) -> list[str]:
     """The operators of a frame's plan from the top down, as finally run if it has been."""
     return [node.simpleString(100) for node in _walk(frame._jdf.queryExecution().executedPlan())]
