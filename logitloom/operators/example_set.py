@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from logitloom.operators.admission import Admission
 from logitloom.operators.examples import occurrences, take_census, usable
-from logitloom.operators.model_join import Sums, group_by_example, per_example, per_occurrence, with_sums
+from logitloom.operators.model_join import (
+    Sums,
+    group_by_example,
+    passed_columns,
+    per_example,
+    per_occurrence,
+    with_sums,
+)
 from logitloom.plans.blocks import ROW_KEY, SERIAL, Blocks, blocks_for, deal, numbered
 from logitloom.plans.lookup import key_requests, lookup_in_blocks
 from logitloom.plans.sizing import Sized, measure
@@ -95,7 +102,8 @@ class CachedExamples:
         counted = _cached(_count_copies(rows) if admission is None else rows.withColumn("copies", F.lit(1)))
         try:
             self.census = take_census(counted)
-            dealt = deal(usable(counted), partitions or blocks_for(rows.sparkSession, self.census.size_bytes))
+            count = partitions or blocks_for(rows.sparkSession, self.census.size_bytes)
+            dealt = deal(_alike_together(usable(counted), count) if admission is None else usable(counted), count)
             exploded = occurrences(dealt.rows, named).sortWithinPartitions(*ROW_KEY)
             self._blocks = Blocks(_cached(exploded), dealt.count)
         finally:
@@ -132,6 +140,14 @@ def _count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def _alike_together(distinct: DataFrame, count: int) -> DataFrame:
+    """Cut distinct rows into ranges of their fields, so that those which begin alike are dealt in the same runs.
+
+    Every pass moves a feature's state once for each block that has it. For the leading field that is now mostly one.
+    """
+    return distinct.repartitionByRange(count, "features", *passed_columns(distinct)) if count > 1 else distinct
+
+
 def _cached(frame: DataFrame) -> DataFrame:
     """A private cache of the frame, filled at once: only then does Spark plan with its partitioning and order.
 

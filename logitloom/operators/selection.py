@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from itertools import batched
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -100,7 +100,7 @@ def tune(examples: DataFrame, candidates: Sequence[Optimizer], validates: Column
     final run share one layout of the examples. Without validation rows the first candidate is taken.
     """
     with CachedExamples(examples.withColumn("validates", validates), carry=["validates"]) as cached:
-        best = best_trial(_trials(cached, cached, candidates, every_iteration=True, set_aside=F.col("validates")))
+        best = best_trial(_split_trials(cached, candidates, F.col("validates")))
         return train(cached, candidates[0] if best is None else best.optimizer)
 
 
@@ -141,18 +141,27 @@ def backtest(examples: DataFrame, optimizer: Optimizer, day: Column) -> dict[dat
 
 
 def _trials(
-    training: ExampleSet,
-    held_out: ExampleSet,
-    candidates: Sequence[Optimizer],
-    every_iteration: bool,
-    set_aside: Column | None = None,
+    training: ExampleSet, held_out: ExampleSet, candidates: Sequence[Optimizer], every_iteration: bool
 ) -> Iterator[Trial]:
-    """Where both sets are the same, ``set_aside`` tells the held-out rows from the training rows."""
-    learns_from, judged_on = (None, F.lit(True)) if set_aside is None else (~set_aside, set_aside)
     for batch in batched(enumerate(candidates), MAX_LANES):
-        lanes = {Lane(optimizer, f"candidate{index}", learns_from): index for index, optimizer in batch}
+        lanes = {Lane(optimizer, f"candidate{index}"): index for index, optimizer in batch}
         for step in iterate(training, list(lanes)):
             due = [lane for lane in step.progress if every_iteration or lane.optimizer.rounds == step.iteration]
-            losses = mean_losses(held_out, step.state, {lane.weight_column: judged_on for lane in due}) if due else {}
+            losses = mean_losses(held_out, step.state, {lane.weight_column: F.lit(True) for lane in due}) if due else {}
             for lane in due:
                 yield Trial(lanes[lane], lane, step, losses[lane.weight_column].mean)
+
+
+def _split_trials(examples: ExampleSet, candidates: Sequence[Optimizer], set_aside: Column) -> Iterator[Trial]:
+    """A trial after every pass, on the rows that are ``set_aside`` from training.
+
+    The next pass scores those rows anyway, so only a candidate's last model has to be brought to them once more.
+    """
+    for batch in batched(enumerate(candidates), MAX_LANES):
+        lanes = {Lane(optimizer, f"candidate{index}", ~set_aside, set_aside): index for index, optimizer in batch}
+        for step, following in pairwise(chain(iterate(examples, list(lanes)), [None])):
+            done = {lane.weight_column: set_aside for lane in step.progress if lane.optimizer.rounds == step.iteration}
+            last = mean_losses(examples, step.state, done) if done else {}
+            for lane in step.progress:
+                loss = last.get(lane.weight_column)
+                yield Trial(lanes[lane], lane, step, loss.mean if loss else following.progress[lane].judged_loss)

@@ -37,11 +37,13 @@ class Lane:
         optimizer: its update rule and settings.
         name: the prefix of its columns. A model that is trained alone needs none.
         learns_from: which examples it may learn from; by default all.
+        judged_on: examples on which each pass also measures the plain loss of the model that it starts from.
     """
 
     optimizer: Optimizer
     name: str = ""
     learns_from: Column | None = None
+    judged_on: Column | None = None
 
     def column(self, base: str) -> str:
         """The name of one of the lane's own columns."""
@@ -93,6 +95,15 @@ class Lane:
             F.sum(self._where_learning(_once_per_example(copies))).alias(self.column("examples")),
         ]
 
+    @cached_property
+    def judged_shares(self) -> list[Column]:
+        """Like :attr:`loss_shares`, for the unweighted, unpenalized loss of the examples that it is judged on."""
+        copies = F.when((F.col("slot") == 0) & self.judged_on, F.col("copies"))
+        return [
+            F.sum(copies * logistic.log_loss(F.col("label"), self._probability)).alias(self.column("judged_loss")),
+            F.sum(copies).alias(self.column("judged")),
+        ]
+
     @cached_property
     def truncated(self) -> list[Column]:
         """The state columns, all null where truncation erases the feature."""
@@ -113,12 +124,14 @@ class Progress:
 
     The loss is that of the model *before* the update, with the optimizer's class weight and penalties.
     It and the number of examples are None unless the loss was tracked; without examples the loss is None.
+    ``judged_loss`` is the same model's plain mean loss on the examples that its lane is judged on, if there are any.
     """
 
     iteration: int
     features_kept: int
     examples: int | None = None
     mean_loss: float | None = None
+    judged_loss: float | None = None
 
 
 @dataclass(frozen=True)
@@ -145,7 +158,8 @@ def average_proposals(
     grouped = joined.withColumns(gradients).groupBy(*examples.keys)
     means = [value for lane in lanes for value in lane.mean_proposals]
     losses = [value for lane in lanes for value in lane.loss_shares] if track_loss else []
-    return grouped.agg(F.sum("copies").alias("occurrences"), *means, *losses)
+    judged = [value for lane in lanes if lane.judged_on is not None for value in lane.judged_shares]
+    return grouped.agg(F.sum("copies").alias("occurrences"), *means, *losses, *judged)
 
 
 def training_round(
@@ -196,8 +210,9 @@ def advance(
     """
     means = average_proposals(examples, state, lanes, iteration, track_loss)
     losses, sizes = Observation(), Observation()
-    if track_loss:
-        names = [lane.column(total) for lane in lanes for total in ("loss", "examples")]
+    names = [lane.column(total) for lane in lanes if track_loss for total in ("loss", "examples")]
+    names += [lane.column(total) for lane in lanes if lane.judged_on is not None for total in ("judged_loss", "judged")]
+    if names:
         means = means.observe(losses, *(F.sum(name).alias(name) for name in names))
 
     changes = means.where(F.col("feature").isNotNull()).select(
@@ -210,7 +225,7 @@ def advance(
         updated = changes.where(F.coalesce(*weights).isNotNull())
     stored = materialize(updated.observe(sizes, *(F.count(name).alias(name) for name in weights)), save)
 
-    totals = sizes.get | (losses.get if track_loss else {})
+    totals = sizes.get | (losses.get if names else {})
     return Step(iteration, stored, {lane: _progress(lane, iteration, totals) for lane in lanes})
 
 
@@ -227,7 +242,10 @@ def _admitted_gradient(lane: Lane, admission: Admission | None, iteration: int)
 
 def _progress(lane: Lane, iteration: int, totals: dict) -> Progress:
     kept = totals[lane.weight_column]
+    judged = totals.get(lane.column("judged"))
+    judged_loss = totals[lane.column("judged_loss")] / judged if judged else None
     if lane.column("loss") not in totals:
-        return Progress(iteration, kept)
+        return Progress(iteration, kept, judged_loss=judged_loss)
     examples = totals[lane.column("examples")] or 0
-    return Progress(iteration, kept, examples, totals[lane.column("loss")] / examples if examples else None)
+    mean_loss = totals[lane.column("loss")] / examples if examples else None
+    return Progress(iteration, kept, examples, mean_loss, judged_loss)
