@@ -104,12 +104,13 @@ def round_loss(spark: SparkSession, data_dir: str, output_dir: str | None = None
     Writes each next state, before truncation, to ``ftrl`` and ``adadelta``. The same pass gives the loss.
     """
     folder, rows = output_folder(spark, output_dir), []
-    for optimizer in (WEIGHTED_FTRL, WEIGHTED_ADADELTA):
-        stored, totals = read_table(spark, data_dir, f"{optimizer.name}_state"), Observation()
-        proposed = training_round(read_table(spark, data_dir, "examples"), stored, optimizer, track_loss=True)
-        observed = proposed.observe(totals, *loss_totals()).select("feature", *optimizer.state_columns)
-        moves = weight_steps(stored, write_table(observed, f"{folder}/{optimizer.name}"))
-        rows.append((optimizer.name, *totals.get.values(), *moves.agg(F.count("*"), F.avg("step")).first()))
+    with CachedExamples(read_table(spark, data_dir, "examples")) as examples:
+        for optimizer in (WEIGHTED_FTRL, WEIGHTED_ADADELTA):
+            stored, totals = read_table(spark, data_dir, f"{optimizer.name}_state"), Observation()
+            proposed = training_round(examples, stored, optimizer, track_loss=True)
+            observed = proposed.observe(totals, *loss_totals()).select("feature", *optimizer.state_columns)
+            moves = weight_steps(stored, write_table(observed, f"{folder}/{optimizer.name}"))
+            rows.append((optimizer.name, *totals.get.values(), *moves.agg(F.count("*"), F.avg("step")).first()))
     schema = "optimizer string, row_count bigint, mean_loss double, feature_count bigint, mean_step double"
     return report_table(spark, rows, schema)
 

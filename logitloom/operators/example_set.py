@@ -19,7 +19,7 @@ from logitloom.operators.model_join import (
 )
 from logitloom.plans.blocks import ROW_KEY, SERIAL, Blocks, blocks_for, deal, numbered
 from logitloom.plans.lookup import key_requests, lookup_in_blocks
-from logitloom.plans.sizing import Sized, measure
+from logitloom.plans.sizing import Sized, estimate_bytes, measure
 from logitloom.settings import COUNT
 
 
@@ -54,6 +54,10 @@ class LazyExamples:
         self._named = named
 
     def per_occurrence(self, model: Sized | None, sums: Sums) -> DataFrame:
+        if model is not None and not model.fits_broadcast and self.admission is None:
+            # The rows must be dealt anyway. Merged and ordered, they ask for far less of the model.
+            ranges = blocks_for(self._rows.sparkSession, estimate_bytes(self._rows))
+            return per_occurrence(_alike_together(_count_copies(self._rows), ranges), model, sums, self._named)
         rows = self._rows if self.admission is None else numbered(self._rows).withColumnRenamed(SERIAL, "example")
         joined = occurrences(rows, self._named) if model is None else per_occurrence(rows, model, sums, self._named)
         return joined.withColumn("copies", F.lit(1))

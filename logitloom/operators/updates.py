@@ -163,7 +163,7 @@ def average_proposals(
 
 
 def training_round(
-    examples: DataFrame,
+    examples: DataFrame | ExampleSet,
     model: DataFrame,
     optimizer: Optimizer,
     *,
@@ -177,10 +177,13 @@ def training_round(
     ``admitted``, and the means of their proposals, null if none was. With ``track_loss``, a row also has its
     shares of the pass's ``loss`` and ``examples``, which :func:`loss_totals` adds up. Named examples then get one
     more row for these shares, with a null feature.
+
+    Passes over the same rows can share one :class:`ExampleSet`, which brings its own naming and admission.
     """
     state = measure(model.select("feature", *optimizer.state_columns))
-    lazy = LazyExamples(examples, named=named, admission=admission)
-    means = average_proposals(lazy, state, [Lane(optimizer)], track_loss=track_loss)
+    if isinstance(examples, DataFrame):
+        examples = LazyExamples(examples, named=named, admission=admission)
+    means = average_proposals(examples, state, [Lane(optimizer)], track_loss=track_loss)
     return means if track_loss else means.where(F.col("feature").isNotNull())
 
 

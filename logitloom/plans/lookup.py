@@ -21,6 +21,9 @@ from logitloom.plans.sizing import Sized, estimate_bytes, measure
 # How many times the block limit the rows in a block's hash table may take, before the table's own overhead.
 _HASH_TABLE_ALLOWANCE = 2
 
+# About how many times larger rows are once expanded. A block's rows are sorted in that form.
+_USUAL_EXPANSION = 4
+
 # Turns each row into the rows that carry the join keys, without moving it.
 Expand = Callable[[DataFrame], DataFrame]
 
@@ -43,7 +46,8 @@ def deal_and_lookup(rows: DataFrame, table: DataFrame | Sized, keys: Sequence[st
     The rows are dealt before they are expanded, while they are still compact.
     """
     table = measure(table)
-    blocks = deal(rows, blocks_for(rows.sparkSession, estimate_bytes(rows)))
+    growth = 1 if expand is _unchanged or table.fits_broadcast else _USUAL_EXPANSION
+    blocks = deal(rows, blocks_for(rows.sparkSession, growth * estimate_bytes(rows)))
     if not table.fits_broadcast:
         blocks = blocks.transform(_share_shuffle)
     return lookup_in_blocks(blocks.transform(expand), table, keys)

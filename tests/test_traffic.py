@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from logitloom import Ftrl
+from logitloom import Ftrl, training_round
 from logitloom.operators import selection
 from logitloom.operators.example_set import CachedExamples
 from logitloom.plans.blocks import BLOCK
 from tests.support import plain
-from tests.support.frames import frame
+from tests.support.frames import examples, frame, state
+from tests.support.session import NO_BROADCAST, settings, stages_run
 
 
 def test_a_value_of_the_first_field_mostly_lies_in_one_block(spark):
@@ -35,3 +36,14 @@ def test_tuning_joins_each_model_once_and_judges_it_by_its_plain_loss(spark, mon
     plain.assert_model(tuned.model, plain.train(learning + judged, best(trials).optimizer))
     # Two passes of the search, the last model of each candidate, and the winner's passes after its first.
     assert len(joins) == 2 + 2 + tuned.optimizer.rounds - 1
+
+
+def test_a_single_pass_under_a_large_model_shuffles_no_copies(spark):
+    rows, model = [(1.0, "a,x"), (0.0, "b,x"), (0.0, "b,x")] * 1000, {"1#a": (0.5, 2.0, -3.0)}
+    encoded = [(label, plain.features_of(text)) for label, text in rows]
+    with settings(spark, NO_BROADCAST), stages_run(spark) as stages:
+        proposed = plain.as_model(training_round(examples(spark, rows), state(spark, model), Ftrl()))
+    counts = {"1#a": 1000, "1#b": 2000, "2#x": 3000, "bias": 3000}
+    means = plain.mean_proposals(model, encoded, Ftrl())
+    assert proposed == {feature: pytest.approx((n, n, *means[feature]), abs=1e-9) for feature, n in counts.items()}
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
