@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logitloom import Ftrl, training_round
 from logitloom.operators import selection
 from logitloom.operators.example_set import CachedExamples
-from logitloom.plans.blocks import BLOCK
+from logitloom.plans.blocks import BLOCK, BLOCK_LIMIT_SETTING
 from tests.support import plain
 from tests.support.frames import examples, frame, state
 from tests.support.session import NO_BROADCAST, settings, stages_run
@@ -47,3 +47,12 @@ def test_a_single_pass_under_a_large_model_shuffles_no_copies(spark):
     means = plain.mean_proposals(model, encoded, Ftrl())
     assert proposed == {feature: pytest.approx((n, n, *means[feature]), abs=1e-9) for feature, n in counts.items()}
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+
+
+def test_a_block_is_limited_by_its_occurrences_and_not_by_its_compact_rows(spark):
+    limit, text = 1_000_000, F.concat("id", F.lit(",1" * 29))
+    rows = spark.range(0, 20_000, 1, 2).select(F.lit(1.0).alias("label"), text.alias("features"))
+    with settings(spark, {BLOCK_LIMIT_SETTING: str(limit)}), CachedExamples(rows) as cached:
+        sizes = [size for _, size in cached.per_occurrence(None, {}).groupBy(BLOCK).count().collect()]
+    assert sum(sizes) == 31 * 20_000
+    assert 32 * sum(sizes) / len(sizes) < 1.2 * limit
