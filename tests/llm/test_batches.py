@@ -49,7 +49,8 @@ def test_shingles_ignore_ascii_case_and_spacing_but_not_order():
 def test_a_stem_counts_short_endings_only_and_the_usual_rate_is_taken_off():
     text = "Grump, GRUMPS (grumpé) grumpiness" + " x" * 46
     markers = Markers(("grump", "grump*", "x", "other"), (0, 0, 0.5, 0.1))
-    assert markers.strengths(pa.array([text, None])).tolist() == [[1, 2, 21, 0], [0, 0, 0, 0]]
+    rows, held, strengths = markers.strengths(pa.array([text, None]))
+    assert (rows.tolist(), held.tolist(), strengths.tolist()) == ([0, 0, 0], [0, 1, 2], [1, 2, 21])
 
 
 @pytest.mark.parametrize(("axes", "bits"), [(2, 4), (3, 3), (4, 3)])
